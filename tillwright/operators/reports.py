@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import full_name
-from tillwright.operators.skew import OrderedGroups, probe
+from tillwright.operators.skew import OrderedGroups, probe, sum_before
 from tillwright.schemas import LINES, PRODUCTS
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
@@ -54,6 +54,26 @@ def product_customers_for(shop: Shop, chosen: DataFrame) -> DataFrame:
     return product_customers(only_products(shop, product_ids(chosen)))
 
 
+def product_customer_pages(shop: Shop, names_per_page: int = 1000) -> DataFrame:
+    """(product_id, page, customers): each buyer list in numbered pieces, which joined by commas give it whole.
+
+    One Spark value holds 2 GB at most. This form has no such limit, and no task ever holds more than a page.
+    """
+    names = (
+        named_purchases(shop)
+        .join(shop.products, "product_id", "left_semi")
+        .groupBy("product_id", full_name().alias("printed"))
+        .agg(F.min(F.struct(*NAME)).alias("place"))
+        .select("product_id", "printed", "place.*")
+    )
+    groups = OrderedGroups.of_join(probe(shop.lines), ["product_id"], shop.customers, NAME)
+    return (
+        groups.scan(names, before=sum_before(F.lit(1)))
+        .groupBy("product_id", F.expr(f"1 + before DIV {names_per_page}").alias("page"))
+        .agg(F.expr("listagg(printed, ',') WITHIN GROUP (ORDER BY before)").alias("customers"))
+    )
+
+
 def product_buyer_names(shop: Shop) -> DataFrame:
     """The buyer report as one row per product and name, which has no limit on the buyers of one product."""
     return (

@@ -23,14 +23,21 @@ def _filled_total() -> Column:
     return F.coalesce("total_price", amount("list_price"))
 
 
-def recompute_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Give unpriced lines the list price, and recompute every line total from the line's own price."""
-    return _priced(lines, products, amount(price_charged()))
+def backfill_unit_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Give the list price to the lines that have no price, adding the price columns if the table lacks them."""
+    listed = with_list_price(conform(lines, LINES), products)
+    return listed.withColumn("unit_price", price_charged()).select(LINES.columns)
+
+
+def recompute_line_totals(lines: DataFrame) -> DataFrame:
+    """Overwrite every line's total with its quantity at its own price."""
+    return lines.withColumn("total_price", amount("unit_price"))
 
 
 def fill_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Fill only what is missing on each line. A missing total comes from the list price, not the line's own."""
-    return _priced(lines, products, _filled_total())
+    listed = with_list_price(conform(lines, LINES), products)
+    return listed.withColumns({"unit_price": price_charged(), "total_price": _filled_total()}).select(LINES.columns)
 
 
 def priced_at_list(new_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -40,11 +47,6 @@ def priced_at_list(new_lines: DataFrame, products: DataFrame) -> DataFrame:
     return listed.withColumns(prices).select(LINES.columns)
 
 
-def _priced(lines: DataFrame, products: DataFrame, line_total: Column) -> DataFrame:
-    listed = with_list_price(conform(lines, LINES), products)
-    return listed.withColumns({"unit_price": price_charged(), "total_price": line_total}).select(LINES.columns)
-
-
 def order_sums(lines: DataFrame) -> DataFrame:
     """(order_id, total) for every order id that has lines. The total is null if all line totals are."""
     return lines.groupBy("order_id").agg(total("total_price").alias("total"))

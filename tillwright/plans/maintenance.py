@@ -1,0 +1,38 @@
+"""Housekeeping for a warehouse that has taken many batches."""
+
+from functools import partial
+
+from tillwright.plans import outputs
+from tillwright.schemas import SHOP_TABLES
+from tillwright.session import together
+from tillwright.sources.warehouse import Snapshot, Warehouse
+
+# The tables that batches patch or append to, each with the columns by which it is looked up.
+_GROWING = {
+    **{table: table.key for table in SHOP_TABLES},
+    **{table: ("file_name",) for table in outputs.QUARANTINES.values()},
+    outputs.REPORT: ("product_id",),
+    outputs.BUYER_NAMES: ("product_id",),
+    outputs.WORD_INDEX: ("token",),
+    outputs.PRODUCTS_BY_NAME: ("app",),
+    outputs.UNIT_COUNTS: ("order_id",),
+    outputs.PARKED_TOTALS: ("order_id",),
+    outputs.RECEIVED_CHANGES: ("seq",),
+    outputs.SKIPPED_CHANGES: ("seq",),
+    outputs.COUNTED_CHANGES: ("seq",),
+    outputs.HOURLY_CHANGES: ("hour_start",),
+    outputs.JUDGED_ENTRIES: ("entry_id",),
+    outputs.REJECTED_ENTRIES: ("entry_id",),
+}
+
+
+def compact(warehouse: Warehouse) -> Snapshot:
+    """Rewrite each table that lies in several pieces as one folder of sorted files. No row changes.
+
+    Worth running when the patches have grown too large to broadcast, since every read then shuffles the table.
+    """
+    draft = warehouse.draft()
+    scattered = [table for table in _GROWING if draft.has(table) and draft.layouts[table.name].pieces > 1]
+    rewrites = (partial(draft.replace, t, draft.read(t).sortWithinPartitions(*_GROWING[t])) for t in scattered)
+    together(draft.spark, *rewrites)
+    return draft.publish()

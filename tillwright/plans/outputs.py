@@ -112,3 +112,17 @@ SEGMENT_SCALING = declare("segment_scaling", ["measure"], measure=TEXT, mean=DOU
 SEGMENT_CENTRES = declare(
     "segment_centres", ["segment"], segment=INT, order_count=DOUBLE, product_count=DOUBLE, spend=DOUBLE
 )
+CUSTOMER_SEGMENTS = declare(
+    "customer_segments", ["customer_id"], customer_id=LONG, order_count=LONG, product_count=LONG, spend=MONEY, segment=INT
+)
+TASTE_MEMBERS = declare("taste_members", ["customer_id"], customer_id=LONG, taste=INT)
+TASTE_SHORTLISTS = declare("taste_shortlists", ["taste", "rank"], taste=INT, rank=INT, product_id=LONG, score=DOUBLE)
+PRODUCT_POPULARITY = declare("product_popularity", ["product_id"], product_id=LONG, buyers=LONG)
+RECOMMENDATIONS = declare(
+    "recommendations", ["customer_id", "place"], customer_id=LONG, place=LONG, product_id=LONG, score=DOUBLE
+)
+RECOMMENDATION_HITS = declare("recommendation_hits", ["method"], method=TEXT, suggested=LONG, hits=LONG)
+ORDER_NORMS = declare("order_norms", ["measure"], measure=TEXT, median=DOUBLE, fence=DOUBLE)
+UNUSUAL_ORDERS = declare(
+    "unusual_orders", ["order_id"], order_id=LONG, customer_id=LONG, line_count=LONG, score=DOUBLE, reasons=TEXT
+)

@@ -9,7 +9,7 @@ def calculate_totals(warehouse: Warehouse) -> Snapshot:
     """Price unpriced lines, recompute all line totals, and sum them into the orders that have lines."""
     draft = warehouse.draft()
     shop = draft.shop()
-    lines = draft.replace(LINES, totals.recompute_lines(shop.lines, shop.products))
+    lines = draft.replace(LINES, totals.recompute_line_totals(totals.backfill_unit_prices(shop.lines, shop.products)))
     draft.replace(ORDERS, totals.update_order_totals(shop.orders, lines))
     return draft.publish()
 

@@ -101,10 +101,13 @@ def stale_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_rows(shop, changes.preview_patches(read_table(spark, data_dir, CHANGE_LOG)))
 
 
-def _patched(spark: SparkSession, data_dir: str, output_dir: str | None, report: Table, *entities: str) -> Snapshot:
+def _patched(
+    spark: SparkSession, data_dir: str, output_dir: str | None, report: Table, *entities: str, op: str | None = None
+) -> Snapshot:
     warehouse = Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values())
     reporting.ensure(warehouse, report)
-    return upkeep.apply_changes(warehouse, read_table(spark, data_dir, CHANGE_LOG), entities)
+    batch = read_table(spark, data_dir, CHANGE_LOG)
+    return upkeep.apply_changes(warehouse, batch.where(F.col("op") == op) if op else batch, entities)
 
 
 def report_after_line_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,6 +115,21 @@ def report_after_line_changes(spark: SparkSession, data_dir: str, output_dir: st
     return _patched(spark, data_dir, output_dir, REPORT, "line").read(REPORT)
 
 
+def report_after_line_inserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored buyer report, patched for new lines only."""
+    return _patched(spark, data_dir, output_dir, REPORT, "line", op="I").read(REPORT)
+
+
+def report_after_line_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored buyer report, patched for edited and moved lines only: for their old and their new products."""
+    return _patched(spark, data_dir, output_dir, REPORT, "line", op="U").read(REPORT)
+
+
+def report_after_line_deletes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored buyer report, patched for removed lines only. A product that loses all buyers keeps its row."""
+    return _patched(spark, data_dir, output_dir, REPORT, "line", op="D").read(REPORT)
+
+
 def report_after_product_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored buyer report, patched for the products that were added, renamed, renumbered or removed."""
     return _patched(spark, data_dir, output_dir, REPORT, "product").read(REPORT)

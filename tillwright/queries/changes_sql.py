@@ -135,6 +135,12 @@ STALE_REPORT_ROWS_SQL = f"""
 
 REPORT_AFTER_LINE_CHANGES_SQL = changed_tables_sql("entity = 'line'") + buyer_report_sql("final_")
 
+REPORT_AFTER_LINE_INSERTS_SQL = changed_tables_sql("entity = 'line' AND op = 'I'") + buyer_report_sql("final_")
+
+REPORT_AFTER_LINE_UPDATES_SQL = changed_tables_sql("entity = 'line' AND op = 'U'") + buyer_report_sql("final_")
+
+REPORT_AFTER_LINE_DELETES_SQL = changed_tables_sql("entity = 'line' AND op = 'D'") + buyer_report_sql("final_")
+
 REPORT_AFTER_PRODUCT_CHANGES_SQL = changed_tables_sql("entity = 'product'") + buyer_report_sql("final_")
 
 REPORT_AFTER_CUSTOMER_CHANGES_SQL = changed_tables_sql("entity = 'customer'") + buyer_report_sql("final_")

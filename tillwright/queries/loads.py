@@ -8,7 +8,7 @@ from tillwright.operators import loading
 from tillwright.plans import build, reporting
 from tillwright.plans.outputs import LOADED_CUSTOMERS, QUARANTINES, REPORT, WORD_INDEX, ZIP_PLACES
 from tillwright.schemas import LINES, ORDERS, PRODUCTS
-from tillwright.sources.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, Feed, read_feed
+from tillwright.sources.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, UNIT_FEED, Feed, read_feed
 from tillwright.sources.json_lines import read_documents
 from tillwright.sources.warehouse import Snapshot, Warehouse
 
@@ -35,6 +35,12 @@ def load_orders(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return loaded.read(ORDERS).select("order_id", "customer_id")
 
 
+def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per well-formed unit sold, repeats kept, before any id is looked up."""
+    parsed = loading.parse_lines(read_feed(spark, data_dir, UNIT_FEED), UNIT_FEED)
+    return parsed.where("reason IS NULL").select(UNIT_FEED.fields.columns)
+
+
 def load_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The units sold, counted into one line per loaded order and product."""
     return _load(Warehouse(spark, output_dir), data_dir, *FEEDS).read(LINES).select("order_id", "product_id", "quantity")

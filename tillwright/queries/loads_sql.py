@@ -71,6 +71,12 @@ LOAD_CUSTOMERS_SQL = f"{_LOADED} SELECT * EXCLUDE (f) FROM loaded_customers"
 
 LOAD_ORDERS_SQL = f"{_LOADED} SELECT * FROM bare_orders"
 
+LOAD_ORDER_ITEMS_SQL = r"""
+    SELECT split_part(raw_line, ',', 1)::BIGINT AS order_id,
+           rtrim(split_part(raw_line, ',', 2), chr(13))::BIGINT AS product_id
+    FROM feed_units WHERE regexp_full_match(raw_line, '[0-9]{1,18},[0-9]{1,18}\r?')
+"""
+
 LOAD_ORDER_LINES_SQL = f"{_LOADED} SELECT * FROM loaded_lines"
 
 NORMALIZE_ZIPS_SQL = f"{_LOADED} SELECT * FROM places"

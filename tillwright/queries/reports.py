@@ -35,6 +35,11 @@ def product_customers_for_chosen(spark: SparkSession, data_dir: str) -> DataFram
     return reports.product_customers_for(read_shop(spark, data_dir), chosen)
 
 
+def product_customer_pages(spark: SparkSession, data_dir: str, names_per_page: int = 1000) -> DataFrame:
+    """Every buyer list in numbered pages, for lists that are too long for one value."""
+    return reports.product_customer_pages(read_shop(spark, data_dir), names_per_page)
+
+
 def product_buyer_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the buyer report as one row per product and name, and read it back."""
     return _store(spark, data_dir, output_dir, BUYER_NAMES).read(BUYER_NAMES)

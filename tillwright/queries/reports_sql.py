@@ -73,6 +73,13 @@ PRODUCT_CUSTOMERS_FOR_CHOSEN_SQL = f"""
     WHERE product_id IN (SELECT product_id FROM change_log WHERE entity = 'product')
 """
 
+PRODUCT_CUSTOMER_PAGES_SQL = f"""
+    SELECT product_id, page, string_agg(name, ',' ORDER BY place) AS customers
+    FROM (SELECT *, (row_number() OVER (PARTITION BY product_id ORDER BY place) + 999) // 1000 AS page
+          FROM ({buyer_names_sql("shop_")}))
+    GROUP BY ALL
+"""
+
 PRODUCT_BUYER_NAMES_SQL = """
     SELECT product_id, last_name, first_name,
            count(DISTINCT customer_id) AS customer_count, count(DISTINCT order_id) AS order_count

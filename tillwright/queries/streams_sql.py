@@ -1,6 +1,7 @@
 """The end states of ``streams``, stated in DuckDB SQL."""
 
 from tillwright.queries.changes_sql import REFRESH_REPORT_SQL, changed_tables_sql
+from tillwright.queries.loads_sql import LOAD_ORDER_ITEMS_SQL
 from tillwright.queries.prices_sql import REAL_PRICE_CHANGES
 
 STREAM_ORDER_TOTALS_SQL = f"""
@@ -18,11 +19,7 @@ STREAM_PRICE_HISTORY_SQL = f"""
     FROM ({REAL_PRICE_CHANGES})
 """
 
-STREAM_LOAD_ORDER_LINES_SQL = r"""
-    SELECT split_part(raw_line, ',', 1)::BIGINT AS order_id,
-           rtrim(split_part(raw_line, ',', 2), chr(13))::BIGINT AS product_id, count(*) AS quantity
-    FROM feed_units WHERE regexp_full_match(raw_line, '[0-9]{1,18},[0-9]{1,18}\r?') GROUP BY ALL
-"""
+STREAM_LOAD_ORDER_LINES_SQL = f"SELECT *, count(*) AS quantity FROM ({LOAD_ORDER_ITEMS_SQL}) GROUP BY ALL"
 
 STREAM_HOURLY_CHANGES_SQL = """
     SELECT date_trunc('hour', made_at) AS hour_start, entity, op, count(DISTINCT seq) AS change_count,

@@ -21,6 +21,28 @@ def fill_missing_totals(spark: SparkSession, data_dir: str, output_dir: str | No
     return totals.orders_with_lines(done.shop()).drop("customer_id")
 
 
+def backfill_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, with the list price wherever they had none."""
+    shop = read_shop(spark, data_dir)
+    return totals.backfill_unit_prices(shop.lines, shop.products)
+
+
+def recompute_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, with totals recomputed from their stored prices alone."""
+    return totals.recompute_line_totals(read_shop(spark, data_dir).lines)
+
+
+def sum_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum of the stored line totals for each order that has lines."""
+    return totals.order_sums(read_shop(spark, data_dir).lines)
+
+
+def update_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, with totals that agree with their stored lines. No line is priced."""
+    shop = read_shop(spark, data_dir)
+    return totals.update_order_totals(shop.orders, shop.lines)
+
+
 def lines_with_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line beside what it would cost at today's list price."""
     return totals.lines_with_list_price(read_shop(spark, data_dir))

@@ -19,6 +19,20 @@ CALCULATE_TOTALS_SQL = _totals_run("coalesce(l.unit_price, price) * quantity", "
 
 FILL_MISSING_TOTALS_SQL = _totals_run("coalesce(total_price, price * quantity)", "NULL")
 
+BACKFILL_UNIT_PRICES_SQL = """
+    SELECT order_id, product_id, quantity, coalesce(unit_price, price) AS unit_price, total_price
+    FROM shop_lines LEFT JOIN shop_products USING (product_id)
+"""
+
+RECOMPUTE_LINE_TOTALS_SQL = "SELECT * REPLACE ((unit_price * quantity)::DECIMAL(18,2) AS total_price) FROM shop_lines"
+
+SUM_ORDER_LINES_SQL = "SELECT order_id, sum(total_price)::DECIMAL(18,2) AS total FROM shop_lines GROUP BY ALL"
+
+UPDATE_ORDER_TOTALS_SQL = f"""
+    SELECT order_id, customer_id, IF(s.order_id IS NULL, total_price, total) AS total_price
+    FROM shop_orders LEFT JOIN ({SUM_ORDER_LINES_SQL}) s USING (order_id)
+"""
+
 LINES_WITH_LIST_PRICE_SQL = """
     SELECT order_id, product_id, quantity, price AS list_price, (price * quantity)::DECIMAL(18,2) AS list_amount,
            unit_price IS NULL OR total_price IS NULL AS needs_pricing

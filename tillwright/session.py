@@ -21,6 +21,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the upkeep generates more classes than the default 100, and would recompile them all each time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 

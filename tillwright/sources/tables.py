@@ -1,6 +1,10 @@
 """Parquet tables with declared schemas, read in one go or as a stream."""
 
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwright.schemas import Table
 from tillwright.session import with_defaults
@@ -38,6 +42,12 @@ def stream_parquet(spark: SparkSession, table: Table, path: str, files_per_batch
     return reader.parquet(path)
 
 
+def literal_rows(spark: SparkSession, table: Table, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A few rows of ``table`` from Python values, given by position or by name. Omitted columns are null."""
+    named = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(table.schema)), table.schema)
+
+
 def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """Give ``rows`` the table's columns, order and types, followed by the ``extra`` columns as they are.
 

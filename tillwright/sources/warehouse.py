@@ -35,6 +35,10 @@ class Layout:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
+    @property
+    def pieces(self) -> int:
+        return len(self.folders) + len(self.patches)
+
 
 class Snapshot:
     """One version of a warehouse. ``marks`` is what jobs noted about their progress when they published it."""
