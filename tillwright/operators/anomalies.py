@@ -32,8 +32,8 @@ def order_measures(shop: Shop) -> DataFrame:
     # asinh is a logarithm that also takes zero and negative quantities.
     usual_quantity = f"(sum(asinh(quantity)) + {_ORDINARY_LINES} * asinh(1)) / (count(quantity) + {_ORDINARY_LINES})"
     per_product = shop.lines.groupBy("product_id").agg(F.count("*").alias("sales"), F.expr(usual_quantity).alias("usual"))
-    products, orders = together(
-        shop.lines.sparkSession, lambda: materialize(with_list_price(per_product, shop.products)), shop.orders.count
+    products, all_sales = together(
+        shop.lines.sparkSession, lambda: materialize(with_list_price(per_product, shop.products)), shop.lines.count
     )
     lines = shop.lines.join(products, "product_id")
     per_order = materialize(
@@ -48,9 +48,14 @@ def order_measures(shop: Shop) -> DataFrame:
     led = lines.select("order_id", "product_id", "sales").join(per_order.select("order_id", "leader"), "order_id")
     company = led.where("product_id <> leader.product_id")
     meetings = company.groupBy("leader", "product_id").agg(F.count("*").alias("meetings"))
-    # The chance of finding this product beside that leader, judged from all other orders.
-    chance = f"(meetings - 1 + {_ORDINARY_LINES} * sales / {max(orders, 1)}) / (leader.sales - 1 + {_ORDINARY_LINES})"
-    mix = join_summary(company, meetings, ["leader", "product_id"]).groupBy("order_id").agg(F.expr(f"avg(-ln({chance})) AS mix"))
+    followers = meetings.groupBy("leader").agg(F.sum("meetings").alias("followers"))
+    # The chance that a product beside that leader is this one, judged from all other lines.
+    chance = f"(meetings - 1 + {_ORDINARY_LINES} * sales / {max(all_sales, 1)}) / (followers - 1 + {_ORDINARY_LINES})"
+    mix = (
+        join_summary(company, join_summary(meetings, followers, ["leader"]), ["leader", "product_id"])
+        .groupBy("order_id")
+        .agg(F.expr(f"avg(-ln({chance})) AS mix"))
+    )
     return (
         shop.orders.join(per_order, "order_id")
         .join(mix, "order_id", "left")

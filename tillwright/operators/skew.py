@@ -156,17 +156,18 @@ class OrderedGroups:
         """Add one column per carry, as a window over each whole group would."""
         if self.is_hot is None:
             return rows.withColumns(self._look(carries, self.keys))
-        sliced, slice_keys = self._sliced(rows), [*self.keys, "_slice"]
-        position, across = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy("_slice")
+        # As one struct, keys with nulls match, and the join below reuses the window's shuffle.
+        sliced = self._sliced(rows).withColumn("_part", F.struct(*self.keys, "_slice"))
+        across = Window.partitionBy(*(f"_part.{key}" for key in self.keys)).orderBy("_part._slice")
         other_slices = (
             sliced.where(self.is_hot)
-            .groupBy(*slice_keys)
-            .agg(*(carry.summarize(carry.value, position).alias(name) for name, carry in carries.items()))
-            .select(*slice_keys, *(c.look(F.col(name), across).alias(f"_far_{name}") for name, c in carries.items()))
+            .groupBy("_part")
+            .agg(*(carry.summarize(carry.value, F.struct(*self.order)).alias(name) for name, carry in carries.items()))
+            .select("_part", *(c.look(F.col(name), across).alias(f"_far_{name}") for name, c in carries.items()))
         )
         return (
-            sliced.withColumns(self._look(carries, slice_keys))
-            .join(other_slices, slice_keys, "left")
+            sliced.withColumns(self._look(carries, ["_part"]))
+            .join(other_slices, "_part", "left")
             .select(*rows.columns, *(c.combine(F.col(n), F.col(f"_far_{n}")).alias(n) for n, c in carries.items()))
         )
 
