@@ -7,8 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import rows_of
-from tillwright.operators import components, identity
-from tillwright.operators.similarity import close_texts
+from tillwright.operators import components, identity, similarity
 from tillwright.schemas import CUSTOMERS, LONG, TEXT, declare
 from tillwright.sources.tables import literal_rows
 
@@ -34,12 +33,22 @@ def test_no_close_pair_is_lost_however_often_buckets_are_split(spark, edits, buc
     rng = random.Random(6)
     texts = sorted({(rng.randrange(2), "".join(rng.choices("aab𠮷", k=rng.randrange(10)))) for _ in range(400)})
     distances = {(b, *sorted([x, y])): distance(x, y) for (b, x), (c, y) in combinations(texts, 2) if b == c}
-    found = close_texts(literal_rows(spark, TEXTS, texts), edits, bucket_limit).collect()
+    found = similarity.close_texts(literal_rows(spark, TEXTS, texts), edits, bucket_limit).collect()
     assert sorted(((b, *sorted([x, y])), n) for b, x, y, n in found) == sorted(
         (pair, n) for pair, n in distances.items() if n <= edits
     )
 
 
+def test_long_texts_that_differ_in_a_few_places_are_told_apart_at_once(spark, monkeypatch):
+    splits, split = [], similarity._split_buckets
+    monkeypatch.setattr(similarity, "_split_buckets", lambda *arguments: splits.append(1) or split(*arguments))
+    middles = sorted({f"{n:06d}" for n in random.Random(9).sample(range(10**6), 300)})
+    texts = literal_rows(spark, TEXTS, [(1, "x" * 400 + middle + "y" * 200) for middle in middles])
+    found = similarity.close_texts(texts, 2).selectExpr("btrim(text, 'xy')", "btrim(other, 'xy')")
+    assert rows_of(found) == [pair for pair in combinations(middles, 2) if distance(*pair) <= 2]
+    assert len(splits) == 1
+
+
 def test_copies_of_an_account_are_paired_with_each_other_and_with_near_names(spark, monkeypatch):
     monkeypatch.setattr(identity, "_ACCOUNTS_PER_SHARD", 3)
     people = [account(n, " ANN" if n % 3 else "Anna", "Ray ") for n in range(20)]

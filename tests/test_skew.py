@@ -44,7 +44,7 @@ def test_a_hot_group_is_spread_evenly_even_where_its_first_sort_column_ties(spar
     rows = literal_rows(spark, EVENTS, events)
     groups = planned(spark, rows, hot_rows=100)
     assert rows_of(rows.where(groups.is_hot).select("team").distinct()) == [(None,), ("hot",)]
-    sizes = [row["count"] for row in rows.where("team = 'hot'").groupBy(groups.hot_slice).count().collect()]
+    sizes = [row["count"] for row in groups.cuts.assign(rows.where("team = 'hot'")).groupBy("_slice").count().collect()]
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
 
 

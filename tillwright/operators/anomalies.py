@@ -5,7 +5,8 @@ Each order gets four measures, all on a logarithmic scale and all higher when th
 * ``quantity``: how far its oddest line is from the quantity in which that product usually sells;
 * ``price``: how far its oddest line's price is from the list price;
 * ``size``: how many products it holds;
-* ``mix``: how unexpected its products are, on average, beside the best-selling one among them.
+* ``mix``: how much more rarely than by chance its products meet in other orders. One product of each order, its
+  *anchor*, is paired with the rest, so an order gives fewer pairs than it has lines.
 
 What is normal for each measure is then learned from its quantiles, which the odd orders themselves can't distort.
 """
@@ -41,20 +42,24 @@ def order_measures(shop: Shop) -> DataFrame:
             F.count("*").alias("line_count"),
             F.expr("max(abs(asinh(quantity) - usual)) AS quantity"),
             F.expr("max(abs(asinh(unit_price * 100) - asinh(list_price * 100))) AS price"),
-            F.expr("max(struct(sales, product_id)) AS leader"),
+            F.expr("min_by(product_id, xxhash64(order_id, product_id)) AS anchor"),
+            F.expr("min_by(sales, xxhash64(order_id, product_id)) AS anchor_sales"),
         )
     )
 
-    led = lines.select("order_id", "product_id", "sales").join(per_order.select("order_id", "leader"), "order_id")
-    company = led.where("product_id <> leader.product_id")
-    meetings = company.groupBy("leader", "product_id").agg(F.count("*").alias("meetings"))
-    followers = meetings.groupBy("leader").agg(F.sum("meetings").alias("followers"))
-    # The chance that a product beside that leader is this one, judged from all other lines.
-    chance = f"(meetings - 1 + {_ORDINARY_LINES} * sales / {max(all_sales, 1)}) / (followers - 1 + {_ORDINARY_LINES})"
+    pair = ["low", "high"]
+    pairs = (
+        lines.join(per_order.select("order_id", "anchor", "anchor_sales"), "order_id")
+        .where("product_id <> anchor")
+        .withColumns({"low": F.least("product_id", "anchor"), "high": F.greatest("product_id", "anchor")})
+    )
+    all_pairs = all_sales - per_order.count()
+    by_chance = f"2 * (sales / {max(all_sales, 1)}) * (anchor_sales / {max(all_sales, 1)}) * {all_pairs}"
+    # ``meetings`` includes the order at hand, so one is added to what chance would give too.
     mix = (
-        join_summary(company, join_summary(meetings, followers, ["leader"]), ["leader", "product_id"])
+        join_summary(pairs, pairs.groupBy(pair).agg(F.count("*").alias("meetings")), pair)
         .groupBy("order_id")
-        .agg(F.expr(f"avg(-ln({chance})) AS mix"))
+        .agg(F.expr(f"avg(ln((1 + {by_chance}) / meetings)) AS mix"))
     )
     return (
         shop.orders.join(per_order, "order_id")

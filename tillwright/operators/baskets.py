@@ -30,53 +30,45 @@ def products_bought_together(lines: DataFrame, min_baskets: int = 3, tile: int =
     )
 
 
-def frequent_baskets(
-    lines: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 5000), tile: int = TILE
-) -> DataFrame:
+def frequent_baskets(lines: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 5000)) -> DataFrame:
     """All sets of products that lie in at least ``min_baskets`` baskets and in ``min_share`` of all baskets.
 
     Sets grow by one product per pass. A basket is carried along as (``head``, ``tail``) rows: a frequent set that it
-    holds, and those of its higher ids that could still extend that set. There are at most (lines per basket) /
-    ``min_share`` frequent products however many baskets there are, which bounds every array here.
+    holds, and those of its products that could still extend that set. Products go from rare to common, which gives a
+    best seller the shortest tails. There are at most (lines per basket) / ``min_share`` frequent products however
+    many baskets there are, and that bounds every array here.
     """
-    counts, (baskets, largest) = _measure(lines)
-    needed = max(min_baskets, math.ceil(baskets * min_share), 1)
-    singles = counts.where(F.col("basket_count") >= needed)
-    pairs = _pair_counts(_items(lines, singles), needed, tile, largest)
-    level = materialize(pairs.selectExpr("array(product_a) AS head", "product_b AS product_id", "pair_count AS basket_count"))
-    levels = [singles.withColumn("head", F.array().cast("array<bigint>")), level]
-
-    paired = level.selectExpr("explode(array(head[0], product_id)) AS product_id")
-    rows = (
-        _items(lines, paired)
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
-        .where("size(tail) > 2")
-        .selectExpr("CAST(array() AS array<bigint>) AS head", "tail")
-        .transform(_extend)
-    )
+    counts, (baskets, _) = _measure(lines)
+    is_frequent = F.col("basket_count") >= max(min_baskets, math.ceil(baskets * min_share))
+    no_head = F.array().cast("array<bigint>").alias("head")
+    found = [counts.where(is_frequent).select(no_head, "product_id", "basket_count")]
+
+    rarest_first = F.sort_array(F.collect_list(F.struct("basket_count", "product_id")))["product_id"].alias("tail")
+    rows = lines.join(counts.where(is_frequent), "product_id").groupBy("order_id").agg(no_head, rarest_first)
     while True:
-        extensions = level.groupBy("head").agg(F.collect_list("product_id").alias("frequent")).where("size(frequent) > 1")
-        if extensions.isEmpty():
-            break
-        viable = join_summary(rows, extensions, ["head"], "inner").selectExpr("head", "array_intersect(tail, frequent) AS tail")
-        rows = _extend(materialize(viable.where("size(tail) > 1")))
-        level = materialize(
+        rows = _extend(materialize(rows.select("head", "tail").where("size(tail) > 1")))
+        extensions = materialize(
             rows.select("head", F.explode("tail").alias("product_id"))
             .groupBy("head", "product_id")
             .agg(F.count("*").alias("basket_count"))
-            .where(F.col("basket_count") >= needed)
+            .where(is_frequent)
+            .groupBy("head")
+            .agg(F.collect_list(F.struct("product_id", "basket_count")).alias("frequent"))
         )
-        levels.append(level)
-    return reduce(DataFrame.unionByName, levels).selectExpr(
-        "array_join(CAST(array_append(head, product_id) AS array<string>), ',') AS product_ids",
+        found.append(extensions.select("head", F.inline("frequent")))
+        open_heads = extensions.where("size(frequent) > 1").selectExpr("head", "frequent.product_id AS frequent")
+        if open_heads.isEmpty():
+            break
+        rows = rows.join(open_heads, "head").withColumn("tail", F.array_intersect("tail", "frequent"))
+    return reduce(DataFrame.union, found).selectExpr(
+        "array_join(CAST(sort_array(array_append(head, product_id)) AS array<string>), ',') AS product_ids",
         "size(head) + 1L AS set_size",
         "basket_count",
     )
 
 
 def _extend(rows: DataFrame) -> DataFrame:
-    """For each product of a ``tail`` but the last, a row with it moved to the ``head`` and only what follows it left."""
+    """For each product of a ``tail`` but the last, a row with it in the ``head`` and only what follows it left."""
     return rows.selectExpr("head", "tail", "posexplode(slice(tail, 1, size(tail) - 1))").selectExpr(
         "array_append(head, col) AS head", "slice(tail, pos + 2, size(tail)) AS tail"
     )

@@ -7,16 +7,36 @@ last change to a key decides it, and a change that is delivered twice does no ha
 The result for each table is a *patch*: one row per key that ends up different, with ``removed`` set where it is gone.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.keys import entity_key, key_part
-from tillwright.functions.money import amount, zero
+from tillwright.functions.money import amount
 from tillwright.operators.skew import OrderedGroups, join_summary, last_before
-from tillwright.operators.totals import order_sums
-from tillwright.schemas import CHANGE_LOG, ENTITIES, LINES, Table
+from tillwright.schemas import BOOLEAN, CHANGE_LOG, ENTITIES, LINES, LONG, MONEY, ORDERS, Table, declare
 from tillwright.session import together
+from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
+from tillwright.sources.tables import conform, overlay
+
+# What can be known about an order: from a change to it, from a change to a line, or from the tables.
+_ORDER_FACTS = declare(
+    "order_facts",
+    [],
+    order_id=LONG,
+    removed=BOOLEAN,
+    new_customer=LONG,
+    is_named=BOOLEAN,
+    is_stored=BOOLEAN,
+    customer_id=LONG,
+    total_price=MONEY,
+    parked_total=MONEY,
+    has_lines=BOOLEAN,
+    line_total=MONEY,
+)
 
 
 def is_applicable() -> Column:
@@ -107,46 +127,52 @@ def line_patch(batch: DataFrame, opening_products: DataFrame) -> DataFrame:
     )
 
 
-def order_patch(
-    batch: DataFrame, orders: DataFrame, lines: DataFrame, rewritten: DataFrame | None, parked: DataFrame
-) -> DataFrame:
-    """The patch for the orders: their own changes, and new totals for those that a line change names.
+def order_patch(batch: DataFrame, before: Shop, patches: Mapping[Table, DataFrame], parked: DataFrame) -> DataFrame:
+    """The patch for the orders with their totals, from the ``row_patch`` of the orders and the ``line_patch``.
+
+    An order that a line change names gets the sum of its lines, or 0.00 once it has none. Any other keeps the total
+    stored under its id. A total outlives its order, which may come back or arrive after its lines: removed rows carry
+    theirs, and ``parked`` hands in those of earlier batches.
 
-    ``lines`` is the table after the batch and ``rewritten`` its patch. A named order's total is the sum of its lines,
-    or 0.00 once it has none. Any other order keeps the total stored under its id. A total outlives its order, which
-    may come back or arrive after its lines: removed rows carry theirs, and ``parked`` hands those of earlier batches.
+    Everything known about the touched orders is stacked and grouped, which takes one shuffle where joins take five.
     """
-    named = batch.where(F.expr("fresh AND entity = 'line'") & is_applicable()).selectExpr(
-        "explode(array(order_id, IF(op = 'U', old_order_id, NULL))) AS order_id"
-    )
-    if rewritten is not None:
-        named = named.union(rewritten.select("order_id"))
-    named = named.where("order_id IS NOT NULL").distinct()
-    edits = row_patch(batch, "order").selectExpr("order_id", "struct(customer_id, removed) AS edit")
-    touched = named.union(edits.select("order_id"))
-
-    stored = orders.join(touched, "order_id", "left_semi").selectExpr("order_id", "struct(*) AS stored")
-    sums = order_sums(lines.join(named, "order_id", "left_semi")).selectExpr("order_id", "struct(total) AS summed")
-    rows = (
-        edits.join(named.withColumn("is_named", F.lit(True)), "order_id", "full")
-        .join(stored, "order_id", "left")
-        .join(sums, "order_id", "left")
-        .join(parked.selectExpr("order_id", "total_price AS parked_total"), "order_id", "left")
-    )
-    total_price = (
-        F.when(F.col("summed").isNotNull(), F.col("summed.total"))
-        .when(F.col("is_named"), zero())
-        .when(F.col("stored").isNotNull(), F.col("stored.total_price"))
-        .otherwise(F.col("parked_total"))
-    )
-    return rows.select(
-        "order_id",
-        F.expr("IF(edit IS NULL, stored.customer_id, edit.customer_id)").alias("customer_id"),
-        total_price.alias("total_price"),
-        F.expr("coalesce(edit.removed, stored IS NULL)").alias("removed"),
+    causes = []
+    if ORDERS in patches:
+        causes.append(patches[ORDERS].selectExpr("order_id", "removed", "customer_id AS new_customer"))
+    if LINES in patches:
+        line_changes = batch.where(F.expr("fresh AND entity = 'line'") & is_applicable())
+        named = line_changes.selectExpr("explode(array(order_id, IF(op = 'U', old_order_id, NULL))) AS order_id")
+        causes.append(named.dropna().union(patches[LINES].select("order_id")).selectExpr("*", "true AS is_named"))
+    touched = reduce(DataFrame.union, (cause.select("order_id") for cause in causes)).distinct()
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return join_summary(rows, touched, ["order_id"], "left_semi")
+
+    facts = [
+        of_touched(before.orders).selectExpr("*", "true AS is_stored"),
+        of_touched(parked).selectExpr("order_id", "total_price AS parked_total"),
+    ]
+    if LINES in patches:
+        lines = overlay(of_touched(before.lines), patches[LINES], LINES)
+        facts.append(lines.selectExpr("order_id", "true AS has_lines", "total_price AS line_total"))
+    known = reduce(DataFrame.union, (conform(rows, _ORDER_FACTS) for rows in causes + facts))
+    total_price = """
+        CASE WHEN bool_or(is_named) THEN IF(bool_or(has_lines), sum(line_total), 0)
+             WHEN bool_or(is_stored) THEN max(total_price)
+             ELSE max(parked_total) END
+    """
+    return known.groupBy("order_id").agg(
+        F.expr("IF(count(removed) > 0, max(new_customer), max(customer_id))").alias("customer_id"),
+        F.expr(total_price).cast(MONEY).alias("total_price"),
+        F.expr("coalesce(bool_or(removed), count(is_stored) = 0)").alias("removed"),
     )
 
 
+def patched(shop: Shop, patches: Mapping[Table, DataFrame]) -> Shop:
+    """The shop as it is with ``patches`` laid over its tables."""
+    return shop.replace({table: overlay(shop[table], patch, table) for table, patch in patches.items()})
+
+
 def last_change_per_row(changes: DataFrame, entity: str) -> DataFrame:
     """The ``last_seq`` that touched each key of one entity."""
     events = key_events(changes.where(F.col("entity") == entity))

@@ -43,21 +43,26 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         headers = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
         lines = lines.join(headers, ["file_name", "line_id"], "left_anti")
     fields = feed.fields.schema
-    # Exploding a single element keeps the optimizer from repeating the split in every filter on a field.
-    split = lines.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", "")).withColumn(
-        "parts", F.explode(F.array(F.split("raw_line", ",")))
-    )
     parts = {field.name: F.get("parts", place) for place, field in enumerate(fields)}
-    text = {name: F.when(~part.isin(*NULL_TEXTS), part) for name, part in parts.items()}
-    typed = {field.name: _PARSERS[field.dataType](text[field.name]) for field in fields}
-
-    lacks_key = reduce(or_, (text[name].isNull() for name in feed.fields.key))
-    bad_number = reduce(or_, (text[f.name].isNotNull() & typed[f.name].isNull() for f in fields if f.dataType == LONG))
-    reason = (
-        F.when(F.size("parts") != len(fields), "field_count").when(lacks_key, "null_key").when(bad_number, "bad_number")
+    text = F.struct(*(F.when(~part.isin(*NULL_TEXTS), part).alias(name) for name, part in parts.items()))
+    typed = F.struct(*(_PARSERS[f.dataType](F.col(f"text.{f.name}")).alias(f.name) for f in fields))
+
+    lacks_key = " OR ".join(f"text.{name} IS NULL" for name in feed.fields.key)
+    bad_number = " OR ".join(f"text.{f.name} IS NOT NULL AND {f.name} IS NULL" for f in fields if f.dataType == LONG)
+    reason = f"""
+        CASE WHEN size(parts) <> {len(fields)} THEN 'field_count'
+             WHEN {lacks_key} THEN 'null_key'
+             WHEN {bad_number} THEN 'bad_number' END
+    """
+    # Generating from a single element keeps the optimizer from parsing anew in every filter on a field.
+    return (
+        lines.withColumn("raw_line", F.expr(r"IF(endswith(raw_line, '\r'), left(raw_line, len(raw_line) - 1), raw_line)"))
+        .withColumn("parts", F.explode(F.array(F.split("raw_line", ","))))
+        .withColumn("text", text)
+        .select("*", F.inline(F.array(typed)))
+        .withColumn("reason", F.expr(reason))
+        .drop("parts")
     )
-    original = F.struct(*(value.alias(name) for name, value in text.items()))
-    return split.withColumns({**typed, "text": original, "reason": reason}).drop("parts")
 
 
 def flag_orphans(parsed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

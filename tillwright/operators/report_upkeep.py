@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import full_name
+from tillwright.operators.changes import patched
 from tillwright.operators.reports import NAME, named_purchases, only_products, product_customers, product_ids
 from tillwright.operators.skew import join_summary
 from tillwright.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
-from tillwright.sources.tables import overlay
 
 # The columns of each table that show in the report, or decide what does.
 _REPORTED = {PRODUCTS: ["app"], CUSTOMERS: NAME, ORDERS: ["customer_id"]}
@@ -43,11 +43,18 @@ def affected_products(before: Shop, patches: Mapping[Table, DataFrame]) -> DataF
     return product_ids(reduce(DataFrame.union, products))
 
 
+def before_and_after(shop: Shop, patches: Mapping[Table, DataFrame], affected: DataFrame) -> tuple[Shop, Shop]:
+    """The shop without and with ``patches``, narrowed to the ``affected`` products before anything else is joined."""
+    before, narrowed = only_products(shop, affected), dict(patches)
+    if PRODUCTS in patches:
+        narrowed[PRODUCTS] = patches[PRODUCTS].join(affected, "product_id", "left_semi")
+    return before, patched(before, narrowed)
+
+
 def report_patch(after: Shop, affected: DataFrame) -> DataFrame:
     """The patch for the stored report. Lists are rebuilt, never edited: a name can stay through a namesake."""
-    narrowed = only_products(after, affected)
-    gone = affected.join(narrowed.products, "product_id", "left_anti").withColumn("removed", F.lit(True))
-    return product_customers(narrowed).withColumn("removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+    gone = affected.join(after.products, "product_id", "left_anti").withColumn("removed", F.lit(True))
+    return product_customers(after).withColumn("removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
 
 
 def stale_rows(shop: Shop, patches: Mapping[Table, DataFrame]) -> DataFrame:
@@ -56,10 +63,7 @@ def stale_rows(shop: Shop, patches: Mapping[Table, DataFrame]) -> DataFrame:
     The affected products are compared name by name. Two lists of different length differ, so the lists themselves
     are built only for the few products whose names changed without changing that length.
     """
-    affected = affected_products(shop, patches)
-    patched = shop.replace({table: overlay(shop[table], patch, table) for table, patch in patches.items()})
-    before, after = only_products(shop, affected), only_products(patched, affected)
-
+    before, after = before_and_after(shop, patches, affected_products(shop, patches))
     drift = materialize(_name_drift(before, after))
     undecided = product_ids(drift.where("growth = 0"))
     old_lists, new_lists = (product_customers(only_products(state, undecided)) for state in (before, after))

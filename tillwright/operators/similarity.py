@@ -37,7 +37,7 @@ def close_texts(texts: DataFrame, edits: int, bucket_limit: int = BUCKET_LIMIT)
         ready.append(sized.where("NOT crowded"))
         if sized.where("crowded").isEmpty():
             break
-        rows = _split_buckets(sized.where("crowded"), edits)
+        rows = _split_buckets(_without_common_ends(sized.where("crowded"), edits), edits)
 
     rows = reduce(DataFrame.union, ready)
     anchors = rows.where("is_anchor").select("bucket", "block", "text")
@@ -66,6 +66,26 @@ def _mark_crowded(rows: DataFrame, edits: int, bucket_limit: int) -> DataFrame:
     )
 
 
+def _without_common_ends(rows: DataFrame, edits: int) -> DataFrame:
+    """Cut off what all texts of a bucket start or end with, which changes no distance and tells none of them apart.
+
+    What all share is what the smallest and the largest share.
+    """
+
+    def shared(text: str) -> str:
+        agreement = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        return f"int(array_position(array_append({agreement}, false), false) - 1)"
+
+    spare = f"least(min(length(rest)), min(width) - {edits + 1})"
+    ends = rows.groupBy("bucket").agg(
+        F.expr(f"least({shared('rest')}, {spare}) AS front"),
+        F.expr(f"least({shared('rest')} + {shared('reverse(rest)')}, {spare}) AS cut"),
+    )
+    return join_summary(rows, ends, ["bucket"]).withColumns(
+        {"rest": F.expr("substr(rest, front + 1, length(rest) - cut)"), "width": F.expr("width - cut")}
+    )
+
+
 def _split_buckets(rows: DataFrame, edits: int) -> DataFrame:
     """Move each row to one new bucket per piece of its ``rest`` that could be the one left whole.
 

@@ -8,13 +8,16 @@ worked on by itself, and one summary row per slice carries what the others need
 The probe decides only how work is divided. Every row is processed, and results are the same for any division.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # The session setting for the number of rows from which a group is worth slicing.
 HOT_GROUP_ROWS = "spark.tillwright.hotGroupRows"
@@ -60,28 +63,38 @@ def hot_keys(probed: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([row.digest for row in hottest]) if hottest else None
 
 
-def range_slice(rows: DataFrame, order: Sequence[str]) -> Column:
-    """A slice number that never falls as ``order`` rises, and divides ``rows`` evenly among the shuffle partitions."""
-    slices = shuffle_partitions(rows.sparkSession)
-    positions = rows.select(*order).dropna()
-    wanted = slices * _PROBE_ROWS_PER_SLICE
-    probed = positions.sample(min(1.0, wanted / max(positions.count(), 1)), _SEED).orderBy(*order).limit(2 * wanted)
-    # Values travel as text, so that no time zone is applied to them on the way to Python and back.
-    found = probed.select(*(F.col(name).cast("string") for name in order)).collect()
-    cuts = [found[len(found) * n // slices] for n in range(1, slices)] if found else []
-    if not cuts:
-        return F.lit(0)
-
-    def position(values: Sequence[str]) -> Column:
-        return F.struct(*(F.lit(text).cast(f.dataType).alias(f.name) for text, f in zip(values, positions.schema)))
-
-    bounds, here = F.array(*map(position, cuts)), F.struct(*order)
-    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(bounds, passed + step - 1) <= here, passed + step).otherwise(passed),
-    )
+@dataclass(frozen=True)
+class Cuts:
+    """Points in a sort order that divide some rows evenly among the shuffle partitions.
+
+    Their values are kept as text, so that no time zone is applied to them on the way to Python and back.
+    """
+
+    order: StructType
+    points: list[dict[str, str]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str]) -> "Cuts":
+        slices, positions = shuffle_partitions(rows.sparkSession), rows.select(*order).dropna()
+        wanted = slices * _PROBE_ROWS_PER_SLICE
+        probed = positions.sample(min(1.0, wanted / max(positions.count(), 1)), _SEED).orderBy(*order).limit(2 * wanted)
+        found = probed.selectExpr(*(f"string({name}) AS {name}" for name in order)).collect()
+        return cls(positions.schema, [found[len(found) * n // slices].asDict() for n in range(1, slices) if found])
+
+    def assign(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add ``_slice``, the number of points at or before a row; 0 for the rows that ``only`` leaves out.
+
+        This is a binary search with one projection per halving, which keeps it within generated code.
+        """
+        as_text = ArrayType(StructType([StructField(name, StringType()) for name in self.order.names]))
+        points = F.from_json(F.lit(json.dumps(self.points)), as_text).cast(ArrayType(self.order.toNullable()))
+        passed, here = F.col("_slice"), F.struct(*self.order.names)
+        rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(True) if only is None else only})
+        for power in reversed(range(len(self.points).bit_length())):
+            further = passed + 2**power
+            is_beyond = F.col("_is_cut") & (F.try_element_at(points, further) <= here)
+            rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(passed))
+        return rows.drop("_is_cut")
 
 
 @dataclass(frozen=True)
@@ -136,13 +149,13 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     is_hot: Column | None = None
-    hot_slice: Column | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Plan for ``rows``, or for any table that is cheaper to read and distributed like them."""
         is_hot = hot_keys(probe(rows), keys)
-        return cls(keys, order) if is_hot is None else cls(keys, order, is_hot, range_slice(rows.where(is_hot), order))
+        return cls(keys, order) if is_hot is None else cls(keys, order, is_hot, Cuts.of(rows.where(is_hot), order))
 
     @classmethod
     def of_join(
@@ -150,14 +163,14 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Plan for a join without running it: ``probed`` shows the group sizes and ``members`` the sort values."""
         is_hot = hot_keys(probed, keys)
-        return cls(keys, order) if is_hot is None else cls(keys, order, is_hot, range_slice(members, order))
+        return cls(keys, order) if is_hot is None else cls(keys, order, is_hot, Cuts.of(members, order))
 
     def scan(self, rows: DataFrame, **carries: Carry) -> DataFrame:
         """Add one column per carry, as a window over each whole group would."""
         if self.is_hot is None:
             return rows.withColumns(self._look(carries, self.keys))
         # As one struct, keys with nulls match, and the join below reuses the window's shuffle.
-        sliced = self._sliced(rows).withColumn("_part", F.struct(*self.keys, "_slice"))
+        sliced = self.cuts.assign(rows, self.is_hot).withColumn("_part", F.struct(*self.keys, "_slice"))
         across = Window.partitionBy(*(f"_part.{key}" for key in self.keys)).orderBy("_part._slice")
         other_slices = (
             sliced.where(self.is_hot)
@@ -188,15 +201,12 @@ class OrderedGroups:
         if self.is_hot is None:
             lists = rows.groupBy(*self.keys).agg(texts)
         else:
-            slices = self._sliced(rows).groupBy(*self.keys, "_slice").agg(texts)
+            slices = self.cuts.assign(rows, self.is_hot).groupBy(*self.keys, "_slice").agg(texts)
             in_order = F.sort_array(F.collect_list(F.struct("_slice", "texts")))
             lists = slices.groupBy(*self.keys).agg(F.flatten(in_order["texts"]).alias("texts"))
         joined = F.array_join(F.array_distinct("texts") if distinct else "texts", ",")
         return lists.select(*self.keys, F.when(F.size("texts") > 0, joined).alias(alias))
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", F.when(self.is_hot, self.hot_slice).otherwise(0))
-
     def _look(self, carries: dict[str, Carry], partition: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*self.order)
         return {name: carry.look(carry.value, window) for name, carry in carries.items()}
@@ -207,13 +217,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], alias: str, first: int =
 
     ``order`` must tell all rows apart. ``rows`` is read several times, so materialize it if it is costly.
     """
-    sliced = rows.withColumn("_slice", range_slice(rows, order))
+    sliced = Cuts.of(rows, order).assign(rows)
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = [first]
-    for number in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(number, 0))
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
+    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})[_slice]")
     place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.withColumn(alias, F.get(F.lit(starts), F.col("_slice")).cast("long") + place - 1).drop("_slice")
+    return sliced.withColumn(alias, start + place - 1).drop("_slice")
 
 
 def hot_group_rows(spark: SparkSession) -> int:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import amount, total
+from tillwright.operators.skew import join_summary
 from tillwright.schemas import LINES, MONEY, ORDERS
 from tillwright.shop import Shop
 from tillwright.sources.tables import conform
@@ -64,6 +65,13 @@ def reset_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(order_sums(lines), "order_id", "left").selectExpr("order_id", "customer_id", "total AS total_price")
 
 
+def totals_after_additions(shop: Shop, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The orders that are new or gain one of ``new_lines``, each with the sum of all its lines."""
+    touched = new_lines.select("order_id").union(new_orders.select("order_id")).distinct()
+    orders, lines = (join_summary(rows, touched, ["order_id"], "left_semi") for rows in (shop.orders, shop.lines))
+    return reset_order_totals(orders.unionByName(new_orders, allowMissingColumns=True), lines.unionByName(new_lines))
+
+
 def orders_with_lines(shop: Shop) -> DataFrame:
     """Both levels of totals side by side: one row per line, known order or not, and one per order without lines.
 

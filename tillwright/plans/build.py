@@ -91,7 +91,8 @@ def validate(shop: Shop) -> None:
         raise IntegrityError(f"Offending rows by rule: {counts}")
 
 
-def _draft_database(warehouse: Warehouse, input_dir: str) -> Draft:
+def draft_database(warehouse: Warehouse, input_dir: str) -> Draft:
+    """Start a version that replaces all that the warehouse holds with five tables, totals included, from the feeds."""
     draft = warehouse.draft(empty=True)
     load_feeds(draft, input_dir)
     together(
@@ -99,13 +100,14 @@ def _draft_database(warehouse: Warehouse, input_dir: str) -> Draft:
         lambda: normalize_zips(draft),
         lambda: draft.replace(ORDERS, reset_order_totals(draft.read(ORDERS), draft.read(LINES))),
     )
-    validate(draft.shop())
     return draft
 
 
 def load_database(warehouse: Warehouse, input_dir: str) -> Snapshot:
-    """Replace all that the warehouse holds with five checked tables, totals included, from the feeds in a folder."""
-    return _draft_database(warehouse, input_dir).publish()
+    """Load the five tables, check the keys of what was written, and only then publish them."""
+    draft = draft_database(warehouse, input_dir)
+    validate(draft.shop())
+    return draft.publish()
 
 
 def full_build(warehouse: Warehouse, input_dir: str) -> Snapshot:
@@ -116,7 +118,7 @@ def full_build(warehouse: Warehouse, input_dir: str) -> Snapshot:
     """
     files = _fingerprint(warehouse, input_dir)
     if warehouse.current().marks.get(INPUT_MARK) != files:
-        draft = _draft_database(warehouse, input_dir)
+        draft = draft_database(warehouse, input_dir)
         draft.marks[INPUT_MARK] = files
         draft.publish()
 

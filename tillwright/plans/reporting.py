@@ -1,12 +1,13 @@
 """Storing the buyer report and its word index, patching them, and offering the reports to SQL."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import reports
-from tillwright.operators.report_upkeep import affected_products, report_patch
+from tillwright.operators.report_upkeep import affected_products, before_and_after, report_patch
 from tillwright.operators.search import buyer_tokens, sorted_by_name, token_changes
 from tillwright.operators.totals import order_sums
 from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD_INDEX, WORD_INDEX_CHANGES
@@ -32,7 +33,7 @@ def rebuild(draft: Draft, report: Table) -> None:
 def refresh(warehouse: Warehouse, *stored_reports: Table) -> Snapshot:
     """Build the given stored reports anew and publish them. From then on, the jobs that patch tables patch them too."""
     draft = warehouse.draft()
-    together(draft.spark, *(lambda report=report: rebuild(draft, report) for report in stored_reports))
+    together(draft.spark, *(partial(rebuild, draft, report) for report in stored_reports))
     return draft.publish()
 
 
@@ -50,24 +51,25 @@ def patch_reports(draft: Draft, before: Shop, patches: Mapping[Table, DataFrame]
     due = [step for report, step in steps.items() if draft.has(report)]
     if due:
         affected = affected_products(before, patches)
-        together(draft.spark, *(lambda step=step: step(draft, affected) for step in due))
+        _, after = before_and_after(before, patches, affected)
+        together(draft.spark, *(partial(step, draft, after, affected) for step in due))
 
 
-def _patch_lists(draft: Draft, affected: DataFrame) -> None:
-    draft.patch(REPORT, report_patch(draft.shop(), affected))
+def _patch_lists(draft: Draft, after: Shop, affected: DataFrame) -> None:
+    draft.patch(REPORT, report_patch(after, affected))
 
 
-def _patch_word_index(draft: Draft, affected: DataFrame) -> None:
+def _patch_word_index(draft: Draft, after: Shop, affected: DataFrame) -> None:
     old = draft.read(WORD_INDEX).join(affected, "product_id", "left_semi")
-    new = buyer_tokens(reports.only_products(draft.shop(), affected))
+    new = buyer_tokens(after)
     changed = draft.replace(WORD_INDEX_CHANGES, token_changes(old, new).sortWithinPartitions("token"))
     draft.patch(WORD_INDEX, changed.selectExpr("*", "new_occurrences AS occurrences", "new_occurrences = 0 AS removed"))
 
 
-def _patch_buyer_names(draft: Draft, affected: DataFrame) -> None:
+def _patch_buyer_names(draft: Draft, after: Shop, affected: DataFrame) -> None:
     key = list(BUYER_NAMES.key)
     old = draft.read(BUYER_NAMES).join(affected, "product_id", "left_semi")
-    new = reports.product_buyer_names(reports.only_products(draft.shop(), affected))
+    new = reports.product_buyer_names(after)
     both = new.join(old.selectExpr(*key, "struct(customer_count, order_count) AS old"), key, "full")
     changed = both.where("old IS DISTINCT FROM struct(customer_count, order_count)")
     draft.patch(BUYER_NAMES, changed.selectExpr("*", "order_count IS NULL AS removed"))
@@ -91,7 +93,7 @@ VIEWS = {
 
 def register_views(spark: SparkSession, shop: Shop) -> None:
     """Create the standard reports as temporary views, replacing any of the same name."""
-    frames = together(spark, *(lambda view=view: view.rows(shop) for view in VIEWS.values()))
+    frames = together(spark, *(partial(view.rows, shop) for view in VIEWS.values()))
     for name, rows in zip(VIEWS, frames):
         rows.createOrReplaceTempView(name)
 

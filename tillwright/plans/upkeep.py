@@ -18,6 +18,7 @@ from tillwright.plans.outputs import OPENING_PRODUCTS, PARKED_TOTALS, RECEIVED_C
 from tillwright.plans.reporting import patch_reports
 from tillwright.schemas import ENTITIES, LINES, ORDERS, PRICE_LOG, PRODUCTS, Table
 from tillwright.session import together
+from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
 from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -61,35 +62,34 @@ def merge_changes(
     if not draft.has(OPENING_PRODUCTS):
         draft.keep_as(PRODUCTS, OPENING_PRODUCTS)
 
-    def patch_rows(entity: str) -> dict[Table, DataFrame]:
-        return {ENTITIES[entity]: draft.patch(ENTITIES[entity], row_patch(batch, entity))}
-
-    def patch_tables() -> None:
-        steps = [partial(patch_rows, entity) for entity in ("product", "customer") if entity in entities]
-        if "line" in entities or "order" in entities:
-            steps.append(partial(_patch_sales, draft, batch, "line" in entities))
-        patches = {table: patch for done in together(draft.spark, *steps) for table, patch in done.items()}
-        if with_reports:
-            patch_reports(draft, before, patches)
+    def patch_all() -> None:
+        steps = (partial(_find_patch, draft, batch, entity) for entity in entities)
+        patches = {ENTITIES[entity]: patch for entity, patch in zip(entities, together(draft.spark, *steps))}
+        consequences = [partial(patch_reports, draft, before, patches)] if with_reports else []
+        if ORDERS in patches or LINES in patches:
+            consequences.append(partial(_patch_orders, draft, batch, before, patches))
+        together(draft.spark, *consequences)
 
     together(
         draft.spark,
-        patch_tables,
+        patch_all,
         lambda: draft.append(RECEIVED_CHANGES, fresh),
         lambda: draft.append(SKIPPED_CHANGES, fresh.where(~is_applicable()).distinct()),
     )
 
 
-def _patch_sales(draft: Draft, batch: DataFrame, with_lines: bool) -> dict[Table, DataFrame]:
-    """Patch the lines and then the orders, whose totals follow from them."""
-    patches = {}
-    if with_lines:
-        patches[LINES] = draft.patch(LINES, line_patch(batch, draft.read_or_empty(OPENING_PRODUCTS)))
-    parked = draft.read_or_empty(PARKED_TOTALS)
-    orders = order_patch(batch, draft.read(ORDERS), draft.read(LINES), patches.get(LINES), parked)
-    patches[ORDERS] = draft.patch(ORDERS, orders)
-    draft.upsert(PARKED_TOTALS, patches[ORDERS].where("removed"))
-    return patches
+def _find_patch(draft: Draft, batch: DataFrame, entity: str) -> DataFrame:
+    """Write one entity's patch. That of the orders still lacks their totals, so it isn't laid over them yet."""
+    if entity == "order":
+        return materialize(row_patch(batch, entity))
+    if entity == "line":
+        return draft.patch(LINES, line_patch(batch, draft.read_or_empty(OPENING_PRODUCTS)))
+    return draft.patch(ENTITIES[entity], row_patch(batch, entity))
+
+
+def _patch_orders(draft: Draft, batch: DataFrame, before: Shop, patches: dict[Table, DataFrame]) -> None:
+    written = draft.patch(ORDERS, order_patch(batch, before, patches, draft.read_or_empty(PARKED_TOTALS)))
+    draft.upsert(PARKED_TOTALS, written.where("removed"))
 
 
 def log_price_changes(draft: Draft, price_changes: DataFrame) -> None:

@@ -77,7 +77,7 @@ def load_database(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def feeds_to_stored_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the feeds straight to the stored buyer report and its word index."""
     warehouse = Warehouse(spark, output_dir)
-    build.load_database(warehouse, data_dir)
+    build.draft_database(warehouse, data_dir).publish()
     return reporting.refresh(warehouse, REPORT, WORD_INDEX).read(REPORT)
 
 
