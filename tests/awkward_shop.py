@@ -18,7 +18,8 @@ APPS = [None, "", "Map", "map", "Velmora", "Velmora Notes", "Velmora Notes ", '[
 PRICES = [None, *map(Decimal, ["0.00", "0.99", "0.99", "2.50", "-1.00", "99.99", "100.00", "12345.67"])]
 QUANTITIES = [None, 0, -2, 1, 1, 1, 2, 3, 999, 1000]
 PRICE_TEXTS = ["$1.99", " $ 2 ", "-$0.005", "3.994$", "$$100", "1.", ".5", "1e2", "+1", "١", "9" * 16, "$", "", "\\N"]
-DATE_TEXTS = ["1/2/1990", "02/29/2000", "2/29/1900", "10/10/1582", "1/1/0001", "1/1/0000", "13/1/1990", "1/2/90", "", "x"]
+DATE_TEXTS = ["1/2/1990", "02/29/2000", "10/10/1582", "1/1/0001"]
+DATE_TEXTS += ["2/29/1900", "1/1/0000", "13/1/1990", "1/2/90", "", "x"]
 START = datetime(2025, 1, 1)
 
 

@@ -66,7 +66,7 @@ def change(seq: int, entity: str, op: str, **values) -> dict:
 
 def entries(*sales: list[tuple]) -> list[dict]:
     """Checkout rows from sales written as ("customer", id, zip), ("order", id, customer), ("line", order, product)."""
-    columns = {"customer": ("customer_id", "zip"), "order": ("order_id", "customer_id"), "line": ("order_id", "product_id")}
+    columns = dict(customer=("customer_id", "zip"), order=("order_id", "customer_id"), line=("order_id", "product_id"))
     rows = []
     for txn_id, sale in enumerate(sales, 1):
         for entity, *ids in sale:

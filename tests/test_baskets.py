@@ -33,9 +33,8 @@ def test_two_orders_for_a_whole_catalog_are_counted_without_their_billions_of_pa
     catalog = spark.range(60_000)
     lines = catalog.selectExpr("explode(array(-1, -2, id DIV 2)) AS order_id", "id AS product_id")
     found = products_bought_together(lines)
-    assert rows_of(found.selectExpr("product_b - product_a AS gap", "pair_count").groupBy("gap", "pair_count").count()) == [
-        (1, 3, 30_000)
-    ]
+    gaps = found.selectExpr("product_b - product_a AS gap", "pair_count")
+    assert rows_of(gaps.groupBy("gap", "pair_count").count()) == [(1, 3, 30_000)]
 
 
 @pytest.mark.parametrize(("least", "share", "needed"), [(3, Fraction(0), 3), (2, Fraction(1, 11), 4)])

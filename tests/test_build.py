@@ -9,7 +9,7 @@ from tests import corner_shop
 from tests.support import assert_same_rows, connect, read_rows, rows_of, settings
 from tillwright import Warehouse
 from tillwright.plans import build
-from tillwright.plans.outputs import QUARANTINES, REPORT, WORD_INDEX, ZIP_PLACES
+from tillwright.plans.outputs import QUARANTINES, REPORT, WORD_INDEX, ZIP_CONFLICTS
 from tillwright.queries import loads, loads_sql, reports
 from tillwright.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS, ZIPS
 from tillwright.sources.feeds import FEEDS, PRODUCT_FEED
@@ -24,7 +24,7 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
-def fail(*_):
+def fail(*_, **__):
     raise OSError("made-up failure for the test")
 
 
@@ -77,7 +77,7 @@ def test_csv_files_read_in_many_pieces_load_like_their_table_of_lines(spark, dat
 def test_every_line_is_a_header_a_row_or_in_quarantine_and_a_reload_replaces(spark, tmp_path):
     # Lines that are corrupted on purpose for the test.
     files = {
-        "feed_products/b.csv": "﻿id,app,price\n1,Late,$1\n\n2,Too,many,$1\n,Nameless,$1\nx,Bad,$1\n2,Kept,free\n",
+        "feed_products/b.csv": "\ufeffid,app,price\n1,Late,$1\n\n2,Too,many,$1\n,Nameless,$1\nx,Bad,$1\n2,Kept,free\n",
         "feed_products/a.csv": "3,Header,$1\n001,Early,$100.005\r\n",
     }
     feeds, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
@@ -97,7 +97,7 @@ def test_a_zip_with_two_cities_keeps_its_customers_but_no_city(spark, tmp_path):
     loads.normalize_zips(spark, write_files(tmp_path / "in", {"feed_customers.csv": text}), str(tmp_path / "out"))
     stored = Warehouse(spark, str(tmp_path / "out")).current()
     assert rows_of(stored.read(ZIPS)) == [(2108, None, None), (53703, "Madison", "WI")]
-    assert rows_of(stored.read(ZIP_PLACES).where("is_conflict"), "city", "customer_count") == [("Boston", 3), ("Salem", 1)]
+    assert rows_of(stored.read(ZIP_CONFLICTS), "city", "customer_count") == [("Boston", 3), ("Salem", 1)]
     assert stored.read(CUSTOMERS).count() == 6
 
 

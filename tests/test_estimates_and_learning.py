@@ -35,7 +35,7 @@ def folder(request, data_root, tmp_path_factory) -> str:
 
 
 def test_buyer_estimates_are_close(spark, folder):
-    exact = connect(folder).sql(f"SELECT product_id, order_count, buyer_count FROM ({analysis_sql.PRODUCT_SALES_SUMMARY_SQL})")
+    exact = connect(folder).sql(analysis_sql.PRODUCT_SALES_SUMMARY_SQL).select("product_id, order_count, buyer_count")
     estimated = rows_of(analysis.approx_buyers_per_product(spark, folder))
     for (*counted, estimate), (*expected, buyers) in zip(estimated, sorted(exact.fetchall()), strict=True):
         assert counted == expected
@@ -81,6 +81,13 @@ def test_suggestions_are_new_complete_and_beat_the_best_sellers_on_held_out_orde
     assert hits["tastes"] >= (1.5 if len(trained) > 1000 else 1) * hits["most_bought"]
 
 
+def test_no_tastes_are_claimed_where_purchases_are_random(spark):
+    rng = random.Random(3)
+    pairs = {(customer, int(60 * rng.random() ** 2)) for customer in range(400) for _ in range(12)}
+    model = recommendations.learn_tastes(literal_rows(spark, BOUGHT, pairs))
+    assert rows_of(model.members.groupBy("taste").count()) == [(recommendations.EVERYONE, 400)]
+
+
 def test_a_customer_who_owns_a_whole_shortlist_still_gets_suggestions(spark):
     owned = {1: range(1, 10), 2: [1, 2, 3, 5, 6], 3: [1, 3]}
     bought = literal_rows(spark, BOUGHT, [(customer, product) for customer in owned for product in owned[customer]])
@@ -120,7 +127,7 @@ def test_planted_oddities_are_flagged_for_the_right_reason_and_normal_orders_are
     # Twenty shelves of five products that sell together. The first of each shelf sells by the dozen.
     rng, price = random.Random(8), D("2.00")
     lines = [
-        (order, 5 * shelf + n, rng.choice([10, 12, 14] if n == 0 else [1, 1, 1, 2]), rng.choice([None, price, D("1.80")]))
+        (order, 5 * shelf + n, rng.choice([1, 1, 1, 2] if n else [10, 12, 14]), rng.choice([None, price, D("1.80")]))
         for order, shelf in ((order, rng.randrange(20)) for order in range(4000))
         for n in rng.sample(range(5), rng.randint(1, 4))
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.dates import parse_us_date, time_or_default
 from tillwright.functions.json_text import json_object, json_string
 from tillwright.functions.money import parse_price
-from tillwright.functions.text import parse_id, words
+from tillwright.functions.text import csv_fields, parse_id, words
 from tillwright.schemas import LINES, TEXT, TIME, declare
 from tillwright.sources.tables import conform, literal_rows
 
@@ -16,7 +16,8 @@ TEXTS = declare("texts", [], text=TEXT)
 
 
 def applied(spark, function, texts) -> dict:
-    return dict(literal_rows(spark, TEXTS, [[text] for text in texts]).select("text", function(F.col("text"))).collect())
+    rows = literal_rows(spark, TEXTS, [[text] for text in texts])
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 def test_prices_are_read_to_the_cent_or_not_at_all(spark):
@@ -44,12 +45,28 @@ def test_dates_are_month_day_year_on_the_gregorian_calendar(spark):
 
 
 def test_ids_are_plain_digits(spark):
-    expected = {"007": 7, "9" * 18: int("9" * 18), **dict.fromkeys(["0" * 19, "-1", "+1", " 1", "1\n", "1.0", "１", ""])}
+    expected = {"007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["0" * 19, "-1", "+1", " 1", "1\n", "1.0", "１", ""])
     assert applied(spark, parse_id, expected) == expected
 
 
+def test_quotes_protect_commas_only_when_asked_to(spark):
+    expected = {
+        '1,"Flat 2, Elm St",': ["1", "Flat 2, Elm St", ""],
+        '"a ""b""",""': ['a "b"', ""],
+        '5" disk,"': ['5" disk', '"'],
+    }
+    assert applied(spark, lambda line: csv_fields(line, quoted=True), expected) == expected
+    assert applied(spark, csv_fields, expected) == {line: line.split(",") for line in expected}
+
+
 def test_words_are_lower_cased_runs_of_letters_and_digits(spark):
-    expected = {"O'Neil-Ray": ["o", "neil", "ray"], "ØRV_2 𠮷": ["ørv_2", "𠮷"], "él": ["e", "l"], "ΟΔΟΣ": ["οδος"], " ": []}
+    expected = {
+        "O'Neil-Ray": ["o", "neil", "ray"],
+        "ØRV_2 𠮷": ["ørv_2", "𠮷"],
+        "e\N{COMBINING ACUTE ACCENT}l": ["e", "l"],
+        "ΟΔΟΣ": ["οδος"],
+        " ": [],
+    }
     assert applied(spark, words, expected) == expected
 
 
@@ -62,7 +79,7 @@ def test_json_text_reads_back_as_it_was_and_stays_on_one_line(spark, texts):
 
 
 def test_json_escapes_no_more_than_it_must(spark):
-    expected = {"[]": '"[]"', '"\\': r'"\"\\"', "\b\t\x1f": r'"\b\t\u001F"', "/é😀\x7f ": '"/é😀\x7f "'}
+    expected = {"[]": '"[]"', '"\\': r'"\"\\"', "\b\t\x1f": r'"\b\t\u001F"', "/é😀\x7f\u2028": '"/é😀\x7f\u2028"'}
     assert applied(spark, json_string, expected) == expected
 
 

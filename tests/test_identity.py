@@ -75,7 +75,8 @@ def test_long_chains_are_joined_in_few_passes(spark, monkeypatch):
     passes, step = [], components._small_star
     monkeypatch.setattr(components, "_small_star", lambda edges: passes.append(1) or step(edges))
     shuffled = random.Random(7).sample(range(300), 300)
-    links = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(1000, 1300)), *((2500, n) for n in range(2000, 2100))]
+    rising, star = [(n, n + 1) for n in range(1000, 1300)], [(2500, n) for n in range(2000, 2100)]
+    links = [*zip(shuffled, shuffled[1:]), *rising, *star]
     nodes = {node for link in links for node in link}
     expected = sorted((node, node // 1000 * 1000) for node in nodes if node % 1000)
     assert rows_of(components.lowest_connected(literal_rows(spark, LINKS, links))) == expected

@@ -16,7 +16,9 @@ QUERIES = all_queries()
 
 def sql_for(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

@@ -54,7 +54,7 @@ def test_a_missing_table_is_an_error_unless_asked_otherwise(spark, tmp_path):
 
 
 def test_appends_and_patches_act_like_a_dictionary_through_folding_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PIECES", 2)
+    monkeypatch.setattr(warehouse_module, "FOLD", 2)
     rng, expected, warehouse = random.Random(1), {}, Warehouse(spark, str(tmp_path))
     draft = warehouse.draft()
     for key in range(5):

@@ -29,15 +29,18 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in all_queries().items():
         command = commands.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables or feeds")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        command.add_argument("--save", metavar="FOLDER", help="write the result there instead of showing it")
         for option in inspect.signature(query).parameters.values():
             if option.default is not option.empty:
-                command.add_argument("--" + option.name.replace("_", "-"), default=option.default, **_reading(option.default))
+                flag = "--" + option.name.replace("_", "-")
+                command.add_argument(flag, default=option.default, **_reading(option.default))
     return parser
 
 
 def _reading(default: object) -> dict:
     """How to read an option, going by its default."""
+    if default is False:
+        return {"action": "store_true"}
     if isinstance(default, tuple):
         return {"nargs": "+"}
     if isinstance(default, datetime):

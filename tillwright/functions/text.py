@@ -1,4 +1,4 @@
-"""Names, words and ids in text."""
+"""Fields, ids, names and words in text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,25 @@ from tillwright.schemas import LONG
 # Eighteen digits always fit a 64-bit integer.
 _ID = r"\A[0-9]{1,18}\z"
 _WORD = r"[\p{L}\p{N}_]+"
+# A comma, and then either a whole quoted field or whatever stands before the next comma.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line without the one carriage return that Windows puts at its end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def csv_fields(line: Column, quoted: bool = False) -> Column:
+    """Split a line at its commas. If ``quoted``, a field in double quotes can hold commas and doubled quotes."""
+    if not quoted:
+        return F.split(line, ",")
+
+    def unquote(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), unquote)
 
 
 def parse_id(text: Column) -> Column:

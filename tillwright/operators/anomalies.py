@@ -32,7 +32,9 @@ def order_measures(shop: Shop) -> DataFrame:
     """(order_id, customer_id, line_count) and the ``MEASURES`` for every stored order that has lines."""
     # asinh is a logarithm that also takes zero and negative quantities.
     usual_quantity = f"(sum(asinh(quantity)) + {_ORDINARY_LINES} * asinh(1)) / (count(quantity) + {_ORDINARY_LINES})"
-    per_product = shop.lines.groupBy("product_id").agg(F.count("*").alias("sales"), F.expr(usual_quantity).alias("usual"))
+    per_product = shop.lines.groupBy("product_id").agg(
+        F.count("*").alias("sales"), F.expr(usual_quantity).alias("usual")
+    )
     products, all_sales = together(
         shop.lines.sparkSession, lambda: materialize(with_list_price(per_product, shop.products)), shop.lines.count
     )

@@ -140,6 +140,7 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 def _add_spared_baskets(seen: DataFrame, spared: DataFrame, large: DataFrame, needed: int) -> DataFrame:
     """Raise each pair's count by the baskets that hold both products but in which one of them was spared."""
     per_product = spared.groupBy("product_id").agg(F.collect_list("order_id"))
+    held = large.select("order_id", "product_id", F.lit(True))
     return (
         join_summary(
             join_summary(seen, per_product.toDF("product_a", "spared_a"), ["product_a"]),
@@ -149,8 +150,8 @@ def _add_spared_baskets(seen: DataFrame, spared: DataFrame, large: DataFrame, ne
         .withColumn("unseen", F.expr("array_union(coalesce(spared_a, array()), coalesce(spared_b, array()))"))
         .where(F.col("pair_count") + F.size("unseen") >= needed)
         .select("product_a", "product_b", "pair_count", F.explode_outer("unseen").alias("order_id"))
-        .join(large.selectExpr("order_id", "product_id AS product_a", "true AS has_a"), ["order_id", "product_a"], "left")
-        .join(large.selectExpr("order_id", "product_id AS product_b", "true AS has_b"), ["order_id", "product_b"], "left")
+        .join(held.toDF("order_id", "product_a", "has_a"), ["order_id", "product_a"], "left")
+        .join(held.toDF("order_id", "product_b", "has_b"), ["order_id", "product_b"], "left")
         .groupBy("product_a", "product_b")
         .agg(F.expr("max(pair_count) + count_if(has_a AND has_b)").alias("pair_count"))
     )

@@ -34,7 +34,8 @@ def _events_with_state_before(shop: Shop, changes: DataFrame, entities: list[str
         for table in (ENTITIES[entity] for entity in entities)
     )
     stored = reduce(DataFrame.union, states).join(events.select("key").distinct(), "key", "left_semi")
-    scanned = OrderedGroups.of(events, ["key"], ["seq"]).scan(events.distinct(), previous=last_before(F.struct("after")))
+    groups = OrderedGroups.of(events, ["key"], ["seq"])
+    scanned = groups.scan(events.distinct(), previous=last_before(F.struct("after")))
     before = F.expr("IF(previous IS NULL, stored, previous.after)")
     return join_summary(scanned, stored, ["key"]).withColumn("before", before).drop("previous", "stored")
 

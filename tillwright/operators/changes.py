@@ -17,7 +17,7 @@ from tillwright.functions.keys import entity_key, key_part
 from tillwright.functions.money import amount
 from tillwright.operators.skew import OrderedGroups, join_summary, last_before
 from tillwright.schemas import BOOLEAN, CHANGE_LOG, ENTITIES, LINES, LONG, MONEY, ORDERS, Table, declare
-from tillwright.session import together
+from tillwright.session import for_each
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import conform, overlay
@@ -99,8 +99,8 @@ def row_patch(batch: DataFrame, entity: str) -> DataFrame:
 def preview_patches(changes: DataFrame) -> dict[Table, DataFrame]:
     """The patches of all four tables without prices or totals: enough to see who would have bought what."""
     batch = as_batch(changes)
-    steps = (lambda entity=entity: materialize(row_patch(batch, entity)) for entity in ENTITIES)
-    return dict(zip(ENTITIES.values(), together(changes.sparkSession, *steps)))
+    patches = for_each(changes.sparkSession, lambda entity: materialize(row_patch(batch, entity)), ENTITIES)
+    return dict(zip(ENTITIES.values(), patches))
 
 
 def line_patch(batch: DataFrame, opening_products: DataFrame) -> DataFrame:
@@ -192,7 +192,11 @@ def compact(changes: DataFrame) -> DataFrame:
         .select("entity", "key", "seq", image.alias("image"))
         .distinct()
         .groupBy("entity", "key")
-        .agg(F.max_by("image", "seq").alias("image"), F.max("seq").alias("last_seq"), F.count("*").alias("change_count"))
+        .agg(
+            F.max_by("image", "seq").alias("image"),
+            F.max("seq").alias("last_seq"),
+            F.count("*").alias("change_count"),
+        )
         .select(
             "entity",
             *map(key_part, ["order_id", "product_id", "customer_id"]),

@@ -15,13 +15,19 @@ def customer_documents(shop: Shop) -> DataFrame:
     """
     apps = shop.products.select("product_id", json_string("app").alias("app_json"))
     item = json_object({"Quantity": json_number("quantity"), "Application": apps["app_json"]})
-    items = _children(shop.lines, shop.lines.join(apps, "product_id").withColumn("json", item), "order_id", "product_id")
+    rendered_items = shop.lines.join(apps, "product_id").withColumn("json", item)
+    items = _children(shop.lines, rendered_items, "order_id", "product_id")
 
     order = json_object(
-        {"Order ID": json_number("order_id"), "Order Total": json_number("total_price"), "Items": json_array("children")}
+        {
+            "Order ID": json_number("order_id"),
+            "Order Total": json_number("total_price"),
+            "Items": json_array("children"),
+        }
     )
     placed = shop.orders.where("customer_id IS NOT NULL")
-    orders = _children(placed, placed.join(items, "order_id", "left").withColumn("json", order), "customer_id", "order_id")
+    rendered_orders = placed.join(items, "order_id", "left").withColumn("json", order)
+    orders = _children(placed, rendered_orders, "customer_id", "order_id")
 
     document = json_object(
         {

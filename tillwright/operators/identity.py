@@ -30,7 +30,7 @@ def similar_customers(customers: DataFrame, edits: int = 2, bucket_limit: int =
     same = names.where("accounts > 1").selectExpr("block", "text", "text AS other", "0 AS edits")
     matches = close_texts(rivals, edits, bucket_limit).union(same)
 
-    shards = names.select("block", F.col("text").alias("other"), F.ceil(F.col("accounts") / _ACCOUNTS_PER_SHARD).alias("shards"))
+    shards = names.selectExpr("block", "text AS other", f"ceil(accounts / {_ACCOUNTS_PER_SHARD}) AS shards")
     shard_key, tasks = ["block", "other", "shard"], shuffle_partitions(customers.sparkSession)
     one_side = (
         matches.join(shards, ["block", "other"])
@@ -67,7 +67,11 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
                       concat('person ', zip, ' ', birth_date, ' ', length(first_name), ' ', first_name, last_name)))
     """
     held = customers.withColumns(text).selectExpr("customer_id", f"{traits} AS trait").where("trait IS NOT NULL")
-    shared = held.groupBy("trait").agg(F.min("customer_id").alias("first"), F.count("*").alias("holders")).where("holders > 1")
+    shared = (
+        held.groupBy("trait")
+        .agg(F.min("customer_id").alias("first"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
     members = lowest_connected(join_summary(held, shared, ["trait"], "inner").select("customer_id", "first"))
 
     sizes = members.groupBy(F.col("lowest").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))

@@ -2,7 +2,7 @@
 
 The reasons, of which the first that applies is given:
 
-* ``field_count``: the line has too few or too many fields. Nothing is quoted, so every comma separates.
+* ``field_count``: the line has too few or too many fields. Unless a feed is ``quoted``, every comma separates.
 * ``null_key``: its own id is empty.
 * ``bad_number``: an id or zip isn't a plain run of digits.
 * ``orphan``: it refers to a customer, order or product that wasn't loaded.
@@ -12,15 +12,13 @@ A price or date that can't be read becomes null and costs no row; ``value_proble
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import parse_us_date
 from tillwright.functions.money import parse_price
-from tillwright.functions.text import parse_id
+from tillwright.functions.text import csv_fields, parse_id, without_carriage_return
 from tillwright.operators.integrity import exceeds_limit, findings
 from tillwright.operators.skew import join_summary
 from tillwright.schemas import DATE, LONG, MONEY, TEXT
@@ -37,8 +35,8 @@ def _position() -> Column:
     return F.struct("file_name", "line_id")
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Drop headers and add the feed's typed fields, their original ``text``, and the ``reason`` of a malformed line."""
+def parse_lines(lines: DataFrame, feed: Feed, quoted: bool = False) -> DataFrame:
+    """Drop headers, and add the typed fields, their original ``text`` and the ``reason`` of a malformed line."""
     if feed.has_header:
         headers = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
         lines = lines.join(headers, ["file_name", "line_id"], "left_anti")
@@ -56,8 +54,8 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     # Generating from a single element keeps the optimizer from parsing anew in every filter on a field.
     return (
-        lines.withColumn("raw_line", F.expr(r"IF(endswith(raw_line, '\r'), left(raw_line, len(raw_line) - 1), raw_line)"))
-        .withColumn("parts", F.explode(F.array(F.split("raw_line", ","))))
+        lines.withColumn("raw_line", without_carriage_return(F.col("raw_line")))
+        .withColumn("parts", F.explode(F.array(csv_fields(F.col("raw_line"), quoted))))
         .withColumn("text", text)
         .select("*", F.inline(F.array(typed)))
         .withColumn("reason", F.expr(reason))
@@ -123,10 +121,12 @@ def value_problems(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 def zip_places(customers: DataFrame) -> DataFrame:
     """Each (zip, city, state) that customers give, how many give it, and whether that zip has other places too."""
-    places = customers.where("zip IS NOT NULL").groupBy("zip", "city", "state").agg(F.count("*").alias("customer_count"))
+    located = customers.where("zip IS NOT NULL")
+    places = located.groupBy("zip", "city", "state").agg(F.count("*").alias("customer_count"))
     return join_summary(places, places.groupBy("zip").agg((F.count("*") > 1).alias("is_conflict")), ["zip"])
 
 
 def zip_table(places: DataFrame) -> DataFrame:
     """One row per zip of ``zip_places``. No winner is picked in a conflict: city and state stay null."""
-    return places.selectExpr("zip", "IF(is_conflict, NULL, city) AS city", "IF(is_conflict, NULL, state) AS state").distinct()
+    undisputed = (f"IF(is_conflict, NULL, {column}) AS {column}" for column in ("city", "state"))
+    return places.selectExpr("zip", *undisputed).distinct()

@@ -19,7 +19,8 @@ def real_price_changes(changes: DataFrame, now: datetime | None = None) -> DataF
 
     A price that goes to or from null isn't logged, nor is a product's first. A change without a time gets ``now``.
     """
-    return changes.where("entity = 'product' AND op = 'U' AND old_product_id IS NOT NULL AND old_price <> price").select(
+    is_real = "entity = 'product' AND op = 'U' AND old_product_id IS NOT NULL AND old_price <> price"
+    return changes.where(is_real).select(
         "seq",
         F.col("old_product_id").alias("product_id"),
         time_or_default("change_time", now).alias("change_time"),

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwright.operators.skew import join_summary, number_rows
@@ -53,68 +53,84 @@ def split_purchases(shop: Shop) -> DataFrame:
 
 
 def learn_tastes(bought: DataFrame, max_tastes: int = 24, depth: int = 512) -> TasteModel:
-    """Learn from distinct (customer_id, product_id) rows. A score is the share of a taste that buys the product."""
-    spark = bought.sparkSession
+    """Learn from distinct (customer_id, product_id) rows. A score is the share of a taste that buys the product.
+
+    Clustering finds groups even in noise. So a tenth of the purchases is kept from it, and unless the tastes clearly
+    predict those better than popularity does, everyone is given the same taste.
+    """
     popularity, customers = together(
-        spark,
+        bought.sparkSession,
         lambda: materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers"))),
         bought.select("customer_id").distinct().count,
     )
     by_popularity = popularity.orderBy(F.desc("buyers"), "product_id")
+    bought = bought.withColumn("unseen", F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(10)) == 0)
+    alike = bought.select("customer_id", F.lit(EVERYONE).alias("taste")).distinct()
     tastes = min(max_tastes, customers // _CUSTOMERS_PER_TASTE)
-    members = _cluster(bought, by_popularity.take(_TELLING_PRODUCTS), customers, tastes)
+    members = _cluster(bought, by_popularity.take(_TELLING_PRODUCTS), customers, tastes) if tastes > 1 else alike
 
-    # Among the products that a taste never bought, only the most popular can reach its shortlist.
-    unbought = by_popularity.limit(depth).selectExpr(f"explode(sequence({EVERYONE}, {tastes - 1})) AS taste", "product_id")
     clustered = members.where(F.col("taste") != EVERYONE)
-    score = f"(fans + {_AVERAGE_CUSTOMERS} * buyers / {max(customers, 1)}) / (coalesce(size, 0) + {_AVERAGE_CUSTOMERS})"
-    shortlists = (
-        bought.join(clustered, "customer_id")
-        .unionByName(unbought, allowMissingColumns=True)
+    sizes = clustered.groupBy("taste").agg(F.count("*").alias("size"))
+    # Among the products that a taste never bought, only the most popular can reach its shortlist.
+    every_taste = F.explode(F.sequence(F.lit(EVERYONE), F.lit(tastes - 1))).alias("taste")
+    score = f"(fans + {_AVERAGE_CUSTOMERS} * buyers / {max(customers, 1)}) / (nvl(size, 0) + {_AVERAGE_CUSTOMERS})"
+    rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "product_id"))
+    shortlists = materialize(
+        bought.where("NOT unseen")
+        .join(clustered, "customer_id")
+        .unionByName(by_popularity.limit(depth).select(every_taste, "product_id"), allowMissingColumns=True)
         .groupBy("taste", "product_id")
         .agg(F.count("customer_id").alias("fans"))
         .join(popularity, "product_id")
-        .join(F.broadcast(clustered.groupBy("taste").agg(F.count("*").alias("size"))), "taste", "left")
+        .join(sizes, "taste", "left")
         .withColumn("score", F.expr(score))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "product_id")))
+        .select("taste", rank.alias("rank"), "product_id", "score")
         .where(F.col("rank") <= depth)
     )
-    return TasteModel(members, shortlists.select("taste", "rank", "product_id", "score"), popularity)
+    are_real = _beat_popularity(bought.where("unseen").join(clustered, "customer_id"), shortlists)
+    return TasteModel(members if are_real else alike, shortlists, popularity)
 
 
-def _cluster(bought: DataFrame, telling: list, customers: int, tastes: int) -> DataFrame:
+def _cluster(bought: DataFrame, telling: list[Row], customers: int, tastes: int) -> DataFrame:
     """(customer_id, taste), by k-means on the direction of what each bought, rarer products weighing more."""
-    if tastes < 2:
-        return materialize(bought.select("customer_id", F.lit(EVERYONE).alias("taste")).distinct())
     ids = [str(row.product_id) for row in telling]
     rarity = Vectors.dense([math.log((customers + 1) / (row.buyers + 0.5)) for row in telling])
-    histories = bought.groupBy("customer_id").agg(
-        F.expr(f"collect_list(string(product_id)) FILTER (WHERE product_id IN ({', '.join(ids)})) AS history")
-    )
-    counted = CountVectorizerModel.from_vocabulary(ids, "history", "counts").transform(materialize(histories))
+    history = f"collect_list(string(product_id)) FILTER (WHERE NOT unseen AND product_id IN ({', '.join(ids)}))"
+    histories = materialize(bought.groupBy("customer_id").agg(F.expr(history).alias("history")))
+    counted = CountVectorizerModel.from_vocabulary(ids, "history", "counts").transform(histories)
     profiles = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
     known = profiles.where("size(history) > 0")
     k_means = KMeans(k=tastes, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1, predictionCol="taste")
-    unknown = profiles.where("size(history) = 0").select("customer_id", F.lit(EVERYONE))
+    unknown = histories.where("size(history) = 0").select("customer_id", F.lit(EVERYONE))
     return materialize(k_means.fit(known).transform(known).select("customer_id", "taste").union(unknown))
 
 
+def _beat_popularity(unseen: DataFrame, shortlists: DataFrame) -> bool:
+    """Whether unseen purchases stand higher on their buyer's shortlist than on everyone's, by three standard errors."""
+    gains = shortlists.selectExpr("taste", "product_id", "1 / log2(rank + 1) AS gain")
+    plain = gains.where(F.col("taste") == EVERYONE).selectExpr("product_id", "gain AS plain_gain")
+    leads = (
+        unseen.join(gains, ["taste", "product_id"], "left")
+        .join(plain, "product_id", "left")
+        .selectExpr("nvl(gain, 0) - nvl(plain_gain, 0) AS lead")
+    )
+    return bool(leads.selectExpr("sum(lead) > 3 * sqrt(sum(lead * lead))").first()[0])
+
+
 def suggest(model: TasteModel, bought: DataFrame, count: int = 10) -> DataFrame:
     """(customer_id, taste, place, product_id, score): the best products that each member hasn't ``bought`` yet."""
     member = ["customer_id", "taste"]
-    # Both are bounded by the number of tastes times the shortlists' depth.
-    shortlists = F.broadcast(model.shortlists)
-    lengths = F.broadcast(model.shortlists.groupBy("taste").agg(F.max("rank").alias("length")))
-
-    owned = bought.join(model.members, "customer_id")
+    shortlists = model.shortlists
+    # One row per taste.
+    lengths = F.broadcast(shortlists.groupBy("taste").agg(F.max("rank").alias("length")))
+    first_free = f"slice(array_except(sequence(1, least(length, size(taken) + {count})), taken), 1, {count})"
     open_ranks = materialize(
-        owned.join(shortlists, ["taste", "product_id"], "left")
+        bought.join(model.members, "customer_id")
+        .join(shortlists, ["taste", "product_id"], "left")
         .groupBy(member)
         .agg(F.collect_list("rank").alias("taken"))
         .join(lengths, "taste")
-        .selectExpr(
-            *member, f"slice(array_except(sequence(1, least(length, size(taken) + {count})), taken), 1, {count}) AS ranks"
-        )
+        .selectExpr(*member, f"{first_free} AS ranks")
     )
     picks = (
         open_ranks.selectExpr(*member, "posexplode(ranks) AS (before, rank)")

@@ -39,7 +39,8 @@ def affected_products(before: Shop, patches: Mapping[Table, DataFrame]) -> DataF
     if LINES in patches:
         products.append(patches[LINES].select("product_id"))
     if orders:
-        products.append(before.lines.join(reduce(DataFrame.union, orders), "order_id", "left_semi").select("product_id"))
+        their_lines = before.lines.join(reduce(DataFrame.union, orders), "order_id", "left_semi")
+        products.append(their_lines.select("product_id"))
     return product_ids(reduce(DataFrame.union, products))
 
 
@@ -98,7 +99,10 @@ def _name_drift(before: Shop, after: Shop) -> DataFrame:
         .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
         # Two names that are split differently can print alike, and are then one entry in the list.
         .groupBy("product_id", full_name().alias("printed"))
-        .agg(F.expr("int(bool_or(in_new)) - int(bool_or(in_old)) AS move"), F.expr("bool_or(in_old <> in_new) AS differs"))
+        .agg(
+            F.expr("int(bool_or(in_new)) - int(bool_or(in_old)) AS move"),
+            F.expr("bool_or(in_old <> in_new) AS differs"),
+        )
         .where("differs")
         .groupBy("product_id")
         .agg(

@@ -25,7 +25,8 @@ class SegmentModel(NamedTuple):
 
     def nearest(self) -> Column:
         """A struct of the squared ``distance`` to a customer's nearest centre, and that centre's ``segment``."""
-        distances = (" + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(self.point(), centre)) for centre in self.centres)
+        point = self.point()
+        distances = (" + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(point, centre)) for centre in self.centres)
         options = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
         return F.expr(f"array_min(array({options}))")
 
@@ -43,7 +44,8 @@ def learn_segments(customers: DataFrame, count: int = 5) -> SegmentModel:
     if not any(deviation for _, deviation in scaling):
         return model
     point = F.expr(f"array({', '.join(model.point())})")
-    fitted = KMeans(k=count, maxIter=50, tol=0.02, seed=1).fit(customers.select(array_to_vector(point).alias("features")))
+    points = customers.select(array_to_vector(point).alias("features"))
+    fitted = KMeans(k=count, maxIter=50, tol=0.02, seed=1).fit(points)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
 
     # Among many equal customers k-means can end with unused segments. The worst-served customer then starts one.

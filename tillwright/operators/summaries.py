@@ -18,7 +18,9 @@ from tillwright.shop import Shop
 def order_values(shop: Shop) -> DataFrame:
     """(order_id, customer_id, value) for every order. The value is null if no line has an amount."""
     values = (
-        with_list_price(shop.lines, shop.products).groupBy("order_id").agg(total(amount(price_charged())).alias("value"))
+        with_list_price(shop.lines, shop.products)
+        .groupBy("order_id")
+        .agg(total(amount(price_charged())).alias("value"))
     )
     return shop.orders.select("order_id", "customer_id").join(values, "order_id", "left")
 
@@ -57,14 +59,16 @@ def customer_spend(shop: Shop) -> DataFrame:
     return (
         shop.customers.join(ordered, "customer_id", "left")
         .join(variety, "customer_id", "left")
-        .select("customer_id", "order_count", "product_count", F.coalesce("spend", zero()).alias("spend"), "largest_order")
-        .fillna(0, ["order_count", "product_count"])
+        .select("customer_id", "order_count", "product_count", "spend", "largest_order")
+        .fillna(0, ["order_count", "product_count", "spend"])
     )
 
 
 def revenue_by_location(shop: Shop) -> DataFrame:
     """Orders and revenue at each ``grain``: zip, city, state and all. Orders from nowhere known count under nulls."""
-    per_customer = order_values(shop).groupBy("customer_id").agg(F.count("*").alias("orders"), total("value").alias("value"))
+    per_customer = (
+        order_values(shop).groupBy("customer_id").agg(F.count("*").alias("orders"), total("value").alias("value"))
+    )
     levels = (
         per_customer.join(_located_customers(shop), "customer_id", "left")
         .rollup("state", "city", "zip")

@@ -57,12 +57,14 @@ def update_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Write the sum of its lines into each order that has any. Other orders keep their total."""
     sums = order_sums(lines).withColumn("has_lines", F.lit(True))
     updated = F.when(F.col("has_lines"), F.col("total")).otherwise(F.col("total_price"))
-    return conform(orders, ORDERS).join(sums, "order_id", "left").withColumn("total_price", updated).select(ORDERS.columns)
+    joined = conform(orders, ORDERS).join(sums, "order_id", "left")
+    return joined.withColumn("total_price", updated).select(ORDERS.columns)
 
 
 def reset_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Set every order's total to the sum of its lines, which is null for an order without lines."""
-    return orders.join(order_sums(lines), "order_id", "left").selectExpr("order_id", "customer_id", "total AS total_price")
+    joined = orders.join(order_sums(lines), "order_id", "left")
+    return joined.selectExpr("order_id", "customer_id", "total AS total_price")
 
 
 def totals_after_additions(shop: Shop, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:

@@ -10,18 +10,32 @@ from tillwright.operators import loading
 from tillwright.operators.documents import customer_documents
 from tillwright.operators.integrity import broken_primary_keys, orphans
 from tillwright.operators.totals import priced_at_list, reset_order_totals
-from tillwright.plans.outputs import LOADED_CUSTOMERS, QUARANTINES, REPORT, WORD_INDEX, ZIP_PLACES
+from tillwright.plans.outputs import LOADED_CUSTOMERS, QUARANTINES, REPORT, WORD_INDEX, ZIP_CONFLICTS, ZIP_PLACES
 from tillwright.plans.reporting import rebuild
 from tillwright.schemas import CUSTOMERS, FOREIGN_KEYS, LINES, ORDERS, PRODUCTS, ZIPS
-from tillwright.session import together
+from tillwright.session import for_each, together
 from tillwright.shop import Shop
-from tillwright.sources.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, UNIT_FEED, Feed, feed_path, read_feed
+from tillwright.sources.feeds import (
+    CUSTOMER_FEED,
+    FEEDS,
+    ORDER_FEED,
+    PRODUCT_FEED,
+    UNIT_FEED,
+    Feed,
+    fingerprint,
+    read_feed,
+)
 from tillwright.sources.json_lines import write_documents
 from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
 
 # The table that each feed fills, and the loaded tables that its columns refer to.
 _TARGETS = {PRODUCT_FEED: PRODUCTS, CUSTOMER_FEED: LOADED_CUSTOMERS, ORDER_FEED: ORDERS, UNIT_FEED: LINES}
-_PARENTS = {ORDER_FEED: {"customer_id": LOADED_CUSTOMERS}, UNIT_FEED: {"order_id": ORDERS, "product_id": PRODUCTS}}
+_PARENTS = {
+    PRODUCT_FEED: {},
+    CUSTOMER_FEED: {},
+    ORDER_FEED: {"customer_id": LOADED_CUSTOMERS},
+    UNIT_FEED: {"order_id": ORDERS, "product_id": PRODUCTS},
+}
 
 _LOADED_TABLES = (ZIPS, CUSTOMERS, PRODUCTS, ORDERS, LINES)
 
@@ -34,52 +48,60 @@ class IntegrityError(ValueError):
     """Tables that were about to be published break their keys."""
 
 
-def load_feeds(draft: Draft, input_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Write the table and the quarantine of each feed. The tables that a feed refers to must be there or among them."""
-    spark = draft.spark
+def load_feeds(draft: Draft, input_dir: str, feeds: Sequence[Feed] = FEEDS, quoted: bool = False) -> None:
+    """Write the table and the quarantine of each feed. The feeds that one refers to must be among them."""
 
     def parse(feed: Feed) -> DataFrame:
-        return loading.parse_lines(read_feed(spark, input_dir, feed), feed)
+        return loading.parse_lines(read_feed(draft.spark, input_dir, feed), feed, quoted)
 
-    parsed = dict(zip(feeds, together(spark, *(partial(parse, feed) for feed in feeds))))
+    _load_in_order(draft, dict(zip(feeds, for_each(draft.spark, parse, feeds))))
 
-    def checked(feed: Feed) -> DataFrame:
-        parents = {column: draft.read(table) for column, table in _PARENTS.get(feed, {}).items()}
-        return loading.flag_orphans(parsed[feed], parents)
 
-    def accept(feed: Feed) -> None:
-        if feed == UNIT_FEED:
-            # Units are counted first, so that the joins meet one row per line. The join with the catalog prices them.
-            lines = loading.collapse_units(parsed[feed]).join(draft.read(ORDERS), "order_id", "left_semi")
-            draft.replace(LINES, priced_at_list(lines, draft.read(PRODUCTS)))
-        else:
-            draft.replace(_TARGETS[feed], loading.first_per_key(checked(feed), feed))
+def _load_in_order(draft: Draft, parsed: dict[Feed, DataFrame]) -> None:
+    """Load the feeds that wait for no other, and then the rest. No table waits for a quarantine."""
+    pending = {_TARGETS[feed] for feed in parsed}
+    later = {feed: lines for feed, lines in parsed.items() if pending & set(_PARENTS[feed].values())}
+    ready = [feed for feed in parsed if feed not in later]
 
-    def quarantine(feed: Feed) -> None:
-        flagged = checked(feed) if feed == UNIT_FEED else loading.flag_duplicates(checked(feed), feed)
-        draft.replace(QUARANTINES[feed], loading.refused_lines(flagged, feed))
+    def write_tables() -> None:
+        for_each(draft.spark, lambda feed: _write_table(draft, feed, parsed[feed]), ready)
+        if later:
+            _load_in_order(draft, later)
 
-    def load(waves: list[list[Feed]]) -> None:
-        """Load the first wave's tables and then the later waves. No table waits for a quarantine."""
+    together(draft.spark, write_tables, *(partial(_write_quarantine, draft, feed, parsed[feed]) for feed in ready))
 
-        def tables() -> None:
-            together(spark, *(partial(accept, feed) for feed in waves[0]))
-            load(waves[1:])
 
-        if waves:
-            together(spark, tables, *(partial(quarantine, feed) for feed in waves[0]))
+def _write_table(draft: Draft, feed: Feed, parsed: DataFrame) -> None:
+    if feed == UNIT_FEED:
+        # Units are counted first, so that the joins meet one row per line. The join with the catalog prices them.
+        lines = loading.collapse_units(parsed).join(draft.read(ORDERS), "order_id", "left_semi")
+        draft.replace(LINES, priced_at_list(lines, draft.read(PRODUCTS)))
+    else:
+        draft.replace(_TARGETS[feed], loading.first_per_key(_flag_orphans(draft, feed, parsed), feed))
 
-    load([[feed for feed in wave if feed in feeds] for wave in ([PRODUCT_FEED, CUSTOMER_FEED], [ORDER_FEED], [UNIT_FEED])])
+
+def _write_quarantine(draft: Draft, feed: Feed, parsed: DataFrame) -> None:
+    flagged = _flag_orphans(draft, feed, parsed)
+    if feed != UNIT_FEED:
+        flagged = loading.flag_duplicates(flagged, feed)
+    draft.replace(QUARANTINES[feed], loading.refused_lines(flagged, feed))
+
+
+def _flag_orphans(draft: Draft, feed: Feed, parsed: DataFrame) -> DataFrame:
+    return loading.flag_orphans(parsed, {column: draft.read(table) for column, table in _PARENTS[feed].items()})
 
 
 def normalize_zips(draft: Draft) -> None:
-    """Split the loaded customers into a zip table and customers without city and state, noting conflicting zips."""
+    """Split the loaded customers into a zip table and customers without city and state. Quarantine zip conflicts."""
     loaded = draft.read(LOADED_CUSTOMERS)
+    places = draft.replace(ZIP_PLACES, loading.zip_places(loaded))
     together(
         draft.spark,
-        lambda: draft.replace(ZIPS, loading.zip_table(draft.replace(ZIP_PLACES, loading.zip_places(loaded)))),
+        lambda: draft.replace(ZIPS, loading.zip_table(places)),
+        lambda: draft.replace(ZIP_CONFLICTS, places.where("is_conflict")),
         lambda: draft.replace(CUSTOMERS, loaded),
     )
+    draft.forget(LOADED_CUSTOMERS)
 
 
 def validate(shop: Shop) -> None:
@@ -91,10 +113,10 @@ def validate(shop: Shop) -> None:
         raise IntegrityError(f"Offending rows by rule: {counts}")
 
 
-def draft_database(warehouse: Warehouse, input_dir: str) -> Draft:
+def draft_database(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Draft:
     """Start a version that replaces all that the warehouse holds with five tables, totals included, from the feeds."""
     draft = warehouse.draft(empty=True)
-    load_feeds(draft, input_dir)
+    load_feeds(draft, input_dir, quoted=quoted)
     together(
         draft.spark,
         lambda: normalize_zips(draft),
@@ -103,23 +125,23 @@ def draft_database(warehouse: Warehouse, input_dir: str) -> Draft:
     return draft
 
 
-def load_database(warehouse: Warehouse, input_dir: str) -> Snapshot:
+def load_database(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
     """Load the five tables, check the keys of what was written, and only then publish them."""
-    draft = draft_database(warehouse, input_dir)
+    draft = draft_database(warehouse, input_dir, quoted)
     validate(draft.shop())
     return draft.publish()
 
 
-def full_build(warehouse: Warehouse, input_dir: str) -> Snapshot:
+def full_build(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
     """Load the database, then write the buyer report, its word index and the documents.
 
     The two halves are published separately. Started again on the same files, the build skips what it finished. The
     folder of the documents is in the result's ``marks[DOCUMENTS_MARK]``.
     """
-    files = _fingerprint(warehouse, input_dir)
-    if warehouse.current().marks.get(INPUT_MARK) != files:
-        draft = draft_database(warehouse, input_dir)
-        draft.marks[INPUT_MARK] = files
+    source = {"files": fingerprint(warehouse.spark, input_dir), "quoted": quoted}
+    if warehouse.current().marks.get(INPUT_MARK) != source:
+        draft = draft_database(warehouse, input_dir, quoted)
+        draft.marks[INPUT_MARK] = source
         draft.publish()
 
     draft = warehouse.draft()
@@ -155,12 +177,3 @@ def load_summary(loaded: Snapshot) -> DataFrame:
         .groupBy("table_name")
         .agg(F.sum("rows").alias("row_count"), F.sum("problems").alias("problem_count"))
     )
-
-
-def _fingerprint(warehouse: Warehouse, input_dir: str) -> str:
-    """A digest of the names, sizes and times of the input files. Their content isn't read."""
-    spark = warehouse.spark
-    paths = [feed_path(spark, input_dir, feed) for feed in FEEDS]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return f"{count}:{digest}"

@@ -21,18 +21,18 @@ def recommend_products(warehouse: Warehouse, count: int = 10) -> Snapshot:
     draft = warehouse.draft()
     purchases = materialize(recommendations.split_purchases(draft.shop()))
     training = purchases.where("in_training").select("customer_id", "product_id")
-
-    tables = (outputs.TASTE_MEMBERS, outputs.TASTE_SHORTLISTS, outputs.PRODUCT_POPULARITY)
-    writes = (partial(draft.replace, table, rows) for table, rows in zip(tables, recommendations.learn_tastes(training)))
-    model = recommendations.TasteModel(*together(draft.spark, *writes))
+    model = recommendations.learn_tastes(training)
     plain_model = model._replace(members=model.members.withColumn("taste", F.lit(recommendations.EVERYONE)))
 
-    by_taste, most_bought = together(
+    by_taste, most_bought, *_ = together(
         draft.spark,
         lambda: draft.replace(outputs.RECOMMENDATIONS, recommendations.suggest(model, training, count)),
         lambda: recommendations.suggest(plain_model, training, count).drop("taste"),
+        lambda: draft.replace(outputs.TASTE_MEMBERS, model.members),
+        lambda: draft.replace(outputs.TASTE_SHORTLISTS, model.shortlists),
+        lambda: draft.replace(outputs.PRODUCT_POPULARITY, model.popularity),
     )
-    both = by_taste.withColumn("method", F.lit("tastes")).unionByName(most_bought.withColumn("method", F.lit("most_bought")))
+    both = by_taste.selectExpr("*", "'tastes' AS method").union(most_bought.selectExpr("*", "'most_bought'"))
     draft.replace(outputs.RECOMMENDATION_HITS, recommendations.count_hits(both, purchases.where("held_out"), "method"))
     return draft.publish()
 

@@ -1,10 +1,8 @@
 """Housekeeping for a warehouse that has taken many batches."""
 
-from functools import partial
-
 from tillwright.plans import outputs
-from tillwright.schemas import SHOP_TABLES
-from tillwright.session import together
+from tillwright.schemas import SHOP_TABLES, Table
+from tillwright.session import for_each
 from tillwright.sources.warehouse import Snapshot, Warehouse
 
 # The tables that batches patch or append to, each with the columns by which it is looked up.
@@ -32,7 +30,10 @@ def compact(warehouse: Warehouse) -> Snapshot:
     Worth running when the patches have grown too large to broadcast, since every read then shuffles the table.
     """
     draft = warehouse.draft()
-    scattered = [table for table in _GROWING if draft.has(table) and draft.layouts[table.name].pieces > 1]
-    rewrites = (partial(draft.replace, t, draft.read(t).sortWithinPartitions(*_GROWING[t])) for t in scattered)
-    together(draft.spark, *rewrites)
+
+    def rewrite(table: Table) -> None:
+        if draft.has(table) and draft.layouts[table.name].pieces > 1:
+            draft.replace(table, draft.read(table).sortWithinPartitions(*_GROWING[table]))
+
+    for_each(draft.spark, rewrite, _GROWING)
     return draft.publish()

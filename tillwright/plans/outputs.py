@@ -37,8 +37,10 @@ LOADED_CUSTOMERS = declare(
     zip=LONG,
 )
 ZIP_PLACES = declare("zip_places", [], zip=LONG, city=TEXT, state=TEXT, customer_count=LONG, is_conflict=BOOLEAN)
+ZIP_CONFLICTS = declare("quarantine_zips", [], zip=LONG, city=TEXT, state=TEXT, customer_count=LONG)
 QUARANTINES = {
-    feed: declare(f"quarantine_{feed.name}", [], feed=TEXT, file_name=TEXT, raw_line=TEXT, reason=TEXT) for feed in FEEDS
+    feed: declare(f"quarantine_{feed.name}", [], feed=TEXT, file_name=TEXT, raw_line=TEXT, reason=TEXT)
+    for feed in FEEDS
 }
 UNIT_COUNTS = declare("unit_counts", ["order_id", "product_id"], order_id=LONG, product_id=LONG, quantity=LONG)
 
@@ -113,7 +115,13 @@ SEGMENT_CENTRES = declare(
     "segment_centres", ["segment"], segment=INT, order_count=DOUBLE, product_count=DOUBLE, spend=DOUBLE
 )
 CUSTOMER_SEGMENTS = declare(
-    "customer_segments", ["customer_id"], customer_id=LONG, order_count=LONG, product_count=LONG, spend=MONEY, segment=INT
+    "customer_segments",
+    ["customer_id"],
+    customer_id=LONG,
+    order_count=LONG,
+    product_count=LONG,
+    spend=MONEY,
+    segment=INT,
 )
 TASTE_MEMBERS = declare("taste_members", ["customer_id"], customer_id=LONG, taste=INT)
 TASTE_SHORTLISTS = declare("taste_shortlists", ["taste", "rank"], taste=INT, rank=INT, product_id=LONG, score=DOUBLE)

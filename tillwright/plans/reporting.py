@@ -12,7 +12,7 @@ from tillwright.operators.search import buyer_tokens, sorted_by_name, token_chan
 from tillwright.operators.totals import order_sums
 from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD_INDEX, WORD_INDEX_CHANGES
 from tillwright.schemas import PRODUCTS, Table
-from tillwright.session import together
+from tillwright.session import for_each
 from tillwright.shop import Shop
 from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -33,7 +33,7 @@ def rebuild(draft: Draft, report: Table) -> None:
 def refresh(warehouse: Warehouse, *stored_reports: Table) -> Snapshot:
     """Build the given stored reports anew and publish them. From then on, the jobs that patch tables patch them too."""
     draft = warehouse.draft()
-    together(draft.spark, *(partial(rebuild, draft, report) for report in stored_reports))
+    for_each(draft.spark, partial(rebuild, draft), stored_reports)
     return draft.publish()
 
 
@@ -52,7 +52,7 @@ def patch_reports(draft: Draft, before: Shop, patches: Mapping[Table, DataFrame]
     if due:
         affected = affected_products(before, patches)
         _, after = before_and_after(before, patches, affected)
-        together(draft.spark, *(partial(step, draft, after, affected) for step in due))
+        for_each(draft.spark, lambda step: step(draft, after, affected), due)
 
 
 def _patch_lists(draft: Draft, after: Shop, affected: DataFrame) -> None:
@@ -93,7 +93,7 @@ VIEWS = {
 
 def register_views(spark: SparkSession, shop: Shop) -> None:
     """Create the standard reports as temporary views, replacing any of the same name."""
-    frames = together(spark, *(partial(view.rows, shop) for view in VIEWS.values()))
+    frames = for_each(spark, lambda view: view.rows(shop), VIEWS.values())
     for name, rows in zip(VIEWS, frames):
         rows.createOrReplaceTempView(name)
 

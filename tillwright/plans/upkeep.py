@@ -17,7 +17,7 @@ from tillwright.operators.skew import join_summary
 from tillwright.plans.outputs import OPENING_PRODUCTS, PARKED_TOTALS, RECEIVED_CHANGES, SKIPPED_CHANGES
 from tillwright.plans.reporting import patch_reports
 from tillwright.schemas import ENTITIES, LINES, ORDERS, PRICE_LOG, PRODUCTS, Table
-from tillwright.session import together
+from tillwright.session import for_each, together
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
 from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
@@ -63,8 +63,8 @@ def merge_changes(
         draft.keep_as(PRODUCTS, OPENING_PRODUCTS)
 
     def patch_all() -> None:
-        steps = (partial(_find_patch, draft, batch, entity) for entity in entities)
-        patches = {ENTITIES[entity]: patch for entity, patch in zip(entities, together(draft.spark, *steps))}
+        found = for_each(draft.spark, partial(_find_patch, draft, batch), entities)
+        patches = {ENTITIES[entity]: patch for entity, patch in zip(entities, found)}
         consequences = [partial(patch_reports, draft, before, patches)] if with_reports else []
         if ORDERS in patches or LINES in patches:
             consequences.append(partial(_patch_orders, draft, batch, before, patches))

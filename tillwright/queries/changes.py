@@ -21,7 +21,8 @@ def run_change_batch(spark: SparkSession, data_dir: str, output_dir: str | None
     reporting.ensure(warehouse, REPORT)
     done = upkeep.run_change_batch(warehouse, read_table(spark, data_dir, CHANGE_LOG), RUN_TIME)
 
-    sold = done.read(LINES).groupBy("product_id").agg(F.count("*").alias("line_count"), total("total_price").alias("lines_total"))
+    per_product = done.read(LINES).groupBy("product_id")
+    sold = per_product.agg(F.count("*").alias("line_count"), total("total_price").alias("lines_total"))
     history = done.read(PRICE_LOG).groupBy("product_id").agg(F.count("*").alias("history_count"))
     return (
         done.read(PRODUCTS)
@@ -76,7 +77,8 @@ def _merge(spark: SparkSession, data_dir: str, output_dir: str | None, entity: s
     table = ENTITIES[entity]
     warehouse = Warehouse(spark, output_dir).adopt(data_dir, table)
     done = upkeep.apply_changes(warehouse, read_table(spark, data_dir, CHANGE_LOG), [entity])
-    return done.read(table).join(changes.last_change_per_row(done.read(RECEIVED_CHANGES), entity), list(table.key), "left")
+    last_changes = changes.last_change_per_row(done.read(RECEIVED_CHANGES), entity)
+    return done.read(table).join(last_changes, list(table.key), "left")
 
 
 def compact_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,8 @@ def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The units sold, counted into one line per loaded order and product."""
-    return _load(Warehouse(spark, output_dir), data_dir, *FEEDS).read(LINES).select("order_id", "product_id", "quantity")
+    loaded = _load(Warehouse(spark, output_dir), data_dir, *FEEDS)
+    return loaded.read(LINES).select("order_id", "product_id", "quantity")
 
 
 def normalize_zips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,9 +70,9 @@ def check_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.union(customers)
 
 
-def load_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_database(spark: SparkSession, data_dir: str, output_dir: str | None = None, quoted: bool = False) -> DataFrame:
     """Load all feeds into five checked tables, and account for what went into each and what didn't."""
-    return build.load_summary(build.load_database(Warehouse(spark, output_dir), data_dir))
+    return build.load_summary(build.load_database(Warehouse(spark, output_dir), data_dir, quoted))
 
 
 def feeds_to_stored_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +82,9 @@ def feeds_to_stored_report(spark: SparkSession, data_dir: str, output_dir: str |
     return reporting.refresh(warehouse, REPORT, WORD_INDEX).read(REPORT)
 
 
-def run_full_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_full_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quoted: bool = False
+) -> DataFrame:
     """Build tables, totals, report and index from the feeds, and return the exported document of each customer."""
-    built = build.full_build(Warehouse(spark, output_dir), data_dir)
+    built = build.full_build(Warehouse(spark, output_dir), data_dir, quoted)
     return read_documents(spark, built.marks[build.DOCUMENTS_MARK])

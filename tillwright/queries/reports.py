@@ -116,7 +116,8 @@ def search_buyers_all(
 ) -> DataFrame:
     """The products whose buyer names hold all of the words, from the stored word index."""
     stored = _stored(spark, data_dir, output_dir, WORD_INDEX)
-    return search.search_buyers(stored.read(WORD_INDEX), stored.read(PRODUCTS), words, match_all=True).drop("matched_words")
+    found = search.search_buyers(stored.read(WORD_INDEX), stored.read(PRODUCTS), words, match_all=True)
+    return found.drop("matched_words")
 
 
 def find_products_by_name(

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,8 @@ RUNTIME_DEFAULTS = {
     # Split a join's hot partition even when an aggregation on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables of ids compress so well that a few megabytes are already worth several tasks.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 STARTUP_DEFAULTS = {
@@ -50,3 +52,8 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> list[Any]:
+    """Run ``step`` on all items ``together``."""
+    return together(spark, *(partial(step, item) for item in items))

@@ -6,7 +6,7 @@ let the first of two win, so they read (file_name, line_id, raw_line) and bind t
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.schemas import DATE, LONG, MONEY, TEXT, Table, declare
@@ -63,6 +63,14 @@ def feed_path(spark: SparkSession, folder: str, feed: Feed) -> str:
     raise FileNotFoundError(f"{folder} holds no {feed.name}.")
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all feeds' files in ``folder``. Their content isn't read."""
+    paths = [feed_path(spark, folder, feed) for feed in FEEDS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count}:{digest}"
+
+
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The lines of a feed in ``folder``, in whichever form it lies there."""
     path = feed_path(spark, folder, feed)
@@ -88,5 +96,5 @@ def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int | No
     return reader.text(folder, lineSep="\n").select(*_named_lines())
 
 
-def _named_lines() -> list:
+def _named_lines() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line")]

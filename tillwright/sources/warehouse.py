@@ -9,8 +9,10 @@ reading lays it over the rest with an anti-join, so a batch costs writes in prop
 """
 
 import json
+import threading
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -24,16 +26,19 @@ from tillwright.sources.files import SharedPath
 from tillwright.sources.scratch import scratch_folder
 from tillwright.sources.tables import conform, overlay, read_parquet, table_path
 
-# How many patches, or appended folders, may pile up on a table before they are rewritten as one.
-MAX_PIECES = 8
+# This many folders of similar age are rewritten as one, and as many of those again, and so on. So the number of
+# folders, and of times that a row is rewritten, grows only with the logarithm of the number of batches.
+FOLD = 4
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the rows of one table lie, oldest first."""
+    """Where the rows of one table lie, oldest first, and how many appends and patches brought them there."""
 
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    append_count: int = 0
+    patch_count: int = 0
 
     @property
     def pieces(self) -> int:
@@ -53,10 +58,8 @@ class Snapshot:
         return table.name in self.layouts
 
     def read(self, table: Table) -> DataFrame:
-        if not self.has(table):
-            raise LookupError(f"Version {self.version} of the warehouse has no table {table.name}.")
-        layout = self.layouts[table.name]
-        rows = read_parquet(self.spark, table, *layout.folders)
+        layout = self._layout(table)
+        rows = self._read_folders(table, layout.folders)
         return overlay(rows, self._read_patches(table, layout.patches), table) if layout.patches else rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -67,6 +70,14 @@ class Snapshot:
         """The tables as they are now, unaffected by whatever is written later."""
         return Shop(Snapshot(self.spark, self.version, self.layouts, self.marks).read)
 
+    def _layout(self, table: Table) -> Layout:
+        if not self.has(table):
+            raise LookupError(f"The warehouse has no table {table.name} in version {self.version}.")
+        return self.layouts[table.name]
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        return read_parquet(self.spark, table, *folders)
+
     def _read_patches(self, table: Table, folders: list[str]) -> DataFrame:
         """Several patches as one, in which the latest word on each key stands."""
         schema = StructType([*table.schema, StructField("removed", BOOLEAN)])
@@ -108,12 +119,10 @@ class Draft(Snapshot):
         if layout.patches:
             # An earlier patch may have removed one of these keys, and would hide a row that lay beneath it.
             return self.upsert(table, rows)
-        folders = layout.folders
-        if len(folders) > MAX_PIECES:
-            folders = [folders[0], self._write(table, read_parquet(self.spark, table, *folders[1:]))]
-        folder = self._write(table, conform(rows, table))
-        self.layouts[table.name] = Layout([*folders, folder])
-        return read_parquet(self.spark, table, folder)
+        folder, count = self._write(table, conform(rows, table)), layout.append_count + 1
+        folders = self._fold(table, [*layout.folders, folder], count, self._read_folders)
+        self.layouts[table.name] = replace(layout, folders=folders, append_count=count)
+        return self._read_folders(table, [folder])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add or replace ``rows`` by key, making the table if need be, and return them as written."""
@@ -126,14 +135,15 @@ class Draft(Snapshot):
 
         ``rows`` must hold each key once.
         """
-        layout = self.layouts[table.name]
-        patches = layout.patches
-        if len(patches) >= MAX_PIECES:
-            patches = [self._write(table, self._read_patches(table, patches))]
-        rows = conform(rows, table, "removed")
-        folder = self._write(table, rows)
-        self.layouts[table.name] = Layout(layout.folders, [*patches, folder])
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        layout = self._layout(table)
+        folder, count = self._write(table, conform(rows, table, "removed")), layout.patch_count + 1
+        patches = self._fold(table, [*layout.patches, folder], count, self._read_patches)
+        self.layouts[table.name] = replace(layout, patches=patches, patch_count=count)
+        return self._read_patches(table, [folder])
+
+    def forget(self, table: Table) -> None:
+        """Leave a table out of this version. Its files stay where they are."""
+        del self.layouts[table.name]
 
     def new_folder(self, name: str) -> str:
         """A path in the warehouse that no other attempt at this version uses."""
@@ -150,6 +160,12 @@ class Draft(Snapshot):
         rows.write.parquet(folder)
         return folder
 
+    def _fold(self, table: Table, folders: list[str], count: int, read: Callable[..., DataFrame]) -> list[str]:
+        while count % FOLD == 0:
+            folders = [*folders[:-FOLD], self._write(table, read(table, folders[-FOLD:]))]
+            count //= FOLD
+        return folders
+
 
 class Warehouse:
     """The versions under ``root``, or in a scratch folder. Any number of jobs can read; one at a time can write."""
@@ -157,6 +173,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root or scratch_folder(spark)).absolute()
+        # Streams that share this object hold it from draft to publication, and so take turns.
+        self.turn = threading.Lock()
 
     def current(self) -> Snapshot:
         """The newest published version; version 0, without tables, if there is none."""
@@ -175,9 +193,10 @@ class Warehouse:
         return Draft(self, Snapshot(self.spark, base.version, {}, {}) if empty else base)
 
     def adopt(self, folder: str, *tables: Table) -> "Warehouse":
-        """Take in those of the tables in ``folder`` that the warehouse doesn't have yet, without copying them."""
+        """Take in those of the tables that ``folder`` has and the warehouse hasn't yet, without copying them."""
         draft = self.draft()
-        missing = [table for table in tables if not draft.has(table)]
+        wanted = (table for table in tables if not draft.has(table))
+        missing = [table for table in wanted if SharedPath(self.spark, table_path(folder, table)).exists()]
         for table in missing:
             draft.attach(table, table_path(folder, table))
         if missing:
