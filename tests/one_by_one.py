@@ -48,7 +48,7 @@ class PlainShop:
 
     def admit(self, entries: list[dict], sale: str = "txn_id") -> list[tuple]:
         """Enter the sales, pricing their lines, and return (entry_id, first_failed_entry, reason) for each entry."""
-        verdicts = []
+        results = []
         for _, group in groupby(sorted(entries, key=lambda e: (e[sale], e["entry_id"])), key=lambda e: e[sale]):
             rows, added, failure = list(group), [], (None, None)
             for entry in rows:
@@ -60,8 +60,8 @@ class PlainShop:
                 table = ENTITIES[entry["entity"]]
                 self.tables[table][key_of(table, entry)] = self.priced(entry) if table == LINES else dict(entry)
                 added.append((table, key_of(table, entry)))
-            verdicts += [(entry["entry_id"], *failure) for entry in rows]
-        return in_order(verdicts)
+            results += [(entry["entry_id"], *failure) for entry in rows]
+        return in_order(results)
 
     def _objection(self, entry: dict) -> str | None:
         parents = {"customer": [ZIPS], "order": [CUSTOMERS], "line": [ORDERS, PRODUCTS]}.get(entry["entity"])

@@ -43,7 +43,7 @@ def _events_with_state_before(shop: Shop, changes: DataFrame, entities: list[str
 def change_conflicts(shop: Shop, changes: DataFrame) -> DataFrame:
     """The changes that update or delete an absent row (``missing_row``) or take a key in use (``duplicate_key``).
 
-    A conflicting change still takes effect, so later ones are judged against what it left.
+    A conflicting change still takes effect, so later ones are checked against what it left.
     """
     # An event either concerns the row that the change expects to find, or a key that it expects to be free.
     expects_row = "(after IS NULL OR key <=> old_key)"

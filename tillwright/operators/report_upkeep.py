@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.text import full_name
 from tillwright.operators.changes import patched
-from tillwright.operators.reports import NAME, named_purchases, only_products, product_customers, product_ids
+from tillwright.operators.reports import NAME, listed_purchases, only_products, product_customers, product_ids
 from tillwright.operators.skew import join_summary
 from tillwright.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 from tillwright.shop import Shop
@@ -39,7 +39,7 @@ def affected_products(before: Shop, patches: Mapping[Table, DataFrame]) -> DataF
     if LINES in patches:
         products.append(patches[LINES].select("product_id"))
     if orders:
-        their_lines = before.lines.join(reduce(DataFrame.union, orders), "order_id", "left_semi")
+        their_lines = join_summary(before.lines, reduce(DataFrame.union, orders), ["order_id"], "left_semi")
         products.append(their_lines.select("product_id"))
     return product_ids(reduce(DataFrame.union, products))
 
@@ -89,8 +89,7 @@ def _name_drift(before: Shop, after: Shop) -> DataFrame:
     """Per product whose buyers' names differ: the printed names added and removed, and the list's growth in length."""
 
     def names(shop: Shop, is_new: bool) -> DataFrame:
-        listed = named_purchases(shop).join(shop.products, "product_id", "left_semi")
-        return listed.select("product_id", *NAME, F.lit(is_new).alias("is_new"))
+        return listed_purchases(shop).select("product_id", *NAME, F.lit(is_new).alias("is_new"))
 
     return (
         names(before, False)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import full_name
-from tillwright.operators.skew import OrderedGroups, probe, sum_before
+from tillwright.operators.skew import OrderedGroups, join_summary, probe, sum_before
 from tillwright.schemas import LINES, PRODUCTS
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
@@ -24,6 +24,11 @@ def named_purchases(shop: Shop) -> DataFrame:
     return purchases(shop).join(named, "customer_id")
 
 
+def listed_purchases(shop: Shop) -> DataFrame:
+    """The named purchases of known products: those that the buyer report shows."""
+    return join_summary(named_purchases(shop), shop.products.select("product_id"), ["product_id"], "left_semi")
+
+
 def product_ids(rows: DataFrame) -> DataFrame:
     """The distinct ``product_id`` values of ``rows``, as a table of known size for ``only_products``."""
     return materialize(rows.select("product_id").where("product_id IS NOT NULL").distinct())
@@ -60,8 +65,7 @@ def product_customer_pages(shop: Shop, names_per_page: int = 1000) -> DataFrame:
     One Spark value holds 2 GB at most. This form has no such limit, and no task ever holds more than a page.
     """
     names = (
-        named_purchases(shop)
-        .join(shop.products, "product_id", "left_semi")
+        listed_purchases(shop)
         .groupBy("product_id", full_name().alias("printed"))
         .agg(F.min(F.struct(*NAME)).alias("place"))
         .select("product_id", "printed", "place.*")
@@ -77,8 +81,7 @@ def product_customer_pages(shop: Shop, names_per_page: int = 1000) -> DataFrame:
 def product_buyer_names(shop: Shop) -> DataFrame:
     """The buyer report as one row per product and name, which has no limit on the buyers of one product."""
     return (
-        named_purchases(shop)
-        .join(shop.products, "product_id", "left_semi")
+        listed_purchases(shop)
         .groupBy("product_id", *NAME)
         .agg(F.count_distinct("customer_id").alias("customer_count"), F.count("*").alias("order_count"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import full_name, words
-from tillwright.operators.reports import named_purchases
+from tillwright.operators.reports import listed_purchases
 from tillwright.shop import Shop
 
 
@@ -29,12 +29,7 @@ def buyer_tokens(shop: Shop) -> DataFrame:
 
     It is made from the names as rows, not from the lists, so a best seller's words are found by many tasks.
     """
-    names = (
-        named_purchases(shop)
-        .join(shop.products, "product_id", "left_semi")
-        .select("product_id", full_name().alias("name"))
-        .distinct()
-    )
+    names = listed_purchases(shop).select("product_id", full_name().alias("name")).distinct()
     tokens = names.select(F.explode(words("name")).alias("token"), "product_id")
     return tokens.groupBy("token", "product_id").agg(F.count("*").alias("occurrences"))
 

@@ -30,11 +30,11 @@ _SEED = 7
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to an aggregate with one row per key, such that Spark can still split a hot key of ``rows``.
+    """Join ``rows`` to a ``summary`` that was grouped or joined by ``keys``, keeping hot keys of ``rows`` splittable.
 
-    Spark splits a join only if both sides come straight from a shuffle, and an aggregate on the join's own key
-    needs none. Comparing null-safely makes it a different key, at the cost of shuffling the small side once more.
-    It also lets a null in a key match a null.
+    Spark splits a join only if both sides come straight from a shuffle, and such a summary needs none. Comparing
+    null-safely makes it a different key, at the cost of shuffling the summary once more. It also lets a null in a
+    key match a null.
     """
     theirs = {key: f"_summary_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()))

@@ -19,7 +19,7 @@ _GROWING = {
     outputs.SKIPPED_CHANGES: ("seq",),
     outputs.COUNTED_CHANGES: ("seq",),
     outputs.HOURLY_CHANGES: ("hour_start",),
-    outputs.JUDGED_ENTRIES: ("entry_id",),
+    outputs.DECIDED_ENTRIES: ("entry_id",),
     outputs.REJECTED_ENTRIES: ("entry_id",),
 }
 

@@ -104,10 +104,10 @@ HOURLY_CHANGES = declare(
     late_count=LONG,
 )
 
-# Submitted sales: every entry with its verdict, and the rejected ones once more by themselves.
-_VERDICT = dict(admitted=BOOLEAN, first_failed_entry=LONG, reason=TEXT)
-JUDGED_ENTRIES = _like(CHECKOUT_ROWS, "judged_entries", **_VERDICT)
-REJECTED_ENTRIES = _like(CHECKOUT_ROWS, "quarantine_checkout_rows", **_VERDICT)
+# Submitted sales: every entry with its outcome, and the rejected ones once more by themselves.
+_OUTCOME = dict(admitted=BOOLEAN, first_failed_entry=LONG, reason=TEXT)
+DECIDED_ENTRIES = _like(CHECKOUT_ROWS, "decided_entries", **_OUTCOME)
+REJECTED_ENTRIES = _like(CHECKOUT_ROWS, "quarantine_checkout_rows", **_OUTCOME)
 
 # Learned models.
 SEGMENT_SCALING = declare("segment_scaling", ["measure"], measure=TEXT, mean=DOUBLE, deviation=DOUBLE)

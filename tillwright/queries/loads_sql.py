@@ -3,7 +3,7 @@
 from tillwright.queries.reports_sql import buyer_report_sql, documents_sql
 
 
-def _judged(feed: str, fields: int, keys: list[int], numbers: list[int], orphan: str = "false") -> str:
+def _classified(feed: str, fields: int, keys: list[int], numbers: list[int], orphan: str = "false") -> str:
     """A feed's lines with their fields as the list ``f``, and the ``reason`` for which each is refused."""
     header = "QUALIFY line_id > min(line_id) OVER (PARTITION BY file_name)" if fields > 2 else ""
     null_key = " OR ".join(f"f[{n}] IS NULL" for n in keys)
@@ -29,13 +29,13 @@ _UNKNOWN_ORDER_OR_PRODUCT = """
 """
 
 _LOADED = rf"""
-    WITH product_lines AS MATERIALIZED ({_judged("feed_products", 3, [1], [1])}),
+    WITH product_lines AS MATERIALIZED ({_classified("feed_products", 3, [1], [1])}),
     loaded_products AS MATERIALIZED (
         SELECT try_cast(f[1] AS BIGINT) AS product_id, f[2] AS app, f, trim(replace(f[3], '$', ''), ' ') AS bare,
                IF(regexp_full_match(bare, '-?[0-9]{{1,15}}(\.[0-9]+)?'), try_cast(bare AS DECIMAL(18,2)), NULL) AS price
         FROM product_lines WHERE reason IS NULL
     ),
-    customer_lines AS MATERIALIZED ({_judged("feed_customers", 9, [1], [1, 8])}),
+    customer_lines AS MATERIALIZED ({_classified("feed_customers", 9, [1], [1, 8])}),
     loaded_customers AS MATERIALIZED (
         SELECT try_cast(f[1] AS BIGINT) AS customer_id, f[2] AS first_name, f[3] AS last_name, f[4] AS email,
                f[5] AS address, f[6] AS city, f[7] AS state,
@@ -44,12 +44,12 @@ _LOADED = rf"""
                try_cast(f[8] AS BIGINT) AS zip, f
         FROM customer_lines WHERE reason IS NULL
     ),
-    order_lines AS MATERIALIZED ({_judged("feed_orders", 2, [1], [1, 2], _UNKNOWN_CUSTOMER)}),
+    order_lines AS MATERIALIZED ({_classified("feed_orders", 2, [1], [1, 2], _UNKNOWN_CUSTOMER)}),
     bare_orders AS MATERIALIZED (
         SELECT try_cast(f[1] AS BIGINT) AS order_id, try_cast(f[2] AS BIGINT) AS customer_id
         FROM order_lines WHERE reason IS NULL
     ),
-    unit_lines AS MATERIALIZED ({_judged("feed_units", 2, [1, 2], [1, 2], _UNKNOWN_ORDER_OR_PRODUCT)}),
+    unit_lines AS MATERIALIZED ({_classified("feed_units", 2, [1, 2], [1, 2], _UNKNOWN_ORDER_OR_PRODUCT)}),
     loaded_lines AS MATERIALIZED (
         SELECT try_cast(f[1] AS BIGINT) AS order_id, try_cast(f[2] AS BIGINT) AS product_id, count(*) AS quantity
         FROM unit_lines WHERE reason IS NULL GROUP BY ALL

@@ -24,7 +24,7 @@ def _is_stored(table: str, column: str) -> str:
 def _is_present(entity: str) -> str:
     return f"""
         ({_is_stored(f"shop_{entity}s", f"{entity}_id")}
-         OR EXISTS (FROM judged_{entity}s p
+         OR EXISTS (FROM decided_{entity}s p
                     WHERE p.{entity}_id = c.{entity}_id AND p.status = 'admitted' AND p.entry_id < c.entry_id))
     """
 
@@ -32,11 +32,11 @@ def _is_present(entity: str) -> str:
 _LINE_PARENTS = f"{_is_present('order')} AND {_is_stored('shop_products', 'product_id')}"
 
 ADMIT_SALES_BY_ROW_SQL = f"""
-    WITH judged_customers AS ({_statuses("customer", ["customer_id"], _is_stored("shop_zips", "zip"))}),
-         judged_orders AS ({_statuses("order", ["order_id"], _is_present("customer"))}),
-         judged_lines AS ({_statuses("line", ["order_id", "product_id"], _LINE_PARENTS)})
+    WITH decided_customers AS ({_statuses("customer", ["customer_id"], _is_stored("shop_zips", "zip"))}),
+         decided_orders AS ({_statuses("order", ["order_id"], _is_present("customer"))}),
+         decided_lines AS ({_statuses("line", ["order_id", "product_id"], _LINE_PARENTS)})
     SELECT entry_id, txn_id, entity, status
-    FROM (FROM judged_customers UNION ALL FROM judged_orders UNION ALL FROM judged_lines)
+    FROM (FROM decided_customers UNION ALL FROM decided_orders UNION ALL FROM decided_lines)
     UNION ALL
     SELECT entry_id, txn_id, entity, 'bad_entity' FROM checkout_rows WHERE entity NOT IN ('customer', 'order', 'line')
 """
