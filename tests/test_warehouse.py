@@ -6,11 +6,12 @@ import pytest
 
 from tests.support import rows_of
 from tillwright import Warehouse
-from tillwright.plans.maintenance import compact
+from tillwright.plans.maintenance import compact, retired_folders
 from tillwright.schemas import PRODUCTS, ZIPS
 from tillwright.session import RUNTIME_DEFAULTS, together, with_defaults
 from tillwright.sources import warehouse as warehouse_module
-from tillwright.sources.scratch import materialize, scratch_folder
+from tillwright.sources.files import SharedPath
+from tillwright.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillwright.sources.tables import literal_rows
 
 
@@ -74,6 +75,24 @@ def test_appends_and_patches_act_like_a_dictionary_through_folding_and_compactio
     assert rows_of(compacted.read(ZIPS), "zip", "city") == sorted(expected.items())
 
 
+def test_only_folders_that_the_warehouse_wrote_and_no_longer_uses_are_retired(spark, corner):
+    written = []
+    for _ in range(3):
+        draft = corner.draft()
+        draft.replace(ZIPS, zips(spark))
+        written += draft.publish().layouts[ZIPS.name].folders
+    assert retired_folders(corner) == written[:2]
+    assert retired_folders(corner, keep_versions=2) == written[:1]
+
+
+def test_a_scope_removes_its_own_scratch_tables_from_any_thread_and_no_others(spark):
+    (outside,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with scratch_scope(spark):
+        ((inside,),) = together(spark, lambda: materialize(spark.range(1, numPartitions=1)).inputFiles())
+        assert SharedPath(spark, inside).exists()
+    assert SharedPath(spark, outside).exists() and not SharedPath(spark, inside).exists()
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

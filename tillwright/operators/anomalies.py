@@ -11,8 +11,6 @@ Each order gets four measures, all on a logarithmic scale and all higher when th
 What is normal for each measure is then learned from its quantiles, which the odd orders themselves can't distort.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,9 +71,9 @@ def order_measures(shop: Shop) -> DataFrame:
 
 def learn_norms(measured: DataFrame) -> DataFrame:
     """(measure, median, fence). The fence lies well beyond the 99th percentile, so clean data has nothing outside."""
-    quantiles = measured.select(*(F.percentile_approx(measure, [0.5, 0.99]).alias(measure) for measure in MEASURES))
-    return quantiles.unpivot([], list(MEASURES), "measure", "at").selectExpr(
-        "measure", "at[0] AS median", f"at[1] + greatest((at[1] - at[0]) / 2, {math.log(2)}D) AS fence"
+    quantiles = (F.struct(F.lit(name), F.percentile_approx(name, [0.5, 0.99])) for name in MEASURES)
+    return measured.select(F.inline(F.array(*quantiles)).alias("measure", "at")).selectExpr(
+        "measure", "at[0] AS median", "at[1] + greatest((at[1] - at[0]) / 2, ln(2)) AS fence"
     )
 
 

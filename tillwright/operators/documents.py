@@ -1,46 +1,62 @@
-"""One nested JSON document per customer."""
+"""Nested JSON documents: a customer, their orders by id, and each order's items by product id.
 
-from pyspark.sql import DataFrame
+Nulls are written out, and no orders or no items is ``null`` rather than an empty array. Documents are built from the
+inside out, one grouping per level, and each app name is escaped once rather than once per line.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwright.functions.json_text import json_array, json_number, json_object, json_string
-from tillwright.operators.skew import OrderedGroups
+from tillwright.operators.skew import OrderedGroups, sum_before
 from tillwright.shop import Shop
 
 
 def customer_documents(shop: Shop) -> DataFrame:
-    """(customer_id, document): each customer with their orders by id, and each order's items by product id.
+    """(customer_id, document): one document for every customer."""
+    orders = _by_customer(shop).join_texts(_rendered_orders(shop), _json, "orders")
+    return shop.customers.join(orders, "customer_id", "left").select("customer_id", _document())
+
+
+def customer_document_parts(shop: Shop, orders_per_part: int = 100) -> DataFrame:
+    """(customer_id, part, document): the same, but with a customer's orders spread over numbered documents.
 
-    Nulls are written out, and no orders or no items is ``null`` rather than an empty array. The document is built
-    from the inside out, one grouping per level, and each app name is escaped once rather than once per line.
+    One Spark value holds 2 GB at most. This form has no limit on the orders of one customer.
     """
+    numbered = _by_customer(shop).scan(_rendered_orders(shop), before=sum_before(F.lit(1)))
+    in_parts = numbered.withColumn("part", F.expr(f"1 + before DIV {orders_per_part}")).drop("before")
+    orders = OrderedGroups(["customer_id", "part"], ["order_id"]).join_texts(in_parts, _json, "orders")
+    documents = shop.customers.join(orders, "customer_id", "left").select("customer_id", "part", _document())
+    return documents.fillna(1, "part")
+
+
+def _by_customer(shop: Shop) -> OrderedGroups:
+    return OrderedGroups.of(shop.orders.where("customer_id IS NOT NULL"), ["customer_id"], ["order_id"])
+
+
+def _rendered_orders(shop: Shop) -> DataFrame:
+    """(customer_id, order_id, json) for the orders that name a customer."""
     apps = shop.products.select("product_id", json_string("app").alias("app_json"))
-    item = json_object({"Quantity": json_number("quantity"), "Application": apps["app_json"]})
-    rendered_items = shop.lines.join(apps, "product_id").withColumn("json", item)
-    items = _children(shop.lines, rendered_items, "order_id", "product_id")
+    item = json_object({"Quantity": json_number("quantity"), "Application": F.col("app_json")})
+    rendered_items = shop.lines.join(apps, "product_id").select("order_id", "product_id", item.alias("json"))
+    items = OrderedGroups.of(shop.lines, ["order_id"], ["product_id"]).join_texts(rendered_items, _json, "items")
 
     order = json_object(
-        {
-            "Order ID": json_number("order_id"),
-            "Order Total": json_number("total_price"),
-            "Items": json_array("children"),
-        }
+        {"Order ID": json_number("order_id"), "Order Total": json_number("total_price"), "Items": json_array("items")}
     )
     placed = shop.orders.where("customer_id IS NOT NULL")
-    rendered_orders = placed.join(items, "order_id", "left").withColumn("json", order)
-    orders = _children(placed, rendered_orders, "customer_id", "order_id")
-
-    document = json_object(
-        {
-            "Customer ID": json_number("customer_id"),
-            "First Name": json_string("first_name"),
-            "Last Name": json_string("last_name"),
-            "Orders": json_array("children"),
-        }
-    )
-    return shop.customers.join(orders, "customer_id", "left").select("customer_id", document.alias("document"))
+    return placed.join(items, "order_id", "left").select("customer_id", "order_id", order.alias("json"))
+
+
+def _document() -> Column:
+    members = {
+        "Customer ID": json_number("customer_id"),
+        "First Name": json_string("first_name"),
+        "Last Name": json_string("last_name"),
+        "Orders": json_array("orders"),
+    }
+    return json_object(members).alias("document")
 
 
-def _children(table: DataFrame, rendered: DataFrame, parent: str, child: str) -> DataFrame:
-    """(parent, children): the ``json`` of each parent's rendered rows of ``table``, in the order of their ids."""
-    groups = OrderedGroups.of(table, [parent], [child])
-    return groups.join_texts(rendered.select(parent, child, "json"), lambda row: row["json"], "children")
+def _json(row: Column) -> Column:
+    return row["json"]

@@ -37,3 +37,12 @@ def compact(warehouse: Warehouse) -> Snapshot:
 
     for_each(draft.spark, rewrite, _GROWING)
     return draft.publish()
+
+
+def retired_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:
+    """The warehouse's own folders that only older versions use. Whether to delete them is up to its owner."""
+    newest, old, kept = warehouse.current().version, set(), set()
+    for version in range(1, newest + 1):
+        for layout in warehouse.at(version).layouts.values():
+            (kept if version > newest - keep_versions else old).update(layout.folders, layout.patches)
+    return sorted(folder for folder in old - kept if warehouse.wrote(folder))

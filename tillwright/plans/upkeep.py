@@ -17,7 +17,7 @@ from tillwright.operators.skew import join_summary
 from tillwright.plans.outputs import OPENING_PRODUCTS, PARKED_TOTALS, RECEIVED_CHANGES, SKIPPED_CHANGES
 from tillwright.plans.reporting import patch_reports
 from tillwright.schemas import ENTITIES, LINES, ORDERS, PRICE_LOG, PRODUCTS, Table
-from tillwright.session import for_each, together
+from tillwright.session import together
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
 from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
@@ -52,30 +52,29 @@ def merge_changes(
     it is cheaper to turn ``with_reports`` off and refresh the reports afterwards.
     """
     before = draft.shop()
-    fresh = changes.where(~F.col("entity").isin([entity for entity in ENTITIES if entity not in entities]))
-    if draft.has(RECEIVED_CHANGES):
-        received = draft.read(RECEIVED_CHANGES)
-        fresh = materialize(not_yet_in(received, fresh, "seq"))
-        batch = as_batch(fresh, received)
-    else:
-        batch = as_batch(fresh)
-    if not draft.has(OPENING_PRODUCTS):
+    if draft.has(PRODUCTS) and not draft.has(OPENING_PRODUCTS):
         draft.keep_as(PRODUCTS, OPENING_PRODUCTS)
+    batch = _receive(draft, changes.where(~F.col("entity").isin([name for name in ENTITIES if name not in entities])))
 
-    def patch_all() -> None:
-        found = for_each(draft.spark, partial(_find_patch, draft, batch), entities)
-        patches = {ENTITIES[entity]: patch for entity, patch in zip(entities, found)}
-        consequences = [partial(patch_reports, draft, before, patches)] if with_reports else []
-        if ORDERS in patches or LINES in patches:
-            consequences.append(partial(_patch_orders, draft, batch, before, patches))
-        together(draft.spark, *consequences)
-
-    together(
+    *found, _ = together(
         draft.spark,
-        patch_all,
-        lambda: draft.append(RECEIVED_CHANGES, fresh),
-        lambda: draft.append(SKIPPED_CHANGES, fresh.where(~is_applicable()).distinct()),
+        *(partial(_find_patch, draft, batch, entity) for entity in entities),
+        lambda: draft.append(SKIPPED_CHANGES, batch.where(F.col("fresh") & ~is_applicable()).distinct()),
     )
+    patches = {ENTITIES[entity]: patch for entity, patch in zip(entities, found)}
+
+    consequences = [partial(patch_reports, draft, before, patches)] if with_reports else []
+    if ORDERS in patches or LINES in patches:
+        consequences.append(partial(_patch_orders, draft, batch, before, patches))
+    together(draft.spark, *consequences)
+
+
+def _receive(draft: Draft, changes: DataFrame) -> DataFrame:
+    """Note the changes that are new to the warehouse, and return them as a batch. ``changes`` isn't read again."""
+    if not draft.has(RECEIVED_CHANGES):
+        return as_batch(draft.append(RECEIVED_CHANGES, changes))
+    received = draft.read(RECEIVED_CHANGES)
+    return as_batch(draft.append(RECEIVED_CHANGES, not_yet_in(received, changes, "seq")), received)
 
 
 def _find_patch(draft: Draft, batch: DataFrame, entity: str) -> DataFrame:

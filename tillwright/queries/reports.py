@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators import reports, search
-from tillwright.operators.documents import customer_documents
+from tillwright.operators import documents, reports, search
 from tillwright.plans import reporting
 from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD_INDEX
 from tillwright.schemas import CHANGE_LOG, ENTITIES, PRODUCTS, Table
@@ -89,10 +88,15 @@ def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_customer_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON document per customer to a folder that must not exist yet, and read them back."""
     folder = output_dir or f"{scratch_folder(spark)}/documents"
-    write_documents(customer_documents(read_shop(spark, data_dir)), folder)
+    write_documents(documents.customer_documents(read_shop(spark, data_dir)), folder)
     return read_documents(spark, folder)
 
 
+def customer_document_parts(spark: SparkSession, data_dir: str, orders_per_part: int = 100) -> DataFrame:
+    """The customers' JSON documents in numbered parts, for customers with too many orders for one value."""
+    return documents.customer_document_parts(read_shop(spark, data_dir), orders_per_part)
+
+
 def buyer_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the index of the words in each product's buyer names, and read it back."""
     return _store(spark, data_dir, output_dir, WORD_INDEX).read(WORD_INDEX)

@@ -33,6 +33,10 @@ def word_index_sql(prefix: str) -> str:
 
 
 def documents_sql(prefix: str) -> str:
+    return f"SELECT customer_id, document FROM ({_document_parts_sql(prefix, part='1')})"
+
+
+def _document_parts_sql(prefix: str, part: str) -> str:
     def text(column: str) -> str:
         return f"coalesce(to_json({column})::VARCHAR, 'null')"
 
@@ -46,14 +50,14 @@ def documents_sql(prefix: str) -> str:
         FROM {prefix}lines JOIN {prefix}products USING (product_id) GROUP BY ALL
     """
     orders = f"""
-        SELECT customer_id,
+        SELECT customer_id, part,
                string_agg('{{"Order ID":' || order_id || ',"Order Total":' || {number("total_price")}
                           || ',"Items":' || coalesce('[' || items || ']', 'null') || '}}',
                           ',' ORDER BY order_id) AS placed
-        FROM {prefix}orders LEFT JOIN ({items}) USING (order_id) GROUP BY ALL
+        FROM (SELECT *, {part} AS part FROM {prefix}orders) LEFT JOIN ({items}) USING (order_id) GROUP BY ALL
     """
     return f"""
-        SELECT customer_id,
+        SELECT customer_id, coalesce(part, 1) AS part,
                '{{"Customer ID":' || customer_id || ',"First Name":' || {text("first_name")}
                || ',"Last Name":' || {text("last_name")}
                || ',"Orders":' || coalesce('[' || placed || ']', 'null') || '}}' AS document
@@ -152,6 +156,10 @@ REGISTER_REPORT_VIEWS_SQL = f"""
 
 EXPORT_CUSTOMER_DOCUMENTS_SQL = documents_sql("shop_")
 
+CUSTOMER_DOCUMENT_PARTS_SQL = _document_parts_sql(
+    "shop_", part="(row_number() OVER (PARTITION BY customer_id ORDER BY order_id) + 99) // 100"
+)
+
 BUYER_TOKENS_SQL = word_index_sql("shop_")
 
 SEARCH_BUYERS_ANY_SQL = f"""

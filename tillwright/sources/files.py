@@ -40,9 +40,15 @@ class SharedPath:
         if self.exists() or not self._fs.rename(pending, self._path):
             raise FileExistsError(self.absolute())
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named folder in this one. That new folder goes when the application ends."""
-        child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder in ``parent``. It goes when it is discarded, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillwright-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

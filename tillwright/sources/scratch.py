@@ -1,15 +1,33 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.sources.files import SharedPath
+from tillwright.sources.files import TemporaryFolder
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach and that lasts as long as the application."""
-    return SharedPath(spark, _checkpoint_root(spark)).make_temporary_child("tillwright")
+    return TemporaryFolder(spark, _checkpoint_root(spark)).absolute()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that are materialized in this block only until it ends, so that a stream doesn't amass them."""
+    folder = TemporaryFolder(spark, _checkpoint_root(spark))
+    token = _scope_folder.set(folder.absolute())
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     result that turns out small is broadcast and the large table joined to it is never shuffled.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -8,11 +8,13 @@ A table is a list of folders plus a list of *patches*. A patch holds just the ro
 reading lays it over the rest with an anti-join, so a batch costs writes in proportion to the batch, not the table.
 """
 
+import dataclasses
 import json
+import re
 import threading
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -105,8 +107,7 @@ class Draft(Snapshot):
 
     def keep_as(self, table: Table, copy: Table) -> None:
         """Keep the present rows of ``table`` under a second name, without copying them."""
-        if self.has(table):
-            self.layouts[copy.name] = self.layouts[table.name]
+        self.layouts[copy.name] = self._layout(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -121,7 +122,7 @@ class Draft(Snapshot):
             return self.upsert(table, rows)
         folder, count = self._write(table, conform(rows, table)), layout.append_count + 1
         folders = self._fold(table, [*layout.folders, folder], count, self._read_folders)
-        self.layouts[table.name] = replace(layout, folders=folders, append_count=count)
+        self.layouts[table.name] = dataclasses.replace(layout, folders=folders, append_count=count)
         return self._read_folders(table, [folder])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ class Draft(Snapshot):
         layout = self._layout(table)
         folder, count = self._write(table, conform(rows, table, "removed")), layout.patch_count + 1
         patches = self._fold(table, [*layout.patches, folder], count, self._read_patches)
-        self.layouts[table.name] = replace(layout, patches=patches, patch_count=count)
+        self.layouts[table.name] = dataclasses.replace(layout, patches=patches, patch_count=count)
         return self._read_patches(table, [folder])
 
     def forget(self, table: Table) -> None:
@@ -151,7 +152,7 @@ class Draft(Snapshot):
 
     def publish(self) -> Snapshot:
         """Show everything written so far, at once. Raises ``FileExistsError`` if another writer came first."""
-        tables = {name: asdict(layout) for name, layout in self.layouts.items()}
+        tables = {name: dataclasses.asdict(layout) for name, layout in self.layouts.items()}
         self._warehouse.version_file(self.version).create_text(json.dumps({"tables": tables, "marks": self.marks}))
         return Snapshot(self.spark, self.version, self.layouts, self.marks)
 
@@ -203,6 +204,10 @@ class Warehouse:
             draft.publish()
         return self
 
+    def wrote(self, folder: str) -> bool:
+        """Whether a folder came from ``Draft.new_folder`` rather than being adopted."""
+        return re.fullmatch(rf"{re.escape(self.root)}/\w+/v\d+-[0-9a-f]{{32}}", folder) is not None
+
     def version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
