@@ -9,6 +9,9 @@ from tillwright import Warehouse, build_session
 from tillwright.operators.skew import HOT_GROUP_ROWS
 from tillwright.schemas import SHOP_TABLES
 
+# The tests run thousands of tiny jobs, which load many classes and never repay the JVM's optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +20,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import rows_of
-from tillwright.cli import all_queries, main
+from tillwright.cli import all_queries, main, parser
+
+README = (Path(__file__).parent.parent / "README.md").read_text()
 
 
 def test_options_reach_the_query_and_the_result_is_saved(spark, corner_dir, tmp_path):
@@ -18,9 +20,15 @@ def test_a_result_is_shown_unless_it_is_saved(spark, corner_dir, capsys):
     assert capsys.readouterr().out.count("no_change") == 4
 
 
+def test_the_commands_in_the_readme_are_understood():
+    commands = re.findall(r"^python -m tillwright (\w.*)$", README, re.MULTILINE)
+    assert commands
+    for command in commands:
+        parser().parse_args(command.split())
+
+
 def test_help_and_the_readme_name_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    readme = (Path(__file__).parent.parent / "README.md").read_text()
-    for text in (capsys.readouterr().out, readme):
+    for text in (capsys.readouterr().out, README):
         assert set(all_queries()) <= set(re.findall(r"\w+", text))

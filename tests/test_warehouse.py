@@ -31,6 +31,21 @@ def test_a_draft_is_invisible_until_it_is_published_and_old_versions_stay(spark,
     assert rows_of(corner.at(before.version).read(ZIPS), "zip") == [(2108,), (53703,)]
 
 
+def test_a_block_that_fails_publishes_nothing_and_blocks_nobody(spark, corner):
+    with pytest.raises(ZeroDivisionError), corner.next_version() as draft:
+        draft.marks["progress"] = 1 / 0
+    with corner.next_version() as draft:
+        draft.marks["progress"] = 1
+    assert (corner.current().version, corner.current().marks) == (2, {"progress": 1})
+
+
+def test_adopting_names_a_missing_table_unless_it_is_optional(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.adopt(str(tmp_path), optional=[ZIPS]).current().version == 0
+    with pytest.raises(FileNotFoundError, match="shop_zips.parquet"):
+        warehouse.adopt(str(tmp_path), ZIPS)
+
+
 def test_the_second_of_two_writers_is_refused(corner):
     first, second = corner.draft(), corner.draft()
     first.marks["by"] = "first"

@@ -23,9 +23,10 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwright", description="Sales data jobs for Spark.")
-    commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
+def parser() -> argparse.ArgumentParser:
+    """One command per query, with an option for each of its optional arguments."""
+    top = argparse.ArgumentParser(prog="tillwright", description="Sales data jobs for Spark.")
+    commands = top.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in all_queries().items():
         command = commands.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables or feeds")
@@ -34,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
             if option.default is not option.empty:
                 flag = "--" + option.name.replace("_", "-")
                 command.add_argument(flag, default=option.default, **_reading(option.default))
-    return parser
+    return top
 
 
 def _reading(default: object) -> dict:
@@ -49,7 +50,7 @@ def _reading(default: object) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(parser().parse_args(argv))
     query, save = all_queries()[arguments.pop("query")], arguments.pop("save")
     result = query(build_session(), **arguments)
     if save:

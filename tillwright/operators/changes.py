@@ -217,7 +217,7 @@ def line_inserts(changes: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*changes.columns), "seq").alias("first"))
         .join(orders, "order_id", "left_anti")
     )
-    return materialize(inserts.where("entity = 'line'").unionByName(new_orders.select("first.*")))
+    return inserts.where("entity = 'line'").unionByName(new_orders.select("first.*"))
 
 
 def line_updates(changes: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def line_deletes(changes: DataFrame, lines: DataFrame) -> DataFrame:
     """The line deletes of a feed that match a row of ``lines``, and so really lower an order's total."""
     deletes, key = changes.where("entity = 'line' AND op = 'D'"), list(LINES.key)
     matched = lines.join(deletes.select(key).distinct(), key, "left_semi")
-    return materialize(join_summary(deletes, matched, key, "left_semi"))
+    return join_summary(deletes, matched, key, "left_semi")
 
 
 def hourly_counts(changes: DataFrame, late_after_minutes: int = 10) -> DataFrame:

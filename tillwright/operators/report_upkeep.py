@@ -86,7 +86,7 @@ def stale_rows(shop: Shop, patches: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def _name_drift(before: Shop, after: Shop) -> DataFrame:
-    """Per product whose buyers' names differ: the printed names added and removed, and the list's growth in length."""
+    """Per product whose list may differ: the printed names added and removed, and the list's growth in length."""
 
     def names(shop: Shop, is_new: bool) -> DataFrame:
         return listed_purchases(shop).select("product_id", *NAME, F.lit(is_new).alias("is_new"))
@@ -94,15 +94,13 @@ def _name_drift(before: Shop, after: Shop) -> DataFrame:
     return (
         names(before, False)
         .union(names(after, True))
-        .groupBy("product_id", *NAME)
-        .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
-        # Two names that are split differently can print alike, and are then one entry in the list.
         .groupBy("product_id", full_name().alias("printed"))
         .agg(
-            F.expr("int(bool_or(in_new)) - int(bool_or(in_old)) AS move"),
-            F.expr("bool_or(in_old <> in_new) AS differs"),
+            F.expr("int(bool_or(is_new)) - int(bool_or(NOT is_new)) AS move"),
+            # Names that are split differently can print alike. They are one entry, but its place can have changed.
+            F.expr("min(length(last_name)) < max(length(last_name)) AS is_ambiguous"),
         )
-        .where("differs")
+        .where("move <> 0 OR is_ambiguous")
         .groupBy("product_id")
         .agg(
             F.expr("count_if(move > 0) AS names_added"),

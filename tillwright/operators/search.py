@@ -24,18 +24,22 @@ def find_products(catalog: DataFrame, name: str, prefix: bool = False) -> DataFr
     return catalog.where(app.startswith(name) if prefix else app == name)
 
 
-def buyer_tokens(shop: Shop) -> DataFrame:
-    """The word index: (token, product_id, occurrences) over the distinct names in each product's buyer list.
+def buyer_words(shop: Shop) -> DataFrame:
+    """(token, product_id, occurrences = 1) for every word of the distinct names in each product's buyer list.
 
-    It is made from the names as rows, not from the lists, so a best seller's words are found by many tasks.
+    The words are taken from the names as rows, not from the lists, so a best seller's are found by many tasks.
     """
     names = listed_purchases(shop).select("product_id", full_name().alias("name")).distinct()
-    tokens = names.select(F.explode(words("name")).alias("token"), "product_id")
-    return tokens.groupBy("token", "product_id").agg(F.count("*").alias("occurrences"))
+    return names.select(F.explode(words("name")).alias("token"), "product_id", F.lit(1).alias("occurrences"))
+
+
+def buyer_tokens(shop: Shop) -> DataFrame:
+    """The word index: ``buyer_words`` with one row per token and product."""
+    return buyer_words(shop).groupBy("token", "product_id").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def token_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The entries in which two states of the word index differ, with 0 for an entry that one of them lacks."""
+    """The entries in which two states of the index, summed or not, differ. An entry that one lacks counts as 0."""
     both = old.selectExpr("token", "product_id", "occurrences AS old", "0L AS new").union(
         new.selectExpr("token", "product_id", "0L AS old", "occurrences AS new")
     )

@@ -21,9 +21,7 @@ BUCKET_LIMIT = 32
 def close_texts(texts: DataFrame, edits: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """From distinct (block, text) rows, give (block, text, other, edits) once for each close pair within a block."""
     # A text is an anchor in the bucket of its own length, and a seeker in those of the lengths it could shrink to.
-    rows = texts.selectExpr(
-        "block", "text", f"explode(sequence(-1, least({edits}, length(text)))) AS surplus"
-    ).selectExpr(
+    rows = texts.withColumn("surplus", F.expr(f"explode(sequence(-1, least({edits}, length(text))))")).selectExpr(
         "block",
         "text",
         "text AS rest",
@@ -52,7 +50,7 @@ def close_texts(texts: DataFrame, edits: int, bucket_limit: int = BUCKET_LIMIT)
 
 
 def _mark_crowded(rows: DataFrame, edits: int, bucket_limit: int) -> DataFrame:
-    """Drop the buckets in which no two texts meet, and mark those that have to be split further.
+    """Drop the buckets that lack anchors or seekers, and mark those that have to be split further.
 
     A bucket with too little text left to cut is compared as it is: its texts are the same but for that little.
     """
@@ -89,9 +87,9 @@ def _without_common_ends(rows: DataFrame, edits: int) -> DataFrame:
 def _split_buckets(rows: DataFrame, edits: int) -> DataFrame:
     """Move each row to one new bucket per piece of its ``rest`` that could be the one left whole.
 
-    ``width`` is the length of the anchors' rest. A seeker also tries the piece shifted: take the piece that is the
-    first to have fewer edits than pieces up to and including itself; it has at most its number of edits before it,
-    and the others after it.
+    ``width`` is the length of the anchors' rest. Edits before a piece move it, so a seeker tries it at several
+    shifts. Few are needed: for some ``n``, piece ``n`` (from 0) is whole with at most ``n`` edits before it and at
+    most ``edits - n`` after it.
     """
     pieces = edits + 1
     surplus = "(length(rest) - width)"

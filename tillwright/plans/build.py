@@ -113,48 +113,46 @@ def validate(shop: Shop) -> None:
         raise IntegrityError(f"Offending rows by rule: {counts}")
 
 
-def draft_database(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Draft:
-    """Start a version that replaces all that the warehouse holds with five tables, totals included, from the feeds."""
-    draft = warehouse.draft(empty=True)
+def load_tables(draft: Draft, input_dir: str, quoted: bool = False) -> None:
+    """Write the five tables, totals included, from the four feeds."""
     load_feeds(draft, input_dir, quoted=quoted)
     together(
         draft.spark,
         lambda: normalize_zips(draft),
         lambda: draft.replace(ORDERS, reset_order_totals(draft.read(ORDERS), draft.read(LINES))),
     )
-    return draft
 
 
 def load_database(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
-    """Load the five tables, check the keys of what was written, and only then publish them."""
-    draft = draft_database(warehouse, input_dir, quoted)
-    validate(draft.shop())
-    return draft.publish()
+    """Replace all that the warehouse holds with the five tables, once the keys of what was written are checked."""
+    with warehouse.next_version(empty=True) as draft:
+        load_tables(draft, input_dir, quoted)
+        validate(draft.shop())
+    return warehouse.current()
 
 
 def full_build(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
-    """Load the database, then write the buyer report, its word index and the documents.
+    """Replace all that the warehouse holds with the five tables, then add the buyer report, index and documents.
 
     The two halves are published separately. Started again on the same files, the build skips what it finished. The
     folder of the documents is in the result's ``marks[DOCUMENTS_MARK]``.
     """
     source = {"files": fingerprint(warehouse.spark, input_dir), "quoted": quoted}
     if warehouse.current().marks.get(INPUT_MARK) != source:
-        draft = draft_database(warehouse, input_dir, quoted)
-        draft.marks[INPUT_MARK] = source
-        draft.publish()
-
-    draft = warehouse.draft()
-    if DOCUMENTS_MARK in draft.marks:
-        return warehouse.current()
-    folder = draft.marks[DOCUMENTS_MARK] = draft.new_folder("documents")
-    together(
-        draft.spark,
-        lambda: rebuild(draft, REPORT),
-        lambda: rebuild(draft, WORD_INDEX),
-        lambda: write_documents(customer_documents(draft.shop()), folder),
-    )
-    return draft.publish()
+        with warehouse.next_version(empty=True) as draft:
+            load_tables(draft, input_dir, quoted)
+            draft.marks[INPUT_MARK] = source
+
+    if DOCUMENTS_MARK not in warehouse.current().marks:
+        with warehouse.next_version() as draft:
+            folder = draft.marks[DOCUMENTS_MARK] = draft.new_folder("documents")
+            together(
+                draft.spark,
+                lambda: rebuild(draft, REPORT),
+                lambda: rebuild(draft, WORD_INDEX),
+                lambda: write_documents(customer_documents(draft.shop()), folder),
+            )
+    return warehouse.current()
 
 
 def load_summary(loaded: Snapshot) -> DataFrame:

@@ -18,40 +18,41 @@ def recommend_products(warehouse: Warehouse, count: int = 10) -> Snapshot:
 
     The same count for simply suggesting the most-bought products is stored beside it, to show what the model adds.
     """
-    draft = warehouse.draft()
-    purchases = materialize(recommendations.split_purchases(draft.shop()))
-    training = purchases.where("in_training").select("customer_id", "product_id")
-    model = recommendations.learn_tastes(training)
-    plain_model = model._replace(members=model.members.withColumn("taste", F.lit(recommendations.EVERYONE)))
+    with warehouse.next_version() as draft:
+        purchases = materialize(recommendations.split_purchases(draft.shop()))
+        training = purchases.where("in_training").select("customer_id", "product_id")
+        model = recommendations.learn_tastes(training)
+        plain_model = model._replace(members=model.members.withColumn("taste", F.lit(recommendations.EVERYONE)))
 
-    by_taste, most_bought, *_ = together(
-        draft.spark,
-        lambda: draft.replace(outputs.RECOMMENDATIONS, recommendations.suggest(model, training, count)),
-        lambda: recommendations.suggest(plain_model, training, count).drop("taste"),
-        lambda: draft.replace(outputs.TASTE_MEMBERS, model.members),
-        lambda: draft.replace(outputs.TASTE_SHORTLISTS, model.shortlists),
-        lambda: draft.replace(outputs.PRODUCT_POPULARITY, model.popularity),
-    )
-    both = by_taste.selectExpr("*", "'tastes' AS method").union(most_bought.selectExpr("*", "'most_bought'"))
-    draft.replace(outputs.RECOMMENDATION_HITS, recommendations.count_hits(both, purchases.where("held_out"), "method"))
-    return draft.publish()
+        by_taste, most_bought, *_ = together(
+            draft.spark,
+            lambda: draft.replace(outputs.RECOMMENDATIONS, recommendations.suggest(model, training, count)),
+            lambda: recommendations.suggest(plain_model, training, count).drop("taste"),
+            lambda: draft.replace(outputs.TASTE_MEMBERS, model.members),
+            lambda: draft.replace(outputs.TASTE_SHORTLISTS, model.shortlists),
+            lambda: draft.replace(outputs.PRODUCT_POPULARITY, model.popularity),
+        )
+        both = by_taste.selectExpr("*", "'tastes' AS method").union(most_bought.selectExpr("*", "'most_bought'"))
+        hits = recommendations.count_hits(both, purchases.where("held_out"), "method")
+        draft.replace(outputs.RECOMMENDATION_HITS, hits)
+    return warehouse.current()
 
 
 def segment_customers(warehouse: Warehouse, count: int = 5) -> Snapshot:
     """Divide the customers who have ordered into segments, and store the scaling and the centres."""
-    draft = warehouse.draft()
-    customers = materialize(customer_spend(draft.shop()).where("order_count > 0").drop("largest_order"))
-    model = segments.learn_segments(customers, count)
-    learned = {
-        outputs.SEGMENT_SCALING: [(measure, *scale) for measure, scale in zip(segments.MEASURES, model.scaling)],
-        outputs.SEGMENT_CENTRES: [(segment, *centre) for segment, centre in enumerate(model.centres)],
-    }
-    together(
-        draft.spark,
-        partial(draft.replace, outputs.CUSTOMER_SEGMENTS, segments.assign_segments(customers, model)),
-        *(partial(draft.replace, table, literal_rows(draft.spark, table, rows)) for table, rows in learned.items()),
-    )
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        customers = materialize(customer_spend(draft.shop()).where("order_count > 0").drop("largest_order"))
+        model = segments.learn_segments(customers, count)
+        learned = {
+            outputs.SEGMENT_SCALING: [(measure, *scale) for measure, scale in zip(segments.MEASURES, model.scaling)],
+            outputs.SEGMENT_CENTRES: [(segment, *centre) for segment, centre in enumerate(model.centres)],
+        }
+        together(
+            draft.spark,
+            partial(draft.replace, outputs.CUSTOMER_SEGMENTS, segments.assign_segments(customers, model)),
+            *(partial(draft.replace, table, literal_rows(draft.spark, table, rows)) for table, rows in learned.items()),
+        )
+    return warehouse.current()
 
 
 def stored_segment_model(snapshot: Snapshot) -> segments.SegmentModel:
@@ -63,8 +64,8 @@ def stored_segment_model(snapshot: Snapshot) -> segments.SegmentModel:
 
 def flag_unusual_orders(warehouse: Warehouse) -> Snapshot:
     """Learn what normal orders look like, and store those norms and the orders that break them."""
-    draft = warehouse.draft()
-    measured = materialize(anomalies.order_measures(draft.shop()))
-    norms = draft.replace(outputs.ORDER_NORMS, anomalies.learn_norms(measured))
-    draft.replace(outputs.UNUSUAL_ORDERS, anomalies.unusual_orders(measured, norms))
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        measured = materialize(anomalies.order_measures(draft.shop()))
+        norms = draft.replace(outputs.ORDER_NORMS, anomalies.learn_norms(measured))
+        draft.replace(outputs.UNUSUAL_ORDERS, anomalies.unusual_orders(measured, norms))
+    return warehouse.current()

@@ -1,9 +1,11 @@
 """Housekeeping for a warehouse that has taken many batches."""
 
+from functools import partial
+
 from tillwright.plans import outputs
 from tillwright.schemas import SHOP_TABLES, Table
 from tillwright.session import for_each
-from tillwright.sources.warehouse import Snapshot, Warehouse
+from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
 
 # The tables that batches patch or append to, each with the columns by which it is looked up.
 _GROWING = {
@@ -29,14 +31,14 @@ def compact(warehouse: Warehouse) -> Snapshot:
 
     Worth running when the patches have grown too large to broadcast, since every read then shuffles the table.
     """
-    draft = warehouse.draft()
+    with warehouse.next_version() as draft:
+        scattered = [table for table in _GROWING if draft.has(table) and draft.layouts[table.name].pieces > 1]
+        for_each(draft.spark, partial(_rewrite, draft), scattered)
+    return warehouse.current()
 
-    def rewrite(table: Table) -> None:
-        if draft.has(table) and draft.layouts[table.name].pieces > 1:
-            draft.replace(table, draft.read(table).sortWithinPartitions(*_GROWING[table]))
 
-    for_each(draft.spark, rewrite, _GROWING)
-    return draft.publish()
+def _rewrite(draft: Draft, table: Table) -> None:
+    draft.replace(table, draft.read(table).sortWithinPartitions(*_GROWING[table]))
 
 
 def retired_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:

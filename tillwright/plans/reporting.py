@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import reports
 from tillwright.operators.report_upkeep import affected_products, before_and_after, report_patch
-from tillwright.operators.search import buyer_tokens, sorted_by_name, token_changes
+from tillwright.operators.search import buyer_tokens, buyer_words, sorted_by_name, token_changes
 from tillwright.operators.totals import order_sums
 from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD_INDEX, WORD_INDEX_CHANGES
 from tillwright.schemas import PRODUCTS, Table
@@ -32,9 +32,9 @@ def rebuild(draft: Draft, report: Table) -> None:
 
 def refresh(warehouse: Warehouse, *stored_reports: Table) -> Snapshot:
     """Build the given stored reports anew and publish them. From then on, the jobs that patch tables patch them too."""
-    draft = warehouse.draft()
-    for_each(draft.spark, partial(rebuild, draft), stored_reports)
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        for_each(draft.spark, partial(rebuild, draft), stored_reports)
+    return warehouse.current()
 
 
 def ensure(warehouse: Warehouse, report: Table) -> Snapshot:
@@ -61,7 +61,7 @@ def _patch_lists(draft: Draft, after: Shop, affected: DataFrame) -> None:
 
 def _patch_word_index(draft: Draft, after: Shop, affected: DataFrame) -> None:
     old = draft.read(WORD_INDEX).join(affected, "product_id", "left_semi")
-    new = buyer_tokens(after)
+    new = buyer_words(after)
     changed = draft.replace(WORD_INDEX_CHANGES, token_changes(old, new).sortWithinPartitions("token"))
     draft.patch(WORD_INDEX, changed.selectExpr("*", "new_occurrences AS occurrences", "new_occurrences = 0 AS removed"))
 

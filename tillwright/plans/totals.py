@@ -7,17 +7,18 @@ from tillwright.sources.warehouse import Snapshot, Warehouse
 
 def calculate_totals(warehouse: Warehouse) -> Snapshot:
     """Price unpriced lines, recompute all line totals, and sum them into the orders that have lines."""
-    draft = warehouse.draft()
-    shop = draft.shop()
-    lines = draft.replace(LINES, totals.recompute_line_totals(totals.backfill_unit_prices(shop.lines, shop.products)))
-    draft.replace(ORDERS, totals.update_order_totals(shop.orders, lines))
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        shop = draft.shop()
+        priced = totals.backfill_unit_prices(shop.lines, shop.products)
+        lines = draft.replace(LINES, totals.recompute_line_totals(priced))
+        draft.replace(ORDERS, totals.update_order_totals(shop.orders, lines))
+    return warehouse.current()
 
 
 def fill_missing_totals(warehouse: Warehouse) -> Snapshot:
     """Fill only the line prices and totals that are missing, and reset the totals of all orders."""
-    draft = warehouse.draft()
-    shop = draft.shop()
-    lines = draft.replace(LINES, totals.fill_lines(shop.lines, shop.products))
-    draft.replace(ORDERS, totals.reset_order_totals(shop.orders, lines))
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        shop = draft.shop()
+        lines = draft.replace(LINES, totals.fill_lines(shop.lines, shop.products))
+        draft.replace(ORDERS, totals.reset_order_totals(shop.orders, lines))
+    return warehouse.current()

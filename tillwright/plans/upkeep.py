@@ -25,22 +25,22 @@ from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
 
 def run_change_batch(warehouse: Warehouse, changes: DataFrame, now: datetime | None = None) -> Snapshot:
     """The whole upkeep for one batch, published as one version. ``now`` dates price changes that have no time."""
-    draft = warehouse.draft()
-    together(
-        draft.spark,
-        lambda: merge_changes(draft, changes),
-        lambda: log_price_changes(draft, real_price_changes(changes, now)),
-    )
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        together(
+            draft.spark,
+            lambda: merge_changes(draft, changes),
+            lambda: log_price_changes(draft, real_price_changes(changes, now)),
+        )
+    return warehouse.current()
 
 
 def apply_changes(
     warehouse: Warehouse, changes: DataFrame, entities: Sequence[str] = tuple(ENTITIES), with_reports: bool = True
 ) -> Snapshot:
     """Run ``merge_changes`` and publish the result, leaving the price history alone."""
-    draft = warehouse.draft()
-    merge_changes(draft, changes, entities, with_reports)
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        merge_changes(draft, changes, entities, with_reports)
+    return warehouse.current()
 
 
 def merge_changes(

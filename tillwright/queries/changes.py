@@ -1,5 +1,7 @@
 """Applying the change log to the tables, and keeping the stored report and word index in step."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from tillwright.sources.tables import read_shop, read_table
 from tillwright.sources.warehouse import Snapshot, Warehouse
 
 
-def run_change_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_change_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = RUN_TIME
+) -> DataFrame:
     """Update tables, totals, price history and report together, and show per product what is stored afterwards."""
-    warehouse = Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values(), PRICE_LOG)
+    warehouse = Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values(), optional=[PRICE_LOG])
     reporting.ensure(warehouse, REPORT)
-    done = upkeep.run_change_batch(warehouse, read_table(spark, data_dir, CHANGE_LOG), RUN_TIME)
+    done = upkeep.run_change_batch(warehouse, read_table(spark, data_dir, CHANGE_LOG), now)
 
     per_product = done.read(LINES).groupBy("product_id")
     sold = per_product.agg(F.count("*").alias("line_count"), total("total_price").alias("lines_total"))
@@ -83,9 +87,8 @@ def _merge(spark: SparkSession, data_dir: str, output_dir: str | None, entity: s
 
 def compact_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the net effect of the change log, one action per key with its last values, and return the actions."""
-    draft = Warehouse(spark, output_dir).draft()
-    draft.replace(COMPACTED_CHANGES, changes.compact(read_table(spark, data_dir, CHANGE_LOG)))
-    stored = draft.publish().read(COMPACTED_CHANGES)
+    with Warehouse(spark, output_dir).next_version() as draft:
+        stored = draft.replace(COMPACTED_CHANGES, changes.compact(read_table(spark, data_dir, CHANGE_LOG)))
     return stored.select("entity", "order_id", "product_id", "customer_id", "net_action", "last_seq", "change_count")
 
 

@@ -14,9 +14,9 @@ from tillwright.sources.warehouse import Snapshot, Warehouse
 
 
 def _load(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> Snapshot:
-    draft = warehouse.draft()
-    build.load_feeds(draft, data_dir, feeds)
-    return draft.publish()
+    with warehouse.next_version() as draft:
+        build.load_feeds(draft, data_dir, feeds)
+    return warehouse.current()
 
 
 def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,10 +49,10 @@ def load_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def normalize_zips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move city and state from the loaded customers into a zip table, and show each zip's places and conflicts."""
-    draft = Warehouse(spark, output_dir).draft()
-    build.load_feeds(draft, data_dir, [CUSTOMER_FEED])
-    build.normalize_zips(draft)
-    return draft.publish().read(ZIP_PLACES)
+    with Warehouse(spark, output_dir).next_version() as draft:
+        build.load_feeds(draft, data_dir, [CUSTOMER_FEED])
+        build.normalize_zips(draft)
+    return draft.read(ZIP_PLACES)
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +78,8 @@ def load_database(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def feeds_to_stored_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the feeds straight to the stored buyer report and its word index."""
     warehouse = Warehouse(spark, output_dir)
-    build.draft_database(warehouse, data_dir).publish()
+    with warehouse.next_version(empty=True) as draft:
+        build.load_tables(draft, data_dir)
     return reporting.refresh(warehouse, REPORT, WORD_INDEX).read(REPORT)
 
 

@@ -19,9 +19,9 @@ def append_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = RUN_TIME
 ) -> DataFrame:
     """Append the change log's real price changes to the history, and return all of it."""
-    draft = Warehouse(spark, output_dir).adopt(data_dir, PRICE_LOG).draft()
-    log_price_changes(draft, prices.real_price_changes(read_table(spark, data_dir, CHANGE_LOG), now))
-    return draft.publish().read(PRICE_LOG).drop("seq")
+    with Warehouse(spark, output_dir).adopt(data_dir, optional=[PRICE_LOG]).next_version() as draft:
+        log_price_changes(draft, prices.real_price_changes(read_table(spark, data_dir, CHANGE_LOG), now))
+    return draft.read(PRICE_LOG).drop("seq")
 
 
 def price_history_without_old_prices(spark: SparkSession, data_dir: str) -> DataFrame:

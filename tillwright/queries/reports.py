@@ -1,4 +1,7 @@
-"""Who bought what: reports, the JSON export and search."""
+"""Who bought what: reports, the JSON export and search.
+
+A search builds the table that it answers from only if the warehouse in ``output_dir`` doesn't have it yet.
+"""
 
 from collections.abc import Sequence
 
@@ -7,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.operators import documents, reports, search
 from tillwright.plans import reporting
 from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD_INDEX
-from tillwright.schemas import CHANGE_LOG, ENTITIES, PRODUCTS, Table
+from tillwright.schemas import CHANGE_LOG, ENTITIES, PRODUCTS
 from tillwright.sources.json_lines import read_documents, write_documents
 from tillwright.sources.scratch import scratch_folder
 from tillwright.sources.tables import read_shop, read_table
-from tillwright.sources.warehouse import Snapshot, Warehouse
+from tillwright.sources.warehouse import Warehouse
 
 # What the searches look for unless they are told otherwise.
 EXAMPLE_WORDS = ("Ilvena", "DRAVOCK", "Ørvesk")
@@ -19,13 +22,13 @@ EXAMPLE_NAME = "Velmora Notes"
 EXAMPLE_PREFIX = "Velmora"
 
 
-def _store(spark: SparkSession, data_dir: str, output_dir: str | None, report: Table) -> Snapshot:
-    return reporting.refresh(Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values()), report)
+def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    return Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values())
 
 
 def product_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the buyer report, every product with the sorted names of its buyers, and read it back."""
-    return _store(spark, data_dir, output_dir, REPORT).read(REPORT)
+    return reporting.refresh(_open(spark, data_dir, output_dir), REPORT).read(REPORT)
 
 
 def product_customers_for_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def product_customer_pages(spark: SparkSession, data_dir: str, names_per_page: i
 
 def product_buyer_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the buyer report as one row per product and name, and read it back."""
-    return _store(spark, data_dir, output_dir, BUYER_NAMES).read(BUYER_NAMES)
+    return reporting.refresh(_open(spark, data_dir, output_dir), BUYER_NAMES).read(BUYER_NAMES)
 
 
 def customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,19 +102,14 @@ def customer_document_parts(spark: SparkSession, data_dir: str, orders_per_part:
 
 def buyer_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the index of the words in each product's buyer names, and read it back."""
-    return _store(spark, data_dir, output_dir, WORD_INDEX).read(WORD_INDEX)
-
-
-def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, report: Table) -> Snapshot:
-    """A lookup builds what it answers from only if the warehouse doesn't have it yet."""
-    return reporting.ensure(Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values()), report)
+    return reporting.refresh(_open(spark, data_dir, output_dir), WORD_INDEX).read(WORD_INDEX)
 
 
 def search_buyers_any(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Sequence[str] = EXAMPLE_WORDS
 ) -> DataFrame:
     """The products whose buyer names hold any of the words, from the stored word index."""
-    stored = _stored(spark, data_dir, output_dir, WORD_INDEX)
+    stored = reporting.ensure(_open(spark, data_dir, output_dir), WORD_INDEX)
     return search.search_buyers(stored.read(WORD_INDEX), stored.read(PRODUCTS), words)
 
 
@@ -119,7 +117,7 @@ def search_buyers_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Sequence[str] = EXAMPLE_WORDS
 ) -> DataFrame:
     """The products whose buyer names hold all of the words, from the stored word index."""
-    stored = _stored(spark, data_dir, output_dir, WORD_INDEX)
+    stored = reporting.ensure(_open(spark, data_dir, output_dir), WORD_INDEX)
     found = search.search_buyers(stored.read(WORD_INDEX), stored.read(PRODUCTS), words, match_all=True)
     return found.drop("matched_words")
 
@@ -128,12 +126,16 @@ def find_products_by_name(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = EXAMPLE_NAME
 ) -> DataFrame:
     """The products of exactly this name, from a copy of the catalog stored in name order."""
-    return search.find_products(_stored(spark, data_dir, output_dir, PRODUCTS_BY_NAME).read(PRODUCTS_BY_NAME), name)
+    return search.find_products(_catalog_by_name(spark, data_dir, output_dir), name)
 
 
 def find_products_by_prefix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = EXAMPLE_PREFIX
 ) -> DataFrame:
     """The products whose name starts with this text, from a copy of the catalog stored in name order."""
-    catalog = _stored(spark, data_dir, output_dir, PRODUCTS_BY_NAME).read(PRODUCTS_BY_NAME)
-    return search.find_products(catalog, prefix, prefix=True)
+    return search.find_products(_catalog_by_name(spark, data_dir, output_dir), prefix, prefix=True)
+
+
+def _catalog_by_name(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    warehouse = Warehouse(spark, output_dir).adopt(data_dir, PRODUCTS)
+    return reporting.ensure(warehouse, PRODUCTS_BY_NAME).read(PRODUCTS_BY_NAME)

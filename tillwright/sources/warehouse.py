@@ -13,7 +13,8 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from tillwright.schemas import BOOLEAN, Table
 from tillwright.shop import Shop
 from tillwright.sources.files import SharedPath
-from tillwright.sources.scratch import scratch_folder
+from tillwright.sources.scratch import scratch_folder, scratch_scope
 from tillwright.sources.tables import conform, overlay, read_parquet, table_path
 
 # This many folders of similar age are rewritten as one, and as many of those again, and so on. So the number of
@@ -174,8 +175,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root or scratch_folder(spark)).absolute()
-        # Streams that share this object hold it from draft to publication, and so take turns.
-        self.turn = threading.Lock()
+        self._turn = threading.Lock()
 
     def current(self) -> Snapshot:
         """The newest published version; version 0, without tables, if there is none."""
@@ -193,15 +193,30 @@ class Warehouse:
         base = self.current()
         return Draft(self, Snapshot(self.spark, base.version, {}, {}) if empty else base)
 
-    def adopt(self, folder: str, *tables: Table) -> "Warehouse":
-        """Take in those of the tables that ``folder`` has and the warehouse hasn't yet, without copying them."""
-        draft = self.draft()
-        wanted = (table for table in tables if not draft.has(table))
-        missing = [table for table in wanted if SharedPath(self.spark, table_path(folder, table)).exists()]
-        for table in missing:
-            draft.attach(table, table_path(folder, table))
-        if missing:
+    @contextmanager
+    def next_version(self, empty: bool = False) -> Iterator[Draft]:
+        """A draft that is published if the block ends without an error. The block's scratch tables go either way.
+
+        Jobs and streams that share this object take turns.
+        """
+        with self._turn, scratch_scope(self.spark):
+            draft = self.draft(empty)
+            yield draft
             draft.publish()
+
+    def adopt(self, folder: str, *tables: Table, optional: Sequence[Table] = ()) -> "Warehouse":
+        """Take in from ``folder``, without copying them, those of the tables that the warehouse doesn't have yet."""
+        current, found = self.current(), {}
+        for table in (table for table in (*tables, *optional) if not current.has(table)):
+            path = table_path(folder, table)
+            if SharedPath(self.spark, path).exists():
+                found[table] = path
+            elif table not in optional:
+                raise FileNotFoundError(path)
+        if found:
+            with self.next_version() as draft:
+                for table, path in found.items():
+                    draft.attach(table, path)
         return self
 
     def wrote(self, folder: str) -> bool:
