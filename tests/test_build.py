@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, connect, read_rows, rows_of, setting
 from tillwright import Warehouse
 from tillwright.plans import build
 from tillwright.plans.outputs import QUARANTINES, REPORT, WORD_INDEX, ZIP_CONFLICTS
+from tillwright.plans.totals import calculate_totals
 from tillwright.queries import loads, loads_sql, reports
 from tillwright.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS, ZIPS
 from tillwright.sources.feeds import FEEDS, PRODUCT_FEED
@@ -101,6 +102,19 @@ def test_a_zip_with_two_cities_keeps_its_customers_but_no_city(spark, tmp_path):
     assert stored.read(CUSTOMERS).count() == 6
 
 
+def test_an_amount_too_large_to_hold_stops_pricing_but_not_loading(spark, tmp_path):
+    files = corner_shop.CSV_FILES | {
+        "feed_products.csv": f'id,app,price\n1,"Gold, solid",${"9" * 15}\n',
+        "feed_units/monday.csv": "10,1\n" * 20,
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    loaded = build.load_database(warehouse, write_files(tmp_path / "in", files), quoted=True)
+    assert rows_of(loaded.read(PRODUCTS), "app") == [("Gold, solid",)]
+    assert rows_of(loaded.read(LINES)) == [(10, 1, 21, None, None)]
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        calculate_totals(warehouse)
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="feed_products"):
         loads.load_products(spark, str(tmp_path))

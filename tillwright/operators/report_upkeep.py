@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import full_name
+from tillwright.operators import reports
 from tillwright.operators.changes import patched
-from tillwright.operators.reports import NAME, listed_purchases, only_products, product_customers, product_ids
+from tillwright.operators.reports import NAME, listed_purchases, only_products, product_ids
+from tillwright.operators.search import buyer_words, token_changes
 from tillwright.operators.skew import join_summary
 from tillwright.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 from tillwright.shop import Shop
@@ -44,7 +46,7 @@ def affected_products(before: Shop, patches: Mapping[Table, DataFrame]) -> DataF
     return product_ids(reduce(DataFrame.union, products))
 
 
-def before_and_after(shop: Shop, patches: Mapping[Table, DataFrame], affected: DataFrame) -> tuple[Shop, Shop]:
+def _before_and_after(shop: Shop, patches: Mapping[Table, DataFrame], affected: DataFrame) -> tuple[Shop, Shop]:
     """The shop without and with ``patches``, narrowed to the ``affected`` products before anything else is joined."""
     before, narrowed = only_products(shop, affected), dict(patches)
     if PRODUCTS in patches:
@@ -52,10 +54,29 @@ def before_and_after(shop: Shop, patches: Mapping[Table, DataFrame], affected: D
     return before, patched(before, narrowed)
 
 
-def report_patch(after: Shop, affected: DataFrame) -> DataFrame:
+def report_patch(shop: Shop, patches: Mapping[Table, DataFrame], affected: DataFrame) -> DataFrame:
     """The patch for the stored report. Lists are rebuilt, never edited: a name can stay through a namesake."""
+    _, after = _before_and_after(shop, patches, affected)
+    # The old lines and the patch, merely stacked, show the hot products without running any join.
+    lines = shop.lines.unionByName(patches[LINES], allowMissingColumns=True) if LINES in patches else shop.lines
+    rebuilt = reports.product_customers(after, reports.buyer_groups(lines, shop.customers))
     gone = affected.join(after.products, "product_id", "left_anti").withColumn("removed", F.lit(True))
-    return product_customers(after).withColumn("removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+    return rebuilt.withColumn("removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+
+
+def index_changes(index: DataFrame, shop: Shop, patches: Mapping[Table, DataFrame], affected: DataFrame) -> DataFrame:
+    """The entries of the stored word ``index`` whose counts change, with the old count and the new."""
+    _, after = _before_and_after(shop, patches, affected)
+    return token_changes(index.join(affected, "product_id", "left_semi"), buyer_words(after))
+
+
+def names_patch(names: DataFrame, shop: Shop, patches: Mapping[Table, DataFrame], affected: DataFrame) -> DataFrame:
+    """The patch for the stored rows of ``product_buyer_names``."""
+    _, after = _before_and_after(shop, patches, affected)
+    key, counts = ["product_id", *NAME], "struct(customer_count, order_count)"
+    old = names.join(affected, "product_id", "left_semi").selectExpr(*key, f"{counts} AS old")
+    both = reports.product_buyer_names(after).join(old, key, "full")
+    return both.where(f"old IS DISTINCT FROM {counts}").selectExpr("*", "order_count IS NULL AS removed").drop("old")
 
 
 def stale_rows(shop: Shop, patches: Mapping[Table, DataFrame]) -> DataFrame:
@@ -64,10 +85,10 @@ def stale_rows(shop: Shop, patches: Mapping[Table, DataFrame]) -> DataFrame:
     The affected products are compared name by name. Two lists of different length differ, so the lists themselves
     are built only for the few products whose names changed without changing that length.
     """
-    before, after = before_and_after(shop, patches, affected_products(shop, patches))
+    before, after = _before_and_after(shop, patches, affected_products(shop, patches))
     drift = materialize(_name_drift(before, after))
     undecided = product_ids(drift.where("growth = 0"))
-    old_lists, new_lists = (product_customers(only_products(state, undecided)) for state in (before, after))
+    old_lists, new_lists = (reports.product_customers(only_products(state, undecided)) for state in (before, after))
     same_text = old_lists.join(new_lists, ["product_id", "customers"], "left_semi")
     status = """
         CASE WHEN old IS NULL THEN 'missing'

@@ -39,13 +39,18 @@ def only_products(shop: Shop, ids: DataFrame) -> Shop:
     return shop.replace({table: shop[table].join(ids, "product_id", "left_semi") for table in (PRODUCTS, LINES)})
 
 
-def product_customers(shop: Shop) -> DataFrame:
+def buyer_groups(lines: DataFrame, customers: DataFrame) -> OrderedGroups:
+    """How the buyers of each product are divided among tasks."""
+    return OrderedGroups.of_join(probe(lines), ["product_id"], customers, NAME)
+
+
+def product_customers(shop: Shop, groups: OrderedGroups | None = None) -> DataFrame:
     """The buyer report: every product with its buyers' distinct names, sorted by last and then first name.
 
-    Namesakes appear once. A product without named buyers has a null list, and no list is ever cut short.
+    Namesakes appear once. A product without named buyers has a null list, and no list is ever cut short. Give
+    ``groups`` if tables that are cheaper to read than the shop's show which products are hot.
     """
-    groups = OrderedGroups.of_join(probe(shop.lines), ["product_id"], shop.customers, NAME)
-    lists = groups.join_texts(
+    lists = (groups or buyer_groups(shop.lines, shop.customers)).join_texts(
         named_purchases(shop).select("product_id", *NAME),
         lambda buyer: full_name(buyer["first_name"], buyer["last_name"]),
         "customers",
@@ -70,9 +75,9 @@ def product_customer_pages(shop: Shop, names_per_page: int = 1000) -> DataFrame:
         .agg(F.min(F.struct(*NAME)).alias("place"))
         .select("product_id", "printed", "place.*")
     )
-    groups = OrderedGroups.of_join(probe(shop.lines), ["product_id"], shop.customers, NAME)
     return (
-        groups.scan(names, before=sum_before(F.lit(1)))
+        buyer_groups(shop.lines, shop.customers)
+        .scan(names, before=sum_before(F.lit(1)))
         .groupBy("product_id", F.expr(f"1 + before DIV {names_per_page}").alias("page"))
         .agg(F.expr("listagg(printed, ',') WITHIN GROUP (ORDER BY before)").alias("customers"))
     )

@@ -106,7 +106,7 @@ def audit_stored_totals(shop: Shop) -> DataFrame:
     per_order = shop.lines.groupBy("order_id").agg(
         total("total_price").alias("lines_total"),
         F.count("*").alias("line_count"),
-        F.count_if(~F.col("total_price").eqNullSafe(amount("unit_price"))).alias("bad_line_count"),
+        F.expr("count_if(total_price IS DISTINCT FROM unit_price * quantity)").alias("bad_line_count"),
     )
     # An order whose last line was deleted rightly stands at zero.
     total_ok = F.expr("stored_total <=> lines_total OR (line_count = 0 AND stored_total <=> 0)")

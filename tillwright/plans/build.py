@@ -48,36 +48,43 @@ class IntegrityError(ValueError):
     """Tables that were about to be published break their keys."""
 
 
-def load_feeds(draft: Draft, input_dir: str, feeds: Sequence[Feed] = FEEDS, quoted: bool = False) -> None:
-    """Write the table and the quarantine of each feed. The feeds that one refers to must be among them."""
+def load_feeds(
+    draft: Draft, input_dir: str, feeds: Sequence[Feed] = FEEDS, quoted: bool = False, priced: bool = False
+) -> None:
+    """Write the table and the quarantine of each feed. The feeds that one refers to must be among them.
+
+    With ``priced``, lines get their list price as they are written, which saves writing them a second time.
+    """
 
     def parse(feed: Feed) -> DataFrame:
         return loading.parse_lines(read_feed(draft.spark, input_dir, feed), feed, quoted)
 
-    _load_in_order(draft, dict(zip(feeds, for_each(draft.spark, parse, feeds))))
+    _load_in_order(draft, dict(zip(feeds, for_each(draft.spark, parse, feeds))), priced)
 
 
-def _load_in_order(draft: Draft, parsed: dict[Feed, DataFrame]) -> None:
+def _load_in_order(draft: Draft, parsed: dict[Feed, DataFrame], priced: bool) -> None:
     """Load the feeds that wait for no other, and then the rest. No table waits for a quarantine."""
     pending = {_TARGETS[feed] for feed in parsed}
     later = {feed: lines for feed, lines in parsed.items() if pending & set(_PARENTS[feed].values())}
     ready = [feed for feed in parsed if feed not in later]
 
     def write_tables() -> None:
-        for_each(draft.spark, lambda feed: _write_table(draft, feed, parsed[feed]), ready)
+        for_each(draft.spark, lambda feed: _write_table(draft, feed, parsed[feed], priced), ready)
         if later:
-            _load_in_order(draft, later)
+            _load_in_order(draft, later, priced)
 
     together(draft.spark, write_tables, *(partial(_write_quarantine, draft, feed, parsed[feed]) for feed in ready))
 
 
-def _write_table(draft: Draft, feed: Feed, parsed: DataFrame) -> None:
+def _write_table(draft: Draft, feed: Feed, parsed: DataFrame, priced: bool) -> None:
     if feed == UNIT_FEED:
-        # Units are counted first, so that the joins meet one row per line. The join with the catalog prices them.
-        lines = loading.collapse_units(parsed).join(draft.read(ORDERS), "order_id", "left_semi")
-        draft.replace(LINES, priced_at_list(lines, draft.read(PRODUCTS)))
+        # Units are counted first, so that the joins meet one row per line.
+        lines = loading.collapse_units(parsed).join(draft.read(ORDERS).select("order_id"), "order_id")
+        products = draft.read(PRODUCTS)
+        rows = priced_at_list(lines, products) if priced else lines.join(products, "product_id")
     else:
-        draft.replace(_TARGETS[feed], loading.first_per_key(_flag_orphans(draft, feed, parsed), feed))
+        rows = loading.first_per_key(_flag_orphans(draft, feed, parsed), feed)
+    draft.replace(_TARGETS[feed], rows)
 
 
 def _write_quarantine(draft: Draft, feed: Feed, parsed: DataFrame) -> None:
@@ -113,14 +120,13 @@ def validate(shop: Shop) -> None:
         raise IntegrityError(f"Offending rows by rule: {counts}")
 
 
-def load_tables(draft: Draft, input_dir: str, quoted: bool = False) -> None:
-    """Write the five tables, totals included, from the four feeds."""
-    load_feeds(draft, input_dir, quoted=quoted)
-    together(
-        draft.spark,
-        lambda: normalize_zips(draft),
-        lambda: draft.replace(ORDERS, reset_order_totals(draft.read(ORDERS), draft.read(LINES))),
-    )
+def load_tables(draft: Draft, input_dir: str, quoted: bool = False, priced: bool = False) -> None:
+    """Write the five tables from the four feeds; if ``priced``, with line prices and order totals."""
+    load_feeds(draft, input_dir, quoted=quoted, priced=priced)
+    steps = [partial(normalize_zips, draft)]
+    if priced:
+        steps.append(partial(draft.replace, ORDERS, reset_order_totals(draft.read(ORDERS), draft.read(LINES))))
+    together(draft.spark, *steps)
 
 
 def load_database(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
@@ -132,7 +138,7 @@ def load_database(warehouse: Warehouse, input_dir: str, quoted: bool = False) ->
 
 
 def full_build(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
-    """Replace all that the warehouse holds with the five tables, then add the buyer report, index and documents.
+    """Replace all that the warehouse holds with five priced tables, then add the buyer report, index and documents.
 
     The two halves are published separately. Started again on the same files, the build skips what it finished. The
     folder of the documents is in the result's ``marks[DOCUMENTS_MARK]``.
@@ -140,7 +146,7 @@ def full_build(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Sn
     source = {"files": fingerprint(warehouse.spark, input_dir), "quoted": quoted}
     if warehouse.current().marks.get(INPUT_MARK) != source:
         with warehouse.next_version(empty=True) as draft:
-            load_tables(draft, input_dir, quoted)
+            load_tables(draft, input_dir, quoted, priced=True)
             draft.marks[INPUT_MARK] = source
 
     if DOCUMENTS_MARK not in warehouse.current().marks:

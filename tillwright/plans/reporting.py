@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import reports
-from tillwright.operators.report_upkeep import affected_products, before_and_after, report_patch
-from tillwright.operators.search import buyer_tokens, buyer_words, sorted_by_name, token_changes
+from tillwright.operators.report_upkeep import affected_products, index_changes, names_patch, report_patch
+from tillwright.operators.search import buyer_tokens, sorted_by_name
 from tillwright.operators.totals import order_sums
 from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD_INDEX, WORD_INDEX_CHANGES
 from tillwright.schemas import PRODUCTS, Table
@@ -47,32 +47,21 @@ def patch_reports(draft: Draft, before: Shop, patches: Mapping[Table, DataFrame]
     """Bring whichever stored reports the warehouse has in step with ``patches``, for the affected products only."""
     if draft.has(PRODUCTS_BY_NAME) and PRODUCTS in patches:
         draft.patch(PRODUCTS_BY_NAME, patches[PRODUCTS])
-    steps = {REPORT: _patch_lists, WORD_INDEX: _patch_word_index, BUYER_NAMES: _patch_buyer_names}
-    due = [step for report, step in steps.items() if draft.has(report)]
-    if due:
-        affected = affected_products(before, patches)
-        _, after = before_and_after(before, patches, affected)
-        for_each(draft.spark, lambda step: step(draft, after, affected), due)
-
-
-def _patch_lists(draft: Draft, after: Shop, affected: DataFrame) -> None:
-    draft.patch(REPORT, report_patch(after, affected))
-
-
-def _patch_word_index(draft: Draft, after: Shop, affected: DataFrame) -> None:
-    old = draft.read(WORD_INDEX).join(affected, "product_id", "left_semi")
-    new = buyer_words(after)
-    changed = draft.replace(WORD_INDEX_CHANGES, token_changes(old, new).sortWithinPartitions("token"))
-    draft.patch(WORD_INDEX, changed.selectExpr("*", "new_occurrences AS occurrences", "new_occurrences = 0 AS removed"))
-
-
-def _patch_buyer_names(draft: Draft, after: Shop, affected: DataFrame) -> None:
-    key = list(BUYER_NAMES.key)
-    old = draft.read(BUYER_NAMES).join(affected, "product_id", "left_semi")
-    new = reports.product_buyer_names(after)
-    both = new.join(old.selectExpr(*key, "struct(customer_count, order_count) AS old"), key, "full")
-    changed = both.where("old IS DISTINCT FROM struct(customer_count, order_count)")
-    draft.patch(BUYER_NAMES, changed.selectExpr("*", "order_count IS NULL AS removed"))
+    due = [report for report in (REPORT, WORD_INDEX, BUYER_NAMES) if draft.has(report)]
+    if not due:
+        return
+    affected = affected_products(before, patches)
+
+    def find_patch(report: Table) -> DataFrame:
+        if report == REPORT:
+            return report_patch(before, patches, affected)
+        if report == BUYER_NAMES:
+            return names_patch(draft.read(BUYER_NAMES), before, patches, affected)
+        changes = index_changes(draft.read(WORD_INDEX), before, patches, affected)
+        written = draft.replace(WORD_INDEX_CHANGES, changes.sortWithinPartitions("token"))
+        return written.selectExpr("*", "new_occurrences AS occurrences", "new_occurrences = 0 AS removed")
+
+    for_each(draft.spark, lambda report: draft.patch(report, find_patch(report)), due)
 
 
 class View(NamedTuple):

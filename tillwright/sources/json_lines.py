@@ -12,8 +12,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back as (customer_id, document), taking the id from the head of each document."""
-    customer_id = F.regexp_extract("value", r'\A\{"Customer ID":(-?[0-9]+)', 1).cast(LONG)
-    return spark.read.text(folder, lineSep="\n").select(
-        customer_id.alias("customer_id"), F.col("value").alias("document")
-    )
+    """Read an export back as (customer_id, document). The id is each document's first member, so none is parsed."""
+    document = F.col("value")
+    customer_id = F.substring_index(F.substring_index(document, ",", 1), ":", -1).cast(LONG)
+    return spark.read.text(folder).select(customer_id.alias("customer_id"), document.alias("document"))
