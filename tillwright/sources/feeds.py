@@ -13,7 +13,7 @@ from tillwright.schemas import DATE, LONG, MONEY, TEXT, Table, declare
 from tillwright.session import with_defaults
 from tillwright.sources.files import SharedPath
 from tillwright.sources.scratch import materialize
-from tillwright.sources.tables import read_table, table_path
+from tillwright.sources.tables import read_table, stream_files, stream_table, table_path
 
 
 @dataclass(frozen=True)
@@ -88,12 +88,12 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(lines.select(place.alias("line_id"), *_named_lines()))
 
 
-def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """(file_name, raw_line) for the CSV files that keep arriving in ``folder``."""
-    reader = with_defaults(spark).readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, lineSep="\n").select(*_named_lines())
+def stream_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 0) -> DataFrame:
+    """(file_name, raw_line) for the files of a feed that keep arriving in ``folder``, in either form."""
+    path = feed_path(spark, folder, feed)
+    if path.endswith(".parquet"):
+        return stream_table(spark, folder, feed.lines, files_per_batch).drop("line_id")
+    return stream_files(spark, path, files_per_batch, format="text", lineSep="\n").select(*_named_lines())
 
 
 def _named_lines() -> list[Column]:

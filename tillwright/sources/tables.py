@@ -31,15 +31,24 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
     return Shop(lambda table: read_table(spark, folder, table))
 
 
-def stream_parquet(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which Parquet files of ``table`` arrive. A single file is a stream of one batch."""
-    reader = with_defaults(spark).readStream.schema(table.schema)
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 0) -> DataFrame:
+    """Follow ``<folder>/<table name>.parquet``."""
+    return stream_parquet(spark, table, table_path(folder, table), files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, table: Table, path: str, files_per_batch: int = 0) -> DataFrame:
+    """Follow a folder in which Parquet files of ``table`` arrive."""
+    return stream_files(spark, path, files_per_batch, format="parquet", schema=table.schema)
+
+
+def stream_files(spark: SparkSession, path: str, files_per_batch: int = 0, **options) -> DataFrame:
+    """Follow a folder, taking at most ``files_per_batch`` at a time unless that is 0. A single file is one batch."""
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        options["maxFilesPerTrigger"] = files_per_batch
     if SharedPath(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern that matches just it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return with_defaults(spark).readStream.load(path, **options)
 
 
 def literal_rows(spark: SparkSession, table: Table, rows: Iterable[Sequence | Mapping]) -> DataFrame:
