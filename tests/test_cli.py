@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import rows_of
 from tillwright.cli import all_queries, main, parser
+from tillwright.schemas import ZIPS
 
 README = (Path(__file__).parent.parent / "README.md").read_text()
 
@@ -20,6 +21,13 @@ def test_a_result_is_shown_unless_it_is_saved(spark, corner_dir, capsys):
     assert capsys.readouterr().out.count("no_change") == 4
 
 
+def test_a_warehouse_can_be_read_like_a_folder_of_tables(spark, corner, tmp_path):
+    with corner.next_version() as draft:
+        draft.replace(ZIPS, draft.read(ZIPS).where("city = 'Madison'"))
+    main(["customer_directory", corner.root, "--save", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), "last_name") == [("Moss",), ("Young",)]
+
+
 def test_the_commands_in_the_readme_are_understood():
     commands = re.findall(r"^python -m tillwright (\w.*)$", README, re.MULTILINE)
     assert commands

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import executed_plan, settings
-from tillwright import read_shop
+from tillwright import open_shop
 from tillwright.operators import reports as report_operators
 from tillwright.operators.changes import as_batch, line_patch, order_patch, row_patch
 from tillwright.operators.documents import customer_documents
@@ -36,13 +36,13 @@ def whole_plans(spark):
 )
 def test_the_main_reports_need_no_broadcast_no_python_and_no_single_task(spark, folder, operator, shuffles):
     with settings(spark, NOTHING_IS_SMALL):
-        plan = executed_plan(operator(read_shop(spark, folder)))
+        plan = executed_plan(operator(open_shop(spark, folder)))
     assert not re.search("Broadcast|Cartesian|Python|InArrow|SinglePartition", plan)
     assert plan.count("Exchange hashpartitioning") <= shuffles
 
 
 def test_the_buyer_report_reads_only_ids_and_names(spark, folder):
-    plan = executed_plan(report_operators.product_customers(read_shop(spark, folder)))
+    plan = executed_plan(report_operators.product_customers(open_shop(spark, folder)))
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan
     assert not re.search("email|price|quantity", plan)
 
@@ -57,7 +57,7 @@ def test_the_top_of_each_state_is_cut_before_the_shuffle(spark, folder):
 
 
 def test_a_small_batch_updates_totals_without_sorting_the_stored_tables(spark, folder):
-    shop, batch = read_shop(spark, folder), as_batch(read_table(spark, folder, CHANGE_LOG))
+    shop, batch = open_shop(spark, folder), as_batch(read_table(spark, folder, CHANGE_LOG))
     patches = {ORDERS: materialize(row_patch(batch, "order")), LINES: materialize(line_patch(batch, shop.products))}
     plan = executed_plan(order_patch(batch, shop, patches, literal_rows(spark, PARKED_TOTALS, [])))
     assert "Sort" not in plan and plan.count("LeftSemi, BuildRight") == 2

@@ -2,7 +2,6 @@
 
 from tillwright.session import build_session
 from tillwright.shop import Shop
-from tillwright.sources.tables import read_shop
-from tillwright.sources.warehouse import Warehouse
+from tillwright.sources.warehouse import Warehouse, open_shop
 
-__all__ = ["Shop", "Warehouse", "build_session", "read_shop"]
+__all__ = ["Shop", "Warehouse", "build_session", "open_shop"]

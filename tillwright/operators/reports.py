@@ -61,7 +61,9 @@ def product_customers(shop: Shop, groups: OrderedGroups | None = None) -> DataFr
 
 def product_customers_for(shop: Shop, chosen: DataFrame) -> DataFrame:
     """The buyer report's rows for just the products that ``chosen`` names in its ``product_id`` column."""
-    return product_customers(only_products(shop, product_ids(chosen)))
+    narrowed = only_products(shop, product_ids(chosen))
+    # If their lines turn out to be few, these are broadcast and the orders aren't shuffled.
+    return product_customers(narrowed.replace({LINES: materialize(narrowed.lines.select(*LINES.key))}))
 
 
 def product_customer_pages(shop: Shop, names_per_page: int = 1000) -> DataFrame:

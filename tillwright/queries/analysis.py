@@ -5,62 +5,61 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import baskets, identity, summaries
-from tillwright.schemas import CUSTOMERS, LINES
-from tillwright.sources.tables import read_shop, read_table
+from tillwright.sources.warehouse import open_shop
 
 
 def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, units and revenue for every product."""
-    return summaries.product_sales(read_shop(spark, data_dir))
+    return summaries.product_sales(open_shop(spark, data_dir))
 
 
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, distinct products, spend and the largest order for every customer."""
-    return summaries.customer_spend(read_shop(spark, data_dir))
+    return summaries.customer_spend(open_shop(spark, data_dir))
 
 
 def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by zip, city and state, with a grand total."""
-    return summaries.revenue_by_location(read_shop(spark, data_dir))
+    return summaries.revenue_by_location(open_shop(spark, data_dir))
 
 
 def top_products_by_state(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The products that sell the most units in each state."""
-    return summaries.top_products_by_state(read_shop(spark, data_dir), places)
+    return summaries.top_products_by_state(open_shop(spark, data_dir), places)
 
 
 def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each product's distinct buyers, which shows the buyer lists that are growing too large."""
-    return summaries.approx_buyers_per_product(read_shop(spark, data_dir))
+    return summaries.approx_buyers_per_product(open_shop(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and upper quantiles of order value in each state."""
-    return summaries.approx_order_value_quantiles(read_shop(spark, data_dir))
+    return summaries.approx_order_value_quantiles(open_shop(spark, data_dir))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The few products that make up a large share of all lines."""
-    return summaries.best_sellers(read_table(spark, data_dir, LINES), share)
+    return summaries.best_sellers(open_shop(spark, data_dir).lines, share)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share orders, and how much more often than by chance."""
-    return baskets.products_bought_together(read_table(spark, data_dir, LINES), min_baskets)
+    return baskets.products_bought_together(open_shop(spark, data_dir).lines, min_baskets)
 
 
 def frequent_baskets(
     spark: SparkSession, data_dir: str, min_baskets: int = 20, min_share: Fraction = Fraction(1, 5000)
 ) -> DataFrame:
     """The sets of products, of any size, that are often bought in one order: candidates for bundles."""
-    return baskets.frequent_baskets(read_table(spark, data_dir, LINES), min_baskets, min_share)
+    return baskets.frequent_baskets(open_shop(spark, data_dir).lines, min_baskets, min_share)
 
 
 def match_similar_customers(spark: SparkSession, data_dir: str, edits: int = 2) -> DataFrame:
     """The pairs of accounts that are probably one person, despite slips in the name."""
-    return identity.similar_customers(read_table(spark, data_dir, CUSTOMERS), edits)
+    return identity.similar_customers(open_shop(spark, data_dir).customers, edits)
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts, grouped by chains of shared emails or personal details."""
-    return identity.duplicate_groups(read_table(spark, data_dir, CUSTOMERS))
+    return identity.duplicate_groups(open_shop(spark, data_dir).customers)

@@ -13,8 +13,8 @@ from tillwright.plans import reporting, upkeep
 from tillwright.plans.outputs import COMPACTED_CHANGES, RECEIVED_CHANGES, REPORT, WORD_INDEX, WORD_INDEX_CHANGES
 from tillwright.queries.prices import RUN_TIME
 from tillwright.schemas import CHANGE_LOG, ENTITIES, LINES, ORDERS, PRICE_LOG, PRODUCTS, Table
-from tillwright.sources.tables import read_shop, read_table
-from tillwright.sources.warehouse import Snapshot, Warehouse
+from tillwright.sources.tables import read_table
+from tillwright.sources.warehouse import Snapshot, Warehouse, open_shop
 
 
 def run_change_batch(
@@ -102,7 +102,7 @@ def refresh_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def stale_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the buyer report that the change log makes stale, and how many names each gains and loses."""
-    shop = read_shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return stale_rows(shop, changes.preview_patches(read_table(spark, data_dir, CHANGE_LOG)))
 
 

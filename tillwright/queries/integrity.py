@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import change_checks, integrity
 from tillwright.schemas import CHANGE_LOG, CHECKOUT_ROWS
-from tillwright.sources.tables import read_shop, read_table
+from tillwright.sources.tables import read_table
+from tillwright.sources.warehouse import open_shop
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that appending all submitted rows unchecked would duplicate."""
-    return integrity.submitted_key_clashes(read_shop(spark, data_dir), read_table(spark, data_dir, CHECKOUT_ROWS))
+    return integrity.submitted_key_clashes(open_shop(spark, data_dir), read_table(spark, data_dir, CHECKOUT_ROWS))
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +24,19 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that name a zip, customer, order or product that doesn't exist."""
-    return integrity.orphans(read_shop(spark, data_dir))
+    return integrity.orphans(open_shop(spark, data_dir))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values that are longer or larger than their column allows."""
-    return integrity.values_beyond_limits(read_shop(spark, data_dir))
+    return integrity.values_beyond_limits(open_shop(spark, data_dir))
 
 
 def check_restricted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletes and renumberings of rows that others still referred to."""
-    return change_checks.restricted_changes(read_shop(spark, data_dir), read_table(spark, data_dir, CHANGE_LOG))
+    return change_checks.restricted_changes(open_shop(spark, data_dir), read_table(spark, data_dir, CHANGE_LOG))
 
 
 def check_change_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts of keys that exist, and the updates and deletes of rows that don't."""
-    return change_checks.change_conflicts(read_shop(spark, data_dir), read_table(spark, data_dir, CHANGE_LOG))
+    return change_checks.change_conflicts(open_shop(spark, data_dir), read_table(spark, data_dir, CHANGE_LOG))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import prices
 from tillwright.plans.upkeep import log_price_changes
-from tillwright.schemas import CHANGE_LOG, PRICE_LOG, PRODUCTS
-from tillwright.sources.tables import read_shop, read_table
-from tillwright.sources.warehouse import Warehouse
+from tillwright.schemas import CHANGE_LOG, PRICE_LOG
+from tillwright.sources.tables import read_table
+from tillwright.sources.warehouse import Warehouse, open_shop
 
 # The times that these queries assume unless they are told otherwise, so that a rerun gives the same rows.
 RUN_TIME = datetime(2025, 2, 1)
@@ -26,24 +26,24 @@ def append_price_history(
 
 def price_history_without_old_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price changes that follow from the catalog and the change log's new prices alone."""
-    return prices.derived_price_changes(read_table(spark, data_dir, CHANGE_LOG), read_table(spark, data_dir, PRODUCTS))
+    return prices.derived_price_changes(read_table(spark, data_dir, CHANGE_LOG), open_shop(spark, data_dir).products)
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history as periods of validity."""
-    return prices.price_periods(read_table(spark, data_dir, PRICE_LOG))
+    return prices.price_periods(open_shop(spark, data_dir).price_log)
 
 
 def prices_as_of(spark: SparkSession, data_dir: str, when: datetime = EXAMPLE_MOMENT) -> DataFrame:
     """The whole price list as it stood at a past moment."""
-    return prices.prices_as_of(read_shop(spark, data_dir), when)
+    return prices.prices_as_of(open_shop(spark, data_dir), when)
 
 
 def price_log_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places where the price history has lost a change."""
-    return prices.price_log_breaks(read_shop(spark, data_dir))
+    return prices.price_log_breaks(open_shop(spark, data_dir))
 
 
 def monthly_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far list prices moved in each month."""
-    return prices.monthly_price_moves(read_table(spark, data_dir, PRICE_LOG))
+    return prices.monthly_price_moves(open_shop(spark, data_dir).price_log)

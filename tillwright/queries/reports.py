@@ -13,8 +13,8 @@ from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD
 from tillwright.schemas import CHANGE_LOG, ENTITIES, PRODUCTS
 from tillwright.sources.json_lines import read_documents, write_documents
 from tillwright.sources.scratch import scratch_folder
-from tillwright.sources.tables import read_shop, read_table
-from tillwright.sources.warehouse import Warehouse
+from tillwright.sources.tables import read_table
+from tillwright.sources.warehouse import Warehouse, open_shop
 
 # What the searches look for unless they are told otherwise.
 EXAMPLE_WORDS = ("Ilvena", "DRAVOCK", "Ørvesk")
@@ -34,12 +34,12 @@ def product_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 def product_customers_for_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer lists of just those products that the change log has a product change for."""
     chosen = read_table(spark, data_dir, CHANGE_LOG).where("entity = 'product'")
-    return reports.product_customers_for(read_shop(spark, data_dir), chosen)
+    return reports.product_customers_for(open_shop(spark, data_dir), chosen)
 
 
 def product_customer_pages(spark: SparkSession, data_dir: str, names_per_page: int = 1000) -> DataFrame:
     """Every buyer list in numbered pages, for lists that are too long for one value."""
-    return reports.product_customer_pages(read_shop(spark, data_dir), names_per_page)
+    return reports.product_customer_pages(open_shop(spark, data_dir), names_per_page)
 
 
 def product_buyer_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,55 +49,55 @@ def product_buyer_names(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer name with the apps bought under it, in name order."""
-    return reports.customer_products(read_shop(spark, data_dir))
+    return reports.customer_products(open_shop(spark, data_dir))
 
 
 def customer_products_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apps bought under each name, taking names and apps that differ only in case as one."""
-    return reports.customer_products_ignore_case(read_shop(spark, data_dir))
+    return reports.customer_products_ignore_case(open_shop(spark, data_dir))
 
 
 def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with their contact details and the city and state of their zip."""
-    return reports.customer_directory(read_shop(spark, data_dir))
+    return reports.customer_directory(open_shop(spark, data_dir))
 
 
 def order_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per line sold, with its customer, app and order total."""
-    return reports.order_line_detail(read_shop(spark, data_dir))
+    return reports.order_line_detail(open_shop(spark, data_dir))
 
 
 def customer_purchase_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with their orders, lines and apps, also those who bought nothing."""
-    return reports.customer_purchase_links(read_shop(spark, data_dir))
+    return reports.customer_purchase_links(open_shop(spark, data_dir))
 
 
 def product_purchase_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its orders and their customers, also those never sold."""
-    return reports.product_purchase_links(read_shop(spark, data_dir))
+    return reports.product_purchase_links(open_shop(spark, data_dir))
 
 
 def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names under which the reports merge different customers."""
-    return reports.namesake_customers(read_shop(spark, data_dir))
+    return reports.namesake_customers(open_shop(spark, data_dir))
 
 
 def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five standard reports as SQL views, and count what each holds."""
-    reporting.register_views(spark, read_shop(spark, data_dir))
+    reporting.register_views(spark, open_shop(spark, data_dir))
     return reporting.describe_views(spark)
 
 
 def export_customer_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON document per customer to a folder that must not exist yet, and read them back."""
     folder = output_dir or f"{scratch_folder(spark)}/documents"
-    write_documents(documents.customer_documents(read_shop(spark, data_dir)), folder)
+    write_documents(documents.customer_documents(open_shop(spark, data_dir)), folder)
     return read_documents(spark, folder)
 
 
 def customer_document_parts(spark: SparkSession, data_dir: str, orders_per_part: int = 100) -> DataFrame:
     """The customers' JSON documents in numbered parts, for customers with too many orders for one value."""
-    return documents.customer_document_parts(read_shop(spark, data_dir), orders_per_part)
+    return documents.customer_document_parts(open_shop(spark, data_dir), orders_per_part)
 
 
 def buyer_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.operators import totals
 from tillwright.plans import totals as totals_runs
 from tillwright.schemas import LINES, ORDERS, PRODUCTS
-from tillwright.sources.tables import read_shop
-from tillwright.sources.warehouse import Warehouse
+from tillwright.sources.warehouse import Warehouse, open_shop
 
 
 def calculate_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,41 +22,41 @@ def fill_missing_totals(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def backfill_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, with the list price wherever they had none."""
-    shop = read_shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return totals.backfill_unit_prices(shop.lines, shop.products)
 
 
 def recompute_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, with totals recomputed from their stored prices alone."""
-    return totals.recompute_line_totals(read_shop(spark, data_dir).lines)
+    return totals.recompute_line_totals(open_shop(spark, data_dir).lines)
 
 
 def sum_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the stored line totals for each order that has lines."""
-    return totals.order_sums(read_shop(spark, data_dir).lines)
+    return totals.order_sums(open_shop(spark, data_dir).lines)
 
 
 def update_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, with totals that agree with their stored lines. No line is priced."""
-    shop = read_shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return totals.update_order_totals(shop.orders, shop.lines)
 
 
 def lines_with_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line beside what it would cost at today's list price."""
-    return totals.lines_with_list_price(read_shop(spark, data_dir))
+    return totals.lines_with_list_price(open_shop(spark, data_dir))
 
 
 def audit_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose stored totals disagree with their lines."""
-    return totals.audit_stored_totals(read_shop(spark, data_dir))
+    return totals.audit_stored_totals(open_shop(spark, data_dir))
 
 
 def compare_totals_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders to which the two totals runs would give different totals."""
-    return totals.compare_totals_methods(read_shop(spark, data_dir))
+    return totals.compare_totals_methods(open_shop(spark, data_dir))
 
 
 def repricing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how booked amounts would move if its priced lines took today's list price."""
-    return totals.repricing_impact(read_shop(spark, data_dir))
+    return totals.repricing_impact(open_shop(spark, data_dir))

@@ -27,7 +27,7 @@ from tillwright.schemas import BOOLEAN, Table
 from tillwright.shop import Shop
 from tillwright.sources.files import SharedPath
 from tillwright.sources.scratch import scratch_folder, scratch_scope
-from tillwright.sources.tables import conform, overlay, read_parquet, table_path
+from tillwright.sources.tables import conform, overlay, read_parquet, read_shop, table_path
 
 # This many folders of similar age are rewritten as one, and as many of those again, and so on. So the number of
 # folders, and of times that a row is rewritten, grows only with the logarithm of the number of batches.
@@ -235,3 +235,9 @@ class Warehouse:
             else:
                 step //= 2
         return newest
+
+
+def open_shop(spark: SparkSession, folder: str) -> Shop:
+    """The current tables of the warehouse in ``folder`` or, if there is none, the plain tables that lie there."""
+    current = Warehouse(spark, folder).current()
+    return current.shop() if current.version else read_shop(spark, folder)
