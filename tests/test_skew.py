@@ -70,7 +70,8 @@ def test_joined_texts_keep_order_and_first_places_across_slices(spark, events, h
         for team, members in groupby(events, key=lambda event: event[0])
     ]
     rows = literal_rows(spark, EVENTS, events)
-    joined = planned(spark, rows, hot_rows).join_texts(rows, lambda e: e["points"].cast("string"), "all", distinct=True)
+    groups = planned(spark, rows, hot_rows)
+    joined = groups.join_texts(rows, lambda e: e["points"].cast("string"), "all", F.array_distinct)
     assert rows_of(joined) == expected
 
 

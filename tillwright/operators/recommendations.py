@@ -120,9 +120,9 @@ def _beat_popularity(unseen: DataFrame, shortlists: DataFrame) -> bool:
 def suggest(model: TasteModel, bought: DataFrame, count: int = 10) -> DataFrame:
     """(customer_id, taste, place, product_id, score): the best products that each member hasn't ``bought`` yet."""
     member = ["customer_id", "taste"]
-    shortlists = model.shortlists
-    # One row per taste.
-    lengths = F.broadcast(shortlists.groupBy("taste").agg(F.max("rank").alias("length")))
+    # Neither grows with the data: there is a fixed number of tastes, and the shortlists have a fixed depth.
+    shortlists = F.broadcast(model.shortlists)
+    lengths = F.broadcast(model.shortlists.groupBy("taste").agg(F.max("rank").alias("length")))
     first_free = f"slice(array_except(sequence(1, least(length, size(taken) + {count})), taken), 1, {count})"
     open_ranks = materialize(
         bought.join(model.members, "customer_id")

@@ -1,6 +1,6 @@
 """Who bought what: the standard reports over a shop's tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import full_name
@@ -54,7 +54,7 @@ def product_customers(shop: Shop, groups: OrderedGroups | None = None) -> DataFr
         named_purchases(shop).select("product_id", *NAME),
         lambda buyer: full_name(buyer["first_name"], buyer["last_name"]),
         "customers",
-        distinct=True,
+        weed=F.array_distinct,
     )
     return shop.products.join(lists, "product_id", "left").select("app", "product_id", "customers")
 
@@ -115,16 +115,20 @@ def customer_products_ignore_case(shop: Shop) -> DataFrame:
         purchases(shop)
         .join(shop.customers.select("customer_id", *name_keys), "customer_id")
         .join(shop.products.select("product_id", "app", app_key), "product_id")
-        .groupBy(*keys, "app_key")
-        .agg(F.min("app").alias("app"))
+        .select(*keys, "app_key", "app")
     )
-    lists = groups.join_texts(spellings, lambda bought: bought["app"], "apps")
+    lists = groups.join_texts(spellings, lambda bought: bought["app"], "apps", weed=_first_spellings)
     names = shop.customers.groupBy(F.struct(*name_keys).alias("name")).agg(
         *(F.min(half).alias(half) for half in NAME), F.count("*").alias("customer_count")
     )
     return names.join(lists.select(F.struct(*keys).alias("name"), "apps"), "name", "left").drop("name")
 
 
+def _first_spellings(texts: Column) -> Column:
+    """Of sorted texts, those that differ from the one before in more than case."""
+    return F.filter(texts, lambda text, place: ~F.lower(text).eqNullSafe(F.lower(F.get(texts, place - 1))))
+
+
 def _apps_by_name(shop: Shop) -> DataFrame:
     return purchases(shop).join(shop.customers, "customer_id").join(shop.products, "product_id").select(*NAME, "app")
 

@@ -185,12 +185,16 @@ class OrderedGroups:
         )
 
     def join_texts(
-        self, rows: DataFrame, render: Callable[[Column], Column], alias: str, distinct: bool = False
+        self,
+        rows: DataFrame,
+        render: Callable[[Column], Column],
+        alias: str,
+        weed: Callable[[Column], Column] = lambda texts: texts,
     ) -> DataFrame:
         """One row per group: the texts of its members, in order, joined by commas; null if there is no text.
 
         A member is a struct of a row's other columns, and equal members count once. ``render`` gives a member's text,
-        or null to leave it out. With ``distinct``, a text that several members share stays at its first place only.
+        or null to leave it out. ``weed`` can take repeats out of the array of a group's texts before they are joined.
 
         A hot group's members are deduplicated, sorted and rendered slice by slice. All that is left to a single task
         is to string together the one value that was asked for.
@@ -204,7 +208,7 @@ class OrderedGroups:
             slices = self.cuts.assign(rows, self.is_hot).groupBy(*self.keys, "_slice").agg(texts)
             in_order = F.sort_array(F.collect_list(F.struct("_slice", "texts")))
             lists = slices.groupBy(*self.keys).agg(F.flatten(in_order["texts"]).alias("texts"))
-        joined = F.array_join(F.array_distinct("texts") if distinct else "texts", ",")
+        joined = F.array_join(weed(F.col("texts")), ",")
         return lists.select(*self.keys, F.when(F.size("texts") > 0, joined).alias(alias))
 
     def _look(self, carries: dict[str, Carry], partition: Sequence[str]) -> dict[str, Column]:
