@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     # Tables of ids compress so well that a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Python workers live outside the heap, so what they are handed at once is kept small however wide the rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 STARTUP_DEFAULTS = {

@@ -22,6 +22,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -29,12 +33,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make the file appear with all of its text at once. Raises ``FileExistsError`` if it is already there."""
+    def create(self, content: bytes) -> None:
+        """Make the file appear with all of its content at once. Raises ``FileExistsError`` if it is already there."""
         pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(pending, self._path):

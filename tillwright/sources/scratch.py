@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.sources.files import TemporaryFolder
 
+# The environment variable that can name a scratch folder for sessions that run on one machine.
+LOCAL_SCRATCH = "TILLWRIGHT_LOCAL_SCRATCH"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -49,5 +52,4 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not (context.master == "local" or context.master.startswith("local[")):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwright-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH) or spark.conf.get("spark.sql.warehouse.dir")

@@ -154,7 +154,7 @@ class Draft(Snapshot):
     def publish(self) -> Snapshot:
         """Show everything written so far, at once. Raises ``FileExistsError`` if another writer came first."""
         tables = {name: dataclasses.asdict(layout) for name, layout in self.layouts.items()}
-        self._warehouse.version_file(self.version).create_text(json.dumps({"tables": tables, "marks": self.marks}))
+        self._warehouse.version_file(self.version).create(json.dumps({"tables": tables, "marks": self.marks}).encode())
         return Snapshot(self.spark, self.version, self.layouts, self.marks)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
