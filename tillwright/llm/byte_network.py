@@ -83,10 +83,8 @@ def gradient(weights: Weights, texts: Sequence[bytes], labels: np.ndarray) -> We
     by_judged = ((by_mean / counts)[text] + is_peak * (by_peak / ties)[text]) * (1 - judged**2)
     by_pooled = (by_judged @ weights.hidden.T).ravel()
     under_filter = best_place.astype(np.int64) * len(text) + np.arange(len(text))[:, None]
-    by_filters = [
-        np.bincount((chunks[k:].take(under_filter) * filters + np.arange(filters)).ravel(), by_pooled, symbols * filters)
-        for k in range(width)
-    ]
+    cells = (chunks[k:].take(under_filter) * filters + np.arange(filters) for k in range(width))
+    by_filters = [np.bincount(used.ravel(), by_pooled, symbols * filters) for used in cells]
     return Weights(
         np.reshape(by_filters, weights.filters.shape),
         pooled.T @ by_judged,

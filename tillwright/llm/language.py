@@ -98,8 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_share: float
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE) -> DataFrame:
     """The rows that ``identify_languages`` doesn't reject, with their own columns."""
-    rejected = spare_name()
-    judged = with_computed(docs, lambda texts: _predict(texts, model, least_share)[2:], f"{rejected} boolean", whole_text())
+    rejected, predict = spare_name(), partial(_predict, model=model, least_share=least_share)
+    judged = with_computed(docs, lambda texts: predict(texts)[2:], f"{rejected} boolean", whole_text())
     return judged.where(~F.col(rejected)).drop(rejected)
 
 
@@ -108,7 +108,8 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     counts, context = np.zeros(_FEATURES, np.int64), np.zeros(1, np.uint32)
     text += " "
     for start in range(0, len(text), _CHARACTERS_AT_ONCE):
-        letters = np.concatenate([context, _lower_letters().take(code_points(text[start : start + _CHARACTERS_AT_ONCE]))])
+        section = code_points(text[start : start + _CHARACTERS_AT_ONCE])
+        letters = np.concatenate([context, _lower_letters().take(section)])
         is_kept = letters != 0
         is_kept[1:] |= letters[:-1] != 0
         is_kept[0] = True

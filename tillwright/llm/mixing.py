@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import bounds_of, ranges
+from tillwright.llm.arrays import ranges
 from tillwright.llm.permutations import permute
 from tillwright.llm.tasks import Columns, map_batches, spare_name
-from tillwright.operators.skew import join_summary, shuffle_partitions
+from tillwright.operators.skew import shuffle_partitions
 from tillwright.sources.scratch import materialize
 
 MOST_SOURCES = 2**20
@@ -55,20 +55,19 @@ class Mixture:
 
     def pieces(self) -> DataFrame:
         """One row per slot and document in it, with the ``first_word`` and the ``n_words`` that it takes from there."""
-        blocks = self.layout.where("size > 0").withColumn(
-            "block", F.expr(f"explode(sequence(start DIV {self.block_words}, (start + size - 1) DIV {self.block_words}))")
-        )
+        spanned = F.expr(f"sequence(start DIV {self.block_words}, (start + size - 1) DIV {self.block_words})")
+        blocks = self.layout.where("size > 0").withColumn("block", F.explode(spanned))
         opening = F.col("block") * self.block_words - F.col("start")
         first = F.greatest(opening, F.lit(0))
         cut = {"first_word": first, "n_words": F.least(opening + F.col("words"), "size") - first}
         return self.slots.join(blocks, ["source_number", "block"]).withColumns(cut).where("n_words > 0")
 
     def usage(self) -> DataFrame:
-        """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` and ``source``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` and ``source``."""
         place = ["source_number", "start", "size"]
         taken = self.pieces().groupBy(*place).agg(F.sum("n_words").alias("taken"))
-        rows = self.layout.join(taken, place, "left").join(F.broadcast(self.sources), "source_number").fillna(0, "taken")
-        return rows.select("document.doc_id", "size", "source_size", "target", "taken", "source")
+        rows = self.layout.join(taken, place, "left").join(F.broadcast(self.sources), "source_number")
+        return rows.select("document.doc_id", "size", "source_size", "target", "taken", "source").fillna(0, "taken")
 
     def documents(self) -> DataFrame:
         """The input's columns, one row for each time that a document is taken, its ``text`` cut to the taken words."""
@@ -117,7 +116,8 @@ def mix_sources(
         raise ValueError("Epochs, block and shard sizes must be positive, and share and seed can't be negative.")
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = materialize(docs.groupBy(_document().alias("document"), size.alias("size")).agg(F.count("*").alias("copies")))
+    alike = docs.groupBy(_document().alias("document"), size.alias("size"))
+    sized = materialize(alike.agg(F.count("*").alias("copies")))
     names, sizes, rows = _source_totals(sized)
     targets = capped_targets(sizes, weigh(names), Fraction(share) * sum(sizes), max_epochs)
     buckets = np.minimum(-(-np.array(rows, np.int64) // _ROWS_PER_BUCKET), _BUCKETS_PER_SOURCE)
@@ -215,7 +215,7 @@ def _source_totals(sized: DataFrame) -> tuple[list[str | None], list[int], list[
 
 
 def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Give each row its ``start``: a running sum within hashed buckets, plus the sum of its source's earlier buckets."""
+    """Give each row its ``start``: a running sum within hashed buckets, plus its source's earlier buckets."""
     numbered = sized.join(F.broadcast(sources), F.col("document.source").eqNullSafe(F.col("source")))
     lot = F.xxhash64("document", F.lit(seed))
     rows = numbered.withColumns({"lot": lot, "bucket": F.pmod(lot, "buckets"), "words": F.expr("size * copies")})
@@ -227,9 +227,9 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     totals = rows.groupBy(*bucket).agg(F.sum("words").alias("words"))
     openings = totals.select(*bucket, before(["source_number"], "bucket").alias("opening"))
     placed = rows.withColumn("within", before(bucket, "lot", "document", "size")).join(openings, bucket)
-    # Repeated rows were counted rather than shuffled. Two steps unfold them, so that no array holds them all.
+    # Repeated rows were counted rather than shuffled. Two steps unfold them, so that no task gets them all.
     batches = placed.withColumn("first_copy", F.expr(f"explode(sequence(0L, copies - 1, {_COPIES_AT_ONCE}L))"))
-    copies = batches.withColumn(
+    copies = batches.repartition("lot", "first_copy").withColumn(
         "copy", F.expr(f"explode(sequence(first_copy, least(first_copy + {_COPIES_AT_ONCE}, copies) - 1))")
     )
     return copies.selectExpr("document", "source_number", "size", "opening + within + copy * size AS start")
@@ -262,8 +262,6 @@ def _excerpts(parts: Column) -> Column:
     """For each part, the words of ``text`` that it names, with the white space after each. The text is split once."""
 
     def cut(words: Column) -> Column:
-        return F.transform(
-            parts, lambda part: F.array_join(F.slice(words, (part.first_word + 1).cast("int"), part.n_words.cast("int")), "")
-        )
+        return F.transform(parts, lambda part: F.array_join(F.slice(words, part.first_word + 1, part.n_words), ""))
 
     return F.transform(F.array(F.regexp_extract_all("text", F.lit(_WORD_AND_GAP), 0)), cut)[0]

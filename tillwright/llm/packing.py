@@ -22,7 +22,9 @@ from tillwright.llm.tokenizing import encoder_for, highest_id, shared_tokenizer
 from tillwright.sources.scratch import materialize
 
 _CHUNKS = "doc_id long, row_id long, start long, doc_tokens long, length long, topic long, ids binary"
-_PIECES = "doc_id long, row_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, row_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+)
 _TEXT_BYTES_AT_ONCE = 2**22
 _TOPICS = 2**16
 
@@ -59,7 +61,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, its pieces' ``offsets`` and ``doc_ids``, and padded ``ids``."""
+    """Per sequence: ``sequence_id``, ``n_tokens``, its pieces' ``offsets`` and ``doc_ids``, and padded ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate(in_order["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids))
     return pieces.groupBy("sequence_id").agg(

@@ -16,6 +16,7 @@ def fit_quality(
     labels: DataFrame,
     sample_rows: int = 8000,
     sample_bytes: int = 2**25,
+    longest_example: int = 2**17,
     steps: int = 600,
     filter_width: int = 4,
     filters: int = 32,
@@ -24,16 +25,17 @@ def fit_quality(
 ) -> Weights:
     """Learn from the texts of the ``docs`` that ``labels`` marks, by ``doc_id``, with a ``quality`` of 0 or 1.
 
-    The network is fitted on a sample of at most ``sample_rows`` whole texts and ``sample_bytes`` bytes, chosen by
-    hashes, so the same tables always give the same weights. Labels with a null id, another value or no document are
-    ignored, repeated ones count once, and a document with both labels counts as one example of each. Without any
-    example, every text scores one half.
+    The network is fitted on a sample of at most ``sample_rows`` whole texts, of at most ``longest_example`` bytes each
+    and ``sample_bytes`` together. It is chosen by hashes, so the same tables always give the same weights.
+
+    Labels with a null id, another value or no document are ignored, repeated ones count once, and a document with both
+    labels counts as one example of each. Without any example, every text scores one half.
     """
     marked = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
     drawn = marked.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id", "label"))
     bounded = docs.sparkSession.createDataFrame(drawn.limit(sample_rows).toArrow())
     examples = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(bounded), "doc_id")
-    sample = labelled_sample(examples, sample_rows, sample_bytes)
+    sample = labelled_sample(examples.where(F.octet_length("text") <= longest_example), sample_rows, sample_bytes)
     random = np.random.default_rng(seed)
     weights = Weights.untrained(filter_width, filters, hidden, random)
     return train(weights, sample["text"].to_pylist(), sample["label"].to_numpy(), steps if len(sample) else 0, random)

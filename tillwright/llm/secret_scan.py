@@ -9,6 +9,7 @@ A scan is a map without a shuffle. Null texts count as empty, and every row gets
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,9 +29,10 @@ BASE_PATTERNS = {
 
 _LINE_BREAK = r"(?:[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*| )"
 # Runs of digits in which a key could be written. Base64 may go on after line breaks, also escaped or flattened ones.
-_BASE64 = re.compile(rf"[A-Za-z0-9+/]{{40,}}+(?:{_LINE_BREAK}[A-Za-z0-9+/]++)*+=*")
-_BASE64_URL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{39,}=*")
-_HEX = re.compile(r"[0-9A-Fa-f]{2}(?:[:\s]*+[0-9A-Fa-f]{2}){29,}+")
+_BASE64 = re.compile(rf"(?<!\\)[A-Za-z0-9+/]{{40,}}+(?:{_LINE_BREAK}[A-Za-z0-9+/]++)*+=*")
+_BASE64_URL = re.compile(r"(?<!\\)[A-Za-z0-9][A-Za-z0-9_-]{39,}=*")
+_HEX = re.compile(r"[0-9A-Fa-f]{2}(?:[:\s]*+[0-9A-Fa-f]{2}){29,}+", re.ASCII)
+_HEX_BYTE = re.compile("[0-9A-Fa-f]{2}")
 _LINE = re.compile(r"(?:\\[rn])*+([A-Za-z0-9+/_-]*)")
 _DOTTED = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]{10,}+(?:\.[A-Za-z0-9_-]*+){2,4}")
 # Every finding holds a match of this, which Arrow looks for in linear time. Only texts that have one reach Python.
@@ -53,14 +55,15 @@ class Span(NamedTuple):
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: the (kind, start, end) spans of ``text`` in code points, by start, base kinds first on a tie."""
-    return with_computed(docs, _spans_of, "secrets array<struct<kind string, start long, end long>>", whole_text())
+    fields = "secrets array<struct<kind string, start long, end long>>"
+    return with_computed(docs, lambda texts: [scan_all(texts)], fields, whole_text())
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     """Replace each secret in ``text`` by ``marker``, overlapping ones as one. Other texts stay as they are."""
 
     def redact(texts: pa.Array) -> Columns:
-        (found,) = _spans_of(texts)
+        found = scan_all(texts)
         return [[_without(text.as_py(), spans, marker) if spans else None for text, spans in zip(texts, found)]]
 
     redacted = spare_name()
@@ -79,9 +82,10 @@ def scan(text: str) -> list[Span]:
     return sorted([*base, *sorted(set(_confirmed(text, _MOST_WRAPPINGS)))], key=lambda span: span.start)
 
 
-def _spans_of(texts: pa.Array) -> Columns:
+def scan_all(texts: pa.Array) -> list[list[Span]]:
+    """The spans of each text."""
     suspect = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
-    return [[scan(text.as_py()) if is_suspect else [] for text, is_suspect in zip(texts, suspect)]]
+    return [scan(text.as_py()) if is_suspect else [] for text, is_suspect in zip(texts, suspect)]
 
 
 def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
@@ -90,9 +94,9 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
         if token := signed_token(parts):
             yield Span(token[0], match.start(), match.start() + len(".".join(parts[: token[1]])))
     for match in _HEX.finditer(text):
-        pairs = list(re.finditer("[0-9A-Fa-f]{2}", match[0]))
-        if key := private_key(bytes.fromhex("".join(pair[0] for pair in pairs))):
-            yield Span(key[0], match.start(), match.start() + pairs[key[1] - 1].end())
+        if key := private_key(bytes.fromhex(match[0].replace(":", ""))):
+            last_byte = next(islice(_HEX_BYTE.finditer(text, match.start()), key[1] - 1, None))
+            yield Span(key[0], match.start(), last_byte.end())
     for pattern in (_BASE64, _BASE64_URL):
         for match in pattern.finditer(text):
             lines = [line.span(1) for line in _LINE.finditer(text, *match.span()) if line[1]]
@@ -119,9 +123,8 @@ def _confirmed_base64(text: str, lines: list[tuple[int, int]], wrappings: int) -
     digits = "".join(text[start:end] for start, end in lines)
     content = from_base64(digits[: len(digits) - (len(digits) % 4 == 1)])
     found = private_key(content)
-    if not found and wrappings:
-        inner = list(_confirmed(content.decode("latin-1"), wrappings - 1))
-        found = (f"wrapped_{inner[0].kind.removeprefix('wrapped_')}", max(span.end for span in inner)) if inner else None
+    if not found and wrappings and (inner := list(_confirmed(content.decode("latin-1"), wrappings - 1))):
+        found = f"wrapped_{inner[0].kind.removeprefix('wrapped_')}", max(span.end for span in inner)
     if found:
         kind, size = found
         left = -(-size * 4 // 3)

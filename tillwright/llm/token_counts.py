@@ -26,7 +26,7 @@ _WORD_END = re.compile(r"\S(?=[ \n])")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, budgets: Sequence[int] = ()) -> DataFrame:
-    """Add ``n_tokens``, and ``fitting_chars``: for each budget, the length of the longest prefix that stays within it."""
+    """Add ``n_tokens``, and ``fitting_chars``: for each budget, the length of the longest prefix within it."""
     return _with_answers(docs, tokenizer_file, budgets, "n_tokens long, fitting_chars array<long>")
 
 
