@@ -37,9 +37,9 @@ def test_two_orders_for_a_whole_catalog_are_counted_without_their_billions_of_pa
     assert rows_of(gaps.groupBy("gap", "pair_count").count()) == [(1, 3, 30_000)]
 
 
-@pytest.mark.parametrize(("least", "share", "needed"), [(3, Fraction(0), 3), (2, Fraction(1, 11), 4)])
-def test_frequent_sets_of_every_size_are_found(spark, baskets, least, share, needed):
+@pytest.mark.parametrize(("least", "share", "needed", "tile"), [(3, Fraction(0), 3, 256), (2, Fraction(1, 11), 4, 3)])
+def test_frequent_sets_of_every_size_are_found(spark, baskets, least, share, needed, tile):
     counts = Counter(s for basket in baskets for size in range(len(basket)) for s in combinations(basket, size + 1))
     expected = sorted((",".join(map(str, s)), len(s), count) for s, count in counts.items() if count >= needed)
     assert max(size for _, size, _ in expected) >= 3
-    assert rows_of(frequent_baskets(as_lines(spark, baskets), least, share)) == expected
+    assert rows_of(frequent_baskets(as_lines(spark, baskets), least, share, tile)) == expected

@@ -71,7 +71,7 @@ def test_joined_texts_keep_order_and_first_places_across_slices(spark, events, h
     ]
     rows = literal_rows(spark, EVENTS, events)
     groups = planned(spark, rows, hot_rows)
-    joined = groups.join_texts(rows, lambda e: e["points"].cast("string"), "all", F.array_distinct)
+    joined = groups.join_texts(rows, lambda e: e["points"].cast("string"), "all", each_once=True)
     assert rows_of(joined) == expected
 
 

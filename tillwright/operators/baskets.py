@@ -30,15 +30,17 @@ def products_bought_together(lines: DataFrame, min_baskets: int = 3, tile: int =
     )
 
 
-def frequent_baskets(lines: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 5000)) -> DataFrame:
+def frequent_baskets(
+    lines: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 5000), tile: int = TILE
+) -> DataFrame:
     """All sets of products that lie in at least ``min_baskets`` baskets and in ``min_share`` of all baskets.
 
     Sets grow by one product per pass. A basket is carried along as (``head``, ``tail``) rows: a frequent set that it
     holds, and those of its products that could still extend that set. Products go from rare to common, which gives a
     best seller the shortest tails. There are at most (lines per basket) / ``min_share`` frequent products however
-    many baskets there are, and that bounds every array here.
+    many baskets there are, and that bounds every array here. A tail longer than ``tile`` is extended by many tasks.
     """
-    counts, (baskets, _) = _measure(lines)
+    counts, (baskets, largest) = _measure(lines)
     is_frequent = F.col("basket_count") >= max(min_baskets, math.ceil(baskets * min_share))
     no_head = F.array().cast("array<bigint>").alias("head")
     found = [counts.where(is_frequent).select(no_head, "product_id", "basket_count")]
@@ -46,7 +48,8 @@ def frequent_baskets(lines: DataFrame, min_baskets: int = 20, min_share: Fractio
     rarest_first = F.sort_array(F.collect_list(F.struct("basket_count", "product_id")))["product_id"].alias("tail")
     rows = lines.join(counts.where(is_frequent), "product_id").groupBy("order_id").agg(no_head, rarest_first)
     while True:
-        rows = _extend(materialize(rows.select("head", "tail").where("size(tail) > 1")))
+        rows = materialize(rows.select("head", "tail").where("size(tail) > 1"))
+        rows = _extend(_spread_long_tails(rows, tile) if largest > tile else rows, tile)
         extensions = materialize(
             rows.select("head", F.explode("tail").alias("product_id"))
             .groupBy("head", "product_id")
@@ -67,9 +70,19 @@ def frequent_baskets(lines: DataFrame, min_baskets: int = 20, min_share: Fractio
     )
 
 
-def _extend(rows: DataFrame) -> DataFrame:
-    """For each product of a ``tail`` but the last, a row with it in the ``head`` and only what follows it left."""
-    return rows.selectExpr("head", "tail", "posexplode(slice(tail, 1, size(tail) - 1))").selectExpr(
+def _spread_long_tails(rows: DataFrame, tile: int) -> DataFrame:
+    """Replace each long tail by its endings from every ``tile``-th product on, and deal those to all tasks."""
+    endings = (
+        rows.where(F.size("tail") > tile)
+        .withColumn("first", F.expr(f"explode(sequence(1, size(tail) - 1, {tile}))"))
+        .selectExpr("head", "slice(tail, first, size(tail)) AS tail")
+    )
+    return rows.where(F.size("tail") <= tile).union(endings.repartition(shuffle_partitions(rows.sparkSession)))
+
+
+def _extend(rows: DataFrame, tile: int) -> DataFrame:
+    """For each of a tail's first ``tile`` products but its last, a row with it in the ``head`` and the rest left."""
+    return rows.selectExpr("head", "tail", f"posexplode(slice(tail, 1, least(size(tail) - 1, {tile})))").selectExpr(
         "array_append(head, col) AS head", "slice(tail, pos + 2, size(tail)) AS tail"
     )
 

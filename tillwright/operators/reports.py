@@ -54,7 +54,7 @@ def product_customers(shop: Shop, groups: OrderedGroups | None = None) -> DataFr
         named_purchases(shop).select("product_id", *NAME),
         lambda buyer: full_name(buyer["first_name"], buyer["last_name"]),
         "customers",
-        weed=F.array_distinct,
+        each_once=True,
     )
     return shop.products.join(lists, "product_id", "left").select("app", "product_id", "customers")
 
@@ -96,8 +96,7 @@ def product_buyer_names(shop: Shop) -> DataFrame:
 
 def customer_products(shop: Shop) -> DataFrame:
     """Every customer name with the sorted, distinct apps bought under it, in name order. Namesakes share a row."""
-    probed = _apps_by_name(shop.replace({LINES: probe(shop.lines)}))
-    groups = OrderedGroups.of_join(probed, NAME, shop.products, ["app"])
+    groups = OrderedGroups.of_join(_probed_names(shop), NAME, shop.products, ["app"])
     # A row without an app for each customer keeps the names under which nothing was bought.
     rows = _apps_by_name(shop).unionByName(shop.customers.select(*NAME), allowMissingColumns=True)
     return groups.join_texts(rows, lambda bought: bought["app"], "apps").orderBy(*NAME)
@@ -109,7 +108,7 @@ def customer_products_ignore_case(shop: Shop) -> DataFrame:
     name_keys = [F.lower("last_name").alias("last_key"), F.lower("first_name").alias("first_key")]
     app_key = F.lower("app").alias("app_key")
 
-    probed = _apps_by_name(shop.replace({LINES: probe(shop.lines)})).select(*name_keys)
+    probed = _probed_names(shop).select(*name_keys)
     groups = OrderedGroups.of_join(probed, keys, shop.products.select(app_key), ["app_key"])
     spellings = (
         purchases(shop)
@@ -129,6 +128,11 @@ def _first_spellings(texts: Column) -> Column:
     return F.filter(texts, lambda text, place: ~F.lower(text).eqNullSafe(F.lower(F.get(texts, place - 1))))
 
 
+def _probed_names(shop: Shop) -> DataFrame:
+    """The names on a probe of the orders. A name that is hot in the lines has many orders too, so no line is read."""
+    return probe(shop.orders).select("customer_id").join(shop.customers, "customer_id")
+
+
 def _apps_by_name(shop: Shop) -> DataFrame:
     return purchases(shop).join(shop.customers, "customer_id").join(shop.products, "product_id").select(*NAME, "app")
 

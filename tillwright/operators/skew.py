@@ -189,27 +189,31 @@ class OrderedGroups:
         rows: DataFrame,
         render: Callable[[Column], Column],
         alias: str,
+        each_once: bool = False,
         weed: Callable[[Column], Column] = lambda texts: texts,
     ) -> DataFrame:
         """One row per group: the texts of its members, in order, joined by commas; null if there is no text.
 
         A member is a struct of a row's other columns, and equal members count once. ``render`` gives a member's text,
-        or null to leave it out. ``weed`` can take repeats out of the array of a group's texts before they are joined.
+        or null to leave it out. With ``each_once``, a text that several members have stands only at its first place.
+        ``weed`` can thin out an array of consecutive texts; members that tie in ``order`` are always in the same one.
 
-        A hot group's members are deduplicated, sorted and rendered slice by slice. All that is left to a single task
-        is to string together the one value that was asked for.
+        A hot group is deduplicated, sorted, rendered and joined slice by slice. All that is left to a single task is
+        to concatenate one string per slice into the value that was asked for.
         """
-        others = [name for name in rows.columns if name not in (*self.keys, *self.order)]
-        members = F.sort_array(F.collect_set(F.struct(*self.order, *others)))
-        texts = F.array_compact(F.transform(members, render)).alias("texts")
+        member = F.struct(*self.order, *(name for name in rows.columns if name not in (*self.keys, *self.order)))
+        texts = weed(F.array_compact(F.transform(F.sort_array(F.collect_set(member)), render)))
+        joined = F.when(F.size("texts") > 0, F.array_join("texts", ","))
         if self.is_hot is None:
-            lists = rows.groupBy(*self.keys).agg(texts)
+            lists = rows.groupBy(*self.keys).agg((F.array_distinct(texts) if each_once else texts).alias("texts"))
         else:
-            slices = self.cuts.assign(rows, self.is_hot).groupBy(*self.keys, "_slice").agg(texts)
-            in_order = F.sort_array(F.collect_list(F.struct("_slice", "texts")))
-            lists = slices.groupBy(*self.keys).agg(F.flatten(in_order["texts"]).alias("texts"))
-        joined = F.array_join(weed(F.col("texts")), ",")
-        return lists.select(*self.keys, F.when(F.size("texts") > 0, joined).alias(alias))
+            if each_once:
+                firsts = rows.groupBy(*self.keys, render(member)).agg(F.min(member).alias("_first"))
+                rows = firsts.select(*self.keys, "_first.*")
+            slices = self.cuts.assign(rows, self.is_hot).groupBy(*self.keys, "_slice").agg(texts.alias("texts"))
+            in_order = F.sort_array(F.collect_list(F.struct("_slice", joined.alias("text"))))
+            lists = slices.groupBy(*self.keys).agg(F.array_compact(in_order["text"]).alias("texts"))
+        return lists.select(*self.keys, joined.alias(alias))
 
     def _look(self, carries: dict[str, Carry], partition: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*self.order)

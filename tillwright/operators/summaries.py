@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.money import amount, total, zero
 from tillwright.operators.reports import purchases
-from tillwright.operators.skew import shuffle_partitions
+from tillwright.operators.skew import join_summary, shuffle_partitions
 from tillwright.operators.totals import price_charged, with_list_price
 from tillwright.schemas import MONEY
 from tillwright.shop import Shop
+from tillwright.sources.scratch import materialize
 
 
 def order_values(shop: Shop) -> DataFrame:
@@ -118,16 +119,18 @@ def approx_buyers_per_product(shop: Shop) -> DataFrame:
 
 
 def approx_order_value_quantiles(shop: Shop, accuracy: int = 2000) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per state, each within ``1 / accuracy`` in rank."""
-    quantiles = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
-    return (
-        order_values(shop)
-        .where("value IS NOT NULL")
-        .join(_located_customers(shop), "customer_id", "left")
-        .groupBy("state")
-        .agg(F.count("*").alias("order_count"), quantiles.alias("at"))
-        .selectExpr("state", "order_count", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+    """The median, 90th and 99th percentile of order value per state, each within ``1 / accuracy`` in rank.
+
+    The sketch works on doubles, which don't hold every amount, so each estimate is traced back to an order's value.
+    """
+    located = order_values(shop).where("value IS NOT NULL").join(_located_customers(shop), "customer_id", "left")
+    values = materialize(located.selectExpr("state", "value", "double(value) AS rough"))
+    sketched = values.groupBy("state").agg(
+        F.count("*").alias("order_count"), F.percentile_approx("rough", [0.5, 0.9, 0.99], accuracy).alias("at")
     )
+    estimates = sketched.selectExpr("state", "order_count", "posexplode(at) AS (nth, rough)")
+    exact = [F.min(F.when(F.col("nth") == nth, F.col("value"))).alias(p) for nth, p in enumerate(["p50", "p90", "p99"])]
+    return join_summary(values, estimates, ["state", "rough"], "inner").groupBy("state", "order_count").agg(*exact)
 
 
 def best_sellers(lines: DataFrame, share: float = 0.005) -> DataFrame:
