@@ -8,7 +8,18 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.support import named
-from tillwright.schemas import CHANGE_LOG, CHECKOUT_ROWS, CUSTOMERS, LINES, ORDERS, PRICE_LOG, PRODUCTS, ZIPS, Table
+from tillwright.schemas import (
+    CHANGE_LOG,
+    CHECKOUT_ROWS,
+    CUSTOMERS,
+    LINES,
+    ORDERS,
+    PRICE_LOG,
+    PRODUCTS,
+    REVIEW_LINES,
+    ZIPS,
+    Table,
+)
 from tillwright.sources.feeds import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, UNIT_FEED
 
 # "Ann Lee" + "Ray" prints like "Ann" + "Lee Ray". The last two sort one way in UTF-16 and the other by code point.
@@ -109,5 +120,6 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         CUSTOMER_FEED.lines: feed(160, customer_fields),
         ORDER_FEED.lines: feed(200, lambda: [id_text(80), id_text(60)]),
         UNIT_FEED.lines: feed(600, lambda: [id_text(80), id_text(60)]),
+        REVIEW_LINES: [(*key, rng.choice(QUANTITIES), rng.choice(PRICES)) for key in line_keys[::5]],
     }
     return {table: [named(table, row) for row in rows] for table, rows in tables.items()}

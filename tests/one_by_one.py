@@ -63,6 +63,38 @@ class PlainShop:
             results += [(entry["entry_id"], *failure) for entry in rows]
         return in_order(results)
 
+    def judge(self, changes: list[dict], price_log: list[dict]) -> dict[int, str]:
+        """Run the changes under the key rules, without prices or totals, and return the status of each seq."""
+        logged, verdicts = {row["product_id"] for row in price_log}, {}
+        for seq, change in sorted({change["seq"]: change for change in changes}.items()):
+            table, op = ENTITIES.get(change["entity"]), change["op"]
+            if table is None or op not in ("I", "U", "D") or None in key_of(table, change):
+                verdicts[seq] = "malformed"
+                continue
+            rows, key = self.tables[table], key_of(table, change)
+            old_key = key_of(table, change, "old_") if op == "U" else key
+            prices = {change["price"], change["old_price"]} - {None}
+            logs = set(old_key) if table == PRODUCTS and op == "U" and len(prices) == 2 else set()
+            parents = {CUSTOMERS: [ZIPS], ORDERS: [CUSTOMERS], LINES: [ORDERS, PRODUCTS]}.get(table, [])
+            children = self.tables.get({CUSTOMERS: ORDERS, ORDERS: LINES, PRODUCTS: LINES}.get(table), {}).values()
+            if op != "I" and old_key not in rows:
+                verdicts[seq] = "missing_row"
+            elif (op == "I" or key != old_key) and key in rows:
+                verdicts[seq] = "duplicate_key"
+            elif op != "D" and any(key_of(p, change) not in {(None,), *self.tables[p]} for p in parents):
+                verdicts[seq] = "missing_parent"
+            elif (op == "D" or key != old_key) and (
+                any(key_of(table, child) == old_key for child in children)
+                or (table == PRODUCTS and old_key[0] in logged | logs)
+            ):
+                verdicts[seq] = "restricted"
+            else:
+                verdicts[seq], logged = "admitted", logged | logs
+                rows.pop(old_key, None)
+                if op != "D":
+                    rows[key] = change
+        return verdicts
+
     def _objection(self, entry: dict) -> str | None:
         parents = {"customer": [ZIPS], "order": [CUSTOMERS], "line": [ORDERS, PRODUCTS]}.get(entry["entity"])
         if parents is None:

@@ -28,6 +28,11 @@ def test_a_warehouse_can_be_read_like_a_folder_of_tables(spark, corner, tmp_path
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "last_name") == [("Moss",), ("Young",)]
 
 
+def test_undated_changes_get_the_present_time_unless_one_is_given():
+    assert parser().parse_args(["append_price_history", "inbox"]).now is None
+    assert parser().parse_args(["append_price_history", "inbox", "--now", "2025-03-01"]).now.month == 3
+
+
 def test_the_commands_in_the_readme_are_understood():
     commands = re.findall(r"^python -m tillwright (\w.*)$", README, re.MULTILINE)
     assert commands

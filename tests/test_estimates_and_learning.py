@@ -13,9 +13,9 @@ from tests.support import connect, rows_of, write_tables
 from tillwright import Warehouse
 from tillwright.operators import recommendations, segments
 from tillwright.plans.learning import stored_segment_model
-from tillwright.plans.outputs import CUSTOMER_SEGMENTS, ORDER_NORMS, RECOMMENDATION_HITS, TASTE_SHORTLISTS
+from tillwright.plans.outputs import CUSTOMER_SEGMENTS, ORDER_NORMS, RECOMMENDATION_HITS, TASTE_RANKINGS
 from tillwright.queries import analysis, analysis_sql, learning
-from tillwright.schemas import LINES, LONG, ORDERS, PRODUCTS, declare
+from tillwright.schemas import LINES, LONG, ORDERS, PRODUCTS, REVIEW_LINES, SHOP_TABLES, declare
 from tillwright.sources.tables import literal_rows
 
 BOUGHT = declare("bought", [], customer_id=LONG, product_id=LONG)
@@ -53,6 +53,13 @@ def test_order_value_quantiles_are_real_values_of_nearly_the_right_rank(spark, f
             assert sum(value <= estimate for value in values_of[state]) >= (quantile - 0.005) * count
 
 
+def test_a_quantile_keeps_digits_that_a_double_would_lose(spark, tmp_path):
+    huge = D("1234567890123456.78")
+    tables = dict.fromkeys(SHOP_TABLES, []) | {ORDERS: [(1,)], LINES: [(1, 1, 1, huge)]}
+    found = analysis.approx_order_value_quantiles(spark, write_tables(tmp_path, tables))
+    assert rows_of(found) == [(None, 1, huge, huge, huge)]
+
+
 def test_suggestions_are_new_complete_and_beat_the_best_sellers_on_held_out_orders(spark, folder, tmp_path):
     trained, held = defaultdict(set), defaultdict(set)
     for customer, product, is_last in connect(folder).sql(PURCHASES).fetchall():
@@ -76,7 +83,7 @@ def test_suggestions_are_new_complete_and_beat_the_best_sellers_on_held_out_orde
 
     stored = Warehouse(spark, str(tmp_path)).current()
     assert dict(rows_of(stored.read(RECOMMENDATION_HITS), "method", "hits")) == hits
-    assert stored.has(TASTE_SHORTLISTS)
+    assert stored.has(TASTE_RANKINGS)
     # With too few customers to learn from, the model is the list of best sellers.
     assert hits["tastes"] >= (1.5 if len(trained) > 1000 else 1) * hits["most_bought"]
 
@@ -88,10 +95,27 @@ def test_no_tastes_are_claimed_where_purchases_are_random(spark):
     assert rows_of(model.members.groupBy("taste").count()) == [(recommendations.EVERYONE, 400)]
 
 
-def test_a_customer_who_owns_a_whole_shortlist_still_gets_suggestions(spark):
+def test_tastes_that_show_only_in_the_long_tail_are_found_and_every_purchase_counts(spark):
+    # The 1,100 best sellers are bought at random. Behind them, each of four groups has 300 products of its own.
+    rng = random.Random(6)
+    pairs = [
+        (customer, product)
+        for customer in range(1200)
+        for product in rng.sample(range(1100), 30) + rng.sample(range(2000 + customer % 4, 3200, 4), 15)
+    ]
+    bought = literal_rows(spark, BOUGHT, pairs)
+    model = recommendations.learn_tastes(bought)
+    suggested = rows_of(recommendations.suggest(model, bought, count=3), "customer_id", "product_id")
+    assert len(suggested) == 3 * 1200
+    assert sum(product >= 2000 and product % 4 == customer % 4 for customer, product in suggested) >= 0.9 * 3600
+    shares = model.rankings.where(f"taste = {recommendations.EVERYONE}").selectExpr("sum(score)").first()[0]
+    assert 1200 * shares == pytest.approx(len(pairs))
+
+
+def test_a_customer_who_owns_all_the_best_sellers_still_gets_suggestions(spark):
     owned = {1: range(1, 10), 2: [1, 2, 3, 5, 6], 3: [1, 3]}
     bought = literal_rows(spark, BOUGHT, [(customer, product) for customer in owned for product in owned[customer]])
-    suggestions = recommendations.suggest(recommendations.learn_tastes(bought, depth=3), bought, count=3)
+    suggestions = recommendations.suggest(recommendations.learn_tastes(bought), bought, count=3)
     assert rows_of(suggestions, "customer_id", "place", "product_id") == [
         *[(2, 1, 4), (2, 2, 7), (2, 3, 8)],
         *[(3, 1, 2), (3, 2, 5), (3, 3, 6)],
@@ -139,3 +163,8 @@ def test_planted_oddities_are_flagged_for_the_right_reason_and_normal_orders_are
     expected = {-1: "quantity", -2: "quantity", -3: "price", -4: "mix", -5: "size,mix"}
     assert dict(rows_of(flagged, "order_id", "reasons")) == expected
     assert Warehouse(spark, str(tmp_path / "out")).current().read(ORDER_NORMS).where("fence > median").count() == 4
+
+    tables[LINES] = [line for line in lines if line[0] >= 200]
+    tables[REVIEW_LINES] = [line for line in lines if line[0] < 200]
+    reviewed = learning.review_new_orders(spark, write_tables(tmp_path / "new", tables))
+    assert dict(rows_of(reviewed, "order_id", "reasons")) == expected

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import executed_plan, settings
@@ -52,6 +53,15 @@ def test_lookups_reach_the_parquet_scan(spark, folder):
     assert "StringStartsWith(app,Velmora)" in executed_plan(reports.find_products_by_prefix(spark, folder))
 
 
+def test_a_rare_word_lies_within_the_range_of_at_most_two_files_of_the_index(spark, folder, as_if_large):
+    index = reports.buyer_tokens(spark, folder)
+    footers = [pq.read_metadata(file.removeprefix("file:")) for file in index.inputFiles()]
+    ranges = [footer.row_group(0).column(0).statistics for footer in footers]
+    rare = [row.token for row in index.groupBy("token").count().where("count < 10").collect()]
+    assert len(ranges) == 8 and rare
+    assert all(sum(known.min <= token <= known.max for known in ranges) <= 2 for token in rare)
+
+
 def test_the_top_of_each_state_is_cut_before_the_shuffle(spark, folder):
     assert re.search("WindowGroupLimit .* Partial", executed_plan(analysis.top_products_by_state(spark, folder)))
 

@@ -7,13 +7,14 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.corner_shop import change
 from tests.one_by_one import PlainShop
-from tests.support import rows_of, write_tables
+from tests.support import read_rows, rows_of, write_tables
 from tillwright import Warehouse
 from tillwright.operators.change_checks import restricted_changes
 from tillwright.operators.changes import compact, preview_patches
 from tillwright.operators.report_upkeep import affected_products, stale_rows
 from tillwright.plans import reporting, upkeep
-from tillwright.plans.outputs import REPORT, SKIPPED_CHANGES
+from tillwright.plans.outputs import REFUSED_CHANGES, REPORT, SKIPPED_CHANGES
+from tillwright.queries.changes import admit_changes
 from tillwright.schemas import CHANGE_LOG, CUSTOMERS, ENTITIES, LINES, ORDERS, PRICE_LOG, SHOP_TABLES
 from tillwright.sources.tables import literal_rows
 
@@ -57,7 +58,45 @@ def test_one_batch_updates_totals_report_and_history_together_and_only_once(spar
         ]
         assert rows_of(done.read(PRICE_LOG)) == [(1, 1, NOW, D("1.99"), D("2.49"), 4)]
         assert rows_of(done.read(SKIPPED_CHANGES), "seq") == [(11,), (12,)]
-    assert done.layouts[REPORT.name].folders == before.layouts[REPORT.name].folders
+    assert done.layouts[REPORT.name] == corner.at(done.version - 1).layouts[REPORT.name]
+
+
+def test_a_new_quantity_changes_totals_and_rebuilds_no_buyer_list(spark, corner):
+    before = reporting.refresh(corner, REPORT)
+    done = upkeep.apply_changes(corner, batch(spark, change(1, "line", "U", order_id=11, product_id=1, quantity=2)))
+    assert dict(rows_of(done.read(ORDERS), "order_id", "total_price"))[11] == D("3.98")
+    assert done.layouts[REPORT.name] == before.layouts[REPORT.name]
+
+
+@pytest.mark.parametrize("jobs", [["line", "product", "order", "customer"], ["order", "line", "customer product"]])
+def test_jobs_for_single_entities_end_alike_in_any_order(spark, tmp_path, jobs):
+    tables = awkward_tables(seed=5)
+    warehouse = Warehouse(spark, str(tmp_path / "out")).adopt(write_tables(tmp_path / "in", tables), *SHOP_TABLES)
+    reporting.refresh(warehouse, REPORT)
+    for entities in jobs:
+        done = upkeep.apply_changes(warehouse, batch(spark, *tables[CHANGE_LOG]), entities.split())
+    expected = PlainShop(tables).apply(tables[CHANGE_LOG])
+    for table in ENTITIES.values():
+        assert rows_of(done.read(table)) == expected.rows(table)
+    assert rows_of(done.read(REPORT)) == expected.report()
+
+
+@pytest.mark.parametrize("source", ["sample", "awkward"])
+def test_changes_are_admitted_as_by_a_loop_and_only_once(spark, data_root, tmp_path, source):
+    folder = data_root / "sf0.001" if source == "sample" else write_tables(tmp_path / "in", awkward_tables(seed=6))
+    tables = {table: read_rows(folder, table) for table in (*SHOP_TABLES, CHANGE_LOG)}
+    verdicts = PlainShop(tables).judge(tables[CHANGE_LOG], tables[PRICE_LOG])
+    admitted = [row for row in tables[CHANGE_LOG] if verdicts[row["seq"]] == "admitted"]
+    assert source == "sample" or len(set(verdicts.values())) == 6
+
+    for _ in range(1 if source == "sample" else 2):
+        assert rows_of(admit_changes(spark, str(folder), str(tmp_path / "out")), "seq", "status") == [*verdicts.items()]
+    done, expected = Warehouse(spark, str(tmp_path / "out")).current(), PlainShop(tables).apply(admitted)
+    for table in ENTITIES.values():
+        assert rows_of(done.read(table)) == expected.rows(table)
+    assert rows_of(done.read(REPORT)) == expected.report()
+    assert done.read(REFUSED_CHANGES).count() == sum(status != "admitted" for status in verdicts.values())
+    assert {verdicts[seq] for (seq,) in rows_of(done.read(PRICE_LOG).dropna(subset="seq"), "seq")} == {"admitted"}
 
 
 def test_late_changes_take_their_place_in_the_order(spark, corner):
@@ -109,6 +148,8 @@ def test_any_cut_into_batches_ends_like_applying_changes_one_by_one(spark, tmp_p
         (change(1, "order", "U", order_id=15, customer_id=None), []),
         (change(1, "order", "U", order_id=15, customer_id=4), [3]),
         (change(1, "line", "U", order_id=14, product_id=4, old_product_id=2), [2, 4]),
+        (change(1, "line", "U", order_id=14, product_id=2, quantity=9), []),
+        (change(1, "line", "D", order_id=14, product_id=1), []),
     ],
 )
 def test_a_change_reaches_only_the_report_rows_that_it_can_alter(spark, corner, made, reached):

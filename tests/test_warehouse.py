@@ -4,15 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of, settings
 from tillwright import Warehouse
-from tillwright.plans.maintenance import compact, retired_folders
 from tillwright.schemas import PRODUCTS, ZIPS
 from tillwright.session import RUNTIME_DEFAULTS, together, with_defaults
-from tillwright.sources import warehouse as warehouse_module
 from tillwright.sources.files import SharedPath
 from tillwright.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillwright.sources.tables import literal_rows
+from tillwright.sources.warehouse import FILE_BYTES
 
 
 def zips(spark, *rows):
@@ -69,10 +68,15 @@ def test_a_missing_table_is_an_error_unless_asked_otherwise(spark, tmp_path):
         nothing.read(PRODUCTS)
 
 
-def test_appends_and_patches_act_like_a_dictionary_through_folding_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "FOLD", 2)
-    rng, expected, warehouse = random.Random(1), {}, Warehouse(spark, str(tmp_path))
-    draft = warehouse.draft()
+def files_of(draft, table) -> set[str]:
+    return set(draft.read(table).inputFiles())
+
+
+@pytest.mark.parametrize("file_bytes", ["2000", "100000000"])
+def test_appends_and_patches_act_like_a_dictionary_and_leave_a_plain_scan(spark, tmp_path, file_bytes):
+    rng, expected = random.Random(1), {}
+    with settings(spark, {FILE_BYTES: file_bytes}):
+        draft = Warehouse(spark, str(tmp_path / "50% off é")).draft()
     for key in range(5):
         draft.append(ZIPS, zips(spark, (key, "first")))
         expected[key] = "first"
@@ -83,21 +87,27 @@ def test_appends_and_patches_act_like_a_dictionary_through_folding_and_compactio
     draft.append(ZIPS, zips(spark, (0, "back again")))
     expected[0] = "back again"
 
-    assert draft.layouts[ZIPS.name].pieces <= 5
-    assert dict(rows_of(draft.publish().read(ZIPS), "zip", "city")) == expected
-    compacted = compact(warehouse)
-    assert compacted.layouts[ZIPS.name].pieces == 1
-    assert rows_of(compacted.read(ZIPS), "zip", "city") == sorted(expected.items())
-
-
-def test_only_folders_that_the_warehouse_wrote_and_no_longer_uses_are_retired(spark, corner):
-    written = []
-    for _ in range(3):
-        draft = corner.draft()
-        draft.replace(ZIPS, zips(spark))
-        written += draft.publish().layouts[ZIPS.name].folders
-    assert retired_folders(corner) == written[:2]
-    assert retired_folders(corner, keep_versions=2) == written[:1]
+    stored = draft.publish().read(ZIPS)
+    assert rows_of(stored, "zip", "city") == sorted(expected.items())
+    assert "Join" not in executed_plan(stored)
+
+
+def test_a_patch_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    with settings(spark, {FILE_BYTES: "20000"}):
+        draft = Warehouse(spark, str(tmp_path)).draft()
+    draft.replace(ZIPS, spark.range(8000, numPartitions=8).selectExpr("id AS zip"))
+    before = files_of(draft, ZIPS)
+    draft.upsert(ZIPS, zips(spark, (5, "Ely"), (7, "Ely"), (9000, "Ely")))
+    assert len(before & files_of(draft, ZIPS)) == 7 and len(files_of(draft, ZIPS)) == 8
+    assert rows_of(draft.read(ZIPS).groupBy("city").count()) == [(None, 7998), ("Ely", 3)]
+
+
+def test_small_appends_do_not_pile_up(spark, tmp_path):
+    draft = Warehouse(spark, str(tmp_path)).draft()
+    for key in range(20):
+        draft.append(ZIPS, zips(spark, (key, "Ely")))
+    assert len(files_of(draft, ZIPS)) <= 5
+    assert rows_of(draft.read(ZIPS), "zip") == [(key,) for key in range(20)]
 
 
 def test_a_scope_removes_its_own_scratch_tables_from_any_thread_and_no_others(spark):

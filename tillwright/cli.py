@@ -32,7 +32,9 @@ def parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables or feeds")
         command.add_argument("--save", metavar="FOLDER", help="write the result there instead of showing it")
         for option in inspect.signature(query).parameters.values():
-            if option.default is not option.empty:
+            if option.name == "now":
+                command.add_argument("--now", type=datetime.fromisoformat, help="the present time unless given")
+            elif option.default is not option.empty:
                 flag = "--" + option.name.replace("_", "-")
                 command.add_argument(flag, default=option.default, **_reading(option.default))
     return top

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillwright.schemas import ENTITIES, Table
 
 
-def table_key(table: Table) -> Column:
+def table_key(table: Table, prefix: str = "") -> Column:
     """The key of the ``table`` row that this row's id columns name; null if a part is missing."""
-    return F.expr(_key_sql(table, ""))
+    return F.expr(_key_sql(table, prefix))
 
 
 def entity_key(entities: tuple[str, ...] = tuple(ENTITIES), prefix: str = "") -> Column:

@@ -28,15 +28,32 @@ _ORDINARY_LINES = 10
 
 def order_measures(shop: Shop) -> DataFrame:
     """(order_id, customer_id, line_count) and the ``MEASURES`` for every stored order that has lines."""
+    measured = basket_measures(shop.lines, shop.products)
+    return shop.orders.join(measured, "order_id").select("order_id", "customer_id", "line_count", *MEASURES)
+
+
+def new_order_measures(shop: Shop, new_lines: DataFrame) -> DataFrame:
+    """The measures of the stored orders and of new ones together, with ``is_new``. Their ids may overlap."""
+
+    def tagged(lines: DataFrame, is_new: bool) -> DataFrame:
+        order = F.struct(F.col("order_id").alias("id"), F.lit(is_new).alias("is_new"))
+        return lines.select(order.alias("order_id"), "product_id", "quantity", "unit_price")
+
+    measured = basket_measures(tagged(shop.lines, False).union(tagged(new_lines, True)), shop.products)
+    return measured.selectExpr("order_id.id AS order_id", "order_id.is_new", "line_count", *MEASURES)
+
+
+def basket_measures(all_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(order_id, line_count) and the ``MEASURES`` for each order of ``all_lines``, judged by all of them."""
     # asinh is a logarithm that also takes zero and negative quantities.
     usual_quantity = f"(sum(asinh(quantity)) + {_ORDINARY_LINES} * asinh(1)) / (count(quantity) + {_ORDINARY_LINES})"
-    per_product = shop.lines.groupBy("product_id").agg(
+    per_product = all_lines.groupBy("product_id").agg(
         F.count("*").alias("sales"), F.expr(usual_quantity).alias("usual")
     )
     products, all_sales = together(
-        shop.lines.sparkSession, lambda: materialize(with_list_price(per_product, shop.products)), shop.lines.count
+        all_lines.sparkSession, lambda: materialize(with_list_price(per_product, catalog)), all_lines.count
     )
-    lines = shop.lines.join(products, "product_id")
+    lines = all_lines.join(products, "product_id")
     per_order = materialize(
         lines.groupBy("order_id").agg(
             F.count("*").alias("line_count"),
@@ -61,12 +78,8 @@ def order_measures(shop: Shop) -> DataFrame:
         .groupBy("order_id")
         .agg(F.expr(f"avg(ln((1 + {by_chance}) / meetings)) AS mix"))
     )
-    return (
-        shop.orders.join(per_order, "order_id")
-        .join(mix, "order_id", "left")
-        .withColumn("size", F.log("line_count"))
-        .select("order_id", "customer_id", "line_count", *MEASURES)
-    )
+    measured = per_order.join(mix, "order_id", "left").withColumn("size", F.log("line_count"))
+    return measured.select("order_id", "line_count", *MEASURES)
 
 
 def learn_norms(measured: DataFrame) -> DataFrame:
@@ -84,9 +97,7 @@ def unusual_orders(measured: DataFrame, norms: DataFrame) -> DataFrame:
         for norm in norms.take(len(MEASURES))
     }
     return measured.select(
-        "order_id",
-        "customer_id",
-        "line_count",
+        *(column for column in measured.columns if column not in MEASURES),
         F.greatest(*excess.values()).alias("score"),
         F.concat_ws(",", *(F.when(excess[measure] > 1, measure) for measure in MEASURES)).alias("reasons"),
     ).where("score > 1")

@@ -107,16 +107,16 @@ def line_patch(batch: DataFrame, opening_products: DataFrame) -> DataFrame:
     """The patch for the lines. Each is priced at the list price in force at its last write, not the till's.
 
     That is an as-of join: lines and price changes are sorted into one timeline per product, which starts with the
-    price in ``opening_products``, the catalog before any change.
+    price in ``opening_products``, the catalog before any change. Only products that the lines name get one.
     """
     opening = opening_products.selectExpr("product_id", "struct(price, false AS fresh) AS quote")
     repricings = key_events(batch.where("entity = 'product'")).selectExpr(
         "key.id AS product_id", "seq", "struct(IF(removed, NULL, price) AS price, fresh) AS quote"
     )
-    timeline = (
-        _last_events(batch, "line")
-        .unionByName(repricings, allowMissingColumns=True)
-        .unionByName(opening, allowMissingColumns=True)
+    in_play = batch.where("entity = 'line'").select("product_id").distinct()
+    quotes = repricings.unionByName(opening, allowMissingColumns=True)
+    timeline = _last_events(batch, "line").unionByName(
+        join_summary(quotes, in_play, ["product_id"], "left_semi"), allowMissingColumns=True
     )
     groups = OrderedGroups.of(batch.where("product_id IS NOT NULL"), ["product_id"], ["seq"])
     return (

@@ -7,20 +7,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.keys import entity_key, key_part, table_key
+from tillwright.operators.skew import join_summary
 from tillwright.schemas import (
+    CUSTOMERS,
     ENTITIES,
     FOREIGN_KEYS,
     LINES,
     LONG,
     NUMBER_LIMITS,
+    ORDERS,
+    PRICE_LOG,
+    PRODUCTS,
     SALE_ENTITIES,
     SHOP_TABLES,
     TEXT_WIDTHS,
+    ZIPS,
     ForeignKey,
     Table,
 )
 from tillwright.shop import Shop
 
+_AUDITED = {
+    "products": PRODUCTS,
+    "customers": CUSTOMERS,
+    "orders": ORDERS,
+    "order_lines": LINES,
+    "zips": ZIPS,
+    "price_history": PRICE_LOG,
+}
+
 
 def findings(checks: Iterable[tuple[Column, Mapping[str, Column]]]) -> Column:
     """Generate one row for each check that a row fails. A check is its condition and the columns to report."""
@@ -31,11 +46,18 @@ def findings(checks: Iterable[tuple[Column, Mapping[str, Column]]]) -> Column:
 def stored_keys(shop: Shop, tables: Iterable[Table], wanted: DataFrame) -> DataFrame:
     """(key, stored) for those of the ``key`` values in ``wanted`` that the shop's ``tables`` hold.
 
-    The stored tables are filtered by the batch rather than the other way about, so a small batch is broadcast and
-    they are scanned without a shuffle.
+    Each table is filtered by its own part of the batch, on its own id columns. So a small part is broadcast and its
+    table scanned without a shuffle, however large the other parts are.
     """
-    keys = reduce(DataFrame.union, (shop[table].select(table_key(table).alias("key")) for table in tables))
-    return keys.join(wanted.select("key").distinct(), "key", "left_semi").withColumn("stored", F.lit(True))
+    held = (rows_with_keys(shop[table], table, wanted).select(table_key(table).alias("key")) for table in tables)
+    return reduce(DataFrame.union, held).withColumn("stored", F.lit(True))
+
+
+def rows_with_keys(rows: DataFrame, table: Table, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose id columns name a row of ``table`` that is among the ``key`` values in ``wanted``."""
+    ids = [F.col("key")[part].alias(column) for part, column in zip(("id", "second_id"), table.key)]
+    asked = wanted.where(F.col("key.table_name") == table.name).select(ids).distinct()
+    return rows.join(asked, list(table.key), "left_semi")
 
 
 def broken_primary_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -108,6 +130,29 @@ def values_beyond_limits(shop: Shop, tables: Iterable[Table] = SHOP_TABLES) -> D
     return reduce(DataFrame.union, map(beyond, tables))
 
 
+def audit(shop: Shop) -> DataFrame:
+    """Per table: its rows, those with a bad key or a missing parent, its values beyond limits, and its amounts."""
+
+    def account(label: str, table: Table) -> DataFrame:
+        rows, is_orphan = shop[table], F.lit(False)
+        for rule in (rule for rule in FOREIGN_KEYS if rule.child == table):
+            parents = shop[rule.parent].select(rule.column, F.lit(True).alias(rule.name)).distinct()
+            rows = join_summary(rows, parents, [rule.column])
+            is_orphan |= F.col(rule.column).isNotNull() & F.col(rule.name).isNull()
+        amounts = F.coalesce(F.sum("total_price"), F.lit(0)) if "total_price" in table.columns else F.lit(None)
+        bad_keys = broken_primary_keys(shop[table], table.key).agg(F.coalesce(F.sum("count"), F.lit(0)))
+        figures = rows.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_orphan).alias("orphan_count"),
+            sum(F.count_if(exceeds_limit(column)) for column in table.columns).alias("over_limit_count"),
+            amounts.cast("decimal(38,2)").alias("total_amount"),
+        )
+        named = F.lit(label).alias("table_name")
+        return figures.select(named, "row_count", bad_keys.scalar().alias("bad_key_count"), *figures.columns[1:])
+
+    return reduce(DataFrame.union, map(account, _AUDITED, _AUDITED.values()))
+
+
 def _row_address(table: Table) -> list[Column]:
     product = F.col("product_id") if table == LINES else F.lit(None).cast(LONG)
     return [F.col(table.key[0]).alias("row_id"), product.alias("line_product_id")]

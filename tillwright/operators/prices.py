@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import moment, time_or_default
@@ -14,13 +14,16 @@ from tillwright.sources.scratch import materialize
 _LOG_ORDER = ["change_time", "history_id"]
 
 
+def is_real_price_change() -> Column:
+    return F.expr("entity = 'product' AND op = 'U' AND old_product_id IS NOT NULL AND old_price <> price")
+
+
 def real_price_changes(changes: DataFrame, now: datetime | None = None) -> DataFrame:
     """The product updates that move a price from one number to another. Works on streams too.
 
     A price that goes to or from null isn't logged, nor is a product's first. A change without a time gets ``now``.
     """
-    is_real = "entity = 'product' AND op = 'U' AND old_product_id IS NOT NULL AND old_price <> price"
-    return changes.where(is_real).select(
+    return changes.where(is_real_price_change()).select(
         "seq",
         F.col("old_product_id").alias("product_id"),
         time_or_default("change_time", now).alias("change_time"),
@@ -29,12 +32,10 @@ def real_price_changes(changes: DataFrame, now: datetime | None = None) -> DataF
     )
 
 
-def new_log_rows(price_log: DataFrame, price_changes: DataFrame) -> DataFrame:
-    """The ``price_changes`` that the log doesn't hold yet, once each, with ids that continue its own in seq order."""
-    logged = price_log.where("seq IS NOT NULL")
-    unlogged = materialize(price_changes.distinct().join(logged, "seq", "left_anti"))
-    highest = price_log.agg(F.max("history_id")).first()[0] or 0
-    return number_rows(unlogged, ["seq"], "history_id", first=highest + 1).select(PRICE_LOG.columns)
+def new_log_rows(price_changes: DataFrame, last_id: int) -> DataFrame:
+    """The ``price_changes`` as rows of the log, once each, with ids that go on from ``last_id`` in seq order."""
+    numbered = number_rows(materialize(price_changes.distinct()), ["seq"], "history_id", first=last_id + 1)
+    return numbered.select(PRICE_LOG.columns)
 
 
 def derived_price_changes(changes: DataFrame, products: DataFrame) -> DataFrame:

@@ -4,16 +4,15 @@ Customers are clustered into a fixed number of *tastes*, and all products are ra
 compared with another, or with every product, so the work grows only with the number of purchases.
 """
 
-import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.skew import join_summary, number_rows
+from tillwright.operators.skew import OrderedGroups, join_summary, next_row, probe, sum_before
 from tillwright.session import together
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
@@ -21,20 +20,18 @@ from tillwright.sources.scratch import materialize
 # The taste that all customers share. Its ranking is that of the most-bought products.
 EVERYONE = -1
 
-# Tastes are told apart by this many of the most-bought products, and each needs about this many customers.
-_TELLING_PRODUCTS = 1024
-_CUSTOMERS_PER_TASTE = 40
 # A taste's own purchases are blended with those of this many average customers, which steadies small ones.
 _AVERAGE_CUSTOMERS = 20
 
 
 class TasteModel(NamedTuple):
-    """All that is learned: ``members`` (customer_id, taste), ``shortlists`` (taste, rank, product_id, score) with the
-    best products of each taste, and ``popularity`` (product_id, buyers) for whoever has bought a whole shortlist."""
+    """All that is learned: ``members`` (customer_id, taste) and ``rankings`` (taste, rank, product_id, score)."""
 
     members: DataFrame
-    shortlists: DataFrame
-    popularity: DataFrame
+    rankings: DataFrame
+
+    def without_tastes(self) -> "TasteModel":
+        return self._replace(members=self.members.withColumn("taste", F.lit(EVERYONE)))
 
 
 def split_purchases(shop: Shop) -> DataFrame:
@@ -52,116 +49,91 @@ def split_purchases(shop: Shop) -> DataFrame:
     )
 
 
-def learn_tastes(bought: DataFrame, max_tastes: int = 24, depth: int = 512) -> TasteModel:
-    """Learn from distinct (customer_id, product_id) rows. A score is the share of a taste that buys the product.
+def learn_tastes(bought: DataFrame, tastes: int = 24, features: int = 2**14, tolerance: float = 5e-3) -> TasteModel:
+    """Learn from all distinct (customer_id, product_id) rows. A score is the share of a taste that buys the product.
 
-    Clustering finds groups even in noise. So a tenth of the purchases is kept from it, and unless the tastes clearly
-    predict those better than popularity does, everyone is given the same taste.
+    Products are hashed to ``features`` dimensions, and k-means runs until no centre moves by more than ``tolerance``.
+    Clustering finds groups even in noise. So a trial model is fitted without a tenth of the purchases, and unless it
+    clearly predicts those better than popularity does, everyone is given the same taste.
     """
-    popularity, customers = together(
+
+    def fit(purchases: DataFrame) -> TasteModel:
+        members = materialize(_cluster(purchases, tastes, features, tolerance))
+        return TasteModel(members, materialize(_rank(purchases, members, tastes)))
+
+    is_unseen = F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(10)) == 0
+    model, tastes_are_real = together(
         bought.sparkSession,
-        lambda: materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers"))),
-        bought.select("customer_id").distinct().count,
-    )
-    by_popularity = popularity.orderBy(F.desc("buyers"), "product_id")
-    bought = bought.withColumn("unseen", F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(10)) == 0)
-    alike = bought.select("customer_id", F.lit(EVERYONE).alias("taste")).distinct()
-    tastes = min(max_tastes, customers // _CUSTOMERS_PER_TASTE)
-    members = _cluster(bought, by_popularity.take(_TELLING_PRODUCTS), customers, tastes) if tastes > 1 else alike
-
-    clustered = members.where(F.col("taste") != EVERYONE)
-    sizes = clustered.groupBy("taste").agg(F.count("*").alias("size"))
-    # Among the products that a taste never bought, only the most popular can reach its shortlist.
-    every_taste = F.explode(F.sequence(F.lit(EVERYONE), F.lit(tastes - 1))).alias("taste")
-    score = f"(fans + {_AVERAGE_CUSTOMERS} * buyers / {max(customers, 1)}) / (nvl(size, 0) + {_AVERAGE_CUSTOMERS})"
-    rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "product_id"))
-    shortlists = materialize(
-        bought.where("NOT unseen")
-        .join(clustered, "customer_id")
-        .unionByName(by_popularity.limit(depth).select(every_taste, "product_id"), allowMissingColumns=True)
-        .groupBy("taste", "product_id")
-        .agg(F.count("customer_id").alias("fans"))
-        .join(popularity, "product_id")
-        .join(sizes, "taste", "left")
-        .withColumn("score", F.expr(score))
-        .select("taste", rank.alias("rank"), "product_id", "score")
-        .where(F.col("rank") <= depth)
+        lambda: fit(bought),
+        lambda: _beats_popularity(fit(bought.where(~is_unseen)), bought.where(is_unseen)),
     )
-    are_real = _beat_popularity(bought.where("unseen").join(clustered, "customer_id"), shortlists)
-    return TasteModel(members if are_real else alike, shortlists, popularity)
+    return model if tastes_are_real else model.without_tastes()
 
 
-def _cluster(bought: DataFrame, telling: list[Row], customers: int, tastes: int) -> DataFrame:
+def _cluster(bought: DataFrame, tastes: int, features: int, tolerance: float) -> DataFrame:
     """(customer_id, taste), by k-means on the direction of what each bought, rarer products weighing more."""
-    ids = [str(row.product_id) for row in telling]
-    rarity = Vectors.dense([math.log((customers + 1) / (row.buyers + 0.5)) for row in telling])
-    history = f"collect_list(string(product_id)) FILTER (WHERE NOT unseen AND product_id IN ({', '.join(ids)}))"
-    histories = materialize(bought.groupBy("customer_id").agg(F.expr(history).alias("history")))
-    counted = CountVectorizerModel.from_vocabulary(ids, "history", "counts").transform(histories)
-    profiles = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
-    known = profiles.where("size(history) > 0")
-    k_means = KMeans(k=tastes, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1, predictionCol="taste")
-    unknown = histories.where("size(history) = 0").select("customer_id", F.lit(EVERYONE))
-    return materialize(k_means.fit(known).transform(known).select("customer_id", "taste").union(unknown))
-
-
-def _beat_popularity(unseen: DataFrame, shortlists: DataFrame) -> bool:
-    """Whether unseen purchases stand higher on their buyer's shortlist than on everyone's, by three standard errors."""
-    gains = shortlists.selectExpr("taste", "product_id", "1 / log2(rank + 1) AS gain")
+    # Hashing before gathering bounds a history, however much one customer has bought.
+    history = F.collect_set(F.pmod(F.xxhash64("product_id"), F.lit(16 * features))).alias("history")
+    histories = materialize(bought.groupBy("customer_id").agg(history).orderBy("customer_id"))
+    if histories.isEmpty():
+        return histories.select("customer_id", F.lit(EVERYONE).alias("taste"))
+    hashed = HashingTF(numFeatures=features, binary=True, inputCol="history", outputCol="counts").transform(histories)
+    seen = IDF(inputCol="counts").fit(hashed)
+    # What everyone buys keeps a little weight, so that every customer has a direction.
+    rarity = np.maximum(seen.idf.toArray(), 1 / seen.numDocs)
+    profiles = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(hashed)
+    k_means = KMeans(k=tastes, distanceMeasure="cosine", tol=tolerance, maxIter=2**31 - 1, seed=1)
+    return k_means.fit(profiles).transform(profiles).selectExpr("customer_id", "prediction AS taste")
+
+
+def _rank(bought: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
+    """Every product's place in every taste, ties going to the lower id."""
+    sizes = dict(members.groupBy("taste").count().collect())
+    size = F.get(F.lit([sizes.get(taste, 0) for taste in range(tastes)]), F.col("taste"))
+    fans = materialize(bought.join(members, "customer_id").groupBy("product_id", "taste").count())
+    per_product = fans.groupBy("product_id").agg(
+        F.sum("count").alias("buyers"), F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("fans")
+    )
+    blended = F.expr(f"nvl(fans[taste], 0) + {_AVERAGE_CUSTOMERS} * buyers / {max(sum(sizes.values()), 1)}")
+    scored = per_product.withColumn("taste", F.explode(F.sequence(F.lit(EVERYONE), F.lit(tastes - 1)))).select(
+        "taste", "product_id", (-blended / (F.coalesce(size, F.lit(0)) + _AVERAGE_CUSTOMERS)).alias("negated")
+    )
+    ranked = OrderedGroups.of(scored, ["taste"], ["negated", "product_id"]).scan(scored, better=sum_before(F.lit(1)))
+    return ranked.selectExpr("taste", "better + 1 AS rank", "product_id", "-negated AS score")
+
+
+def _beats_popularity(model: TasteModel, unseen: DataFrame) -> bool:
+    """Whether unseen purchases rank higher in their buyer's taste than in everyone's, by three standard errors."""
+    gains = model.rankings.selectExpr("taste", "product_id", "1 / log2(rank + 1) AS gain")
     plain = gains.where(F.col("taste") == EVERYONE).selectExpr("product_id", "gain AS plain_gain")
     leads = (
-        unseen.join(gains, ["taste", "product_id"], "left")
-        .join(plain, "product_id", "left")
-        .selectExpr("nvl(gain, 0) - nvl(plain_gain, 0) AS lead")
+        unseen.join(model.members, "customer_id")
+        .join(gains, ["taste", "product_id"])
+        .join(plain, "product_id")
+        .selectExpr("gain - plain_gain AS lead")
     )
     return bool(leads.selectExpr("sum(lead) > 3 * sqrt(sum(lead * lead))").first()[0])
 
 
 def suggest(model: TasteModel, bought: DataFrame, count: int = 10) -> DataFrame:
-    """(customer_id, taste, place, product_id, score): the best products that each member hasn't ``bought`` yet."""
-    member = ["customer_id", "taste"]
-    # Neither grows with the data: there is a fixed number of tastes, and the shortlists have a fixed depth.
-    shortlists = F.broadcast(model.shortlists)
-    lengths = F.broadcast(model.shortlists.groupBy("taste").agg(F.max("rank").alias("length")))
-    first_free = f"slice(array_except(sequence(1, least(length, size(taken) + {count})), taken), 1, {count})"
-    open_ranks = materialize(
-        bought.join(model.members, "customer_id")
-        .join(shortlists, ["taste", "product_id"], "left")
-        .groupBy(member)
-        .agg(F.collect_list("rank").alias("taken"))
-        .join(lengths, "taste")
-        .selectExpr(*member, f"{first_free} AS ranks")
-    )
-    picks = (
-        open_ranks.selectExpr(*member, "posexplode(ranks) AS (before, rank)")
-        .join(shortlists, ["taste", "rank"])
-        .selectExpr(*member, "before + 1L AS place", "product_id", "score")
-    )
-    short = open_ranks.selectExpr(*member, "size(ranks) AS found").where(F.col("found") < count)
-    if short.isEmpty():
-        return picks
-    used = short.join(bought, "customer_id").unionByName(short.join(shortlists, "taste").drop("rank", "score"))
-    return picks.union(_most_popular_unused(used, model.popularity, count))
-
+    """(customer_id, taste, place, product_id, score): the best products that each member hasn't ``bought`` yet.
 
-def _most_popular_unused(used: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Fill the places after ``found`` with the most-bought products that aren't ``used``, at a score of 0.
-
-    The first few free ranks all lie just after the start or after a used rank, so only those are tried.
+    These lie in the gaps between the ranks of what the member owns. So only as much of a ranking is looked at as each
+    one's own history makes necessary.
     """
-    member = ["customer_id", "taste", "found"]
-    ranked = materialize(number_rows(popularity.withColumn("fewer", -F.col("buyers")), ["fewer", "product_id"], "rank"))
-    taken = used.join(ranked, "product_id").select(*member, "rank")
-    nth = F.row_number().over(Window.partitionBy(member).orderBy("rank"))
+    member = ["customer_id", "taste"]
+    owned = bought.join(model.members, "customer_id").join(model.rankings, ["taste", "product_id"])
+    gaps = OrderedGroups.of_join(probe(bought), ["customer_id"], model.rankings, ["rank"]).scan(
+        owned.select(*member, "rank").union(model.members.select(*member, F.lit(0))),
+        passed=sum_before(F.lit(1)),
+        following=next_row("rank"),
+    )
     return (
-        taken.union(taken.select(*member, F.lit(0)).distinct())
-        .selectExpr(*member, f"explode(sequence(rank + 1, rank + {count})) AS rank")
-        .distinct()
-        .join(taken, [*member, "rank"], "left_anti")
-        .withColumn("nth", nth)
-        .where(f"nth <= {count} AND found + nth <= {count}")
-        .join(ranked, "rank")
-        .selectExpr("customer_id", "taste", "bigint(found + nth) AS place", "product_id", "0D AS score")
+        gaps.withColumn("last", F.expr(f"least(following.rank - 1, passed + {count})"))
+        .where("last > rank")
+        .selectExpr(*member, "passed", "explode(sequence(rank + 1, last)) AS rank")
+        .join(model.rankings, ["taste", "rank"])
+        .selectExpr(*member, "rank - passed AS place", "product_id", "score")
     )
 
 

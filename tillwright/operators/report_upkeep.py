@@ -23,8 +23,8 @@ _REPORTED = {PRODUCTS: ["app"], CUSTOMERS: NAME, ORDERS: ["customer_id"]}
 def affected_products(before: Shop, patches: Mapping[Table, DataFrame]) -> DataFrame:
     """The ``product_ids`` whose report rows can differ once ``patches`` are laid over the tables.
 
-    A new price, address or total reaches no row. Links are followed in the old tables only: a link that exists just
-    in the new ones is itself in a patch, and is found from there.
+    A new price, quantity, address or total reaches no row. Links are followed in the old tables only: a link that
+    exists just in the new ones is itself in a patch, and is found from there.
     """
 
     def changed(table: Table) -> DataFrame:
@@ -39,7 +39,10 @@ def affected_products(before: Shop, patches: Mapping[Table, DataFrame]) -> DataF
 
     products = [changed(PRODUCTS)] if PRODUCTS in patches else []
     if LINES in patches:
-        products.append(patches[LINES].select("product_id"))
+        key = list(LINES.key)
+        stored = before.lines.join(patches[LINES], key, "left_semi").select(*key, F.lit(True).alias("stored"))
+        came_or_went = patches[LINES].join(stored, key, "left").where("removed = (stored IS NOT NULL)")
+        products.append(came_or_went.select("product_id"))
     if orders:
         their_lines = join_summary(before.lines, reduce(DataFrame.union, orders), ["order_id"], "left_semi")
         products.append(their_lines.select("product_id"))

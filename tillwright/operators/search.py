@@ -1,6 +1,7 @@
 """Finding products by their own name or by their buyers' names.
 
-Both lookups are plain filters on tables stored in sorted order, so Parquet's min/max statistics skip nearly all data.
+Both lookups are plain filters on tables whose files each hold one range of the column that is searched, so Parquet's
+min/max statistics skip the other files.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,6 @@ from tillwright.operators.reports import listed_purchases
 from tillwright.shop import Shop
 
 
-def sorted_by_name(products: DataFrame) -> DataFrame:
-    """The catalog laid out so that each file holds one range of names."""
-    return products.repartitionByRange("app", "product_id").sortWithinPartitions("app")
-
-
 def find_products(catalog: DataFrame, name: str, prefix: bool = False) -> DataFrame:
     """The products called exactly ``name`` or, with ``prefix``, those whose name starts with it."""
     app = F.col("app")

@@ -1,5 +1,7 @@
 """Line prices and order totals: computing them in bulk, and checking those that are stored."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillwright.functions.money import amount, total
 from tillwright.operators.skew import join_summary
 from tillwright.schemas import LINES, MONEY, ORDERS
 from tillwright.shop import Shop
-from tillwright.sources.tables import conform
+from tillwright.sources.tables import conform, overlay
 
 
 def with_list_price(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
@@ -67,11 +69,31 @@ def reset_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.selectExpr("order_id", "customer_id", "total AS total_price")
 
 
-def totals_after_additions(shop: Shop, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """The orders that are new or gain one of ``new_lines``, each with the sum of all its lines."""
-    touched = new_lines.select("order_id").union(new_orders.select("order_id")).distinct()
-    orders, lines = (join_summary(rows, touched, ["order_id"], "left_semi") for rows in (shop.orders, shop.lines))
-    return reset_order_totals(orders.unionByName(new_orders, allowMissingColumns=True), lines.unionByName(new_lines))
+def totals_after_sales(shop: Shop, order_patch: DataFrame, line_patch: DataFrame, gains: DataFrame) -> DataFrame:
+    """The patch for the orders that sales add, withdraw, or give or take a line, each with the sum of all its lines.
+
+    ``gains`` holds each order's ``gained_lines`` so far and its ``earlier_total`` before the first of them, and so does
+    the result. An order that is left without any gained line gets that total back.
+    """
+    touched = line_patch.select("order_id").union(order_patch.select("order_id")).distinct()
+    orders, lines, gains = (
+        join_summary(rows, touched, ["order_id"], "left_semi") for rows in (shop.orders, shop.lines, gains)
+    )
+    facts = [
+        order_patch.selectExpr("order_id", "customer_id AS new_customer", "removed"),
+        orders,
+        gains,
+        line_patch.selectExpr("order_id", "IF(removed, -1, 1) AS step"),
+        overlay(lines, line_patch, LINES).selectExpr("order_id", "total_price AS line_total"),
+    ]
+    known = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("order_id")
+    return known.agg(
+        F.expr("IF(count(removed) > 0, max(new_customer), max(customer_id)) AS customer_id"),
+        F.expr("coalesce(bool_or(removed), false) AS removed"),
+        F.expr("coalesce(max(gained_lines), 0) + coalesce(sum(step), 0) AS gained_lines"),
+        F.expr("IF(count(gained_lines) > 0, max(earlier_total), max(total_price)) AS earlier_total"),
+        total("line_total").alias("total_price"),
+    ).withColumn("total_price", F.expr("IF(gained_lines = 0, earlier_total, total_price)"))
 
 
 def orders_with_lines(shop: Shop) -> DataFrame:

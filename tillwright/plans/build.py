@@ -12,7 +12,8 @@ from tillwright.operators.integrity import broken_primary_keys, orphans
 from tillwright.operators.totals import priced_at_list, reset_order_totals
 from tillwright.plans.outputs import LOADED_CUSTOMERS, QUARANTINES, REPORT, WORD_INDEX, ZIP_CONFLICTS, ZIP_PLACES
 from tillwright.plans.reporting import rebuild
-from tillwright.schemas import CUSTOMERS, FOREIGN_KEYS, LINES, ORDERS, PRODUCTS, ZIPS
+from tillwright.plans.upkeep import supersede_changes
+from tillwright.schemas import CUSTOMERS, FOREIGN_KEYS, LINES, ORDERS, PRICE_LOG, PRODUCTS, ZIPS, Table
 from tillwright.session import for_each, together
 from tillwright.shop import Shop
 from tillwright.sources.feeds import (
@@ -55,6 +56,7 @@ def load_feeds(
 
     With ``priced``, lines get their list price as they are written, which saves writing them a second time.
     """
+    _start_over(draft, [_TARGETS[feed] for feed in feeds], input_dir)
 
     def parse(feed: Feed) -> DataFrame:
         return loading.parse_lines(read_feed(draft.spark, input_dir, feed), feed, quoted)
@@ -62,6 +64,15 @@ def load_feeds(
     _load_in_order(draft, dict(zip(feeds, for_each(draft.spark, parse, feeds))), priced)
 
 
+def _start_over(draft: Draft, tables: Sequence[Table], input_dir: str) -> None:
+    """Make sure that nothing which rests on the former rows of ``tables`` is trusted any longer."""
+    for table in tables:
+        draft.start_over(table, input_dir)
+    supersede_changes(draft, tables)
+    for mark in (INPUT_MARK, DOCUMENTS_MARK):
+        draft.marks.pop(mark, None)
+
+
 def _load_in_order(draft: Draft, parsed: dict[Feed, DataFrame], priced: bool) -> None:
     """Load the feeds that wait for no other, and then the rest. No table waits for a quarantine."""
     pending = {_TARGETS[feed] for feed in parsed}
@@ -98,8 +109,9 @@ def _flag_orphans(draft: Draft, feed: Feed, parsed: DataFrame) -> DataFrame:
     return loading.flag_orphans(parsed, {column: draft.read(table) for column, table in _PARENTS[feed].items()})
 
 
-def normalize_zips(draft: Draft) -> None:
+def normalize_zips(draft: Draft, input_dir: str) -> None:
     """Split the loaded customers into a zip table and customers without city and state. Quarantine zip conflicts."""
+    _start_over(draft, [ZIPS, CUSTOMERS], input_dir)
     loaded = draft.read(LOADED_CUSTOMERS)
     places = draft.replace(ZIP_PLACES, loading.zip_places(loaded))
     together(
@@ -121,9 +133,10 @@ def validate(shop: Shop) -> None:
 
 
 def load_tables(draft: Draft, input_dir: str, quoted: bool = False, priced: bool = False) -> None:
-    """Write the five tables from the four feeds; if ``priced``, with line prices and order totals."""
+    """Write the five tables from the feeds, if ``priced`` with prices and totals, and an empty price history."""
     load_feeds(draft, input_dir, quoted=quoted, priced=priced)
-    steps = [partial(normalize_zips, draft)]
+    draft.start_over(PRICE_LOG, input_dir)
+    steps = [partial(normalize_zips, draft, input_dir), partial(draft.replace, PRICE_LOG, draft.spark.range(0))]
     if priced:
         steps.append(partial(draft.replace, ORDERS, reset_order_totals(draft.read(ORDERS), draft.read(LINES))))
     together(draft.spark, *steps)
@@ -137,18 +150,22 @@ def load_database(warehouse: Warehouse, input_dir: str, quoted: bool = False) ->
     return warehouse.current()
 
 
-def full_build(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
-    """Replace all that the warehouse holds with five priced tables, then add the buyer report, index and documents.
-
-    The two halves are published separately. Started again on the same files, the build skips what it finished. The
-    folder of the documents is in the result's ``marks[DOCUMENTS_MARK]``.
-    """
+def build_tables(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> None:
+    """Replace all that the warehouse holds with the priced tables, unless it was built from these very files."""
     source = {"files": fingerprint(warehouse.spark, input_dir), "quoted": quoted}
     if warehouse.current().marks.get(INPUT_MARK) != source:
         with warehouse.next_version(empty=True) as draft:
             load_tables(draft, input_dir, quoted, priced=True)
             draft.marks[INPUT_MARK] = source
 
+
+def full_build(warehouse: Warehouse, input_dir: str, quoted: bool = False) -> Snapshot:
+    """Replace all that the warehouse holds with five priced tables, then add the buyer report, index and documents.
+
+    The two halves are published separately. Started again on the same files, the build skips what it finished. The
+    folder of the documents is in the result's ``marks[DOCUMENTS_MARK]``.
+    """
+    build_tables(warehouse, input_dir, quoted)
     if DOCUMENTS_MARK not in warehouse.current().marks:
         with warehouse.next_version() as draft:
             folder = draft.marks[DOCUMENTS_MARK] = draft.new_folder("documents")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillwright.operators import anomalies, recommendations, segments
 from tillwright.operators.summaries import customer_spend
@@ -22,15 +22,13 @@ def recommend_products(warehouse: Warehouse, count: int = 10) -> Snapshot:
         purchases = materialize(recommendations.split_purchases(draft.shop()))
         training = purchases.where("in_training").select("customer_id", "product_id")
         model = recommendations.learn_tastes(training)
-        plain_model = model._replace(members=model.members.withColumn("taste", F.lit(recommendations.EVERYONE)))
 
         by_taste, most_bought, *_ = together(
             draft.spark,
             lambda: draft.replace(outputs.RECOMMENDATIONS, recommendations.suggest(model, training, count)),
-            lambda: recommendations.suggest(plain_model, training, count).drop("taste"),
+            lambda: recommendations.suggest(model.without_tastes(), training, count).drop("taste"),
             lambda: draft.replace(outputs.TASTE_MEMBERS, model.members),
-            lambda: draft.replace(outputs.TASTE_SHORTLISTS, model.shortlists),
-            lambda: draft.replace(outputs.PRODUCT_POPULARITY, model.popularity),
+            lambda: draft.replace(outputs.TASTE_RANKINGS, model.rankings),
         )
         both = by_taste.selectExpr("*", "'tastes' AS method").union(most_bought.selectExpr("*", "'most_bought'"))
         hits = recommendations.count_hits(both, purchases.where("held_out"), "method")
@@ -69,3 +67,12 @@ def flag_unusual_orders(warehouse: Warehouse) -> Snapshot:
         norms = draft.replace(outputs.ORDER_NORMS, anomalies.learn_norms(measured))
         draft.replace(outputs.UNUSUAL_ORDERS, anomalies.unusual_orders(measured, norms))
     return warehouse.current()
+
+
+def review_new_orders(warehouse: Warehouse, new_lines: DataFrame) -> Snapshot:
+    """Hold orders that aren't booked yet to the norms of the stored ones, and store the norms and those that fail."""
+    with warehouse.next_version() as draft:
+        measured = materialize(anomalies.new_order_measures(draft.shop(), new_lines))
+        norms = draft.replace(outputs.ORDER_NORMS, anomalies.learn_norms(measured.where("NOT is_new")))
+        draft.replace(outputs.ORDERS_TO_REVIEW, anomalies.unusual_orders(measured.where("is_new"), norms))
+    return warehouse.current()

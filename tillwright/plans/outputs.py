@@ -1,14 +1,20 @@
 """The tables that jobs keep in a warehouse beside the shop's own."""
 
+from dataclasses import replace
+
 from tillwright.schemas import (
     BOOLEAN,
     CHANGE_LOG,
     CHECKOUT_ROWS,
+    CUSTOMERS,
     DATE,
     DOUBLE,
+    ENTITIES,
     INT,
+    LINES,
     LONG,
     MONEY,
+    ORDERS,
     PRODUCTS,
     TEXT,
     TIME,
@@ -22,6 +28,10 @@ def _like(table: Table, name: str, **more) -> Table:
     return declare(name, list(table.key), **{field.name: field.dataType for field in table.schema}, **more)
 
 
+def _derived(table: Table, *sources: Table) -> Table:
+    return replace(table, derived_from=sources or tuple(ENTITIES.values()))
+
+
 # Loading.
 LOADED_CUSTOMERS = declare(
     "loaded_customers",
@@ -45,17 +55,19 @@ QUARANTINES = {
 UNIT_COUNTS = declare("unit_counts", ["order_id", "product_id"], order_id=LONG, product_id=LONG, quantity=LONG)
 
 # Reports and search.
-REPORT = declare("product_customers", ["product_id"], app=TEXT, product_id=LONG, customers=TEXT)
-BUYER_NAMES = declare(
-    "product_buyer_names",
-    ["product_id", "last_name", "first_name"],
-    product_id=LONG,
-    last_name=TEXT,
-    first_name=TEXT,
-    customer_count=LONG,
-    order_count=LONG,
+REPORT = _derived(declare("product_customers", ["product_id"], app=TEXT, product_id=LONG, customers=TEXT))
+BUYER_NAMES = _derived(
+    declare(
+        "product_buyer_names",
+        ["product_id", "last_name", "first_name"],
+        product_id=LONG,
+        last_name=TEXT,
+        first_name=TEXT,
+        customer_count=LONG,
+        order_count=LONG,
+    )
 )
-WORD_INDEX = declare("buyer_tokens", ["token", "product_id"], token=TEXT, product_id=LONG, occurrences=LONG)
+WORD_INDEX = _derived(declare("buyer_tokens", ["token", "product_id"], token=TEXT, product_id=LONG, occurrences=LONG))
 # What the latest patch did to the word index, for search services that keep a copy of it.
 WORD_INDEX_CHANGES = declare(
     "buyer_token_changes",
@@ -65,13 +77,16 @@ WORD_INDEX_CHANGES = declare(
     old_occurrences=LONG,
     new_occurrences=LONG,
 )
-PRODUCTS_BY_NAME = _like(PRODUCTS, "products_by_name")
+PRODUCTS_BY_NAME = replace(PRODUCTS, name="products_by_name", derived_from=(PRODUCTS,), sorted_by=("app", "product_id"))
 
 # Row changes. The first three are what it takes to put a late or repeated change in its right place.
 RECEIVED_CHANGES = _like(CHANGE_LOG, "received_changes")
-OPENING_PRODUCTS = _like(PRODUCTS, "opening_products")
-PARKED_TOTALS = declare("parked_totals", ["order_id"], order_id=LONG, total_price=MONEY)
+OPENING_PRODUCTS = _derived(_like(PRODUCTS, "opening_products"), PRODUCTS)
+PARKED_TOTALS = _derived(declare("parked_totals", ["order_id"], order_id=LONG, total_price=MONEY), ORDERS, LINES)
 SKIPPED_CHANGES = _like(CHANGE_LOG, "skipped_changes")
+# Changes that had to keep the key rules: the outcome of each, and the refused ones whole.
+CHANGE_VERDICTS = declare("change_verdicts", ["seq"], seq=LONG, entity=TEXT, op=TEXT, status=TEXT)
+REFUSED_CHANGES = _like(CHANGE_LOG, "quarantine_change_log", status=TEXT)
 COMPACTED_CHANGES = declare(
     "compacted_changes",
     [],
@@ -106,8 +121,13 @@ HOURLY_CHANGES = declare(
 
 # Submitted sales: every entry with its outcome, and the rejected ones once more by themselves.
 _OUTCOME = dict(admitted=BOOLEAN, first_failed_entry=LONG, reason=TEXT)
-DECIDED_ENTRIES = _like(CHECKOUT_ROWS, "decided_entries", **_OUTCOME)
-REJECTED_ENTRIES = _like(CHECKOUT_ROWS, "quarantine_checkout_rows", **_OUTCOME)
+_SOLD_INTO = (CUSTOMERS, ORDERS, LINES)
+DECIDED_ENTRIES = _derived(_like(CHECKOUT_ROWS, "decided_entries", **_OUTCOME), *_SOLD_INTO)
+REJECTED_ENTRIES = _derived(_like(CHECKOUT_ROWS, "quarantine_checkout_rows", **_OUTCOME), *_SOLD_INTO)
+# How many lines posted sales have given an order, and the total to go back to should they all be withdrawn.
+ORDER_GAINS = _derived(
+    declare("order_gains", ["order_id"], order_id=LONG, gained_lines=LONG, earlier_total=MONEY), *_SOLD_INTO
+)
 
 # Learned models.
 SEGMENT_SCALING = declare("segment_scaling", ["measure"], measure=TEXT, mean=DOUBLE, deviation=DOUBLE)
@@ -124,8 +144,7 @@ CUSTOMER_SEGMENTS = declare(
     segment=INT,
 )
 TASTE_MEMBERS = declare("taste_members", ["customer_id"], customer_id=LONG, taste=INT)
-TASTE_SHORTLISTS = declare("taste_shortlists", ["taste", "rank"], taste=INT, rank=INT, product_id=LONG, score=DOUBLE)
-PRODUCT_POPULARITY = declare("product_popularity", ["product_id"], product_id=LONG, buyers=LONG)
+TASTE_RANKINGS = declare("taste_rankings", ["taste", "rank"], taste=INT, rank=LONG, product_id=LONG, score=DOUBLE)
 RECOMMENDATIONS = declare(
     "recommendations", ["customer_id", "place"], customer_id=LONG, place=LONG, product_id=LONG, score=DOUBLE
 )
@@ -134,3 +153,4 @@ ORDER_NORMS = declare("order_norms", ["measure"], measure=TEXT, median=DOUBLE, f
 UNUSUAL_ORDERS = declare(
     "unusual_orders", ["order_id"], order_id=LONG, customer_id=LONG, line_count=LONG, score=DOUBLE, reasons=TEXT
 )
+ORDERS_TO_REVIEW = declare("orders_to_review", ["order_id"], order_id=LONG, line_count=LONG, score=DOUBLE, reasons=TEXT)

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import reports
 from tillwright.operators.report_upkeep import affected_products, index_changes, names_patch, report_patch
-from tillwright.operators.search import buyer_tokens, sorted_by_name
+from tillwright.operators.search import buyer_tokens
 from tillwright.operators.totals import order_sums
 from tillwright.plans.outputs import BUYER_NAMES, PRODUCTS_BY_NAME, REPORT, WORD_INDEX, WORD_INDEX_CHANGES
 from tillwright.schemas import PRODUCTS, Table
 from tillwright.session import for_each
 from tillwright.shop import Shop
-from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
+from tillwright.sources.scratch import materialize
+from tillwright.sources.tables import in_ranges
+from tillwright.sources.warehouse import Draft, Snapshot, Warehouse, unfollow
 
 # How each stored report is made from the shop's tables.
 DEFINITIONS: dict[Table, Callable[[Shop], DataFrame]] = {
     REPORT: reports.product_customers,
-    WORD_INDEX: lambda shop: buyer_tokens(shop).sortWithinPartitions("token"),
+    WORD_INDEX: lambda shop: in_ranges(buyer_tokens(shop), WORD_INDEX),
     BUYER_NAMES: reports.product_buyer_names,
-    PRODUCTS_BY_NAME: lambda shop: sorted_by_name(shop.products),
+    PRODUCTS_BY_NAME: lambda shop: in_ranges(shop.products, PRODUCTS_BY_NAME),
 }
 
 
@@ -51,12 +53,16 @@ def patch_reports(draft: Draft, before: Shop, patches: Mapping[Table, DataFrame]
     if not due:
         return
     affected = affected_products(before, patches)
+    if affected.isEmpty():
+        if WORD_INDEX in due:
+            draft.replace(WORD_INDEX_CHANGES, affected)
+        return
 
     def find_patch(report: Table) -> DataFrame:
         if report == REPORT:
-            return report_patch(before, patches, affected)
+            return materialize(report_patch(before, patches, affected))
         if report == BUYER_NAMES:
-            return names_patch(draft.read(BUYER_NAMES), before, patches, affected)
+            return materialize(names_patch(draft.read(BUYER_NAMES), before, patches, affected))
         changes = index_changes(draft.read(WORD_INDEX), before, patches, affected)
         written = draft.replace(WORD_INDEX_CHANGES, changes.sortWithinPartitions("token"))
         return written.selectExpr("*", "new_occurrences AS occurrences", "new_occurrences = 0 AS removed")
@@ -81,18 +87,35 @@ VIEWS = {
 
 
 def register_views(spark: SparkSession, shop: Shop) -> None:
-    """Create the standard reports as temporary views, replacing any of the same name."""
-    frames = for_each(spark, lambda view: view.rows(shop), VIEWS.values())
-    for name, rows in zip(VIEWS, frames):
-        rows.createOrReplaceTempView(name)
+    """Create the standard reports on these very tables as temporary views, replacing any of the same name."""
+    unfollow(spark)
+    _define_views(spark, shop)
+
+
+def register_live_views(warehouse: Warehouse) -> None:
+    """Create the views on a warehouse, and move them on whenever a job of this application publishes a version."""
+    spark = warehouse.spark
+    warehouse.follow(spark, lambda published: _define_views(spark, warehouse.at(published.version).shop()))
+    _define_views(spark, warehouse.current().shop())
 
 
 def describe_views(spark: SparkSession) -> DataFrame:
-    """Ask each registered view, in SQL, how many rows it has and in how many its telling column is filled."""
-    return spark.sql(
-        " UNION ALL ".join(
-            f"SELECT '{name}' AS view_name, count(*) AS row_count, count({view.telling_column}) AS filled_count"
-            f" FROM {name}"
-            for name, view in VIEWS.items()
+    """Ask each registered view, in SQL, for its rows, how many have its telling column filled, and with how much.
+
+    ``filled_sum`` adds up amounts, or the lengths of texts.
+    """
+
+    def question(name: str, column: str) -> str:
+        size = f"length({column})" if dict(spark.table(name).dtypes)[column] == "string" else column
+        return (
+            f"SELECT '{name}' AS view_name, count(*) AS row_count, count({column}) AS filled_count,"
+            f" CAST(coalesce(sum({size}), 0) AS decimal(38,2)) AS filled_sum FROM {name}"
         )
-    )
+
+    return spark.sql(" UNION ALL ".join(question(name, view.telling_column) for name, view in VIEWS.items()))
+
+
+def _define_views(spark: SparkSession, shop: Shop) -> None:
+    frames = for_each(spark, lambda view: view.rows(shop), VIEWS.values())
+    for name, rows in zip(VIEWS, frames):
+        rows.createOrReplaceTempView(name)

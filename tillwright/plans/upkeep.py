@@ -11,10 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.money import total
+from tillwright.operators.change_rules import judge_changes
 from tillwright.operators.changes import as_batch, is_applicable, line_patch, order_patch, row_patch
 from tillwright.operators.prices import new_log_rows, real_price_changes
 from tillwright.operators.skew import join_summary
-from tillwright.plans.outputs import OPENING_PRODUCTS, PARKED_TOTALS, RECEIVED_CHANGES, SKIPPED_CHANGES
+from tillwright.plans.outputs import (
+    CHANGE_VERDICTS,
+    OPENING_PRODUCTS,
+    PARKED_TOTALS,
+    RECEIVED_CHANGES,
+    REFUSED_CHANGES,
+    REPORT,
+    SKIPPED_CHANGES,
+)
 from tillwright.plans.reporting import patch_reports
 from tillwright.schemas import ENTITIES, LINES, ORDERS, PRICE_LOG, PRODUCTS, Table
 from tillwright.session import together
@@ -22,18 +32,63 @@ from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
 from tillwright.sources.warehouse import Draft, Snapshot, Warehouse
 
+# The marks for whether line changes were ever applied, and for the last id of the price history.
+_LINES_MARK = "has_line_changes"
+_HISTORY_MARK = "last_history_id"
+
 
 def run_change_batch(warehouse: Warehouse, changes: DataFrame, now: datetime | None = None) -> Snapshot:
-    """The whole upkeep for one batch, published as one version. ``now`` dates price changes that have no time."""
+    """Run ``keep_up`` for one batch, and publish the result as one version."""
+    with warehouse.next_version() as draft:
+        keep_up(draft, changes, now)
+    return warehouse.current()
+
+
+def keep_up(draft: Draft, changes: DataFrame, now: datetime | None = None) -> None:
+    """The whole upkeep: tables, totals, stored reports and price history. ``now`` dates changes that have no time."""
+    together(
+        draft.spark,
+        lambda: merge_changes(draft, changes),
+        lambda: log_price_changes(draft, real_price_changes(changes, now)),
+    )
+
+
+def admit_changes(warehouse: Warehouse, changes: DataFrame, now: datetime | None = None) -> Snapshot:
+    """Run the whole upkeep for the changes that keep the key rules, and quarantine the others, in one version.
+
+    A change is judged once, against the tables as earlier batches and the earlier changes of its own have left them.
+    """
     with warehouse.next_version() as draft:
+        if draft.has(CHANGE_VERDICTS):
+            changes = materialize(not_yet_in(draft.read(CHANGE_VERDICTS), changes, "seq"))
+        if draft.has(RECEIVED_CHANGES):
+            earliest = changes.agg(F.min("seq")).first()[0]
+            if not draft.read(RECEIVED_CHANGES).where(F.col("seq") >= F.lit(earliest)).isEmpty():
+                raise ValueError(f"Change {earliest} can't be judged any more: it or later ones are already applied.")
+        judged = materialize(judge_changes(draft.shop().replace({PRICE_LOG: draft.read_or_empty(PRICE_LOG)}), changes))
         together(
             draft.spark,
-            lambda: merge_changes(draft, changes),
-            lambda: log_price_changes(draft, real_price_changes(changes, now)),
+            lambda: keep_up(draft, judged.where("status = 'admitted'"), now),
+            lambda: draft.append(REFUSED_CHANGES, judged.where("status <> 'admitted'")),
+            lambda: draft.append(CHANGE_VERDICTS, judged),
         )
     return warehouse.current()
 
 
+def product_overview(stored: Snapshot) -> DataFrame:
+    """Each product with its entry in the stored report, its lines and their total, and its rows of price history."""
+    per_product = stored.read(LINES).groupBy("product_id")
+    sold = per_product.agg(F.count("*").alias("line_count"), total("total_price").alias("lines_total"))
+    history = stored.read_or_empty(PRICE_LOG).groupBy("product_id").agg(F.count("*").alias("history_count"))
+    return (
+        stored.read(PRODUCTS)
+        .join(stored.read(REPORT).drop("app"), "product_id", "left")
+        .join(sold, "product_id", "left")
+        .join(history, "product_id", "left")
+        .fillna(0, ["line_count", "history_count"])
+    )
+
+
 def apply_changes(
     warehouse: Warehouse, changes: DataFrame, entities: Sequence[str] = tuple(ENTITIES), with_reports: bool = True
 ) -> Snapshot:
@@ -55,6 +110,11 @@ def merge_changes(
     if draft.has(PRODUCTS) and not draft.has(OPENING_PRODUCTS):
         draft.keep_as(PRODUCTS, OPENING_PRODUCTS)
     batch = _receive(draft, changes.where(~F.col("entity").isin([name for name in ENTITIES if name not in entities])))
+    if "line" in entities:
+        draft.marks[_LINES_MARK] = True
+    elif "product" in entities and _LINES_MARK in draft.marks:
+        # A new price may have been in force when a line was written that an earlier job has already applied.
+        entities = [*entities, "line"]
 
     *found, _ = together(
         draft.spark,
@@ -63,10 +123,20 @@ def merge_changes(
     )
     patches = {ENTITIES[entity]: patch for entity, patch in zip(entities, found)}
 
-    consequences = [partial(patch_reports, draft, before, patches)] if with_reports else []
+    writes = [partial(draft.patch, table, patch) for table, patch in patches.items() if table != ORDERS]
     if ORDERS in patches or LINES in patches:
-        consequences.append(partial(_patch_orders, draft, batch, before, patches))
-    together(draft.spark, *consequences)
+        writes.append(partial(_patch_orders, draft, batch, before, patches))
+    if with_reports:
+        writes.append(partial(patch_reports, draft, before, patches))
+    together(draft.spark, *writes)
+
+
+def supersede_changes(draft: Draft, tables: Sequence[Table]) -> None:
+    """Void the received changes to ``tables`` that were loaded anew. They stay known, and so aren't applied again."""
+    entities = [entity for entity, table in ENTITIES.items() if table in tables]
+    if entities and draft.has(RECEIVED_CHANGES):
+        op = F.when(F.col("entity").isin(entities), "superseded").otherwise(F.col("op"))
+        draft.replace(RECEIVED_CHANGES, draft.read(RECEIVED_CHANGES).withColumn("op", op))
 
 
 def _receive(draft: Draft, changes: DataFrame) -> DataFrame:
@@ -78,22 +148,28 @@ def _receive(draft: Draft, changes: DataFrame) -> DataFrame:
 
 
 def _find_patch(draft: Draft, batch: DataFrame, entity: str) -> DataFrame:
-    """Write one entity's patch. That of the orders still lacks their totals, so it isn't laid over them yet."""
-    if entity == "order":
-        return materialize(row_patch(batch, entity))
+    """One entity's patch. That of the orders still lacks their totals."""
     if entity == "line":
-        return draft.patch(LINES, line_patch(batch, draft.read_or_empty(OPENING_PRODUCTS)))
-    return draft.patch(ENTITIES[entity], row_patch(batch, entity))
+        return materialize(line_patch(batch, draft.read_or_empty(OPENING_PRODUCTS)))
+    return materialize(row_patch(batch, entity))
 
 
 def _patch_orders(draft: Draft, batch: DataFrame, before: Shop, patches: dict[Table, DataFrame]) -> None:
-    written = draft.patch(ORDERS, order_patch(batch, before, patches, draft.read_or_empty(PARKED_TOTALS)))
-    draft.upsert(PARKED_TOTALS, written.where("removed"))
+    patch = materialize(order_patch(batch, before, patches, draft.read_or_empty(PARKED_TOTALS)))
+    gone = patch.where("removed")
+    together(draft.spark, lambda: draft.patch(ORDERS, patch), lambda: draft.upsert(PARKED_TOTALS, gone))
 
 
 def log_price_changes(draft: Draft, price_changes: DataFrame) -> None:
     """Append to the price history those of ``price_changes`` that it doesn't hold yet."""
-    draft.append(PRICE_LOG, new_log_rows(draft.read_or_empty(PRICE_LOG), price_changes))
+
+    def highest_id(rows: DataFrame, otherwise: int) -> int:
+        return rows.agg(F.coalesce(F.max("history_id"), F.lit(otherwise))).first()[0]
+
+    log = draft.read_or_empty(PRICE_LOG)
+    last_id = draft.marks[_HISTORY_MARK] if _HISTORY_MARK in draft.marks else highest_id(log, 0)
+    added = draft.append(PRICE_LOG, new_log_rows(not_yet_in(log, price_changes, "seq"), last_id))
+    draft.marks[_HISTORY_MARK] = highest_id(added, last_id)
 
 
 def not_yet_in(log: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:

@@ -5,14 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import total
 from tillwright.operators import changes
 from tillwright.operators.report_upkeep import stale_rows
 from tillwright.operators.totals import orders_with_lines
 from tillwright.plans import reporting, upkeep
-from tillwright.plans.outputs import COMPACTED_CHANGES, RECEIVED_CHANGES, REPORT, WORD_INDEX, WORD_INDEX_CHANGES
+from tillwright.plans.outputs import (
+    CHANGE_VERDICTS,
+    COMPACTED_CHANGES,
+    RECEIVED_CHANGES,
+    REPORT,
+    WORD_INDEX,
+    WORD_INDEX_CHANGES,
+)
 from tillwright.queries.prices import RUN_TIME
-from tillwright.schemas import CHANGE_LOG, ENTITIES, LINES, ORDERS, PRICE_LOG, PRODUCTS, Table
+from tillwright.schemas import CHANGE_LOG, ENTITIES, LINES, ORDERS, PRICE_LOG, PRODUCTS, ZIPS, Table
 from tillwright.sources.tables import read_table
 from tillwright.sources.warehouse import Snapshot, Warehouse, open_shop
 
@@ -23,18 +29,25 @@ def run_change_batch(
     """Update tables, totals, price history and report together, and show per product what is stored afterwards."""
     warehouse = Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values(), optional=[PRICE_LOG])
     reporting.ensure(warehouse, REPORT)
-    done = upkeep.run_change_batch(warehouse, read_table(spark, data_dir, CHANGE_LOG), now)
+    return upkeep.product_overview(upkeep.run_change_batch(warehouse, read_table(spark, data_dir, CHANGE_LOG), now))
 
-    per_product = done.read(LINES).groupBy("product_id")
-    sold = per_product.agg(F.count("*").alias("line_count"), total("total_price").alias("lines_total"))
-    history = done.read(PRICE_LOG).groupBy("product_id").agg(F.count("*").alias("history_count"))
-    return (
-        done.read(PRODUCTS)
-        .join(done.read(REPORT).drop("app"), "product_id", "left")
-        .join(sold, "product_id", "left")
-        .join(history, "product_id", "left")
-        .fillna(0, ["line_count", "history_count"])
-    )
+
+def admit_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = RUN_TIME
+) -> DataFrame:
+    """Apply only the changes that keep keys unique and references whole, and give each change its outcome."""
+    warehouse = Warehouse(spark, output_dir).adopt(data_dir, ZIPS, *ENTITIES.values(), optional=[PRICE_LOG])
+    reporting.ensure(warehouse, REPORT)
+    return upkeep.admit_changes(warehouse, read_table(spark, data_dir, CHANGE_LOG), now).read(CHANGE_VERDICTS)
+
+
+def live_report_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Define the five report views once, and ask them the same SQL before and after the changes are applied."""
+    warehouse = Warehouse(spark, output_dir).adopt(data_dir, ZIPS, *ENTITIES.values())
+    reporting.register_live_views(warehouse)
+    before = reporting.describe_views(spark).selectExpr("'before' AS stage", "*")
+    upkeep.apply_changes(warehouse, read_table(spark, data_dir, CHANGE_LOG))
+    return before.union(reporting.describe_views(spark).selectExpr("'after' AS stage", "*"))
 
 
 def apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,8 +109,8 @@ def refresh_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the buyer report, change the tables without patching it, and then replace all of its rows."""
     warehouse = Warehouse(spark, output_dir).adopt(data_dir, *ENTITIES.values())
     reporting.ensure(warehouse, REPORT)
-    upkeep.apply_changes(warehouse, read_table(spark, data_dir, CHANGE_LOG), with_reports=False)
-    return reporting.refresh(warehouse, REPORT).read(REPORT)
+    changed = upkeep.apply_changes(warehouse, read_table(spark, data_dir, CHANGE_LOG), with_reports=False)
+    return reporting.refresh(warehouse, *filter(changed.has, reporting.DEFINITIONS)).read(REPORT)
 
 
 def stale_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ and has ``died`` at the first later seq that touches its key (null if none does)
 """
 
 from tillwright.queries.prices_sql import APPEND_PRICE_HISTORY_SQL
-from tillwright.queries.reports_sql import buyer_names_sql, buyer_report_sql, word_index_sql
+from tillwright.queries.reports_sql import VIEW_CONTENTS, buyer_names_sql, buyer_report_sql, word_index_sql
 
 
 def _versions(entity: str, keys: list[str], values: str) -> str:
@@ -73,6 +73,18 @@ RUN_CHANGE_BATCH_SQL = f"""
     FROM final_products p JOIN ({buyer_report_sql("final_")}) USING (product_id)
 """
 
+LIVE_REPORT_VIEWS_SQL = f"""
+    {_ALL_CHANGES}
+    SELECT 'before' AS stage, * FROM ({VIEW_CONTENTS})
+    UNION ALL
+    SELECT 'after', * FROM (
+        WITH shop_products AS (FROM final_products), shop_customers AS (FROM final_customers),
+             shop_orders AS (SELECT * RENAME (order_total AS total_price) FROM final_orders),
+             shop_lines AS (SELECT * RENAME (line_total AS total_price) FROM final_lines)
+        {VIEW_CONTENTS}
+    )
+"""
+
 APPLY_CHANGES_SQL = f"""
     {_ALL_CHANGES}
     SELECT order_id, product_id, customer_id, quantity, unit_price, line_total, order_total

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.plans import learning
-from tillwright.plans.outputs import CUSTOMER_SEGMENTS, RECOMMENDATIONS, UNUSUAL_ORDERS
-from tillwright.schemas import ENTITIES, LINES, ORDERS, PRODUCTS
+from tillwright.plans.outputs import CUSTOMER_SEGMENTS, ORDERS_TO_REVIEW, RECOMMENDATIONS, UNUSUAL_ORDERS
+from tillwright.schemas import ENTITIES, LINES, ORDERS, PRODUCTS, REVIEW_LINES
+from tillwright.sources.tables import read_table
 from tillwright.sources.warehouse import Warehouse
 
 
@@ -24,3 +25,9 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str, output_dir: str | No
     """The orders whose quantities, prices, size or mix of products are far from normal, with a score and reasons."""
     warehouse = Warehouse(spark, output_dir).adopt(data_dir, PRODUCTS, ORDERS, LINES)
     return learning.flag_unusual_orders(warehouse).read(UNUSUAL_ORDERS)
+
+
+def review_new_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Of the new orders that await review, those that are far from what is normal for the stored ones."""
+    warehouse = Warehouse(spark, output_dir).adopt(data_dir, PRODUCTS, LINES)
+    return learning.review_new_orders(warehouse, read_table(spark, data_dir, REVIEW_LINES)).read(ORDERS_TO_REVIEW)

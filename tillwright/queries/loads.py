@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators import loading
+from tillwright.operators import integrity, loading
 from tillwright.plans import build, reporting
 from tillwright.plans.outputs import LOADED_CUSTOMERS, QUARANTINES, REPORT, WORD_INDEX, ZIP_PLACES
 from tillwright.schemas import LINES, ORDERS, PRODUCTS
@@ -51,7 +51,7 @@ def normalize_zips(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Move city and state from the loaded customers into a zip table, and show each zip's places and conflicts."""
     with Warehouse(spark, output_dir).next_version() as draft:
         build.load_feeds(draft, data_dir, [CUSTOMER_FEED])
-        build.normalize_zips(draft)
+        build.normalize_zips(draft, data_dir)
     return draft.read(ZIP_PLACES)
 
 
@@ -89,3 +89,12 @@ def run_full_build(
     """Build tables, totals, report and index from the feeds, and return the exported document of each customer."""
     built = build.full_build(Warehouse(spark, output_dir), data_dir, quoted)
     return read_documents(spark, built.marks[build.DOCUMENTS_MARK])
+
+
+def audit_built_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quoted: bool = False
+) -> DataFrame:
+    """Build the priced tables from the feeds, open them anew, and check each one's keys, references and limits."""
+    warehouse = Warehouse(spark, output_dir)
+    build.build_tables(warehouse, data_dir, quoted)
+    return integrity.audit(warehouse.current().shop())

@@ -119,3 +119,32 @@ LOAD_DATABASE_SQL = f"""
 FEEDS_TO_STORED_REPORT_SQL = _LOADED + buyer_report_sql("loaded_")
 
 RUN_FULL_BUILD_SQL = _LOADED + documents_sql("loaded_")
+
+# A correct build has no bad key and no orphan. A zip with several places is stored without any.
+AUDIT_BUILT_DATABASE_SQL = f"""
+    {_LOADED}
+    SELECT table_name, row_count, 0::BIGINT AS bad_key_count, 0::BIGINT AS orphan_count,
+           coalesce(excesses, 0)::BIGINT AS over_limit_count, amount::DECIMAL(38,2) AS total_amount
+    FROM (
+        SELECT 'products', count(*), sum(list_sum([length(app) > 200, abs(price) > 99.99]::INT[])), NULL
+        FROM loaded_products
+        UNION ALL
+        SELECT 'customers', count(*), sum(list_sum([length(first_name) > 200, length(last_name) > 200,
+                                                    length(email) > 100, length(address) > 1000]::INT[])), NULL
+        FROM loaded_customers
+        UNION ALL
+        SELECT 'orders', count(*), count_if(abs(total_price) > 9999.99), coalesce(sum(total_price), 0)
+        FROM loaded_orders
+        UNION ALL
+        SELECT 'order_lines', count(*),
+               sum(list_sum([quantity > 999, abs(price) > 99.99, abs(price * quantity) > 9999.99]::INT[])),
+               coalesce(sum(price * quantity), 0)
+        FROM loaded_lines JOIN loaded_products USING (product_id)
+        UNION ALL
+        SELECT 'zips', count(DISTINCT zip),
+               sum(list_sum([length(city) > 100, length(state) > 100]::INT[])) FILTER (NOT is_conflict), NULL
+        FROM places
+        UNION ALL
+        SELECT 'price_history', 0, 0, NULL
+    ) audited(table_name, row_count, excesses, amount)
+"""

@@ -11,6 +11,7 @@ from tillwright.sources.tables import read_table
 from tillwright.sources.warehouse import Warehouse, open_shop
 
 # The times that these queries assume unless they are told otherwise, so that a rerun gives the same rows.
+# ``now=None`` stands for the present time, and is what the command line passes unless it is given ``--now``.
 RUN_TIME = datetime(2025, 2, 1)
 EXAMPLE_MOMENT = datetime(2024, 7, 1)
 

@@ -84,8 +84,12 @@ def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five standard reports as SQL views, and count what each holds."""
-    reporting.register_views(spark, open_shop(spark, data_dir))
-    return reporting.describe_views(spark)
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.current().version:
+        reporting.register_live_views(warehouse)
+    else:
+        reporting.register_views(spark, open_shop(spark, data_dir))
+    return reporting.describe_views(spark).drop("filled_sum")
 
 
 def export_customer_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

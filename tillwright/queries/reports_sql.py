@@ -144,15 +144,19 @@ NAMESAKE_CUSTOMERS_SQL = """
     FROM bought GROUP BY ALL HAVING customer_count > 1
 """
 
-REGISTER_REPORT_VIEWS_SQL = f"""
-    SELECT 'v_customers' AS view_name, count(*) AS row_count, count(email) AS filled_count
-    FROM ({CUSTOMER_DIRECTORY_SQL})
-    UNION ALL SELECT 'v_customer_products', count(*), count(apps) FROM ({CUSTOMER_PRODUCTS_SQL})
-    UNION ALL SELECT 'v_product_customers', count(*), count(customers) FROM ({PRODUCT_CUSTOMERS_SQL})
-    UNION ALL SELECT 'v_order_line_detail', count(*), count(total_price) FROM ({ORDER_LINE_DETAIL_SQL})
-    UNION ALL SELECT 'v_order_totals', count(*), count(total)
-              FROM (SELECT sum(total_price) AS total FROM shop_lines GROUP BY order_id)
-"""
+VIEW_CONTENTS = " UNION ALL ".join(
+    f"""SELECT '{view}' AS view_name, count(*) AS row_count, count({size}) AS filled_count,
+               coalesce(sum({size}), 0)::DECIMAL(38,2) AS filled_sum FROM ({rows})"""
+    for view, size, rows in [
+        ("v_customers", "length(email)", CUSTOMER_DIRECTORY_SQL),
+        ("v_customer_products", "length(apps)", CUSTOMER_PRODUCTS_SQL),
+        ("v_product_customers", "length(customers)", PRODUCT_CUSTOMERS_SQL),
+        ("v_order_line_detail", "total_price", ORDER_LINE_DETAIL_SQL),
+        ("v_order_totals", "total", "SELECT sum(total_price) AS total FROM shop_lines GROUP BY order_id"),
+    ]
+)
+
+REGISTER_REPORT_VIEWS_SQL = f"SELECT * EXCLUDE (filled_sum) FROM ({VIEW_CONTENTS})"
 
 EXPORT_CUSTOMER_DOCUMENTS_SQL = documents_sql("shop_")
 

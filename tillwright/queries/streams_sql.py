@@ -1,9 +1,11 @@
 """The end states of ``streams``, stated in DuckDB SQL."""
 
-from tillwright.queries.changes_sql import REFRESH_REPORT_SQL, changed_tables_sql
+from tillwright.queries.changes_sql import REFRESH_REPORT_SQL, RUN_CHANGE_BATCH_SQL, changed_tables_sql
 from tillwright.queries.loads_sql import LOAD_ORDER_ITEMS_SQL
 from tillwright.queries.prices_sql import REAL_PRICE_CHANGES
 
+STREAM_DATABASE_UPKEEP_SQL = RUN_CHANGE_BATCH_SQL
+
 STREAM_ORDER_TOTALS_SQL = f"""
     {changed_tables_sql()}
     SELECT order_id, customer_id, count(product_id) AS line_count, order_total AS total_price

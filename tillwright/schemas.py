@@ -29,16 +29,26 @@ TIME = TimestampNTZType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, the columns that identify a row (none for a plain log) and its schema."""
+    """A table's name, the columns that identify a row (none for a plain log) and its schema.
+
+    A table that is ``derived_from`` others is void once one of them is replaced from outside.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: StructType = field(compare=False, repr=False)
+    derived_from: tuple["Table", ...] = field(default=(), compare=False, repr=False)
+    sorted_by: tuple[str, ...] = field(default=(), compare=False, repr=False)
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def sort_order(self) -> tuple[str, ...]:
+        """The columns whose ranges its files hold: ``sorted_by``, or else the key, or else the first column."""
+        return self.sorted_by or self.key or (self.columns[0],)
+
 
 def declare(name: str, key: list[str], /, **columns: DataType) -> Table:
     return Table(name, tuple(key), StructType([StructField(column, kind) for column, kind in columns.items()]))
@@ -105,6 +115,8 @@ CHECKOUT_ROWS = declare(
     quantity=LONG,
     **_PERSON,
 )
+# The lines of new orders that wait for review before they are booked.
+REVIEW_LINES = declare("review_lines", list(LINES.key), order_id=LONG, product_id=LONG, quantity=LONG, unit_price=MONEY)
 
 # The table that each value of an ``entity`` column stands for.
 ENTITIES = {"product": PRODUCTS, "customer": CUSTOMERS, "order": ORDERS, "line": LINES}

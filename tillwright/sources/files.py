@@ -26,6 +26,19 @@ class SharedPath:
         """The bytes of the file, or of all files in the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> str:
+        """A text that changes when the file does, or when files come into or leave the folder."""
+        return f"{self.size()} bytes at {self._fs.getFileStatus(self._path).getModificationTime()}"
+
+    def data_files(self) -> list[tuple[str, int]]:
+        """The path and size of this file, or of each file in this folder that Spark would read."""
+        listed = [(status.getPath().toString(), status) for status in self._fs.listStatus(self._path)]
+        visible = [(path, status) for path, status in listed if not path.rpartition("/")[2].startswith(("_", "."))]
+        if any(status.isDirectory() for _, status in visible):
+            # Its subfolders may stand for values of a column, so it can only be read, and rewritten, whole.
+            return [(self.absolute(), self.size())]
+        return [(path, status.getLen()) for path, status in visible]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

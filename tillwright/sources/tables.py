@@ -70,6 +70,11 @@ def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     return rows.selectExpr(*declared, *extra)
 
 
+def in_ranges(rows: DataFrame, table: Table) -> DataFrame:
+    """Lay ``rows`` out so that each file holds one range of the table's sort order, and a lookup skips the others."""
+    return rows.repartitionByRange(*table.sort_order).sortWithinPartitions(*table.sort_order)
+
+
 def overlay(rows: DataFrame, patch: DataFrame, table: Table) -> DataFrame:
     """The ``rows`` of a table with those of ``patch`` in their place, and without those that it marks ``removed``."""
     untouched = rows.join(patch, list(table.key), "left_anti")

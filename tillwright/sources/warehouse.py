@@ -1,69 +1,74 @@
 """A folder of Parquet tables that change together, one published version at a time.
 
-Plain Parquet can't update a row, and overwriting a folder shows readers half a table. So a job only ever writes new
-folders, and then names them in one small file, ``_versions/<n>.json``. Readers follow the newest of these files. A
-job that dies before that last step has changed nothing, and nothing that was published is ever deleted.
+Overwriting a folder shows readers half a table. So a job only ever writes new folders, and then names what counts in
+one small file, ``_versions/<n>.json``. Readers follow the newest of these files. A job that dies before that last step
+has changed nothing, and nothing that was published is ever deleted.
 
-A table is a list of folders plus a list of *patches*. A patch holds just the rows that a job changed or removed, and
-reading lays it over the rest with an anti-join, so a batch costs writes in proportion to the batch, not the table.
+Reading a table is always a plain Parquet scan. To change rows, a job writes anew just the files that hold them, each
+as one range of the table's sort order.
 """
 
 import dataclasses
 import json
-import re
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tillwright.schemas import BOOLEAN, Table
+from tillwright.schemas import Table
 from tillwright.shop import Shop
 from tillwright.sources.files import SharedPath
 from tillwright.sources.scratch import scratch_folder, scratch_scope
 from tillwright.sources.tables import conform, overlay, read_parquet, read_shop, table_path
 
-# This many folders of similar age are rewritten as one, and as many of those again, and so on. So the number of
-# folders, and of times that a row is rewritten, grows only with the logarithm of the number of batches.
-FOLD = 4
+# The session setting for the size of rewritten files. Those under a sixteenth of it count as small and get merged.
+FILE_BYTES = "spark.tillwright.fileBytes"
+_DEFAULT_FILE_BYTES = 2**27
+_SMALL_FILES_PER_FILE = 16
+
+# Who is to be told of new versions, with the root of the warehouse that they follow.
+_followers: dict[Hashable, tuple[str, Callable[["Snapshot"], None]]] = {}
+
+
+class ConflictingInput(ValueError):
+    """A data folder offers a table that the warehouse has from elsewhere and has since written to."""
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the rows of one table lie, oldest first, and how many appends and patches brought them there."""
+    """The files and folders that hold a table's rows, with their sizes, and the tables that it was derived from."""
 
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    append_count: int = 0
-    patch_count: int = 0
-
-    @property
-    def pieces(self) -> int:
-        return len(self.folders) + len(self.patches)
+    pieces: dict[str, int]
+    derived_from: Sequence[str]
 
 
 class Snapshot:
-    """One version of a warehouse. ``marks`` is what jobs noted about their progress when they published it."""
+    """One version of a warehouse. ``marks`` is what jobs noted about their progress when they published it.
+
+    ``origins`` holds for each table the folder that it was adopted from, with a stamp of its files, and any folders
+    that it was loaded from since.
+    """
 
-    def __init__(self, spark: SparkSession, version: int, layouts: dict[str, Layout], marks: dict[str, Any]):
+    def __init__(
+        self, spark: SparkSession, version: int, layouts: dict[str, Layout], marks: dict[str, Any], origins: dict
+    ):
         self.spark = spark
         self.version = version
         self.layouts = dict(layouts)
         self.marks = dict(marks)
+        self.origins = dict(origins)
 
     def has(self, table: Table) -> bool:
         return table.name in self.layouts
 
     def read(self, table: Table) -> DataFrame:
-        layout = self._layout(table)
-        rows = self._read_folders(table, layout.folders)
-        return overlay(rows, self._read_patches(table, layout.patches), table) if layout.patches else rows
+        return read_parquet(self.spark, table, *self._pieces(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """For tables that a job starts when it first has something to put in them."""
@@ -71,25 +76,15 @@ class Snapshot:
 
     def shop(self) -> Shop:
         """The tables as they are now, unaffected by whatever is written later."""
-        return Shop(Snapshot(self.spark, self.version, self.layouts, self.marks).read)
+        return Shop(self._frozen().read)
 
-    def _layout(self, table: Table) -> Layout:
+    def _frozen(self) -> "Snapshot":
+        return Snapshot(self.spark, self.version, self.layouts, self.marks, self.origins)
+
+    def _pieces(self, table: Table) -> dict[str, int]:
         if not self.has(table):
             raise LookupError(f"The warehouse has no table {table.name} in version {self.version}.")
-        return self.layouts[table.name]
-
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        return read_parquet(self.spark, table, *folders)
-
-    def _read_patches(self, table: Table, folders: list[str]) -> DataFrame:
-        """Several patches as one, in which the latest word on each key stands."""
-        schema = StructType([*table.schema, StructField("removed", BOOLEAN)])
-        patches = [self.spark.read.schema(schema).parquet(folder) for folder in folders]
-        if len(patches) == 1:
-            return patches[0]
-        stacked = reduce(DataFrame.union, (patch.withColumn("turn", F.lit(n)) for n, patch in enumerate(patches)))
-        latest = F.max_by(F.struct(*schema.fieldNames()), "turn").alias("latest")
-        return stacked.groupBy(*table.key).agg(latest).select("latest.*")
+        return self.layouts[table.name].pieces
 
 
 class Draft(Snapshot):
@@ -99,49 +94,63 @@ class Draft(Snapshot):
     """
 
     def __init__(self, warehouse: "Warehouse", base: Snapshot):
-        super().__init__(base.spark, base.version + 1, base.layouts, base.marks)
+        super().__init__(base.spark, base.version + 1, base.layouts, base.marks, base.origins)
         self._warehouse = warehouse
-
-    def attach(self, table: Table, path: str) -> None:
-        """Adopt Parquet files where they lie, without copying them. They are never written to."""
-        self.layouts[table.name] = Layout([SharedPath(self.spark, path).absolute()])
+        self._file_bytes = int(self.spark.conf.get(FILE_BYTES, str(_DEFAULT_FILE_BYTES)))
+
+    def start_over(self, table: Table, folder: str) -> None:
+        """Note that ``table`` now comes from ``folder``, and leave out all that was derived from its former rows."""
+        self.origins[table.name] = {SharedPath(self.spark, folder).absolute(): None} | self.origins.get(table.name, {})
+        for name, layout in list(self.layouts.items()):
+            if table.name in layout.derived_from:
+                del self.layouts[name]
+
+    def attach(self, table: Table, folder: str) -> None:
+        """Adopt a table's files where they lie in ``folder``, without copying them. They are never written to."""
+        path = SharedPath(self.spark, table_path(folder, table))
+        self.start_over(table, folder)
+        self.origins[table.name] = {SharedPath(self.spark, folder).absolute(): path.stamp()}
+        self._set(table, {path.absolute(): path.size()})
 
     def keep_as(self, table: Table, copy: Table) -> None:
         """Keep the present rows of ``table`` under a second name, without copying them."""
-        self.layouts[copy.name] = self._layout(table)
+        self._set(copy, self._pieces(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self.layouts[table.name] = Layout([self._write(table, conform(rows, table))])
+        self._set(table, self._write(table, rows))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table doesn't hold, and return them as written."""
-        layout = self.layouts.get(table.name, Layout())
-        if layout.patches:
-            # An earlier patch may have removed one of these keys, and would hide a row that lay beneath it.
-            return self.upsert(table, rows)
-        folder, count = self._write(table, conform(rows, table)), layout.append_count + 1
-        folders = self._fold(table, [*layout.folders, folder], count, self._read_folders)
-        self.layouts[table.name] = dataclasses.replace(layout, folders=folders, append_count=count)
-        return self._read_folders(table, [folder])
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add or replace ``rows`` by key, making the table if need be, and return them as written."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        return self.patch(table, rows.withColumn("removed", F.lit(False))).drop("removed")
-
-    def patch(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add or replace ``rows`` by key, remove those whose ``removed`` is true, and return them as written.
-
-        ``rows`` must hold each key once.
+        """Add rows whose keys the table doesn't hold, making it if need be, and return them as written."""
+        pieces, added = self._pieces(table) if self.has(table) else {}, self._write(table, rows)
+        large = self._large(pieces)
+        if len(pieces) - len(large) >= _SMALL_FILES_PER_FILE:
+            pieces = self._rewrite(table, pieces, keep=large)
+        self._set(table, pieces | added)
+        return read_parquet(self.spark, table, *added)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """``patch`` without removing any row."""
+        self.patch(table, rows.withColumn("removed", F.lit(False)))
+
+    def patch(self, table: Table, rows: DataFrame) -> None:
+        """Add or replace ``rows`` by key and remove those whose ``removed`` is true, making the table if need be.
+
+        ``rows`` must hold each key once. It is read several times, so materialize it first.
         """
-        layout = self._layout(table)
-        folder, count = self._write(table, conform(rows, table, "removed")), layout.patch_count + 1
-        patches = self._fold(table, [*layout.patches, folder], count, self._read_patches)
-        self.layouts[table.name] = dataclasses.replace(layout, patches=patches, patch_count=count)
-        return self._read_patches(table, [folder])
+        if not self.has(table):
+            self.replace(table, rows.where("NOT removed"))
+            return
+        files = dict(file for piece in self._pieces(table) for file in SharedPath(self.spark, piece).data_files())
+        untouched = self._large(files)
+        if untouched:
+            keys = read_parquet(self.spark, table, *untouched).select(*table.key, "_metadata.file_path")
+            for (uri,) in keys.join(rows, list(table.key), "left_semi").select("file_path").distinct().collect():
+                path = SharedPath(self.spark, unquote(uri)).absolute()
+                piece = path if path in files else next(folder for folder in files if path.startswith(f"{folder}/"))
+                untouched.pop(piece, None)
+        self._set(table, self._rewrite(table, files, untouched, rows))
 
     def forget(self, table: Table) -> None:
         """Leave a table out of this version. Its files stay where they are."""
@@ -154,19 +163,36 @@ class Draft(Snapshot):
     def publish(self) -> Snapshot:
         """Show everything written so far, at once. Raises ``FileExistsError`` if another writer came first."""
         tables = {name: dataclasses.asdict(layout) for name, layout in self.layouts.items()}
-        self._warehouse.version_file(self.version).create(json.dumps({"tables": tables, "marks": self.marks}).encode())
-        return Snapshot(self.spark, self.version, self.layouts, self.marks)
+        content = {"tables": tables, "marks": self.marks, "origins": self.origins}
+        self._warehouse.version_file(self.version).create(json.dumps(content).encode())
+        for root, notify in list(_followers.values()):
+            if root == self._warehouse.root:
+                notify(self._frozen())
+        return self._frozen()
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self.new_folder(table.name)
-        rows.write.parquet(folder)
-        return folder
+    def _set(self, table: Table, pieces: dict[str, int]) -> None:
+        self.layouts[table.name] = Layout(pieces, [source.name for source in table.derived_from])
 
-    def _fold(self, table: Table, folders: list[str], count: int, read: Callable[..., DataFrame]) -> list[str]:
-        while count % FOLD == 0:
-            folders = [*folders[:-FOLD], self._write(table, read(table, folders[-FOLD:]))]
-            count //= FOLD
-        return folders
+    def _large(self, pieces: dict[str, int]) -> dict[str, int]:
+        return {path: size for path, size in pieces.items() if size * _SMALL_FILES_PER_FILE >= self._file_bytes}
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        folder = self.new_folder(table.name)
+        conform(rows, table).write.parquet(folder)
+        return {folder: SharedPath(self.spark, folder).size()}
+
+    def _rewrite(
+        self, table: Table, pieces: dict[str, int], keep: dict[str, int], patch: DataFrame | None = None
+    ) -> dict[str, int]:
+        """The pieces to ``keep``, and the others written anew with ``patch`` laid over them."""
+        others = {path: size for path, size in pieces.items() if path not in keep}
+        rows, size = read_parquet(self.spark, table, *others), sum(others.values())
+        if patch is not None:
+            rows = overlay(rows, patch, table)
+            size += sum(SharedPath(self.spark, unquote(path)).size() for path in patch.inputFiles())
+        files = -(-size // self._file_bytes)
+        rows = rows.repartitionByRange(files, *table.sort_order) if files > 1 else rows.coalesce(1)
+        return keep | self._write(table, rows.sortWithinPartitions(*table.sort_order))
 
 
 class Warehouse:
@@ -183,15 +209,15 @@ class Warehouse:
 
     def at(self, version: int) -> Snapshot:
         if version == 0:
-            return Snapshot(self.spark, 0, {}, {})
+            return Snapshot(self.spark, 0, {}, {}, {})
         content = json.loads(self.version_file(version).read_text())
         layouts = {name: Layout(**layout) for name, layout in content["tables"].items()}
-        return Snapshot(self.spark, version, layouts, content["marks"])
+        return Snapshot(self.spark, version, layouts, content["marks"], content["origins"])
 
     def draft(self, empty: bool = False) -> Draft:
         """Start the next version from the current one or, to replace all of it, from nothing."""
         base = self.current()
-        return Draft(self, Snapshot(self.spark, base.version, {}, {}) if empty else base)
+        return Draft(self, Snapshot(self.spark, base.version, {}, {}, {}) if empty else base)
 
     @contextmanager
     def next_version(self, empty: bool = False) -> Iterator[Draft]:
@@ -205,23 +231,22 @@ class Warehouse:
             draft.publish()
 
     def adopt(self, folder: str, *tables: Table, optional: Sequence[Table] = ()) -> "Warehouse":
-        """Take in from ``folder``, without copying them, those of the tables that the warehouse doesn't have yet."""
-        current, found = self.current(), {}
-        for table in (table for table in (*tables, *optional) if not current.has(table)):
-            path = table_path(folder, table)
-            if SharedPath(self.spark, path).exists():
-                found[table] = path
-            elif table not in optional:
-                raise FileNotFoundError(path)
-        if found:
+        """Take in from ``folder``, without copying them, the tables that the warehouse doesn't have from there.
+
+        A table that it has from elsewhere is replaced, and what was derived from it goes. If jobs have written to it,
+        that would undo their work, so ``ConflictingInput`` is raised instead.
+        """
+        current = self.current()
+        new = [table for table in (*tables, *optional) if _offers_new(current, folder, table, table in optional)]
+        if new:
             with self.next_version() as draft:
-                for table, path in found.items():
-                    draft.attach(table, path)
+                for table in new:
+                    draft.attach(table, folder)
         return self
 
-    def wrote(self, folder: str) -> bool:
-        """Whether a folder came from ``Draft.new_folder`` rather than being adopted."""
-        return re.fullmatch(rf"{re.escape(self.root)}/\w+/v\d+-[0-9a-f]{{32}}", folder) is not None
+    def follow(self, follower: Hashable, notify: Callable[[Snapshot], None]) -> None:
+        """Call ``notify`` with each version that this application publishes here, until ``unfollow(follower)``."""
+        _followers[follower] = (self.root, notify)
 
     def version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:010d}.json")
@@ -237,7 +262,30 @@ class Warehouse:
         return newest
 
 
+def unfollow(follower: Hashable) -> None:
+    _followers.pop(follower, None)
+
+
 def open_shop(spark: SparkSession, folder: str) -> Shop:
     """The current tables of the warehouse in ``folder`` or, if there is none, the plain tables that lie there."""
     current = Warehouse(spark, folder).current()
     return current.shop() if current.version else read_shop(spark, folder)
+
+
+def _offers_new(current: Snapshot, folder: str, table: Table, is_optional: bool) -> bool:
+    offered = SharedPath(current.spark, table_path(folder, table))
+    if not offered.exists():
+        if not current.has(table) and not is_optional:
+            raise FileNotFoundError(offered.absolute())
+        return False
+    if not current.has(table):
+        return True
+    origins = {table_path(origin, table): stamp for origin, stamp in current.origins.get(table.name, {}).items()}
+    if offered.absolute() in origins and origins[offered.absolute()] in (None, offered.stamp()):
+        return False
+    if not current.layouts[table.name].pieces.keys() <= origins.keys():
+        raise ConflictingInput(
+            f"The warehouse has written to its {table.name}, which didn't come from {offered.absolute()} as it is now."
+            " Use a new output folder, or a data folder without that table."
+        )
+    return True
