@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, write_corpus
 from tests.llm.vocabularies import TRICKY_TEXTS, definition, ids_of
-from tillwright.llm import queries
+from tillwright.llm import queries, tokenizing
 from tillwright.llm.arrays import bounds_of
 from tillwright.llm.bm25 import Bm25Index
 from tillwright.llm.packing import assemble_sequences, fill_windows, pack_documents
@@ -22,8 +22,10 @@ from tillwright.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from tillwright.llm.tokenizing import Encoder, PieceCache, tokenizer_path
 
 
+@pytest.mark.parametrize("section_bytes", [7, 1000])
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
-def test_encoding_by_cached_pieces_equals_the_library(name):
+def test_encoding_by_cached_pieces_equals_the_library(name, section_bytes, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", section_bytes)
     encoder = Encoder(definition(name))
 
     @settings(deadline=None, max_examples=200)

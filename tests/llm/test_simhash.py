@@ -65,7 +65,7 @@ def test_a_dense_crowd_gives_links_in_proportion_to_its_size(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(random.Random(9), 900)
-    rows = [*odd_rows(40_000), (20, text), (21, text.replace("ol", "OL").replace(" ", "\x0b ")), (19, text + " end")]
+    rows = [*odd_rows(100_000), (20, text), (21, text.replace("ol", "OL").replace(" ", "\x0b ")), (19, text + " end")]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["simhash", "root", "document"], F.lit("mine")))
     expected = expected_groups(rows)
     assert in_order((n, value % 2**64, first) for n, value, first in rows_of(near_duplicate_groups(docs))) == expected

@@ -9,9 +9,10 @@ bit by bit and give a spanning forest, never all their pairs. Crowded cells are
 yet looked at, which after three cuts leaves at most 2,048 members.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from tillwright.operators.skew import join_summary
 from tillwright.sources.scratch import materialize
 
 _SEED = 42
+# A long text is split into words a megabyte at a time, going on to the end of the word.
+_SECTION = re.compile(rb".{1,1000000}\S*", re.DOTALL)
 _SHINGLES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**20
 _HALF_WIDTHS = (32, 16, 8)
@@ -87,8 +90,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, cell_size:
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    words = chain.from_iterable(section[0].lower().split() for section in _SECTION.finditer(text))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(copy, skip, None) for skip, copy in enumerate(tee(chain(first, words), len(first))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = map(xxh64_intdigest, shingles, repeat(_SEED))
     votes, voters = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):

@@ -18,6 +18,7 @@ from tillwright.llm.tasks import byte_lengths
 from tillwright.sources.files import SharedPath
 
 _MOST_FILE_BYTES = 2**26
+_BYTES_AT_ONCE = 2**22
 _NEW_BYTES_AT_ONCE = 2**16
 
 # The steps of a tokenizer that lower-cases, drops white space, and keeps letters, digits and other signs apart.
@@ -101,12 +102,18 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the bounds of each text's."""
         content, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._is_cut[content[:-1].astype(np.uint16) << 8 | content[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, counts = self._cache.numbers(self._cache.look_up(cut_bytes(content, cuts)))
-        return ids, bounds_of(counts)[np.searchsorted(cuts, bounds)]
+        ids, id_bounds, done, id_count = [np.empty(0, np.uint32)], np.zeros_like(bounds), 0, 0
+        for start in range(0, len(content), _BYTES_AT_ONCE):
+            section = content[start : start + _BYTES_AT_ONCE + 1]
+            ends_here = (start < bounds) & (bounds <= start + _BYTES_AT_ONCE)
+            is_cut_after = np.append(self._is_cut[section[:-1].astype(np.uint16) << 8 | section[1:]], False)
+            is_cut_after[bounds[ends_here] - start - 1] = True
+            cuts = np.append(done, start + 1 + np.flatnonzero(is_cut_after))
+            found, counts = self._cache.numbers(self._cache.look_up(cut_bytes(content[done:], cuts - done)))
+            id_bounds[ends_here] = id_count + bounds_of(counts)[np.searchsorted(cuts, bounds[ends_here])]
+            ids.append(found)
+            done, id_count = cuts[-1], id_count + len(found)
+        return np.concatenate(ids), id_bounds
 
     def _encode_new(self, pieces: list[bytes]) -> tuple[np.ndarray, list[int]]:
         encoded = self._tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
