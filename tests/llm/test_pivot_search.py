@@ -45,7 +45,8 @@ def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [1, 2]), (1, [3]), (1, [3]), (2, []), (3, [0, 0]), (4, [1, 1, 9]), (4, [-1, 5])]
     unusable = [(None, [9, 9]), (5, None), (6, [9, None]), (7, [2**62, 0])]
     rows = vectors(spark, usable + unusable).withColumns({"score": F.lit("mine"), "tag": F.lit("mine")})
-    assert rows_of(top_k(rows, rows, block_rows=2)) == by_scoring_all(usable[:1] + usable[2:], usable, 20)
+    found = top_k(rows, rows, pivot_sample=1, block_rows=2)
+    assert rows_of(found) == by_scoring_all(usable[:1] + usable[2:], usable, 20)
     assert top_k(rows, rows.where("vec_id = 5")).count() == 0
 
 

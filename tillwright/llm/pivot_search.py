@@ -142,9 +142,10 @@ def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np
     """For each query, the ids and scores of its best candidates, and how many had to be scored."""
     # Single precision is exact while no partial sum can exceed 2**24.
     exact = np.float32 if max(queries.squares.max(), candidates.squares.max()) < 2**24 else np.int64
-    vectors, gaps = candidates.vectors.astype(exact), np.empty_like(candidates.distances)
+    width = min(queries.vectors.shape[1], candidates.vectors.shape[1])
+    vectors, gaps = candidates.vectors[:, :width].astype(exact), np.empty_like(candidates.distances)
     slack = _ROUNDING * float(max(queries.distances.max(), candidates.distances.max()))
-    for row, query in enumerate(queries.vectors.astype(exact)):
+    for row, query in enumerate(queries.vectors[:, :width].astype(exact)):
         np.subtract(candidates.distances, queries.distances[:, row, None], out=gaps)
         least_distance = np.maximum(np.abs(gaps, out=gaps).max(axis=0).astype(float) - slack, 0)
         caps = ((queries.squares[row] + candidates.squares) * (1 + _ROUNDING) - least_distance**2) / 2
