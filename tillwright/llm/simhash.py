@@ -128,7 +128,9 @@ def _cut_cells(members: DataFrame, width: int) -> DataFrame:
             "getbit(half, wildcard) AS hidden_bit",
         )
     )
-    matched = variants.where("hidden_bit = 0").join(variants.where("hidden_bit = 1"), ["variant", "segment"])
+    # The optimizer doesn't reckon with exploded rows, and would broadcast them as if they were as few as their input.
+    over_zero, over_one = (variants.where(F.col("hidden_bit") == bit).hint("merge") for bit in (0, 1))
+    matched = over_zero.join(over_one, ["variant", "segment"])
     upper = f"variant DIV {width}"
     neighbours = matched.selectExpr(
         "segment", "variant", f"explode(array({upper}, ({upper}) ^ shiftleft(1L, int(variant % {width})))) AS half"
