@@ -76,10 +76,8 @@ def remove_repeats(
     )
     routed = findings.repartition("route").sortWithinPartitions("route", "shard")
     spans = map_batches(routed, partial(_merge_shards, window=min_bytes), _SPANS)
-    by_document = spans.groupBy(F.col("document").alias(key)).agg(
-        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed")
-    )
-    marked = join_summary(keyed, by_document, [key]).drop(key)
+    by_document = spans.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed"))
+    marked = _with_summary(keyed, key, by_document, "left").drop(key)
     fields = "removed array<struct<start int, stop int>>, kept binary"
     return with_computed(marked, _cut_out, fields, text_bytes(), F.col("removed"))
 
@@ -96,11 +94,23 @@ def _suspect_passages(docs: DataFrame, window: int) -> DataFrame:
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(F.struct("first", "windows", "anchor", "weight", "total"))).alias("stretches"))
     )
-    # Sorting puts repeated rows side by side. Reading the same columns as the last join lets the two share a shuffle.
-    with_text = join_summary(docs, suspects.hint("merge"), ["document"], "inner")
+    # A merge join puts repeated rows side by side.
+    with_text = _with_summary(docs, "document", suspects.hint("merge"), "inner")
     return map_batches(with_text, lambda batches: (_cut_passages(batch, window) for batch in batches), _PASSAGES)
 
 
+def _with_summary(docs: DataFrame, key: str, summary: DataFrame, how: str) -> DataFrame:
+    """Join the texts to what was gathered by ``document``.
+
+    Comparing the key field by field keeps a hot one splittable, as in ``join_summary``. It also gives both such joins
+    the very same partitioning, so that the texts are shuffled once.
+    """
+    other = spare_name()
+    ours, theirs = F.col(key), F.col(other)
+    is_same = ours.doc_id.eqNullSafe(theirs.doc_id) & (ours.text_hash == theirs.text_hash)
+    return docs.join(summary.withColumnRenamed("document", other), is_same, how).drop(other)
+
+
 def _cut_passages(docs: pa.RecordBatch, window: int) -> Columns:
     # Two copies of a repeated row prove all that more of them would.
     keys = docs["document"].to_pylist()
