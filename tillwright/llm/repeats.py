@@ -40,9 +40,8 @@ from tillwright.llm.tasks import (
 from tillwright.operators.skew import join_summary
 
 _DOCUMENT = "document struct<doc_id long, text_hash long>"
-_PASSAGES = (
-    f"{_DOCUMENT}, start int, text binary, stretches array<struct<{STRETCH_FIELDS}, total long>>, home long, copies long"
-)
+_STRETCHES = f"stretches array<struct<{STRETCH_FIELDS}, total long>>"
+_PASSAGES = f"{_DOCUMENT}, start int, text binary, {_STRETCHES}, home long, copies long"
 _SPANS = f"{_DOCUMENT}, start int, stop int"
 # A shard's findings are spans that it has settled, and spans with their text and ``ranks`` that still await a merge.
 # Each window of these has twice its rank in the shard, plus 1 if it is known to repeat, or -1 if it isn't sent.
@@ -74,7 +73,7 @@ def remove_repeats(
         partial(_search_shards, window=min_bytes, shard_bytes=shard_bytes, stretches_per_merge=stretches_per_merge),
         _FINDINGS,
     )
-    routed = findings.repartition("route").sortWithinPartitions("route", "shard")
+    routed = findings.repartition(F.coalesce("route", F.xxhash64("document"))).sortWithinPartitions("route", "shard")
     spans = map_batches(routed, partial(_merge_shards, window=min_bytes), _SPANS)
     by_document = spans.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed"))
     marked = _with_summary(keyed, key, by_document, "left").drop(key)
@@ -172,7 +171,7 @@ class _Shard:
     def settled_spans(self) -> Columns:
         """The spans of the windows that occur twice within the shard."""
         documents, starts, stops = _spans(self.passages, self.bounds, self.order[self.repeats], self.window)
-        return [documents, starts, stops, documents.field("text_hash"), *[pa.nulls(len(starts))] * 3]
+        return [documents, starts, stops, *[pa.nulls(len(starts))] * 4]
 
     def runs_to_merge(self, number: int, stretches_per_merge: int) -> Columns:
         """One copy of each window whose anchor other shards hold too. Equal windows take the same route."""
