@@ -58,3 +58,9 @@ def test_each_stage_acts_on_what_the_one_before_left(spark):
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path, [])
     assert for_each(spark, lambda query: query(spark, folder).collect(), QUERIES) == [[]] * len(QUERIES)
+
+
+def test_tables_without_any_text_keep_their_rows_until_a_stage_drops_them(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, None), (None, "")])
+    counts = dict(zip(QUERIES, for_each(spark, lambda query: len(query(spark, folder).collect()), QUERIES)))
+    assert counts == dict.fromkeys(QUERIES, 2) | {queries.top_inner_products: 0, corpus_pipeline.run: 0}
