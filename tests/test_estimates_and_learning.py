@@ -96,18 +96,18 @@ def test_no_tastes_are_claimed_where_purchases_are_random(spark):
 
 
 def test_tastes_that_show_only_in_the_long_tail_are_found_and_every_purchase_counts(spark):
-    # The 1,100 best sellers are bought at random. Behind them, each of four groups has 300 products of its own.
+    # The 1,100 best sellers are bought at random. Behind them, each of eight groups has 100 products of its own.
     rng = random.Random(6)
     pairs = [
         (customer, product)
         for customer in range(1200)
-        for product in rng.sample(range(1100), 30) + rng.sample(range(2000 + customer % 4, 3200, 4), 15)
+        for product in rng.sample(range(1100), 30) + rng.sample(range(2000 + customer % 8, 2800, 8), 12)
     ]
     bought = literal_rows(spark, BOUGHT, pairs)
     model = recommendations.learn_tastes(bought)
     suggested = rows_of(recommendations.suggest(model, bought, count=3), "customer_id", "product_id")
     assert len(suggested) == 3 * 1200
-    assert sum(product >= 2000 and product % 4 == customer % 4 for customer, product in suggested) >= 0.9 * 3600
+    assert sum(product >= 2000 and product % 8 == customer % 8 for customer, product in suggested) >= 0.9 * 3600
     shares = model.rankings.where(f"taste = {recommendations.EVERYONE}").selectExpr("sum(score)").first()[0]
     assert 1200 * shares == pytest.approx(len(pairs))
 
