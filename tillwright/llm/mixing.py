@@ -17,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.llm.arrays import ranges
 from tillwright.llm.permutations import permute
 from tillwright.llm.tasks import Columns, map_batches, spare_name
 from tillwright.operators.skew import shuffle_partitions
+from tillwright.session import for_each
 from tillwright.sources.scratch import materialize
 
 MOST_SOURCES = 2**20
@@ -129,8 +130,9 @@ def mix_sources(
     }
     sources = spark.createDataFrame(pa.table({**columns, "buckets": buckets}))
     draw = Draw(columns["source_size"], np.array([*map(round, targets)], np.int64), block_words, shard_blocks, seed)
-    layout = materialize(_lay_out(sized, sources, seed))
-    return Mixture(docs, block_words, sources.drop("buckets"), layout, _slots(docs, draw))
+    # The slots unfold from a single row. Unless they are written first, they pass for small and get broadcast.
+    layout, slots = for_each(spark, materialize, [_lay_out(sized, sources, seed), _slots(spark, draw)])
+    return Mixture(docs, block_words, sources.drop("buckets"), layout, slots)
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: Fraction, max_epochs: int) -> list[Fraction]:
@@ -235,9 +237,9 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return copies.selectExpr("document", "source_number", "size", "opening + within + copy * size AS start")
 
 
-def _slots(docs: DataFrame, draw: Draw) -> DataFrame:
+def _slots(spark: SparkSession, draw: Draw) -> DataFrame:
     """Divide the whole quota into ever shorter runs of shards, in parallel, and fill each single shard."""
-    spark, counts = docs.sparkSession, draw.slot_counts()
+    counts = draw.slot_counts()
     whole = {"first_shard": [0], "sources": [np.arange(len(counts))], "firsts": [0 * counts], "counts": [counts]}
     quotas, run_lengths = spark.createDataFrame(pa.table(whole)), [1]
     while run_lengths[-1] * _FAN_OUT * draw.shard_blocks < counts.sum():
