@@ -124,6 +124,8 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The worker's encoder, whose cache serves one task after another."""
+    # A task owns one core, but the library would start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
