@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwright.llm.arrays import ranges
 from tillwright.llm.permutations import permute
-from tillwright.llm.tasks import Columns, map_batches, spare_name
+from tillwright.llm.tasks import Columns, join_texts_once, map_batches, spare_name
 from tillwright.operators.skew import shuffle_partitions
 from tillwright.session import for_each
 from tillwright.sources.scratch import materialize
@@ -77,18 +77,17 @@ class Mixture:
         spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
         taken = taken.agg(F.when(F.sum("n_words") < F.col("size"), spans).alias(parts)).select(key, parts)
         shortened = F.when(F.col(parts).isNotNull(), F.array_join(_excerpts(F.col(parts)), ""))
-        rows = self.docs.withColumn(key, _document()).dropDuplicates([key]).join(taken, key)
+        rows = join_texts_once(self.docs, _document(), taken, key)
         return rows.withColumn("text", F.coalesce(shortened, "text")).drop(key, parts)
 
     def blocks(self) -> DataFrame:
         """The mixture itself: ``shard``, ``position``, ``source``, and each block's ``doc_ids`` and their ``texts``."""
         part = F.struct("first_word", "n_words", "shard", "position", "start")
         wanted = self.pieces().groupBy("document", "start").agg(F.collect_list(part).alias("parts"))
-        texts = self.docs.select(_document().alias("document"), "text").dropDuplicates(["document"])
         cut = F.inline(F.arrays_zip("parts", _excerpts(F.col("parts")).alias("excerpt")))
         in_order = F.sort_array(F.collect_list(F.struct("parts.start", "document.doc_id", "excerpt")))
         return (
-            texts.join(wanted, "document")
+            join_texts_once(self.docs.select("doc_id", "source", "text"), _document(), wanted, "document")
             .select("document", cut)
             .groupBy("parts.shard", "parts.position", "document.source")
             .agg(in_order["doc_id"].alias("doc_ids"), in_order["excerpt"].alias("texts"))

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillwright.llm.tasks import Columns, document_key, map_batches, spare_name, text_bytes, with_computed
+from tillwright.llm.tasks import (
+    Columns,
+    document_key,
+    join_texts_once,
+    map_batches,
+    spare_name,
+    text_bytes,
+    with_computed,
+)
 from tillwright.operators.components import lowest_connected
 from tillwright.operators.skew import join_summary
 from tillwright.sources.scratch import materialize
@@ -67,7 +75,7 @@ def drop_near_duplicates(
     key = spare_name()
     first = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"]
     keepers = _grouped(docs, shingle_words, max_distance, cell_size).groupBy("root").agg(first.alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    return join_texts_once(docs, document_key(), keepers, key, "left_semi").drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, cell_size: int = 2048) -> DataFrame:

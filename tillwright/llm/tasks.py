@@ -32,6 +32,14 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def join_texts_once(docs: DataFrame, key: Column, wanted: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """Join one row of ``docs`` per ``key`` to the rows of ``wanted`` that have it in the column ``name``.
+
+    The key takes that column's very type, or the join would cast it and shuffle the texts a second time.
+    """
+    return docs.withColumn(name, key.cast(wanted.schema[name].dataType)).dropDuplicates([name]).join(wanted, name, how)
+
+
 def spare_name() -> str:
     """A column name that no table has."""
     return f"_{uuid.uuid4().hex}"
