@@ -5,6 +5,7 @@ out. A text gets the language of the centroid with the highest cosine. It is *re
 than what texts of that language and length reach: short texts are always further away than long ones.
 """
 
+import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -32,6 +33,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _LENGTH_CLASSES = 36
 _TEXTS_PER_NORM = 3
 _COSINE_STEPS = 100
+# A run of printable ASCII with a digit or one of @ / _ = in it: a key, an address or a path, but no word.
+_IDENTIFIER = re.compile(r"(?<![!-~])(?=[!-~]*?[0-9@/_=])[!-~]+")
+_LEAST_WORD_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,25 @@ class LanguageModel:
         cosines = _unit_vector(features, counts, self.idf) @ self.centroids.take(features, axis=0)
         return self.languages[cosines.argmax()], min(round(float(cosines.max()), 6), 1.0), float(np.log2(counts.sum()))
 
+    def identify(self, text: str, least_share: float) -> tuple[str, float, bool]:
+        """The nearest language, the cosine to it, and whether that is too low.
+
+        One key or address can outweigh a few words. So a text that fails is judged again without its identifiers,
+        unless they are nearly all of it.
+        """
+        found = self._judge(text, least_share)
+        if not found[2]:
+            return found
+        words = _IDENTIFIER.sub("", text)
+        if len("".join(words.split())) < _LEAST_WORD_SHARE * len(text):
+            return found
+        again = self._judge(words, least_share)
+        return found if again[2] else again
+
+    def _judge(self, text: str, least_share: float) -> tuple[str, float, bool]:
+        language, cosine, log_length = self.nearest(text)
+        return language, cosine, cosine <= least_share * self.usual_cosine(language, log_length)
+
     def usual_cosine(self, language: str, log_length: float) -> float:
         if language not in self.usual:
             return 0.0
@@ -88,9 +111,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE) -> DataFrame:
     """Add ``lang_pred``, its cosine as ``score``, and ``rejected``, all from the whole ``text`` alone.
 
-    A text is rejected if its cosine is under ``least_share`` of the usual one; it still names its nearest language.
-    One that is null or has no letter is ``und``, scores 0 and is rejected, as is every text if nothing was learned.
-    Ties go to the language that sorts first. This is a map without a shuffle, in memory that is fixed per text.
+    A text is rejected if its cosine is under ``least_share`` of the usual one, both with and without the keys and
+    addresses in it; it still names its nearest language. One that is null or has no letter is ``und``, scores 0 and is
+    rejected, as is every text if nothing was learned. Ties go to the language that sorts first. This is a map without
+    a shuffle.
     """
     predict = partial(_predict, model=model, least_share=least_share)
     return with_computed(docs, predict, "lang_pred string, score double, rejected boolean", whole_text())
@@ -127,10 +151,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _predict(texts: pa.Array, model: LanguageModel, least_share: float) -> Columns:
-    found = [model.nearest(text) for text in texts.to_pylist()]
-    rejected = [cosine <= least_share * model.usual_cosine(name, length) for name, cosine, length in found]
-    languages, cosines, _ = zip(*found)
-    return [languages, cosines, rejected]
+    return list(zip(*(model.identify(text, least_share) for text in texts.to_pylist())))
 
 
 @cache
