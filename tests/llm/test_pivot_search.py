@@ -22,7 +22,7 @@ def by_scoring_all(asking, offered, k):
     return sorted(results)
 
 
-@pytest.mark.parametrize(("reach", "block_rows"), [(2, 8192), (40, 70), (10**9, 200)])
+@pytest.mark.parametrize(("reach", "block_rows"), [(2, 8192), (2, 30), (40, 70), (128, 70), (10**9, 200)])
 def test_the_best_equal_those_of_scoring_everything(spark, reach, block_rows):
     rng = random.Random(reach)
     rows = [(n, [rng.randint(-reach, reach) for _ in range(3)]) for n in range(-200, 200)]
@@ -41,6 +41,21 @@ def test_most_candidates_are_never_scored_where_the_data_has_structure():
         assert scored < len(points) / 10
 
 
+def test_the_best_of_earlier_blocks_spare_the_scoring_of_later_ones():
+    points = np.random.default_rng(1).integers(-1000, 1000, (4001, 3))
+    table = np.linalg.norm(points - points[:24, None], axis=2).astype(np.float32)
+
+    def block(ids: np.ndarray) -> Block:
+        return Block(ids, ids, points[ids], np.square(points[ids]).sum(axis=1), table[:, ids])
+
+    query, best, carried, afresh = block(np.array([4000])), None, 0, 0
+    for candidates in map(block, np.split(np.arange(4000), 20)):
+        best = list(search_block(query, candidates, 10, best))
+        carried, afresh = carried + best[0].scored, afresh + next(search_block(query, candidates, 10)).scored
+    assert best[0].ids.tolist() == np.argsort(-(points[:4000] @ points[4000]), kind="stable")[:10].tolist()
+    assert carried < afresh / 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [1, 2]), (1, [3]), (1, [3]), (2, []), (3, [0, 0]), (4, [1, 1, 9]), (4, [-1, 5])]
     unusable = [(None, [9, 9]), (5, None), (6, [9, None]), (7, [2**62, 0])]

@@ -4,13 +4,16 @@ For any pivot p, ``|d(q, p) - d(x, p)|`` is at most the distance d(q, x), and th
 a good lower bound (Micó, Oncina and Vidal's LAESA, 1994). As ``2 q·x = |q|² + |x|² - d(q, x)²``, it caps the score.
 A query scores candidates from the highest cap down, and stops when no cap is left that reaches its k-th best score.
 
-Queries and candidates are packed into blocks with their distances, once. Each pair of blocks is one unit of work and
-yields k rows per query, so nothing that grows with the input is broadcast or held by one task.
+Queries and candidates are packed into blocks with their distances, once. Each pair of blocks is one unit of work, so
+nothing that grows with the input is broadcast or held by one task. A task carries a query's best from one block of
+candidates to the next: the bar that the caps must reach keeps rising, and only k rows per query leave the task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.tasks import Columns, map_batches, rebatch
 from tillwright.sources.scratch import materialize
 
-_BLOCKS = "ids binary, tags binary, vectors binary, distances binary"
+_BLOCKS = "ids binary, tags binary, vectors binary, distances binary, component_bytes int"
 _MATCHES = "query_id long, tag long, vec_id long, score long"
 
 # A generous bound on the relative error of a distance that is stored in single precision.
@@ -94,7 +97,9 @@ def _pack(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, block_rows: int
         vectors = _matrix(rows["vector"], pivots.shape[1])
         padded = np.pad(pivots, [(0, 0), (0, vectors.shape[1] - pivots.shape[1])])
         distances = np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in padded], np.float32)
-        yield [[part.tobytes()] for part in (rows["vec_id"].to_numpy(), rows["tag"].to_numpy(), vectors, distances)]
+        narrow = vectors.astype(np.min_scalar_type(-int(np.abs(vectors).max()) - 1))
+        parts = (rows["vec_id"].to_numpy(), rows["tag"].to_numpy(), narrow, distances)
+        yield [*([part.tobytes()] for part in parts), [narrow.itemsize]]
 
 
 def _block_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def _block_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
 
     queries = laid_out(asking, "queries", "grid_row", "grid_column")
     candidates = laid_out(offered, "candidates", "grid_column", "grid_row")
-    return queries.join(candidates.hint("merge"), list(sides)).select("queries", "candidates")
+    return queries.join(candidates.hint("merge"), list(sides)).select("grid_row", "queries", "candidates")
 
 
 @dataclass(frozen=True)
@@ -121,25 +126,39 @@ class Block:
     distances: np.ndarray
 
     @classmethod
-    def unpack(cls, ids: bytes, tags: bytes, vectors: bytes, distances: bytes) -> "Block":
+    def unpack(cls, ids: bytes, tags: bytes, vectors: bytes, distances: bytes, component_bytes: int) -> "Block":
         rows = len(ids) // 8
-        matrix = np.frombuffer(vectors, np.int64).reshape(rows, -1)
+        matrix = np.frombuffer(vectors, f"i{component_bytes}").reshape(rows, -1)
         squares = np.square(matrix, dtype=float).sum(axis=1)
         table = np.frombuffer(distances, np.float32).reshape(-1, rows)
         return cls(np.frombuffer(ids, np.int64), np.frombuffer(tags, np.int64), matrix, squares, table)
 
 
-def _search_pairs(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
-    for batch in batches:
-        for asking, offered in zip(batch["queries"], batch["candidates"]):
-            queries = Block.unpack(**asking.as_py())
-            ids, scores, _ = zip(*search_block(queries, Block.unpack(**offered.as_py()), k))
-            counts = [len(found) for found in ids]
-            yield [queries.ids.repeat(counts), queries.tags.repeat(counts), np.concatenate(ids), np.concatenate(scores)]
+class Best(NamedTuple):
+    """One query's best candidates so far, and how many of the latest block had to be ``scored``."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0, np.int64)
+    scored: int = 0
 
 
-def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each query, the ids and scores of its best candidates, and how many had to be scored."""
+def _search_pairs(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
+    """The merge join brings the pairs row by row of the grid. Any other order would only give more rows to rank."""
+    pairs = (pair for batch in batches for pair in zip(*batch.columns))
+    for _, grid_row in groupby(pairs, lambda pair: pair[0].as_py()):
+        best: dict[tuple[bytes, bytes], list[Best]] = {}
+        for _, asking, offered in grid_row:
+            queries, candidates = Block.unpack(**asking.as_py()), Block.unpack(**offered.as_py())
+            askers = queries.ids.tobytes(), queries.tags.tobytes()
+            best[askers] = list(search_block(queries, candidates, k, best.get(askers)))
+        for askers, found in best.items():
+            ids, scores, _ = zip(*found)
+            owners = (np.frombuffer(column, np.int64).repeat([*map(len, ids)]) for column in askers)
+            yield [*owners, np.concatenate(ids), np.concatenate(scores)]
+
+
+def search_block(queries: Block, candidates: Block, k: int, earlier: Sequence[Best] | None = None) -> Iterator[Best]:
+    """For each query, its best among ``candidates`` and what ``earlier`` blocks gave it."""
     # Single precision is exact while no partial sum can exceed 2**24.
     exact = np.float32 if max(queries.squares.max(), candidates.squares.max()) < 2**24 else np.int64
     width = min(queries.vectors.shape[1], candidates.vectors.shape[1])
@@ -149,9 +168,10 @@ def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np
         np.subtract(candidates.distances, queries.distances[:, row, None], out=gaps)
         least_distance = np.maximum(np.abs(gaps, out=gaps).max(axis=0).astype(float) - slack, 0)
         caps = ((queries.squares[row] + candidates.squares) * (1 + _ROUNDING) - least_distance**2) / 2
-        order = np.argsort(-caps)
-        order = order[candidates.ids[order] != queries.ids[row]]
-        ids, scores, done, floor = np.empty(0, np.int64), np.empty(0, np.int64), 0, -np.inf
+        ids, scores, _ = earlier[row] if earlier else Best()
+        done, floor = 0, scores[-1] if len(scores) == k else -np.inf
+        order = np.flatnonzero((caps >= floor) & (candidates.ids != queries.ids[row]))
+        order = order[np.argsort(-caps[order])]
         while done < len(order) and caps[order[done]] >= floor:
             step = order[done : 2 * done + 2 * k]
             step = step[caps[step] >= floor]
@@ -161,4 +181,4 @@ def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np
             best = np.lexsort((ids, -scores))[:k]
             ids, scores, done = ids[best], scores[best], done + len(step)
             floor = scores[-1] if len(scores) == k else floor
-        yield ids, scores, done
+        yield Best(ids, scores, done)
