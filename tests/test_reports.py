@@ -1,12 +1,13 @@
+import time
 from decimal import Decimal as D
 
 from tests import corner_shop
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, write_tables
 from tillwright import Warehouse
 from tillwright.operators import totals
 from tillwright.plans import totals as totals_runs
 from tillwright.queries import reports
-from tillwright.schemas import LINES, ORDERS, PRODUCTS
+from tillwright.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillwright.sources.tables import literal_rows
 
 
@@ -24,6 +25,20 @@ def test_customer_products_come_in_name_order(spark, data_root, as_if_large):
     assert names == in_order(names)
 
 
+def test_a_long_list_of_apps_loses_its_other_spellings_in_one_pass(spark, tmp_path):
+    """Sorting this list once per entry takes many minutes; sorting it once takes a moment."""
+    apps = [f"{word} {number:05d}" for number in range(15_000) for word in ("APP", "app")]
+    tables = {
+        CUSTOMERS: [(1, "Zoe", "Abel")],
+        ORDERS: [(1, 1)],
+        PRODUCTS: list(enumerate(apps)),
+        LINES: [(1, product_id) for product_id in range(len(apps))],
+    }
+    folder, began = write_tables(tmp_path, tables), time.monotonic()
+    assert rows_of(reports.customer_products_ignore_case(spark, folder)) == [("Abel", "Zoe", 1, ",".join(apps[::2]))]
+    assert time.monotonic() - began < 90
+
+
 def test_pages_add_up_to_the_buyer_lists(spark, corner_dir):
     assert rows_of(reports.product_customer_pages(spark, corner_dir, names_per_page=1)) == [
         (1, 1, "Zoe Abel"),
