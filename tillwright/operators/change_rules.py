@@ -4,8 +4,9 @@ A change plays a *part* on each key that it concerns: the row that it expects, t
 it names and those that it leaves. Given a guess at which changes are admitted, one window per key tells every change
 what it would meet, and so gives a better guess. The first guess is that all are admitted.
 
-A change depends only on earlier ones, so the guesses settle on the one right answer. That takes one pass over the
-batch for each link in the longest chain of refusals that cause one another. The stored tables are read only once.
+A change depends only on earlier ones, so the guesses settle on the one right answer. That takes one pass for each
+link in the longest chain of refusals that cause one another. Only the first is over the whole batch: the others
+return to just the keys of the changes whose guess was revised. The stored tables are read only once.
 """
 
 from functools import reduce
@@ -21,6 +22,7 @@ from tillwright.operators.skew import OrderedGroups, last_before, sum_before
 from tillwright.schemas import CUSTOMERS, ENTITIES, FOREIGN_KEYS, LONG, ORDERS, PRODUCTS, ZIPS
 from tillwright.shop import Shop
 from tillwright.sources.scratch import materialize
+from tillwright.sources.sieve import KeySet, Sieve
 
 # Why a well-formed change can be refused, with the part that fails and how. The first that applies is given.
 _OBJECTIONS = {
@@ -29,6 +31,9 @@ _OBJECTIONS = {
     "missing_parent": "part = 'names' AND NOT found",
     "restricted": "part = 'expects' AND gives_up AND children + int(logs_price) > 0",
 }
+# What is guessed about a change: its first objection, by number, and whose order it meets. Most have neither.
+_GUESSED = ("objection", "former_customer_id")
+_MOST_KEYS_PER_CHANGE = 6
 
 
 def judge_changes(shop: Shop, changes: DataFrame) -> DataFrame:
@@ -37,15 +42,23 @@ def judge_changes(shop: Shop, changes: DataFrame) -> DataFrame:
     A delete or renumbering is ``restricted`` while rows refer to the key, counting the price history that the change
     itself would add. A refused change leaves no trace for later ones.
     """
-    changes = changes.distinct()
-    claims = materialize(_claims(changes))
+    is_judged = is_applicable() & F.col("seq").isNotNull()
+    claims = materialize(_claims(changes.where(is_judged)))
     stored = materialize(_stored_state(shop, claims))
-    guess = claims.selectExpr("seq", "'admitted' AS status", "CAST(NULL AS long) AS former_customer_id")
-    groups = OrderedGroups.of(_parts(claims, guess), ["key"], ["seq"])
-    while True:
-        guess = materialize(_next_guess(_parts(claims, guess), stored, groups))
-        if guess.where("is_revised").isEmpty():
-            return changes.join(guess.select("seq", "status"), "seq", "left").fillna("malformed", "status")
+    parts = _parts(claims)
+    groups = OrderedGroups.of(parts, ["key"], ["seq"])
+    findings = materialize(_findings(parts, stored, groups))
+    guess = materialize(_next_guess(findings, findings.limit(0)))
+    while revised_count := guess.where("is_revised").count():
+        # A key that is caught by mistake is merely worked out again.
+        stirred = Sieve.of(_revised_keys(claims, guess), revised_count * _MOST_KEYS_PER_CHANGE)
+        anew = _findings(_parts_under(guess, parts, stirred), stirred.caught(stored), groups)
+        findings = materialize(stirred.missed(findings).union(anew))
+        guess = materialize(_next_guess(findings, guess))
+    objection = F.get(F.lit(list(_OBJECTIONS)), "objection")
+    status = F.when(is_judged, F.coalesce(objection, F.lit("admitted"))).otherwise("malformed")
+    each_once = changes.repartition("seq").distinct()
+    return each_once.join(guess, "seq", "left").select(*changes.columns, status.alias("status"))
 
 
 def _claims(changes: DataFrame) -> DataFrame:
@@ -58,7 +71,10 @@ def _claims(changes: DataFrame) -> DataFrame:
         .when(F.col("entity") == "order", F.array(table_key(CUSTOMERS)))
         .when(F.col("entity") == "customer", F.array(table_key(ZIPS)))
     )
-    return changes.where(is_applicable()).select(
+    ids = [prefix + column for prefix in ("", "old_") for column in ("order_id", "product_id", "customer_id")]
+    logs_price = F.coalesce(is_real_price_change(), F.lit(False)).alias("logs_price")
+    each_once = changes.select("seq", "entity", "op", *ids, "zip", logs_price).distinct()
+    return each_once.select(
         "seq",
         "op",
         F.when(op == "U", old_key).when(op == "D", key).alias("expected"),
@@ -67,12 +83,12 @@ def _claims(changes: DataFrame) -> DataFrame:
         F.when(F.col("entity") == "line", F.when(op == "U", of_old_line).when(op == "D", of_line)).alias("left"),
         F.when(F.col("entity") == "order", F.struct("customer_id")).alias("new_buyer"),
         ((op == "D") | moves).alias("gives_up"),
-        F.coalesce(is_real_price_change(), F.lit(False)).alias("logs_price"),
+        "logs_price",
     )
 
 
-def _parts(claims: DataFrame, guess: DataFrame) -> DataFrame:
-    """One row per change and part, with what it does to that key if the guess admits it.
+def _parts(claims: DataFrame) -> DataFrame:
+    """One row per change and part, with what it does to that key if it is admitted.
 
     It can set whether the row ``exists`` and an order's ``buyer``, and add ``child_step`` to the rows that refer to it.
     """
@@ -86,19 +102,34 @@ def _parts(claims: DataFrame, guess: DataFrame) -> DataFrame:
         part("claims", F.col("claimed"), F.lit(True)),
         *(part("names", F.get("named", n), child_step=1) for n in range(2)),
         *(part("leaves", F.get("left", n), child_step=-1) for n in range(2)),
-        # Whose an order was is known only from the state that the change meets.
-        part("leaves", table_key(CUSTOMERS, "former_"), child_step=-1),
     )
-    buyer = F.when(F.col("exists"), F.col("new_buyer"))
-    effects = dict(exists=F.col("exists"), child_step=F.col("child_step"), buyer=buyer)
     return (
-        claims.join(guess, "seq")
-        .select("seq", "op", "new_buyer", "gives_up", "logs_price", "status", "former_customer_id", F.inline(parts))
+        claims.select("seq", "op", "new_buyer", "gives_up", "logs_price", F.inline(parts))
         .where("key IS NOT NULL OR (part = 'expects' AND op = 'U')")
-        .withColumns({name: F.when(F.col("status") == "admitted", effect) for name, effect in effects.items()})
+        .withColumn("buyer", F.when(F.col("exists"), F.col("new_buyer")))
+        .drop("op", "new_buyer")
     )
 
 
+def _parts_under(guess: DataFrame, parts: DataFrame, keys: Sieve) -> DataFrame:
+    """The parts on ``keys``, without their effects where the guess refuses the change."""
+    is_admitted = F.col("objection").isNull()
+    effects = {name: F.when(is_admitted, F.col(name)) for name in ("exists", "child_step", "buyer")}
+    told = keys.caught(parts).join(guess.where(~is_admitted).select("seq", "objection"), "seq", "left")
+    # Whose an order was is known only from the state that the change meets.
+    former = guess.where(is_admitted).select("seq", table_key(CUSTOMERS, "former_").alias("key"))
+    left = keys.caught(former).selectExpr("*", "'leaves' AS part", "-1 AS child_step")
+    return told.withColumns(effects).drop("objection").unionByName(left, allowMissingColumns=True)
+
+
+def _revised_keys(claims: DataFrame, guess: DataFrame) -> DataFrame:
+    """The keys on which the revised changes play a part, by this guess or the one before."""
+    revised = guess.where("is_revised")
+    told = _parts(KeySet(revised.select("seq"), is_stored=True).keep(claims)).select("key")
+    buyers = F.array(table_key(CUSTOMERS, "former_"), table_key(CUSTOMERS, "earlier_former_"))
+    return told.union(revised.select(F.explode(buyers))).dropna()
+
+
 def _stored_state(shop: Shop, claims: DataFrame) -> DataFrame:
     """What the tables say about the keys in play, as parts without a ``seq``, which sort first."""
     asked = claims.select(F.explode(F.array("expected", "claimed", F.get("named", 0), F.get("named", 1))).alias("key"))
@@ -114,22 +145,32 @@ def _stored_state(shop: Shop, claims: DataFrame) -> DataFrame:
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
 
 
-def _next_guess(parts: DataFrame, stored: DataFrame, groups: OrderedGroups) -> DataFrame:
+def _findings(parts: DataFrame, stored: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """The parts that meet an ``objection`` or an order's former customer. Give it all the parts on a key, or none."""
     met = groups.scan(
         parts.unionByName(stored, allowMissingColumns=True),
         found=last_before(F.col("exists")),
         former=last_before(F.col("buyer")),
         children=sum_before(F.col("child_step").cast(LONG)),
     )
-    objections = " ".join(f"WHEN bool_or({fails}) THEN '{status}'" for status, fails in _OBJECTIONS.items())
+    objections = " ".join(f"WHEN {fails} THEN {number}" for number, fails in enumerate(_OBJECTIONS.values()))
     return (
         met.where("seq IS NOT NULL")
         .fillna(False, "found")
-        .groupBy("seq", F.struct("status", "former_customer_id").alias("guessed"))
-        .agg(
-            F.expr(f"CASE {objections} ELSE 'admitted' END AS status"),
-            F.expr("max(former.customer_id) FILTER (WHERE part = 'expects') AS former_customer_id"),
+        .selectExpr(
+            "seq",
+            "key",
+            f"CASE {objections} END AS objection",
+            "IF(part = 'expects', former.customer_id, NULL) AS former_customer_id",
         )
-        .withColumn("is_revised", F.expr("guessed <> struct(status, former_customer_id)"))
-        .drop("guessed")
+        .dropna("all", subset=_GUESSED)
     )
+
+
+def _next_guess(findings: DataFrame, guess: DataFrame) -> DataFrame:
+    """The ``findings`` per change, beside those of the ``earlier_`` guess. A change without any is admitted."""
+    earlier = guess.selectExpr("seq", *(f"{name} AS earlier_{name}" for name in _GUESSED))
+    both = findings.drop("key").unionByName(earlier, allowMissingColumns=True)
+    is_revised = F.expr(" OR ".join(f"{name} IS DISTINCT FROM earlier_{name}" for name in _GUESSED))
+    per_change = both.groupBy("seq").agg(*(F.min(name).alias(name) for name in both.columns if name != "seq"))
+    return per_change.withColumn("is_revised", is_revised)
