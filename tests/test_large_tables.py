@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, connect, executed_plan, in_order, ro
 from tillwright import Warehouse, open_shop
 from tillwright.operators import change_checks, change_rules, reports
 from tillwright.operators.skew import HOT_GROUP_ROWS
-from tillwright.queries import changes, changes_sql
+from tillwright.queries import changes, changes_sql, reports_sql
 from tillwright.schemas import CHANGE_LOG, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES, ZIPS
 from tillwright.sources.scratch import materialize
 from tillwright.sources.sieve import LARGE_TABLE_BYTES, KeySet
@@ -59,3 +59,28 @@ def test_a_chain_of_refusals_is_followed_without_going_over_the_whole_batch_agai
     judged = change_rules.judge_changes(open_shop(spark, folder), read_table(spark, folder, CHANGE_LOG))
     assert rows_of(judged, "seq", "status") == [(n, "admitted" if n > 3 else "missing_parent") for n in range(1, 1000)]
     assert passes[0] > 999 and sum(passes[1:]) < 100
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory) -> str:
+    """Made-up names, two of which print alike. One customer has half of the orders, and product 0 is in all."""
+    names = [("Ann B", "Zed"), ("Ann", "B Zed"), ("", ""), (None, "Nash"), *((f"F{n}", f"L{n % 9}") for n in range(96))]
+    tables = {
+        CUSTOMERS: [(n, *names[n % 100]) for n in range(120)],
+        PRODUCTS: [(n, f"app {n}") for n in range(290)],
+        ORDERS: [(n, n // 2 % 120 if n % 2 else 50) for n in range(1000)],
+        LINES: [(n, product_id) for n in range(1000) for product_id in {0, n % 7, n % 299}],
+        CHANGE_LOG: [
+            dict(seq=1, entity="line", op="I", order_id=3, product_id=0),
+            dict(seq=2, entity="line", op="I", order_id=3, product_id=200),
+            dict(seq=3, entity="order", op="D", order_id=9),
+            dict(seq=4, entity="order", op="D", order_id=5000),
+        ],
+    }
+    return write_tables(tmp_path_factory.mktemp("busy"), EMPTY_SHOP | tables)
+
+
+def test_buyer_lists_are_put_together_from_ranges_of_names(spark, busy_dir):
+    report = reports.product_customers(open_shop(spark, busy_dir))
+    assert_same_rows(report.toArrow(), connect(busy_dir).sql(reports_sql.PRODUCT_CUSTOMERS_SQL).to_arrow_table())
+    assert "shufflepartitionidpassthrough" in executed_plan(report).lower()
