@@ -84,3 +84,12 @@ def test_buyer_lists_are_put_together_from_ranges_of_names(spark, busy_dir):
     report = reports.product_customers(open_shop(spark, busy_dir))
     assert_same_rows(report.toArrow(), connect(busy_dir).sql(reports_sql.PRODUCT_CUSTOMERS_SQL).to_arrow_table())
     assert "shufflepartitionidpassthrough" in executed_plan(report).lower()
+
+
+def test_no_task_gets_all_purchases_of_a_best_seller_or_of_a_reseller(spark, busy_dir):
+    shop = open_shop(spark, busy_dir)
+    per_task = reports.listed_purchases(shop).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [count for _, count in rows_of(per_task)]
+    assert max(sizes) < 2 * sum(sizes) / spark.sparkContext.defaultParallelism
+    expected = connect(busy_dir).sql(reports_sql.PRODUCT_BUYER_NAMES_SQL).to_arrow_table()
+    assert_same_rows(reports.product_buyer_names(shop).toArrow(), expected)
