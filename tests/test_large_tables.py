@@ -3,10 +3,12 @@
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_same_rows, connect, executed_plan, in_order, rows_of, settings, write_tables
+from tests.support import assert_same_rows, connect, executed_plan, rows_of, settings, write_tables
 from tillwright import Warehouse, open_shop
 from tillwright.operators import change_checks, change_rules, reports
+from tillwright.operators.changes import as_batch, line_patch, order_patch, row_patch
 from tillwright.operators.skew import HOT_GROUP_ROWS
+from tillwright.plans.outputs import PARKED_TOTALS
 from tillwright.queries import changes, changes_sql, reports_sql
 from tillwright.schemas import CHANGE_LOG, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES, ZIPS
 from tillwright.sources.scratch import materialize
@@ -93,3 +95,11 @@ def test_no_task_gets_all_purchases_of_a_best_seller_or_of_a_reseller(spark, bus
     assert max(sizes) < 2 * sum(sizes) / spark.sparkContext.defaultParallelism
     expected = connect(busy_dir).sql(reports_sql.PRODUCT_BUYER_NAMES_SQL).to_arrow_table()
     assert_same_rows(reports.product_buyer_names(shop).toArrow(), expected)
+
+
+def test_order_totals_are_found_without_shuffling_the_stored_tables(spark, busy_dir):
+    shop, batch = open_shop(spark, busy_dir), as_batch(read_table(spark, busy_dir, CHANGE_LOG))
+    patches = {ORDERS: materialize(row_patch(batch, "order")), LINES: materialize(line_patch(batch, shop.products))}
+    patch = order_patch(batch, shop, patches, literal_rows(spark, PARKED_TOTALS, []))
+    assert sum(shuffled_rows(patch)) < 200
+    assert rows_of(patch, "order_id", "removed") == [(3, False), (9, True), (5000, True)]
