@@ -5,10 +5,11 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_rows, connect, executed_plan, rows_of, settings, write_tables
 from tillwright import Warehouse, open_shop
-from tillwright.operators import change_checks, change_rules, reports
+from tillwright.operators import change_checks, change_rules, report_upkeep, reports
 from tillwright.operators.changes import as_batch, line_patch, order_patch, row_patch
 from tillwright.operators.skew import HOT_GROUP_ROWS
-from tillwright.plans.outputs import PARKED_TOTALS
+from tillwright.plans import reporting
+from tillwright.plans.outputs import PARKED_TOTALS, WORD_INDEX
 from tillwright.queries import changes, changes_sql, reports_sql
 from tillwright.schemas import CHANGE_LOG, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES, ZIPS
 from tillwright.sources.scratch import materialize
@@ -103,3 +104,21 @@ def test_order_totals_are_found_without_shuffling_the_stored_tables(spark, busy_
     patch = order_patch(batch, shop, patches, literal_rows(spark, PARKED_TOTALS, []))
     assert sum(shuffled_rows(patch)) < 200
     assert rows_of(patch, "order_id", "removed") == [(3, False), (9, True), (5000, True)]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=2))
+
+
+def test_the_word_index_is_patched_from_the_names_that_came_or_went(spark, awkward_dir, monkeypatch):
+    moved, words_of = [], report_upkeep.name_words
+    monkeypatch.setattr(report_upkeep, "name_words", lambda *given: moved.append(given[0].columns) or words_of(*given))
+    expected = connect(awkward_dir).sql(changes_sql.BUYER_TOKENS_AFTER_CHANGES_SQL).to_arrow_table()
+    assert_same_rows(changes.buyer_tokens_after_changes(spark, awkward_dir).toArrow(), expected)
+    assert moved == [["product_id", "printed", "move"]]
+
+
+def test_the_word_index_shuffles_the_purchases_twice_and_their_words_once(spark, busy_dir):
+    index = reporting.DEFINITIONS[WORD_INDEX](open_shop(spark, busy_dir))
+    assert sum(count > 1000 for count in shuffled_rows(index)) == 3
