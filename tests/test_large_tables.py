@@ -122,3 +122,16 @@ def test_the_word_index_is_patched_from_the_names_that_came_or_went(spark, awkwa
 def test_the_word_index_shuffles_the_purchases_twice_and_their_words_once(spark, busy_dir):
     index = reporting.DEFINITIONS[WORD_INDEX](open_shop(spark, busy_dir))
     assert sum(count > 1000 for count in shuffled_rows(index)) == 3
+
+
+def test_stale_rows_are_found_with_one_join_for_both_states(spark, busy_dir, monkeypatch):
+    shuffles, drift = [], report_upkeep._name_drift
+
+    def watched(*given):
+        shuffles.extend(shuffled_rows(drift(*given)))
+        return drift(*given)
+
+    monkeypatch.setattr(report_upkeep, "_name_drift", watched)
+    expected = connect(busy_dir).sql(changes_sql.STALE_REPORT_ROWS_SQL).to_arrow_table()
+    assert_same_rows(changes.stale_report_rows(spark, busy_dir).toArrow(), expected)
+    assert sum(count > 1050 for count in shuffles) == 2
