@@ -135,3 +135,14 @@ def test_stale_rows_are_found_with_one_join_for_both_states(spark, busy_dir, mon
     expected = connect(busy_dir).sql(changes_sql.STALE_REPORT_ROWS_SQL).to_arrow_table()
     assert_same_rows(changes.stale_report_rows(spark, busy_dir).toArrow(), expected)
     assert sum(count > 1050 for count in shuffles) == 2
+
+
+def test_a_patch_that_touches_every_file_leaves_the_other_rows_in_their_order(spark, tmp_path):
+    with settings(spark, {FILE_BYTES: "20000"}):
+        draft = Warehouse(spark, str(tmp_path)).draft()
+    draft.replace(ZIPS, spark.range(16_000, numPartitions=1).selectExpr("-id AS zip", "string(id) AS state"))
+    draft.upsert(ZIPS, materialize(spark.range(0, 16_000, 100).selectExpr("-id AS zip", "'Ely' AS city")))
+    stored = draft.read(ZIPS)
+    assert rows_of(stored, "zip", "city") == [(n, None if n % 100 else "Ely") for n in range(-15_999, 1)]
+    zips = [row.zip for row in stored.collect()]
+    assert sum(one > following for one, following in zip(zips, zips[1:])) > 15_000
