@@ -146,3 +146,9 @@ def test_a_patch_that_touches_every_file_leaves_the_other_rows_in_their_order(sp
     assert rows_of(stored, "zip", "city") == [(n, None if n % 100 else "Ely") for n in range(-15_999, 1)]
     zips = [row.zip for row in stored.collect()]
     assert sum(one > following for one, following in zip(zips, zips[1:])) > 15_000
+
+
+def test_conflicts_are_found_without_shuffling_the_stored_keys(spark, busy_dir):
+    conflicts = change_checks.change_conflicts(open_shop(spark, busy_dir), read_table(spark, busy_dir, CHANGE_LOG))
+    assert sum(shuffled_rows(conflicts)) < 200
+    assert rows_of(conflicts, "seq", "problem") == [(1, "duplicate_key"), (4, "missing_row")]

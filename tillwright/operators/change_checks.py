@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.keys import key_part, table_key
 from tillwright.operators.changes import key_events
+from tillwright.operators.integrity import rows_with_keys
 from tillwright.operators.skew import OrderedGroups, join_summary, last_before, sum_before
 from tillwright.schemas import CUSTOMERS, ENTITIES, FOREIGN_KEYS, LONG, ORDERS, PRODUCTS
 from tillwright.shop import Shop
@@ -27,13 +28,13 @@ def _events_with_state_before(shop: Shop, changes: DataFrame, entities: list[str
         "IF(removed, NULL, struct(IF(entity = 'order', customer_id, NULL) AS customer_id)) AS after",
     )
     states = (
-        shop[table].select(
+        rows_with_keys(shop[table], table, events).select(
             table_key(table).alias("key"),
             F.struct("customer_id" if table == ORDERS else F.lit(None).cast(LONG).alias("customer_id")).alias("stored"),
         )
         for table in (ENTITIES[entity] for entity in entities)
     )
-    stored = reduce(DataFrame.union, states).join(events.select("key").distinct(), "key", "left_semi")
+    stored = reduce(DataFrame.union, states)
     groups = OrderedGroups.of(events, ["key"], ["seq"])
     scanned = groups.scan(events.distinct(), previous=last_before(F.struct("after")))
     before = F.expr("IF(previous IS NULL, stored, previous.after)")
