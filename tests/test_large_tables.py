@@ -152,3 +152,10 @@ def test_conflicts_are_found_without_shuffling_the_stored_keys(spark, busy_dir):
     conflicts = change_checks.change_conflicts(open_shop(spark, busy_dir), read_table(spark, busy_dir, CHANGE_LOG))
     assert sum(shuffled_rows(conflicts)) < 200
     assert rows_of(conflicts, "seq", "problem") == [(1, "duplicate_key"), (4, "missing_row")]
+
+
+@pytest.mark.parametrize("name", ["run_change_batch", "apply_changes", "stale_report_rows"])
+def test_sieved_and_unsorted_tables_give_the_rows_of_the_sql(spark, awkward_dir, name):
+    expected = connect(awkward_dir).sql(getattr(changes_sql, f"{name.upper()}_SQL")).to_arrow_table()
+    with settings(spark, {FILE_BYTES: "4000"}):
+        assert_same_rows(getattr(changes, name)(spark, awkward_dir).toArrow(), expected)
