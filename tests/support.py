@@ -79,3 +79,16 @@ def executed_plan(frame: DataFrame) -> str:
     """Run the query and return its physical plan as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled(frame: DataFrame, metric: str) -> list[int]:
+    """Run the query and return one metric of each of its shuffles. A shuffle that is read twice counts once."""
+
+    def below(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply(metric).value()] if node.nodeName() == "Exchange" else []
+        return own + [value for n in range(node.children().size()) for value in below(node.children().apply(n))]
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
