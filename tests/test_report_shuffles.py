@@ -60,6 +60,7 @@ def shuffled_per_character(monkeypatch) -> list[float]:
 
 REPORT_KEEPERS = {
     streams.stream_database_upkeep: streams_sql.STREAM_DATABASE_UPKEEP_SQL,
+    streams.stream_product_customers: streams_sql.STREAM_PRODUCT_CUSTOMERS_SQL,
 }
 
 
