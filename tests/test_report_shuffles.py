@@ -9,7 +9,7 @@ from tillwright import open_shop
 from tillwright.operators import name_codes, reports
 from tillwright.operators.skew import HOT_GROUP_ROWS
 from tillwright.plans.outputs import REPORT
-from tillwright.queries import reports_sql, streams, streams_sql
+from tillwright.queries import changes, changes_sql, reports_sql, streams, streams_sql
 from tillwright.schemas import CHANGE_LOG, CHECKOUT_ROWS, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES
 from tillwright.sources.sieve import LARGE_TABLE_BYTES
 from tillwright.sources.warehouse import Draft
@@ -61,6 +61,7 @@ def shuffled_per_character(monkeypatch) -> list[float]:
 REPORT_KEEPERS = {
     streams.stream_database_upkeep: streams_sql.STREAM_DATABASE_UPKEEP_SQL,
     streams.stream_product_customers: streams_sql.STREAM_PRODUCT_CUSTOMERS_SQL,
+    changes.report_after_line_changes: changes_sql.REPORT_AFTER_LINE_CHANGES_SQL,
 }
 
 
