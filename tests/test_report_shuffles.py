@@ -62,6 +62,7 @@ REPORT_KEEPERS = {
     streams.stream_database_upkeep: streams_sql.STREAM_DATABASE_UPKEEP_SQL,
     streams.stream_product_customers: streams_sql.STREAM_PRODUCT_CUSTOMERS_SQL,
     changes.report_after_line_changes: changes_sql.REPORT_AFTER_LINE_CHANGES_SQL,
+    changes.report_after_line_inserts: changes_sql.REPORT_AFTER_LINE_INSERTS_SQL,
 }
 
 
