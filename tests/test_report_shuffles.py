@@ -63,6 +63,7 @@ REPORT_KEEPERS = {
     streams.stream_product_customers: streams_sql.STREAM_PRODUCT_CUSTOMERS_SQL,
     changes.report_after_line_changes: changes_sql.REPORT_AFTER_LINE_CHANGES_SQL,
     changes.report_after_line_inserts: changes_sql.REPORT_AFTER_LINE_INSERTS_SQL,
+    changes.refresh_report: changes_sql.REFRESH_REPORT_SQL,
 }
 
 
