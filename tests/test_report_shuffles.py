@@ -4,12 +4,12 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, connect, settings, shuffled, write_tables
+from tests.support import assert_same_rows, connect, rows_of, settings, shuffled, write_tables
 from tillwright import open_shop
 from tillwright.operators import name_codes, reports
 from tillwright.operators.skew import HOT_GROUP_ROWS
 from tillwright.plans.outputs import REPORT
-from tillwright.queries import changes, changes_sql, reports_sql, streams, streams_sql
+from tillwright.queries import changes, changes_sql, reports_sql, sales, streams, streams_sql
 from tillwright.schemas import CHANGE_LOG, CHECKOUT_ROWS, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES
 from tillwright.sources.sieve import LARGE_TABLE_BYTES
 from tillwright.sources.warehouse import Draft
@@ -73,6 +73,12 @@ def test_changes_renew_the_report_by_shuffling_less_than_its_text(spark, wordy_d
     assert len(shuffled_per_character) == 2 and max(shuffled_per_character) < 1
 
 
+@pytest.mark.parametrize("query", [sales.post_admitted_sales])
+def test_sales_renew_the_report_by_shuffling_less_than_its_text(spark, wordy_dir, shuffled_per_character, query):
+    assert rows_of(query(spark, wordy_dir), "order_id", "new_line_count", "line_count") == [(900, 297, 300)]
+    assert len(shuffled_per_character) == 2 and max(shuffled_per_character) < 1
+
+
 @pytest.fixture(scope="module")
 def odd_names_dir(tmp_path_factory) -> str:
     """Made-up names that print alike, lack a half or are too long for a code. Two customers order far more."""
