@@ -73,7 +73,7 @@ def test_changes_renew_the_report_by_shuffling_less_than_its_text(spark, wordy_d
     assert len(shuffled_per_character) == 2 and max(shuffled_per_character) < 1
 
 
-@pytest.mark.parametrize("query", [sales.post_admitted_sales])
+@pytest.mark.parametrize("query", [sales.post_admitted_sales, streams.stream_post_sales])
 def test_sales_renew_the_report_by_shuffling_less_than_its_text(spark, wordy_dir, shuffled_per_character, query):
     assert rows_of(query(spark, wordy_dir), "order_id", "new_line_count", "line_count") == [(900, 297, 300)]
     assert len(shuffled_per_character) == 2 and max(shuffled_per_character) < 1
