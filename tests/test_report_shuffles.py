@@ -65,6 +65,7 @@ REPORT_KEEPERS = {
     changes.report_after_line_inserts: changes_sql.REPORT_AFTER_LINE_INSERTS_SQL,
     changes.refresh_report: changes_sql.REFRESH_REPORT_SQL,
     changes.report_after_line_deletes: changes_sql.REPORT_AFTER_LINE_DELETES_SQL,
+    changes.report_after_line_updates: changes_sql.REPORT_AFTER_LINE_UPDATES_SQL,
 }
 
 
