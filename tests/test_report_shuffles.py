@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, connect, rows_of, settings, shuffled
 from tillwright import open_shop
 from tillwright.operators import name_codes, reports
 from tillwright.operators.skew import HOT_GROUP_ROWS
+from tillwright.plans import reporting
 from tillwright.plans.outputs import REPORT
 from tillwright.queries import changes, changes_sql, reports_sql, sales, streams, streams_sql
 from tillwright.schemas import CHANGE_LOG, CHECKOUT_ROWS, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES
@@ -100,3 +101,20 @@ def test_buyer_lists_are_whole_however_few_names_have_a_code(spark, odd_names_di
     monkeypatch.setattr(name_codes, "_CODES", codes)
     expected = connect(odd_names_dir).sql(reports_sql.PRODUCT_CUSTOMERS_SQL).to_arrow_table()
     assert_same_rows(reports.product_customers(open_shop(spark, odd_names_dir)).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", ["customer_products", "order_line_detail"])
+def test_best_sellers_resellers_and_names_without_a_code_keep_their_rows(spark, odd_names_dir, monkeypatch, name):
+    monkeypatch.setattr(name_codes, "_CODES", 4)
+    expected = connect(odd_names_dir).sql(getattr(reports_sql, f"{name.upper()}_SQL")).to_arrow_table()
+    assert_same_rows(getattr(reports, name)(open_shop(spark, odd_names_dir)).toArrow(), expected)
+
+
+def test_a_query_over_all_views_shares_their_shuffles_of_the_lines(spark, wordy_dir):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)}):
+        reporting.register_views(spark, open_shop(spark, wordy_dir))
+        described = reporting.describe_views(spark)
+        assert sum(count > 0.8 * len(SOLD) for count in shuffled(described, "shuffleRecordsWritten")) == 4
+        assert sum(shuffled(described, "dataSize")) < 250 * len(SOLD)
+    expected = connect(wordy_dir).sql(changes_sql.LIVE_REPORT_VIEWS_SQL).to_arrow_table()
+    assert_same_rows(changes.live_report_views(spark, wordy_dir).toArrow(), expected)
