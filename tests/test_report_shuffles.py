@@ -82,6 +82,25 @@ def test_sales_renew_the_report_by_shuffling_less_than_its_text(spark, wordy_dir
     assert len(shuffled_per_character) == 2 and max(shuffled_per_character) < 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_product_customers,
+    ],
+)
+def test_neither_storing_nor_renewing_the_report_shuffles_a_row_per_order(spark, wordy_dir, monkeypatch, query):
+    largest_shuffles, write = [], Draft._write
+
+    def watched(draft, table, rows, **options):
+        if table == REPORT and any(CUSTOMERS.name in path for path in rows.inputFiles()):
+            largest_shuffles.append(max(shuffled(rows, "shuffleRecordsWritten")))
+        return write(draft, table, rows, **options)
+
+    monkeypatch.setattr(Draft, "_write", watched)
+    query(spark, wordy_dir)
+    assert len(largest_shuffles) == 2 and max(largest_shuffles) < 1000
+
+
 @pytest.fixture(scope="module")
 def odd_names_dir(tmp_path_factory) -> str:
     """Made-up names that print alike, lack a half or are too long for a code. Two customers order far more."""
