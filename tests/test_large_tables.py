@@ -159,3 +159,24 @@ def test_sieved_and_unsorted_tables_give_the_rows_of_the_sql(spark, awkward_dir,
     expected = connect(awkward_dir).sql(getattr(changes_sql, f"{name.upper()}_SQL")).to_arrow_table()
     with settings(spark, {FILE_BYTES: "4000"}):
         assert_same_rows(getattr(changes, name)(spark, awkward_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize(("patched_files", "lookups"), [(4, 1), (2, 2)])
+def test_all_keys_of_a_patch_are_sought_only_in_files_that_a_few_miss(spark, monkeypatch, patched_files, lookups):
+    """Of four files, the patch has every second row of some, and one row of the last."""
+    sought, keep = [], KeySet.keep
+
+    def watched(keys, rows):
+        if "file_path" in rows.columns:
+            sought.append(keys._count)
+        return keep(keys, rows)
+
+    monkeypatch.setattr(KeySet, "keep", watched)
+    orders = spark.range(0, 80_000, 1, 4).toDF("order_id")
+    is_removed = f"order_id % 2 = 0 AND order_id < {20_000 * patched_files} OR order_id = 79999"
+    with settings(spark, {FILE_BYTES: "65536"}), Warehouse(spark).next_version() as draft:
+        files = set(draft.replace(ORDERS, orders).inputFiles())
+        draft.patch(ORDERS, materialize(orders.where(is_removed).selectExpr("*", "true AS removed")))
+    assert len(sought) <= lookups and sought[0] < 11_000
+    assert len(files & set(draft.read(ORDERS).inputFiles())) == lookups - 1
+    assert rows_of(draft.read(ORDERS), "order_id") == rows_of(orders.where(f"NOT ({is_removed})"))
