@@ -92,6 +92,7 @@ def test_sales_renew_the_report_by_shuffling_less_than_its_text(spark, wordy_dir
         sales.post_admitted_sales,
         streams.stream_post_sales,
         changes.report_after_line_deletes,
+        changes.report_after_line_updates,
     ],
 )
 def test_neither_storing_nor_renewing_the_report_shuffles_a_row_per_order(spark, wordy_dir, monkeypatch, query):
