@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings, shuffled
 from tillwright.operators import bundles, reports
+from tillwright.operators.buyer_lists import with_whole_lists
+from tillwright.operators.name_codes import NameCodes
 from tillwright.operators.skew import HOT_GROUP_ROWS
 from tillwright.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillwright.shop import Shop
@@ -65,3 +67,30 @@ def test_lists_from_bundles_equal_those_of_a_small_shop_despite_null_and_repeate
     expected = rows_of(reports.product_customers(shop))
     with settings(spark, {HOT_GROUP_ROWS: "20"}):
         assert rows_of(reports.product_customers(shop)) == expected
+
+
+def test_the_commonest_names_get_the_smallest_codes(spark):
+    # Made-up names.
+    customers = literal_rows(spark, CUSTOMERS, [(1, "Ann", "Zed"), (2, "Max", "Zed"), (3, "Max", "Zed")])
+    assert NameCodes(customers).by_code.to_pylist() == [None, "Zed", "Max", "Ann"]
+
+
+def test_a_purchase_takes_no_more_space_among_many_slices_than_among_few(spark):
+    name = ["'A' AS first_name", "'B' AS last_name"]
+    codes, products = NameCodes(spark.range(1).selectExpr(name)), literal_rows(spark, PRODUCTS, [(77,)])
+
+    def bytes_per_purchase(slices: int) -> float:
+        bought = codes.encode(spark.range(0, 2000 * slices, 1, 1).selectExpr("id AS product_id", *name))
+        report = with_whole_lists(products, bought, codes, slices).select("product_id", "customers")
+        assert rows_of(report) == [(77, "A B")]
+        return max(shuffled(report, "dataSize")) / (2000 * slices)
+
+    assert bytes_per_purchase(32) < 1.05 * bytes_per_purchase(2)
+
+
+def test_slice_and_place_tell_all_ids_apart_and_spread_those_in_even_steps(spark):
+    ids = {*range(-20, 20), *range(0, 8000, 8), -(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1}
+    products = literal_rows(spark, PRODUCTS, [(n,) for n in ids])
+    found = rows_of(products.select(*bundles.slice_and_place(8, "product_id")))
+    assert len(set(found)) == len(ids)
+    assert all(90 < sum(home == n for home, _ in found) < 170 for n in range(8))
