@@ -180,3 +180,13 @@ def test_all_keys_of_a_patch_are_sought_only_in_files_that_a_few_miss(spark, mon
     assert len(sought) <= lookups and sought[0] < 11_000
     assert len(files & set(draft.read(ORDERS).inputFiles())) == lookups - 1
     assert rows_of(draft.read(ORDERS), "order_id") == rows_of(orders.where(f"NOT ({is_removed})"))
+
+
+def test_removed_lines_are_not_shuffled_again_to_be_priced(spark, tmp_path):
+    deletes = [dict(seq=n, entity="line", op="D", order_id=n, product_id=n) for n in range(500)]
+    put_back = dict(seq=500, entity="line", op="I", order_id=0, product_id=0, quantity=3)
+    batch = as_batch(read_table(spark, write_tables(tmp_path, {CHANGE_LOG: [*deletes, put_back]}), CHANGE_LOG))
+    patch = line_patch(batch, spark.range(500).selectExpr("id AS product_id", "CAST(2 AS decimal(18,2)) AS price"))
+    assert rows_of(patch, "order_id", "removed") == [(n, n > 0) for n in range(500)]
+    assert rows_of(patch.where("NOT removed"), "unit_price", "total_price") == [(2, 6)]
+    assert sum(count >= 499 for count in shuffled_rows(patch)) <= 2
