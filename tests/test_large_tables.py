@@ -190,3 +190,19 @@ def test_removed_lines_are_not_shuffled_again_to_be_priced(spark, tmp_path):
     assert rows_of(patch, "order_id", "removed") == [(n, n > 0) for n in range(500)]
     assert rows_of(patch.where("NOT removed"), "unit_price", "total_price") == [(2, 6)]
     assert sum(count >= 499 for count in shuffled_rows(patch)) <= 2
+
+
+def test_moved_lines_shuffle_those_of_their_orders_once_and_patch_no_other_order(spark, tmp_path):
+    move = dict(entity="line", op="U", product_id=9, old_product_id=0, quantity=1)
+    tables = {
+        PRODUCTS: [(9, "app", 10)],
+        ORDERS: [(n, 7) for n in range(5000)],
+        LINES: [(n, k, 1, 1, 1) for n in range(6000) for k in range(8)],
+        CHANGE_LOG: [dict(seq=n, order_id=n + 1, old_order_id=n, **move) for n in range(0, 500, 2)],
+    }
+    folder = write_tables(tmp_path, tables)
+    shop, batch = open_shop(spark, folder), as_batch(read_table(spark, folder, CHANGE_LOG))
+    patches = {LINES: materialize(line_patch(batch, shop.products))}
+    patch = order_patch(batch, shop, patches, literal_rows(spark, PARKED_TOTALS, []))
+    assert rows_of(patch) == [(n, 7, 18 if n % 2 else 7, False) for n in range(500)]
+    assert sum(count >= 500 * 8 for count in shuffled_rows(patch)) == 1
